@@ -53,6 +53,24 @@ def flag_group_max(df: DataFrame, keys, value: str, name: str) -> DataFrame:
     return out.withColumn(name, F.coalesce(F.col(value) == F.col("_max"), F.lit(False))).drop("_max")
 
 
+def row_digest(df: DataFrame, exclude=()) -> Column:
+    """MD5 of a row's canonical text: the last tie-break when rows tie on every ordering key.
+
+    Columns are joined as text (doubles through a fixed-scale decimal so
+    every engine prints them alike); choosing by it makes the pick among
+    otherwise tied, differing rows deterministic.
+    """
+    parts = []
+    for f in df.schema.fields:
+        if f.name in exclude:
+            continue
+        c = F.col(f"`{f.name}`")
+        if f.dataType.typeName() in ("double", "float"):
+            c = c.cast("decimal(38,6)")
+        parts.append(c.cast("string"))
+    return F.md5(F.concat_ws("\u0001", *parts))
+
+
 def desc_nulls_last(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).desc_nulls_last()
 

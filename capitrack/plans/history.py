@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from capitrack.functions.nulls import any_differs
 from capitrack.operators.relational import sync_actions
-from capitrack.operators.windows import first_per_key, forward_fill, number_rows, top_k_per_key
+from capitrack.operators.windows import first_per_key, forward_fill, number_rows, row_digest, top_k_per_key
 
 # Status fields that keep their last known value when a newer row leaves them blank.
 CARRIED_FIELDS = [
@@ -48,10 +48,18 @@ CRITICAL_COLUMNS = [
 ]
 
 
+DIGEST = "_row_digest"
+
+
 def snapshot_order() -> list[Column]:
-    """Latest harvest first (NULL oldest), then latest meeting, then greatest seq."""
+    """Latest harvest first (NULL oldest), then latest meeting, then greatest seq, then digest."""
     return [F.col("date_harvest").desc_nulls_last(), F.col("date_meeting").desc_nulls_last(),
-            F.col("seq").desc_nulls_last()]
+            F.col("seq").desc_nulls_last(), F.col(DIGEST).desc()]
+
+
+def with_digest(df: DataFrame) -> DataFrame:
+    """Add the row digest used as the final tie-break."""
+    return df.withColumn(DIGEST, row_digest(df))
 
 
 def current_snapshot(history: DataFrame) -> DataFrame:
@@ -60,7 +68,7 @@ def current_snapshot(history: DataFrame) -> DataFrame:
     A correction to an old meeting harvested later therefore becomes current.
     Exact repeated rows tie on everything and give the same row.
     """
-    return first_per_key(history, ["project_id"], snapshot_order())
+    return first_per_key(with_digest(history), ["project_id"], snapshot_order()).drop(DIGEST)
 
 
 def recode_cost_basis(df: DataFrame, column: str = "cost_basis") -> DataFrame:
@@ -71,8 +79,8 @@ def recode_cost_basis(df: DataFrame, column: str = "cost_basis") -> DataFrame:
 
 def rebuild_history(history: DataFrame) -> DataFrame:
     """Older policy: per project and meeting keep the first harvest (NULL harvest last), then smallest seq."""
-    order = [F.col("date_harvest").asc_nulls_last(), F.col("seq").asc_nulls_last()]
-    return first_per_key(history, ["project_id", "date_meeting"], order)
+    order = [F.col("date_harvest").asc_nulls_last(), F.col("seq").asc_nulls_last(), F.col(DIGEST).asc()]
+    return first_per_key(with_digest(history), ["project_id", "date_meeting"], order).drop(DIGEST)
 
 
 def merge_history(upload: DataFrame, history: DataFrame, as_of) -> DataFrame:
@@ -87,17 +95,17 @@ def merge_history(upload: DataFrame, history: DataFrame, as_of) -> DataFrame:
     """
     as_of = F.lit(as_of).cast("date")
     cols = history.columns
-    up = upload.select(*cols).withColumn("_from_upload", F.lit(1))
+    up = with_digest(upload.select(*cols)).withColumn("_from_upload", F.lit(1))
     uploaded = up.select("project_id").distinct().withColumn("_in_upload", F.lit(True))
     kept = (history.join(uploaded, "project_id", "left")
             .where(~(F.coalesce(F.col("_in_upload"), F.lit(False))
                      & F.coalesce(F.col("date_harvest") == as_of, F.lit(False))))
             .drop("_in_upload"))
-    stored = kept.withColumn("_from_upload", F.lit(0))
+    stored = with_digest(kept).withColumn("_from_upload", F.lit(0))
     both = up.unionByName(stored)
     order = [F.col("date_harvest").desc_nulls_last(), F.col("_from_upload").desc(),
-             F.col("seq").desc_nulls_last()]
-    chosen = first_per_key(both, ["project_id", "date_meeting"], order).drop("_from_upload")
+             F.col("seq").desc_nulls_last(), F.col(DIGEST).desc()]
+    chosen = first_per_key(both, ["project_id", "date_meeting"], order).drop("_from_upload", DIGEST)
     numbered = number_rows(chosen, ["project_id"], [F.col("date_meeting").asc_nulls_last()], "_n")
     filled = forward_fill(numbered, ["project_id"], [F.col("_n")], CARRIED_FIELDS)
     out = recode_cost_basis(filled).withColumn(
@@ -128,7 +136,8 @@ def row_versions(history: DataFrame) -> DataFrame:
     """
     spark = history.sparkSession
     first_h = history.agg(F.min("date_harvest")).first()[0]
-    inner = [F.col("date_meeting").desc_nulls_last(), F.col("seq").desc_nulls_last()]
+    history = with_digest(history)
+    inner = [F.col("date_meeting").desc_nulls_last(), F.col("seq").desc_nulls_last(), F.col(DIGEST).desc()]
     dated = first_per_key(history.where(F.col("date_harvest").isNotNull()),
                           ["project_id", "date_harvest"], inner)
     dated = dated.select("project_id", F.col("date_harvest").alias("valid_from"), "seq", "date_meeting")
@@ -149,7 +158,7 @@ def row_versions(history: DataFrame) -> DataFrame:
 
 def critical_changes(history: DataFrame) -> DataFrame:
     """Both of a project's two latest rows (by harvest, meeting, seq) when they differ in a critical column."""
-    top2 = top_k_per_key(history, ["project_id"], snapshot_order(), 2, "rank")
+    top2 = top_k_per_key(with_digest(history), ["project_id"], snapshot_order(), 2, "rank").drop(DIGEST)
     r1 = top2.where(F.col("rank") == 1).alias("a")
     r2 = top2.where(F.col("rank") == 2).alias("b")
     differ = any_differs([(F.col(f"a.{c}"), F.col(f"b.{c}")) for c in CRITICAL_COLUMNS])

@@ -12,6 +12,7 @@ from capitrack.operators.columns import conform
 from capitrack.operators.relational import coalesce_join
 from capitrack.operators.reshape import nest_in_chunks, null_row_if_empty
 from capitrack.operators.windows import first_per_key
+from capitrack.plans.history import DIGEST, with_digest
 from capitrack.plans.status import MILESTONES, latest_commitment
 
 # Project types summed into each funding bucket; every other type, NULL included, is "other".
@@ -67,9 +68,9 @@ def meeting_slots(history: DataFrame, n: int = SLOTS) -> DataFrame:
 
 def minutes_by_meeting(history: DataFrame) -> DataFrame:
     """One row per (project_id, date_meeting): the latest harvest's row, then greatest seq."""
-    order = [F.col("date_harvest").desc_nulls_last(), F.col("seq").desc_nulls_last()]
-    return first_per_key(history.select("project_id", "date_meeting", "date_harvest", "seq", "meeting_minutes"),
-                         ["project_id", "date_meeting"], order)
+    order = [F.col("date_harvest").desc_nulls_last(), F.col("seq").desc_nulls_last(), F.col(DIGEST).desc()]
+    return first_per_key(with_digest(history), ["project_id", "date_meeting"], order).select(
+        "project_id", "date_meeting", "date_harvest", "seq", "meeting_minutes")
 
 
 def minutes_wide(history: DataFrame, slots: DataFrame) -> DataFrame:
