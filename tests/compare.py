@@ -31,7 +31,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 4) if abs(f) < 1e6 else float(f"{f:.9g}")
+        return f
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -41,8 +41,18 @@ def _norm(v):
     return v
 
 
+def _coarse(x):
+    return float(f"{x:.6g}") if isinstance(x, float) else x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _coarse(x) if x is not None else 0) for x in row)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def rows_of_spark(df):
@@ -55,7 +65,8 @@ def rows_of_sql(con, sql):
 
 def diff(a, b, limit=5):
     """A short description of how two sorted row lists differ, or '' when equal."""
-    if a == b:
+    if len(a) == len(b) and all(len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y))
+                                for x, y in zip(a, b)):
         return ""
     from collections import Counter
     ca, cb = Counter(a), Counter(b)
