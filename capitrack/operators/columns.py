@@ -101,36 +101,36 @@ def infer_types(df: DataFrame) -> DataFrame:
 
     Values are taken with outer white space ignored; empty values and NULLs
     are skipped.  Types are tried in order int, bigint, double, date; a
-    column with no value, or one that fits none, is string.  One aggregate
-    pass counts, per column, the values each type rejects.
+    column with no value, or one that fits none, is string.  The text
+    columns are unpivoted into (column, value) pairs, each value is
+    classified once, and one small grouped aggregate counts per column the
+    values each type rejects (partial aggregation keeps the shuffle to a
+    few rows per column and task).
     """
     names = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    aggs = []
-    for i, c in enumerate(names):
-        v = strip_outer(F.col(f"`{c}`"))
-        present = v.isNotNull() & (v != "")
-        is_int = v.rlike(INT_TEXT) & v.try_cast("int").isNotNull()
-        is_big = v.rlike(INT_TEXT) & v.try_cast("bigint").isNotNull()
-        is_dbl = v.rlike(DOUBLE_TEXT) & v.try_cast("double").isNotNull()
-        is_date = v.rlike(DATE_TEXT) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
-        aggs += [
-            F.count(F.when(present, 1)).alias(f"p{i}"),
-            F.count(F.when(present & ~is_int, 1)).alias(f"i{i}"),
-            F.count(F.when(present & ~is_big, 1)).alias(f"b{i}"),
-            F.count(F.when(present & ~is_dbl, 1)).alias(f"d{i}"),
-            F.count(F.when(present & ~is_date, 1)).alias(f"t{i}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, c in enumerate(names):
-        kind = (F.when(F.col(f"p{i}") == 0, "string")
-                .when(F.col(f"i{i}") == 0, "int")
-                .when(F.col(f"b{i}") == 0, "bigint")
-                .when(F.col(f"d{i}") == 0, "double")
-                .when(F.col(f"t{i}") == 0, "date")
-                .otherwise("string"))
-        entries.append(F.struct(F.lit(c).alias("column_name"), kind.alias("inferred_type")))
-    return wide.select(F.inline(F.array(*entries)))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in names])
+    long = df.select(F.inline(pairs)).select("column_name", strip_outer("value").alias("v"))
+    v = F.col("v")
+    present = v.isNotNull() & (v != "")
+    is_int = v.rlike(INT_TEXT) & v.try_cast("int").isNotNull()
+    is_big = v.rlike(INT_TEXT) & v.try_cast("bigint").isNotNull()
+    is_dbl = v.rlike(DOUBLE_TEXT) & v.try_cast("double").isNotNull()
+    is_date = v.rlike(DATE_TEXT) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
+    counts = long.where(present).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("p"),
+        F.count(F.when(~is_int, 1)).alias("i"),
+        F.count(F.when(~is_big, 1)).alias("b"),
+        F.count(F.when(~is_dbl, 1)).alias("d"),
+        F.count(F.when(~is_date, 1)).alias("t"))
+    all_names = df.sparkSession.createDataFrame([(c,) for c in names], "column_name string")
+    j = all_names.join(counts, "column_name", "left")
+    kind = (F.when(F.coalesce(F.col("p"), F.lit(0)) == 0, "string")
+            .when(F.col("i") == 0, "int")
+            .when(F.col("b") == 0, "bigint")
+            .when(F.col("d") == 0, "double")
+            .when(F.col("t") == 0, "date")
+            .otherwise("string"))
+    return j.select("column_name", kind.alias("inferred_type"))
 
 
 def apply_inferred(df: DataFrame, inferred: dict[str, str]) -> DataFrame:
