@@ -18,6 +18,7 @@ from capitrack.operators import columns as cols
 from capitrack.operators.relational import key_violations, require_unique
 from capitrack.plans import funding, harvest, history, quality, reports, status, tracker
 from capitrack.session import shared_dir
+from capitrack.streaming import harvest_stream
 from capitrack.sources.tables import Tables
 
 AS_OF = "2026-04-01"
@@ -555,3 +556,20 @@ def roll_forward_report(spark, root, cutoff=ROLL_CUTOFF, keep_ids=()) -> DataFra
     return out.select("project_id", "board_number", "opening_date", "total_funding", "other_funding",
                       "construction_status", "total_cost")
 
+
+
+# ---------------------------------------------------------------- streaming
+
+def incremental_harvest(spark, root, store=None) -> DataFrame:
+    """Fold streamed submissions into history folder by folder; returns the new history version."""
+    store = store or _run_dir(spark, "incremental")
+    out = harvest_stream.incremental_harvest(spark, root, store)
+    return out.select("event_id", "project_id", "date_meeting", "date_harvest", "seq", "record_status",
+                      "meeting_minutes")
+
+
+def snapshot_stream(spark, root, store=None) -> DataFrame:
+    """The snapshot kept up to date from streamed history rows; returns the latest version."""
+    store = store or _run_dir(spark, "snapshot-stream")
+    out = harvest_stream.snapshot_stream(spark, root, store)
+    return out.select("project_id", "date_meeting", "date_harvest", "seq", "record_status", "construction_status")
