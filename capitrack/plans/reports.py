@@ -145,16 +145,16 @@ def removal_notices(transitions: DataFrame, contacts: DataFrame) -> DataFrame:
         F.array().cast("array<string>").alias("attachments"))
 
 
-# CSV options under which text, NULLs and empty strings read back exactly.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": None, "emptyValue": '""', "multiLine": "true",
-               "encoding": "UTF-8"}
+# CSV options under which text, NULLs and empty strings read back exactly: NULL is written as
+# the marker \N, an empty string as "", and quotes inside text are doubled.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\\N", "multiLine": "true", "encoding": "UTF-8"}
 
 
 def write_report(df: DataFrame, path: str, header: bool = True) -> None:
     """Write one flat report (a folder of CSV parts written in parallel)."""
     w = df.write.mode("overwrite").option("header", str(header).lower())
     for k, v in CSV_OPTIONS.items():
-        if v is not None and k != "multiLine":
+        if k != "multiLine":
             w = w.option(k, v)
     w.csv(path)
 
@@ -163,6 +163,5 @@ def read_report(spark, path: str, schema, header: bool = True) -> DataFrame:
     """Read a report written by :func:`write_report` back with its declared schema."""
     r = spark.read.schema(schema).option("header", str(header).lower())
     for k, v in CSV_OPTIONS.items():
-        if v is not None:
-            r = r.option(k, v)
+        r = r.option(k, v)
     return r.csv(path)
