@@ -92,3 +92,32 @@ def heading(d) -> Column:
 def epoch_day(d) -> Column:
     """Days since 1970-01-01, for ordering and range frames over dates."""
     return F.datediff(_as_col(d), F.lit("1970-01-01").cast("date"))
+
+
+def shift_months(d, months: int) -> Column:
+    """Shift a date by whole months, clamped to the end of a shorter month (2024-02-29 - 12 -> 2023-02-28)."""
+    return F.add_months(_as_col(d), months)
+
+
+def fractional_years(start, end) -> Column:
+    """Calendar years from ``start`` to ``end``: whole years plus leftover days over that year's length.
+
+    The leftover is counted from the last anniversary of ``start`` not after
+    ``end`` to the next one, so 2020-02-29 to 2021-02-28 is 1 year (the
+    anniversary clamps to Feb 28).  Negative when ``end`` is before ``start``.
+    """
+    a, b = _as_col(start), _as_col(end)
+
+    def forward(x, y):
+        whole = F.year(y) - F.year(x)
+        whole = F.when(F.add_months(x, whole * 12) > y, whole - 1).otherwise(whole)
+        last = F.add_months(x, whole * 12)
+        nxt = F.add_months(x, (whole + 1) * 12)
+        return whole + F.datediff(y, last) / F.datediff(nxt, last)
+
+    return F.when(b >= a, forward(a, b)).otherwise(-forward(b, a))
+
+
+def iso_text(d) -> Column:
+    """A date as ``yyyy-MM-dd`` text."""
+    return F.date_format(_as_col(d), "yyyy-MM-dd")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,3 +76,40 @@ def html_entities(c) -> Column:
     for char, entity in HTML_ENTITIES:
         out = F.replace(out, F.lit(char), F.lit(entity))
     return out
+
+
+def first_match(c, pattern: str) -> Column:
+    """The first match of ``pattern`` (case-sensitive; look-behind allowed), NULL when there is none."""
+    return F.regexp_substr(_as_col(c), F.lit(pattern))
+
+
+def replace_first(c, pattern: str, replacement: str) -> Column:
+    """Replace only the first match of ``pattern`` (``regexp_replace`` replaces every match).
+
+    A lazy prefix anchored at the start finds the first match; group
+    references in ``replacement`` are shifted past the prefix group.
+    """
+    shifted = re.sub(r"\$(\d)", lambda m: "$" + str(int(m.group(1)) + 1), replacement)
+    return F.regexp_replace(_as_col(c), f"(?s)^(.*?)(?:{pattern})", "$1" + shifted)
+
+
+def replace_all(c, pattern: str, replacement: str) -> Column:
+    """Replace every match of ``pattern``."""
+    return F.regexp_replace(_as_col(c), pattern, replacement)
+
+
+def separate(c, sep: str, n: int) -> list[Column]:
+    """Split on the regex ``sep`` into ``n`` pieces: extra pieces are dropped, missing ones are NULL."""
+    parts = F.split(_as_col(c), sep)
+    return [F.get(parts, i) for i in range(n)]
+
+
+def upper_trim(c) -> Column:
+    """Upper-cased with outer white space of any kind removed."""
+    return F.upper(F.regexp_replace(_as_col(c), r"^\s+|\s+$", ""))
+
+
+def null_if_match(c, pattern: str) -> Column:
+    """NULL where the whole value matches ``pattern`` (such as ``N/A``), else the value."""
+    x = _as_col(c)
+    return F.when(~x.rlike(f"^(?:{pattern})$") | x.isNull(), x)

@@ -573,3 +573,8 @@ def snapshot_stream(spark, root, store=None) -> DataFrame:
     store = store or _run_dir(spark, "snapshot-stream")
     out = harvest_stream.snapshot_stream(spark, root, store)
     return out.select("project_id", "date_meeting", "date_harvest", "seq", "record_status", "construction_status")
+
+
+def tracker_rows(spark, root, as_of=AS_OF) -> DataFrame:
+    """Next cycle's tracker rows with every column the board workbooks carry."""
+    return _tracker_rows(Tables(spark, root), as_of)

@@ -145,3 +145,56 @@ def apply_inferred(df: DataFrame, inferred: dict[str, str]) -> DataFrame:
         else:
             out.append(strip_outer(F.col(c)).try_cast(t).alias(c))
     return df.select(*out)
+
+
+def select_columns(df: DataFrame, *, names=(), starts_with=(), ends_with=(), contains=(), matches=(),
+                   of_type=(), all_of=(), any_of=(), between=None, exclude=()) -> DataFrame:
+    """Select columns by name, prefix, suffix, substring, regex, type, range or overlap, in table order.
+
+    Patterns ignore case.  ``all_of`` names must all exist; ``any_of`` names
+    that are absent are skipped.  ``between=(first, last)`` takes that
+    inclusive span of positions.  ``exclude`` removes names last.
+    """
+    fields = df.schema.fields
+    missing = [n for n in list(names) + list(all_of) if n not in df.columns]
+    if missing:
+        raise ValueError(f"columns not found: {missing}")
+    lower = [f.name.lower() for f in fields]
+    picked = set(names) | set(all_of) | {n for n in any_of if n in df.columns}
+    for i, f in enumerate(fields):
+        if (any(lower[i].startswith(p.lower()) for p in starts_with)
+                or any(lower[i].endswith(s.lower()) for s in ends_with)
+                or any(s.lower() in lower[i] for s in contains)
+                or any(re.search(m, f.name, re.I) for m in matches)
+                or any(f.dataType.simpleString() == t or f.dataType.typeName() == t for t in of_type)):
+            picked.add(f.name)
+    if between:
+        a, b = df.columns.index(between[0]), df.columns.index(between[1])
+        picked.update(df.columns[a:b + 1])
+    picked -= set(exclude)
+    return df.select(*[f"`{c}`" for c in df.columns if c in picked])
+
+
+def clean_name(name: str) -> str:
+    """A column name as lower-case snake case: ``Board Number (Name)`` -> ``board_number_name``."""
+    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
+    s = re.sub(r"[^0-9A-Za-z]+", "_", s).strip("_").lower()
+    return s or "x"
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None, fn=None) -> DataFrame:
+    """Rename by ``mapping`` (old -> new), then by ``fn`` applied to every name; positions stay."""
+    out = df.withColumnsRenamed(mapping) if mapping else df
+    if fn is not None:
+        out = out.withColumnsRenamed({c: fn(c) for c in out.columns if fn(c) != c})
+    return out
+
+
+def map_columns(df: DataFrame, columns, fn) -> DataFrame:
+    """Apply one Column function to many columns in a single projection."""
+    return df.withColumns({c: fn(F.col(f"`{c}`")) for c in columns})
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Lenient casts: each named column to its type, a value that does not convert becoming NULL."""
+    return df.withColumns({c: F.col(f"`{c}`").try_cast(t) for c, t in types.items()})

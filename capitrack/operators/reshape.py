@@ -43,3 +43,40 @@ def with_total_row(df: DataFrame, group: str, sums: dict[str, Column], count_nam
         aggs = [F.count(F.lit(1)).alias(count_name)] + aggs
     return (df.rollup(group).agg(F.grouping(group).alias("_g"), *aggs)
             .withColumn("is_total", F.col("_g") == 1).drop("_g"))
+
+
+def pivot_wider(df: DataFrame, keys, names_from: str, names, values: dict[str, Column]) -> DataFrame:
+    """Long to wide: one column per (name, value) as ``<value>_<name>``, over the listed ``names``.
+
+    ``values`` maps an output stem to its aggregate.  Listing the names up
+    front spares Spark the extra job that finds them and fixes the schema.
+    """
+    wide = df.groupBy(*keys).pivot(names_from, list(names)).agg(*[e.alias(s) for s, e in values.items()])
+    if len(values) == 1:
+        (stem,) = values
+        return wide.withColumnsRenamed({str(n): f"{stem}_{n}" for n in names})
+    return wide.withColumnsRenamed({f"{n}_{s}": f"{s}_{n}" for n in names for s in values})
+
+
+def repivot_names(df: DataFrame, ids, prefixes, suffixes, name_col: str, sep: str = "_",
+                  value_type: str | None = None) -> DataFrame:
+    """Split two-part column names ``<prefix><sep><suffix>``: prefixes become rows, suffixes columns.
+
+    A row-local ``inline`` of an array of structs, so no shuffle is needed.
+    A missing column reads as NULL.
+    """
+    have = set(df.columns)
+
+    def cell(p, s):
+        c = F.col(f"{p}{sep}{s}") if f"{p}{sep}{s}" in have else F.lit(None)
+        return (c.cast(value_type) if value_type else c).alias(s)
+
+    entries = [F.struct(F.lit(p).alias(name_col), *[cell(p, s) for s in suffixes]) for p in prefixes]
+    return df.select(*ids, F.inline(F.array(*entries)))
+
+
+def unnest(df: DataFrame, column: str, keep_empty: bool = False) -> DataFrame:
+    """Flatten an array-of-structs column into rows; with ``keep_empty`` a parent without rows stays once."""
+    others = [c for c in df.columns if c != column]
+    fn = F.inline_outer if keep_empty else F.inline
+    return df.select(*others, fn(F.col(column)))

@@ -77,3 +77,27 @@ def desc_nulls_last(c) -> Column:
 
 def asc_nulls_last(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_last()
+
+
+def blank_repeats(df: DataFrame, keys, order, columns, compare: str) -> DataFrame:
+    """Blank ``columns`` on a row whose ``compare`` value repeats the row above within its key.
+
+    The window is partitioned by ``keys`` (the board), so rows are compared
+    only with neighbours of the same key and no single task sees the table.
+    """
+    w = Window.partitionBy(*_cols(keys)).orderBy(*order)
+    repeat = F.coalesce(F.lag(F.col(compare)).over(w) == F.col(compare), F.lit(False))
+    return df.withColumns({c: F.when(~repeat, F.col(c)) for c in columns})
+
+
+def ratio_to_first(df: DataFrame, keys, order_struct: Column, value: str, name: str) -> DataFrame:
+    """On every row: the key's total of ``value`` over the value of its first row under ``order_struct``.
+
+    NULL when the first value is 0 or NULL.  One partial aggregate joined
+    back, so a hot key is summed map-side.
+    """
+    keys = list(keys)
+    per = df.groupBy(*keys).agg(F.min_by(F.col(value), order_struct).alias("_first"),
+                                F.sum(value).alias("_sum"))
+    ratio = F.try_divide(F.col("_sum").cast("double"), F.col("_first").cast("double"))
+    return df.join(per, keys, "left").withColumn(name, F.when(F.col("_first") != 0, ratio)).drop("_first", "_sum")
