@@ -604,6 +604,11 @@ def math(spark, root) -> DataFrame:
 
 # ---------------------------------------------------------------- table functions
 
+def _yes_no(c) -> F.Column:
+    """``yes``/``no`` in any case as ``Yes``/``No``; other answers unchanged."""
+    return F.when(F.lower(c) == "yes", "Yes").when(F.lower(c) == "no", "No").otherwise(c)
+
+
 def fold_transforms(spark, root) -> DataFrame:
     """Submitted basic information after a list of cleanups applied one after another."""
     b = Tables(spark, root).form_basic.select("path", "seq", "project_id", "location_city",
@@ -612,6 +617,6 @@ def fold_transforms(spark, root) -> DataFrame:
         lambda df: df.withColumn("location_city", text.upper_trim("location_city")),
         lambda df: df.withColumn("location_postal_code",
                                  F.regexp_replace(F.upper("location_postal_code"), r"\s+", "")),
-        lambda df: df.withColumn("sign_installed", F.initcap(dates.strip_outer("sign_installed"))),
+        lambda df: df.withColumn("sign_installed", _yes_no(dates.strip_outer("sign_installed"))),
     ]
     return reduce(lambda df, step: df.transform(step), steps, b)
