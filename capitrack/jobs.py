@@ -19,6 +19,7 @@ from capitrack.operators.relational import key_violations, require_unique
 from capitrack.plans import funding, harvest, history, quality, reports, status, tracker
 from capitrack.session import shared_dir
 from capitrack.streaming import harvest_stream
+from capitrack.sources import workbooks
 from capitrack.sources.tables import Tables
 
 AS_OF = "2026-04-01"
@@ -151,6 +152,25 @@ def infer_types(spark, root) -> DataFrame:
     return cols.infer_types(Tables(spark, root).form_rows)
 
 
+# ---------------------------------------------------------------- workbooks
+
+# The older report's block: columns A to AN, rows 8 to 80 (below seven header rows).
+OLD_REPORT_BLOCK = (8, 80, 1, 40)
+
+
+def workbook_cells(spark, root, sheet_pattern=None) -> DataFrame:
+    """Cells of every submitted workbook the manifest lists; unreadable files as error rows."""
+    listing = harvest.submission_listing(Tables(spark, root).manifest)
+    return workbooks.workbook_cells(listing, sheet_pattern)
+
+
+def range_extract(spark, root, block=OLD_REPORT_BLOCK, sheet_pattern=None) -> DataFrame:
+    """The older report's fixed block from every workbook, rows without an ID dropped, meeting date on each row."""
+    first_row, last_row, first_col, last_col = block
+    return workbooks.range_extract(workbook_cells(spark, root, sheet_pattern), first_row, last_row,
+                                   first_col, last_col)
+
+
 # ---------------------------------------------------------------- harvest
 
 def submission_listing(spark, root, folder=None) -> DataFrame:

@@ -602,6 +602,18 @@ def math(spark, root) -> DataFrame:
                     numbers.near(parts, F.col("total_funding")).alias("parts_add_up"))
 
 
+# Project IDs known to be written wrongly on the forms, and the IDs they stand for.
+ID_CORRECTIONS = [("55-040-01-01", "55-040-01")]
+
+
+def recode_values(spark, root, id_corrections=ID_CORRECTIONS) -> DataFrame:
+    """Monthly form rows with known wrong project IDs corrected and cost-basis spellings standardised."""
+    r = Tables(spark, root).form_rows.select("path", "seq", "project_id", "cost_basis")
+    fixes = spark.createDataFrame(list(id_corrections), "from_value string, to_value string")
+    out = columns.recode_values(r, "project_id", fixes)
+    return columns.recode_values(out, "cost_basis", history.COST_BASIS_LABELS)
+
+
 # ---------------------------------------------------------------- table functions
 
 def _yes_no(c) -> F.Column:
