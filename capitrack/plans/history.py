@@ -96,13 +96,13 @@ def merge_history(upload: DataFrame, history: DataFrame, as_of) -> DataFrame:
     as_of = F.lit(as_of).cast("date")
     cols = history.columns
     up = with_digest(upload.select(*cols)).withColumn("_from_upload", F.lit(1))
-    uploaded = up.select("project_id").distinct().withColumn("_in_upload", F.lit(True))
-    kept = (history.join(uploaded, "project_id", "left")
-            .where(~(F.coalesce(F.col("_in_upload"), F.lit(False))
-                     & F.coalesce(F.col("date_harvest") == as_of, F.lit(False))))
-            .drop("_in_upload"))
-    stored = with_digest(kept).withColumn("_from_upload", F.lit(0))
-    both = up.unionByName(stored)
+    stored = with_digest(history.select(*cols)).withColumn("_from_upload", F.lit(0))
+    # One shuffle by project serves every step below: the per-project flag,
+    # the per-(project, meeting) choice, the numbering and the fill.
+    both = up.unionByName(stored).repartition("project_id")
+    both = both.withColumn("_in_upload", F.max("_from_upload").over(Window.partitionBy("project_id")) == 1)
+    both = both.where(~(F.col("_in_upload") & (F.col("_from_upload") == 0)
+                        & F.coalesce(F.col("date_harvest") == as_of, F.lit(False)))).drop("_in_upload")
     order = [F.col("date_harvest").desc_nulls_last(), F.col("_from_upload").desc(),
              F.col("seq").desc_nulls_last(), F.col(DIGEST).desc()]
     chosen = first_per_key(both, ["project_id", "date_meeting"], order).drop("_from_upload", DIGEST)
