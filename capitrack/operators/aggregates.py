@@ -36,23 +36,22 @@ def strict_string_agg(value, order, sep: str = ", ") -> Column:
     return F.when(F.count(F.when(v.isNull(), 1)) == 0, joined)
 
 
-def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> DataFrame:
-    """The exact median of ``column`` (mean of the two middle values when the count is even).
+def exact_median_value(df: DataFrame, column: str, accuracy: int = 100_000) -> float | None:
+    """The exact median of ``column`` (mean of the two middle values when the count is even), or None.
 
-    A median needs every value in one place when computed directly.  Here an
-    approximate percentile (rank error at most n/``accuracy``) brackets the two
-    middle ranks; only the values inside the bracket, collapsed to distinct
-    values with counts, are ranked exactly.  The bracket holds about
+    Computing a median directly needs every value in one place.  Here an
+    approximate percentile (rank error at most n/``accuracy``) brackets the
+    two middle ranks; only the values inside the bracket, collapsed to
+    distinct values with counts, are ranked exactly.  The bracket holds about
     4n/``accuracy`` rows whatever the table size, so no task ever holds the
-    whole column.  Returns one row: ``n`` and ``median`` (double; NULL when
-    there are no values).
+    whole column.  Three small jobs return scalars to the driver: the count,
+    the bracket and the answer.
     """
     x = F.col(column).cast("double")
     vals = df.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
     n = vals.count()
-    spark = df.sparkSession
     if n == 0:
-        return spark.range(1).select(F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("double").alias("median"))
+        return None
     k1, k2 = (n - 1) // 2, n // 2
     margin = 2.0 * n / accuracy + 1
     p_lo = max(0.0, (k1 - margin) / n)
@@ -72,4 +71,12 @@ def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> DataFra
     def at(k):
         return F.max(F.when((F.col("_from") <= k) & (F.col("_to") > k), F.col("x")))
 
-    return ranked.agg(F.lit(n).alias("n"), ((at(k1) + at(k2)) / 2).alias("median"))
+    return ranked.agg(((at(k1) + at(k2)) / 2).alias("median")).first().median
+
+
+def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> DataFrame:
+    """One row: ``n`` (non-NULL values) and the exact ``median`` of ``column`` (see ``exact_median_value``)."""
+    med = exact_median_value(df, column, accuracy)
+    x = F.col(column).cast("double")
+    return df.agg(F.count(F.when(~F.isnan(x), x)).alias("n")).select(
+        "n", F.lit(med).cast("double").alias("median"))

@@ -228,16 +228,10 @@ def group_aggregate(spark, root) -> DataFrame:
 def global_aggregate(spark, root) -> DataFrame:
     """Whole-history cost: rows, reported costs, their sum, mean and exact median."""
     h = Tables(spark, root).history
-    totals = h.agg(F.count(F.lit(1)).alias("rows"), F.count("cost_total").alias("reported"),
-                   F.sum("cost_total").alias("total"), F.avg("cost_total").alias("mean"))
-    med = aggregates.exact_median(h, "cost_total").select("median")
-    return _one_row_pair(totals, med)
-
-
-def _one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put two single-row frames side by side."""
-    key = F.lit(1).alias("_k")
-    return a.select("*", key).join(b.select("*", key), "_k").drop("_k")
+    median = aggregates.exact_median_value(h, "cost_total")
+    return h.agg(F.count(F.lit(1)).alias("rows"), F.count("cost_total").alias("reported"),
+                 F.sum("cost_total").alias("total"), F.avg("cost_total").alias("mean"),
+                 F.lit(median).cast("double").alias("median"))
 
 
 def distinct_rows(spark, root) -> DataFrame:
