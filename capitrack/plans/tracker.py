@@ -174,7 +174,10 @@ def board_bundle(boards: DataFrame, parts: dict[str, DataFrame], chunk_rows: int
         cols = [c for c in df.columns if c != "board_number"]
         elem = "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}"
                                     for f in df.schema.fields if f.name in cols) + ">"
-        nested = nest_in_chunks(df, ["board_number"], [F.col(c) for c in cols[:1]], "rows", chunk_rows)
+        # A total order over the row's columns keeps chunk membership the same on every run.
+        order = [F.col(f"`{f.name}`").asc_nulls_last() for f in df.schema.fields
+                 if f.name in cols and f.dataType.typeName() != "map"]
+        nested = nest_in_chunks(df, ["board_number"], order, "rows", chunk_rows)
         full = (label.join(nested, "board_number", "left")
                 .select("board_number", "label", F.lit(name).alias("part"),
                         F.coalesce("chunk", F.lit(0)).alias("chunk"),
