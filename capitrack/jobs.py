@@ -26,6 +26,8 @@ AS_OF = "2026-04-01"
 LEGACY_CUTOFF = "2025-07-01"
 SYNC_CUTOFF = "2025-01-01"
 ROLL_CUTOFF = "2022-09-01"
+# Snapshot columns the status refresh reads.
+REFRESH_COLUMNS = ["construction_status", "date_construction", "date_opening"]
 NEW_COLUMNS = [("risk_rating", "string"), ("cost_fte", "decimal(18,2)")]
 
 
@@ -53,7 +55,7 @@ def approval_status(spark, root, as_of=AS_OF) -> DataFrame:
 def tender_status_legacy(spark, root, as_of=AS_OF, cutoff=LEGACY_CUTOFF) -> DataFrame:
     t = Tables(spark, root)
     active = status.active_projects(t.projects, t.project_status)
-    snap = history.current_snapshot(t.history)
+    snap = history.snapshot_columns(t.history, status.MILESTONES)
     return status.tender_status_legacy(t.project_events, snap, t.commitments, active, as_of, cutoff)
 
 
@@ -64,25 +66,26 @@ def milestone_status(spark, root) -> DataFrame:
 
 def refresh_status(spark, root, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    return status.refresh_status(history.current_snapshot(t.history), t.project_status, as_of)
+    return status.refresh_status(history.snapshot_columns(t.history, REFRESH_COLUMNS), t.project_status, as_of)
 
 
 def baseline_extract(spark, root, as_of=AS_OF) -> DataFrame:
     t = Tables(spark, root)
-    refreshed = status.refresh_status(history.current_snapshot(t.history), t.project_status, as_of)
+    refreshed = status.refresh_status(history.snapshot_columns(t.history, REFRESH_COLUMNS), t.project_status, as_of)
     return status.baseline_extract(refreshed, t.projects, t.commitments)
 
 
 def commitment_date_fallback(spark, root) -> DataFrame:
     t = Tables(spark, root)
-    snap = history.current_snapshot(t.history).select("project_id", *status.MILESTONES)
+    snap = history.snapshot_columns(t.history, status.MILESTONES).select("project_id", *status.MILESTONES)
     return status.commitment_date_fallback(snap, t.commitments).select("project_id", *status.MILESTONES)
 
 
 # ---------------------------------------------------------------- history
 
 def current_snapshot(spark, root) -> DataFrame:
-    snap = history.current_snapshot(Tables(spark, root).history)
+    snap = history.snapshot_columns(Tables(spark, root).history, ["record_status", "construction_status",
+                                                                  "date_construction", "date_opening", "cost_total"])
     return snap.select("project_id", "date_meeting", "date_harvest", "seq", "record_status",
                        "construction_status", "date_construction", "date_opening", "cost_total")
 
@@ -377,9 +380,10 @@ def partitioned_export(spark, root, boards=None, out_dir=None) -> DataFrame:
 def cell_placement(spark, root) -> DataFrame:
     """Tracker values of each board's projects placed in the workbook layout."""
     t = Tables(spark, root)
-    snap = history.current_snapshot(t.history).select("project_id", "date_meeting", "date_construction",
-                                                      "date_opening", "construction_status",
-                                                      "pre_tender_complete", "post_tender_complete")
+    snap = history.snapshot_columns(t.history, ["date_construction", "date_opening", "construction_status",
+                                                "pre_tender_complete", "post_tender_complete"]).select(
+        "project_id", "date_meeting", "date_construction", "date_opening", "construction_status",
+        "pre_tender_complete", "post_tender_complete")
     rows = t.projects.select("project_id", "board_number", "project_name", "project_type").join(
         snap, "project_id", "left")
     return tracker.cell_placement(rows)

@@ -71,6 +71,21 @@ def current_snapshot(history: DataFrame) -> DataFrame:
     return first_per_key(with_digest(history), ["project_id"], snapshot_order()).drop(DIGEST)
 
 
+# The columns that decide which row is current.
+SNAPSHOT_ORDER_COLUMNS = ["project_id", "date_harvest", "date_meeting", "seq"]
+
+
+def snapshot_columns(history: DataFrame, columns) -> DataFrame:
+    """The current row of each project, reading only the ordering columns and ``columns``.
+
+    Rows that tie on the whole order are told apart by a digest of the
+    columns read, so the returned values never depend on partitioning, and
+    the scan skips every other column (the long text ones above all).
+    """
+    keep = SNAPSHOT_ORDER_COLUMNS + [c for c in columns if c not in SNAPSHOT_ORDER_COLUMNS]
+    return current_snapshot(history.select(*keep))
+
+
 def recode_cost_basis(df: DataFrame, column: str = "cost_basis") -> DataFrame:
     """Map known cost-basis spellings onto standard labels by exact match; others pass through."""
     lookup = F.create_map(*[F.lit(x) for kv in COST_BASIS_LABELS.items() for x in kv])

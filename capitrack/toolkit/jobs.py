@@ -457,8 +457,8 @@ def priority_union(spark, root) -> DataFrame:
     t = Tables(spark, root)
     kept = t.project_status.select("project_id", "construction_status", "date_construction", "date_opening",
                                    F.lit("project_status").alias("source"))
-    snap = history.current_snapshot(t.history).select("project_id", "construction_status", "date_construction",
-                                                      "date_opening", F.lit("history").alias("source"))
+    snap = history.snapshot_columns(t.history, ["construction_status", "date_construction", "date_opening"]).select(
+        "project_id", "construction_status", "date_construction", "date_opening", F.lit("history").alias("source"))
     return take_first_source(kept, snap, ["project_id"])
 
 
