@@ -21,6 +21,19 @@ CELL_SCHEMA = "path string, sheet string, row int, col int, value string, kind s
 BATCH_CELLS = 50_000
 
 
+def list_files(spark, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """List the files under ``folder`` (recursively) as a manifest: ``path``, ``file``, ``mtime``, ``length``.
+
+    Uses Spark's ``binaryFile`` source without selecting ``content``, so the
+    listing reads no file bytes; the lock files the forms leave (``~$...``)
+    are listed like any file and dropped by the submission listing.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", glob).load(folder))
+    return files.select("path", F.regexp_extract("path", r"([^/]+)$", 1).alias("file"),
+                        F.col("modificationTime").alias("mtime"), "length")
+
+
 def _open_bytes(path: str) -> bytes:
     """Read a file from a URI that pyarrow knows (``hdfs://``, ``s3://``, ``file://``) or a mounted path."""
     if "://" in path:

@@ -136,3 +136,18 @@ def test_form_extract_by_version(spark):
     fields = workbooks.form_fields(cells, workbooks.form_versions(cells, "meta", 1, 1), layout, ["board"])
     assert sorted(tuple(r) for r in fields.collect()) == [("p1", "v1", "Board One"), ("p2", "v2", "Board Two"),
                                                           ("p3", "v9", None)]
+
+
+def test_list_files_reads_no_content(spark, scratch):
+    a, b, bad, _ = _folder(scratch)
+    sub = os.path.join(scratch, "2024-01-05")
+    os.makedirs(sub)
+    write_xlsx(os.path.join(sub, "~$05 - North.xlsx"), BOARD_B)
+    with open(os.path.join(sub, "notes.txt"), "w") as f:
+        f.write("not a workbook")
+    listing = workbooks.list_files(spark, scratch)
+    assert listing.columns == ["path", "file", "mtime", "length"]
+    got = {r.file: r.length for r in listing.collect()}
+    assert set(got) == {"05 - North.xlsx", "07 - South.xlsx", "broken.xlsx", "~$05 - North.xlsx"}
+    assert got["broken.xlsx"] == os.path.getsize(bad)
+    assert "content" not in listing._jdf.queryExecution().executedPlan().toString().split("ReadSchema:")[1][:200]
