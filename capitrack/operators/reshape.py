@@ -5,18 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capitrack.operators.windows import number_rows_spread
 
-def nest_in_chunks(df: DataFrame, keys, order, name: str, chunk_rows: int = 1000) -> DataFrame:
+
+def nest_in_chunks(df: DataFrame, keys, order, name: str, chunk_rows: int = 1000,
+                   spread: bool = False) -> DataFrame:
     """Pack the rows of each key into arrays of at most ``chunk_rows`` rows.
 
     Output: ``keys``, ``chunk`` (0, 1, ...) and ``name`` (an array of row
     structs in ``order``).  A large key becomes several records rather than
     one unbounded record, so no task has to hold a whole key in one row.
+    With ``spread`` the rows are numbered by :func:`number_rows_spread`, for
+    keys (such as a board) that can hold a large share of the rows.
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    numbered = df.withColumn("_i", F.row_number().over(w) - 1)
+    if spread:
+        numbered = number_rows_spread(df, keys, order, "_i").withColumn("_i", F.col("_i") - 1)
+    else:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        numbered = df.withColumn("_i", F.row_number().over(w) - 1)
     chunked = numbered.withColumn("chunk", (F.col("_i") / chunk_rows).cast("int"))
     return (chunked.groupBy(*keys, "chunk")
             .agg(F.sort_array(F.collect_list(F.struct(F.col("_i"), *payload))).alias("_rows"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capitrack.session import cut_lineage
+
 
 def _cols(cs):
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -101,3 +103,30 @@ def ratio_to_first(df: DataFrame, keys, order_struct: Column, value: str, name:
                                 F.sum(value).alias("_sum"))
     ratio = F.try_divide(F.col("_sum").cast("double"), F.col("_first").cast("double"))
     return df.join(per, keys, "left").withColumn(name, F.when(F.col("_first") != 0, ratio)).drop("_first", "_sum")
+
+
+def number_rows_spread(df: DataFrame, keys, order, name: str) -> DataFrame:
+    """Number rows from 1 within each key under ``order`` without sending a key to one task.
+
+    ``row_number`` over a key window sorts the whole key in one task, which
+    stalls on a key holding a large share of the rows.  Here the rows are
+    range-partitioned on (key, order), so a large key spans many tasks; each
+    task numbers its rows in sorted order, and the offset of every (task,
+    key) piece is the count of the key's rows in earlier tasks, taken from a
+    small table of per-task counts.  The tagged rows are checkpointed in the
+    shared folder so the task positions stay fixed for both uses.  ``order``
+    must be a total order (ties only between identical rows).
+    """
+    keys = list(keys)
+    sort = [F.col(k).asc_nulls_last() for k in keys] + list(order)
+    tagged = (df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_rid", F.monotonically_increasing_id())
+              .withColumn("_key", F.struct(*[F.col(k) for k in keys])))
+    tagged = cut_lineage(tagged)
+    pieces = tagged.groupBy("_pid", "_key").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy("_key").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    return (tagged.join(offsets, ["_pid", "_key"], "left")
+            .withColumn(name, F.col("_off") + F.col("_rid") - F.col("_first") + 1)
+            .drop("_pid", "_rid", "_first", "_off", "_key"))

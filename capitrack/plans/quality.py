@@ -10,9 +10,11 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capitrack.operators.windows import number_rows_spread
+
 CURRENT = "2023-24"
 PREVIOUS = "2022-23"
 REPORT_DATES = ["ori_date", "site_purchase_date", "atp_anticipated_date", "atp_date", "construction_date",
@@ -203,8 +205,8 @@ def cell_annotations(report: DataFrame, boards: DataFrame, first_data_row: int =
     notes = (tagged.groupBy("board_number", "project_id", "sheet", "column_name", "author")
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_rank", "message"))),
                                            lambda x: x["message"]), "; ").alias("comment")))
-    positions = (period_rows(report).select("board_number", "project_id").distinct()
-                 .withColumn("_idx", F.row_number().over(Window.partitionBy("board_number").orderBy("project_id"))))
+    positions = number_rows_spread(period_rows(report).select("board_number", "project_id").distinct(),
+                                   ["board_number"], [F.col("project_id")], "_idx")
     col_pos = F.create_map(*[F.lit(x) for i, c in enumerate(REPORT_COLUMN_ORDER) for x in (c, i + 1)])
     return (notes.join(positions, ["board_number", "project_id"], "left")
             .select("board_number", "project_id", "sheet", "column_name", "author", "comment",

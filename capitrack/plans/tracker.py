@@ -11,7 +11,7 @@ from capitrack.functions.text import board_text, clean_email
 from capitrack.operators.columns import conform
 from capitrack.operators.relational import coalesce_join
 from capitrack.operators.reshape import nest_in_chunks, null_row_if_empty
-from capitrack.operators.windows import first_per_key
+from capitrack.operators.windows import first_per_key, number_rows_spread
 from capitrack.plans.history import DIGEST, with_digest
 from capitrack.plans.status import MILESTONES, latest_commitment
 
@@ -177,7 +177,7 @@ def board_bundle(boards: DataFrame, parts: dict[str, DataFrame], chunk_rows: int
         # A total order over the row's columns keeps chunk membership the same on every run.
         order = [F.col(f"`{f.name}`").asc_nulls_last() for f in df.schema.fields
                  if f.name in cols and f.dataType.typeName() != "map"]
-        nested = nest_in_chunks(df, ["board_number"], order, "rows", chunk_rows)
+        nested = nest_in_chunks(df, ["board_number"], order, "rows", chunk_rows, spread=True)
         full = (label.join(nested, "board_number", "left")
                 .select("board_number", "label", F.lit(name).alias("part"),
                         F.coalesce("chunk", F.lit(0)).alias("chunk"),
@@ -227,8 +227,7 @@ def cell_placement(rows: DataFrame, layout: dict = TRACKER_LAYOUT) -> DataFrame:
     the layout's capacity are kept with ``placed`` FALSE and no row number,
     so nothing is silently lost.
     """
-    w = Window.partitionBy("board_number").orderBy("project_id")
-    idx = rows.withColumn("_i", F.row_number().over(w))
+    idx = number_rows_spread(rows, ["board_number"], [F.col("project_id")], "_i")
     fits = F.col("_i") <= layout["capacity"]
     entries = [F.struct(F.lit(i + 1).alias("col"), F.lit(c).alias("column_name"),
                         F.col(c).cast("string").alias("value"))

@@ -214,3 +214,15 @@ def test_numbers(spark):
                   numbers.ratio("a", "z").alias("r"), numbers.round_even("h", 2).alias("e"),
                   numbers.near(F.lit(0.1) + F.lit(0.2), F.lit(0.3)).alias("n")).first()
     assert (r.lo, r.hi, r.r, r.e, r.n) == (1.0, 3.0, None, 0.12, True)
+
+
+def test_spread_numbering_equals_row_number(spark):
+    rng = random.Random(11)
+    # A hot key with 40% of the rows, a NULL key, ties broken by a unique id.
+    data = [("hot" if rng.random() < 0.4 else rng.choice(["a", "b", None]), i, rng.choice([None, 1, 2]))
+            for i in range(3000)]
+    df = spark.createDataFrame(data, "k string, i int, v int").repartition(5)
+    order = [F.col("v").asc_nulls_last(), F.col("i")]
+    got = {(r.k, r.i): r.n for r in windows.number_rows_spread(df, ["k"], order, "n").collect()}
+    want = {(r.k, r.i): r.n for r in windows.number_rows(df, ["k"], order, "n").collect()}
+    assert got == want and len(got) == 3000
