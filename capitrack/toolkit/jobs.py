@@ -357,12 +357,21 @@ def forward_fill(spark, root) -> DataFrame:
 
 
 def blank_repeats(spark, root) -> DataFrame:
-    """Projects listed by board, the board's number and name shown only where the name changes."""
-    p = Tables(spark, root).projects.select("project_id", "board_number", "board_name",
-                                            F.col("board_number").alias("_board"))
-    out = windows.blank_repeats(p, ["_board"], [F.col("project_id")], ["board_number", "board_name"],
-                                "board_name")
-    return out.drop("_board")
+    """Projects and funding per board and project type, the board's number and name shown only where the
+    name changes from the row above.
+
+    The rows are summaries (a board has one row per project type), so each
+    board's window stays small however many projects it has.
+    """
+    p = Tables(spark, root).projects
+    summary = p.groupBy("board_number", "project_type").agg(
+        F.min("board_name").alias("board_name"), F.count(F.lit(1)).alias("projects"),
+        F.sum("funding_total").alias("funding_total"))
+    summary = summary.withColumn("_board", F.col("board_number"))
+    out = windows.blank_repeats(summary, ["_board"], [F.col("project_type").asc_nulls_last()],
+                                ["board_number", "board_name"], "board_name")
+    return out.select(F.col("_board").alias("board"), "project_type", "board_number", "board_name", "projects",
+                      "funding_total")
 
 
 def flag_group_max(spark, root) -> DataFrame:
