@@ -1,17 +1,19 @@
 """Structured Streaming jobs: a continuously maintained snapshot and an incremental harvest.
 
-Both read their input with ``readStream`` and process it with
-``foreachBatch``, checkpointing progress in the shared folder so a restart
-resumes without loss or double counting, and both write a new table version
-per batch (versions are named by batch id, so replaying a batch rewrites
-the same version with the same rows).
+The snapshot is a stateful streaming aggregation: Spark's state store keeps
+each project's best row, and every micro-batch merges the changed projects
+into a new snapshot version.  The incremental harvest stages the monthly
+form rows as they arrive and folds them into history folder by folder.
+Both checkpoint their progress in the shared folder, so a restart resumes
+without loss or double counting, and both name their outputs by batch id,
+so replaying a batch rewrites the same version with the same rows.
 """
 
 from __future__ import annotations
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capitrack.functions.dates import epoch_day, folder_date, parse_form_date
@@ -37,31 +39,59 @@ def _stream_table(spark: SparkSession, root: str, name: str, files_per_batch: in
 
 # ---------------------------------------------------------------- snapshot
 
-def snapshot_stream(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """Keep the current snapshot up to date while history rows arrive as a stream.
+def snapshot_order_key(df: DataFrame) -> Column:
+    """The snapshot order as one comparable struct: the greatest is the current row.
 
-    Each batch's snapshot is :func:`current_snapshot` of the previous
-    version and the new rows.  The snapshot order is total (it ends with a
-    row digest), so the result is the same whatever the split into batches,
-    their order or restarts; late rows replace the current one whenever they
-    rank higher.  Returns the latest version.
+    Latest harvest (NULL oldest), then latest meeting, then greatest seq,
+    then the row digest: the same total order as :func:`current_snapshot`.
     """
-    schema = schema_of("history")
-    empty = spark.createDataFrame([], schema)
-    if _read_if_present(spark, f"{store}/snapshot/v=-1", schema) is None:
-        empty.write.mode("overwrite").parquet(f"{store}/snapshot/v=-1")
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        prev = spark.read.schema(schema).parquet(f"{store}/snapshot/v={batch_id - 1}")
-        current_snapshot(prev.unionByName(batch)).write.mode("overwrite").parquet(f"{store}/snapshot/v={batch_id}")
+    h, m, q = F.col("date_harvest"), F.col("date_meeting"), F.col("seq")
+    return F.struct(h.isNotNull(), h, m.isNotNull(), m, q.isNotNull(), q, row_digest(df))
+
+
+def maintain_snapshot(rows: DataFrame, store: str, checkpoint: str) -> None:
+    """Keep ``{store}/snapshot/v=<batch>`` current while history rows arrive on the stream ``rows``.
+
+    A streaming aggregation keeps each project's best row in Spark's state
+    store (``max_by`` under the snapshot order), so a batch costs its own
+    rows plus the projects it touches, and a late correction replaces the
+    current row whenever it ranks higher.  No watermark is set: no row is
+    ever too late, and the state holds one row per project.  In update mode
+    each batch emits only the changed projects; they replace their rows of
+    the previous version in a new version named by the batch id, so a
+    replayed batch rewrites the same version with the same rows.
+    """
+    cols = rows.columns
+    best = rows.groupBy("project_id").agg(
+        F.max_by(F.struct(*[c for c in cols if c != "project_id"]), snapshot_order_key(rows)).alias("_row"))
+    schema = rows.schema
+    spark = rows.sparkSession
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        prev = _read_if_present(spark, f"{store}/snapshot/v={batch_id - 1}", schema)
+        fresh = changed.select("project_id", "_row.*").select(*cols)
+        out = fresh if prev is None else prev.join(fresh.select("project_id"), "project_id", "left_anti").unionByName(fresh)
+        out.write.mode("overwrite").parquet(f"{store}/snapshot/v={batch_id}")
         spark.createDataFrame([(batch_id,)], "version long").write.mode("overwrite").parquet(f"{store}/snapshot_latest")
 
-    query = (_stream_table(spark, root, "history").writeStream.foreachBatch(fold)
-             .option("checkpointLocation", f"{store}/checkpoints/snapshot").trigger(availableNow=True).start())
+    query = (best.writeStream.outputMode("update").foreachBatch(merge)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def latest_snapshot(spark: SparkSession, store: str, schema) -> DataFrame:
+    """The newest snapshot version written by :func:`maintain_snapshot` (empty before the first batch)."""
     latest = _read_if_present(spark, f"{store}/snapshot_latest", "version long")
-    version = latest.first()[0] if latest is not None else -1
-    return spark.read.schema(schema).parquet(f"{store}/snapshot/v={version}")
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{store}/snapshot/v={latest.first()[0]}")
+
+
+def snapshot_stream(spark: SparkSession, root: str, store: str, files_per_batch: int | None = None) -> DataFrame:
+    """The current snapshot kept up to date from the history table read as a stream; returns the latest version."""
+    rows = _stream_table(spark, root, "history", files_per_batch)
+    maintain_snapshot(rows, store, f"{store}/checkpoints/snapshot")
+    return latest_snapshot(spark, store, schema_of("history"))
 
 
 # ---------------------------------------------------------------- incremental harvest

@@ -123,3 +123,35 @@ def test_outbox_is_stable_across_runs(spark):
     b = jobs.notification_outbox(spark, root("sf0.01")).select("message_id")
     assert same_rows(a, b)
     assert a.distinct().count() == a.count()
+
+
+def test_stream_snapshot_over_batches_with_late_rows_and_restart(spark, scratch):
+    t = Tables(spark, root("odd"))
+    h = t.history
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    # Newest harvests arrive first; older and undated rows arrive in later batches.
+    parts = [h.where(F.col("date_harvest") >= "2024-01-01"), h.where(F.col("date_harvest") < "2024-01-01"),
+             h.where(F.col("date_harvest").isNull())]
+
+    def deliver(df, i):
+        stage = os.path.join(scratch, f"stage{i}")
+        df.coalesce(1).write.parquet(stage)
+        (part,) = [f for f in os.listdir(stage) if f.endswith(".parquet")]
+        target = os.path.join(inbox, f"history-{i}.parquet")
+        os.rename(os.path.join(stage, part), target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    for i, df in enumerate(parts):
+        deliver(df, i)
+    store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
+    stream = spark.readStream.schema(h.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    harvest_stream.maintain_snapshot(stream, store, ckpt)
+    first = harvest_stream.latest_snapshot(spark, store, h.schema)
+    assert same_rows(first, history.current_snapshot(h))
+    assert len([d for d in os.listdir(os.path.join(store, "snapshot")) if d.startswith("v=")]) >= 3
+    # A restart picks up only the new file: exact copies of stored rows change nothing.
+    deliver(h.limit(50), 3)
+    stream = spark.readStream.schema(h.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    harvest_stream.maintain_snapshot(stream, store, ckpt)
+    assert same_rows(harvest_stream.latest_snapshot(spark, store, h.schema), first)
