@@ -13,6 +13,10 @@ BASE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Input splits and post-shuffle partitions of about 256 MB: large enough that a 100 TB scan
+    # is a few hundred thousand tasks, small enough to sort and aggregate in executor memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -27,7 +31,9 @@ def build_session(master: str | None = None, app: str = "capitrack",
     """Create or reuse a session with the settings above.
 
     On a cluster leave ``master`` unset so the launcher decides; the shuffle
-    partition count then stays at the cluster's setting unless given.
+    partition count then stays at the cluster's setting unless given.  Set
+    it to about the largest stage's shuffle bytes / 256 MB (adaptive
+    execution coalesces smaller stages down to the advisory size).
     """
     builder = SparkSession.builder.appName(app)
     if master:
