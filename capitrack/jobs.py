@@ -20,6 +20,7 @@ from capitrack.plans import funding, harvest, history, quality, reports, status,
 from capitrack.session import shared_dir
 from capitrack.streaming import harvest_stream
 from capitrack.sources import workbooks
+from capitrack.sources.store import upsert_version, write_version
 from capitrack.sources.tables import Tables
 
 AS_OF = "2026-04-01"
@@ -83,7 +84,11 @@ def commitment_date_fallback(spark, root) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
-def current_snapshot(spark, root) -> DataFrame:
+def current_snapshot(spark, root, store=None) -> DataFrame:
+    """The current row of each project.  With ``store``, the full snapshot replaces the stored
+    snapshot table (a new version holding exactly the current projects)."""
+    if store:
+        write_version(history.current_snapshot(Tables(spark, root).history), f"{store}/snapshot", ["project_id"])
     snap = history.snapshot_columns(Tables(spark, root).history, ["record_status", "construction_status",
                                                                   "date_construction", "date_opening", "cost_total"])
     return snap.select("project_id", "date_meeting", "date_harvest", "seq", "record_status",
@@ -108,17 +113,29 @@ def _upload(t: Tables, folder=None) -> DataFrame:
     return harvest.prepare_upload(h, r, b, t.history)
 
 
-def merge_history(spark, root, as_of=AS_OF) -> DataFrame:
-    """Fold every submitted workbook's gated rows into stored history."""
+def merge_history(spark, root, as_of=AS_OF, store=None) -> DataFrame:
+    """Fold every submitted workbook's gated rows into stored history.
+
+    With ``store`` the merged history is stored as a new version of
+    ``<store>/history`` after its key (project_id, date_meeting) is checked.
+    """
     t = Tables(spark, root)
     merged = history.merge_history(_upload(t), t.history, as_of)
+    if store:
+        written = write_version(merged, f"{store}/history", ["project_id", "date_meeting"])
+        merged = spark.read.schema(merged.schema).parquet(written)
     return merged.select("event_id", "project_id", "date_meeting", "date_harvest", "seq", "record_status",
                          "construction_status", "meeting_minutes", "cost_basis", "pretender_package_type",
                          "pre_tender_complete", "post_tender_complete", "date_construction")
 
 
-def snapshot_sync(spark, root, cutoff=SYNC_CUTOFF) -> DataFrame:
-    return history.snapshot_sync(Tables(spark, root).history, cutoff)
+def snapshot_sync(spark, root, cutoff=SYNC_CUTOFF, store=None) -> DataFrame:
+    """Actions of a sync with deletion between the snapshot as of ``cutoff`` and now.  With ``store``
+    the stored snapshot table is rewritten to equal the current snapshot."""
+    h = Tables(spark, root).history
+    if store:
+        write_version(history.current_snapshot(h), f"{store}/snapshot", ["project_id"])
+    return history.snapshot_sync(h, cutoff)
 
 
 def row_versions(spark, root) -> DataFrame:
@@ -136,14 +153,28 @@ def merge_comments(spark, root) -> DataFrame:
     return h.select("seq", "project_id", history.merged_comments(h).alias("merged_comments"))
 
 
-def evolve_schema(spark, root, new_columns=NEW_COLUMNS) -> DataFrame:
+def evolve_schema(spark, root, new_columns=NEW_COLUMNS, store=None) -> DataFrame:
+    """History with new typed columns (NULL until harvests fill them).
+
+    With ``store``: the column catalog gains the new columns, and history
+    and its snapshot are stored with them.
+    """
     out = cols.add_columns(Tables(spark, root).history, new_columns)
+    if store:
+        catalog = spark.createDataFrame([(n, str(t)) for n, t in new_columns], "column_name string, data_type string")
+        upsert_version(catalog, f"{store}/catalog", ["column_name"])
+        write_version(out, f"{store}/history", ["project_id", "date_meeting"])
+        write_version(history.current_snapshot(out), f"{store}/snapshot", ["project_id"])
     return out.select("seq", "project_id", "date_meeting", *[n for n, _ in new_columns])
 
 
-def table_key_check(spark, root) -> DataFrame:
-    return key_violations(Tables(spark, root).history, ["project_id", "date_meeting"]).select(
-        "project_id", "date_meeting", "rows")
+def table_key_check(spark, root, store=None) -> DataFrame:
+    """Key values of history that repeat, with their counts.  With ``store`` the table is stored only
+    when there are none; otherwise storing is refused with an error."""
+    h = Tables(spark, root).history
+    if store:
+        write_version(h, f"{store}/history", ["project_id", "date_meeting"])
+    return key_violations(h, ["project_id", "date_meeting"]).select("project_id", "date_meeting", "rows")
 
 
 def null_profile(spark, root) -> DataFrame:
@@ -183,12 +214,17 @@ def submission_listing(spark, root, folder=None) -> DataFrame:
     return harvest.submission_listing(t.manifest, folder).select("path", "file", "mtime", "length", "board_number")
 
 
-def manifest_audit(spark, root, folder=None, previous=None) -> DataFrame:
+def manifest_audit(spark, root, folder=None, previous=None, store=None) -> DataFrame:
+    """Files added or removed between two harvest folders; with ``store`` the alert notice text
+    (added and removed lists) is written to ``<store>/folder_alert``."""
     t = Tables(spark, root)
     if folder is None or previous is None:
         latest, before = harvest.latest_folder(t.manifest)
         folder, previous = folder or latest, previous or before
-    return harvest.manifest_audit(t.manifest, folder, previous)
+    audit = harvest.manifest_audit(t.manifest, folder, previous)
+    if store:
+        harvest.audit_summary(audit).write.mode("overwrite").parquet(f"{store}/folder_alert")
+    return audit
 
 
 def latest_submission(spark, root) -> DataFrame:
@@ -217,10 +253,14 @@ def assemble_upload(spark, root) -> DataFrame:
                       "date_construction", "location_city", "location_postal_code")
 
 
-def gate_upload(spark, root) -> DataFrame:
+def gate_upload(spark, root, stop_when_empty=False) -> DataFrame:
+    """Upload rows of opened and saved workbooks, dated; with ``stop_when_empty`` a run with no
+    passing workbook stops with an error."""
     t = Tables(spark, root)
     assembled = harvest.assemble_upload(t.form_headers, t.form_rows, t.form_basic)
     out = harvest.gate_upload(assembled, t.form_headers, t.history)
+    if stop_when_empty:
+        harvest.require_any_passed(out)
     return out.select("path", "project_id", "row_seq", "board_number", "date_meeting", "date_harvest", "dated_by")
 
 
@@ -231,15 +271,25 @@ def clean_values(spark, root) -> DataFrame:
                       "square_footage_new", "cost_total", "construction_status")
 
 
-def general_minutes(spark, root) -> DataFrame:
-    return harvest.general_minutes(Tables(spark, root).form_headers)
+def general_minutes(spark, root, store=None) -> DataFrame:
+    """Board-level minutes per board and meeting; with ``store`` they are upserted into
+    ``<store>/board_minutes`` by key."""
+    out = harvest.general_minutes(Tables(spark, root).form_headers)
+    if store:
+        upsert_version(out, f"{store}/board_minutes", ["key"])
+    return out
 
 
-def status_transitions(spark, root, as_of=AS_OF) -> DataFrame:
+def status_transitions(spark, root, as_of=AS_OF, store=None) -> DataFrame:
+    """Projects newly marked for removal by the harvest; with ``store`` one removal notice per row,
+    addressed to the board's analyst, is written to ``<store>/removal_notices``."""
     t = Tables(spark, root)
     merged = history.merge_history(_upload(t), t.history, as_of).drop("event_id")
-    return harvest.status_transitions(history.current_snapshot(t.history), history.current_snapshot(merged),
-                                      t.projects, t.boards)
+    out = harvest.status_transitions(history.current_snapshot(t.history), history.current_snapshot(merged),
+                                     t.projects, t.boards)
+    if store:
+        reports.removal_notices(out, t.contacts).write.mode("overwrite").parquet(f"{store}/removal_notices")
+    return out
 
 
 def attribute_changes(spark, root) -> DataFrame:
@@ -338,8 +388,15 @@ def _tracker_rows(t: Tables, as_of=AS_OF) -> DataFrame:
     return tracker.tracker_rows(active, snap, t.projects, t.commitments, approvals, t.form_rows)
 
 
-def tracker_regeneration(spark, root, as_of=AS_OF) -> DataFrame:
-    out = _tracker_rows(Tables(spark, root), as_of)
+def tracker_regeneration(spark, root, as_of=AS_OF, store=None, boards=None) -> DataFrame:
+    """Next cycle's tracker rows.  With ``store`` each chosen board's dataset (tracker rows, meeting
+    slots, wide minutes, board minutes, commitments, basic information and contacts, as bundle
+    records) is written to ``<store>/tracker/board_number=<board>``, replacing only those boards."""
+    t = Tables(spark, root)
+    out = _tracker_rows(t, as_of)
+    if store:
+        bundle = tracker.board_bundle(t.boards, _bundle_parts(t, as_of))
+        tracker.export_partitions(bundle, f"{store}/tracker", "board_number", boards)
     return out.select("project_id", "board_number", "project_name", "project_type", "date_meeting",
                       "date_construction", "date_opening", "construction_status", "meeting_minutes",
                       "funding_construction", "funding_other_projects", "pre_tender_complete",
