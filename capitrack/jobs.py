@@ -235,14 +235,20 @@ def changed_files(spark, root) -> DataFrame:
     return harvest.changed_files(Tables(spark, root).manifest)
 
 
-def archive_files(spark, root, folder=None) -> DataFrame:
-    """Copies of every selected submission under a run stamp: the archive plan of the latest folder."""
+def archive_files(spark, root, folder=None, store=None, run_id=None) -> DataFrame:
+    """Copy every selected submission of a harvest folder (default the latest) under a run stamp.
+
+    The bytes go to ``<store>/archive`` (default a fresh folder in the shared
+    folder), partitioned by ``run_id``; returns the run's rows without the
+    bytes: path, file, SHA-256, size, or the reason a file could not be read.
+    """
     t = Tables(spark, root)
     if folder is None:
         folder = harvest.latest_folder(t.manifest)[0]
     listing = harvest.submission_listing(t.manifest, folder)
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return harvest.archive_plan(listing, "archive", run_id)
+    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    store = store or _run_dir(spark, "archive")
+    return workbooks.archive_copies(listing, f"{store}/archive", run_id)
 
 
 def assemble_upload(spark, root) -> DataFrame:
@@ -315,9 +321,9 @@ def harvest_run(spark, root, folder=None, store=None) -> DataFrame:
     """One harvest of a submission folder (default the latest), stored as a new history version.
 
     Writes below ``store`` (default a fresh folder in the shared folder):
-    the archive plan, the folder audit, history, snapshot, board minutes,
-    removal notices and location events.  Stops before writing anything
-    when no workbook passes the gate.
+    archived copies of the folder's workbooks, the folder audit, history,
+    snapshot, board minutes, removal notices and location events.  Stops
+    before writing anything when no workbook passes the gate.
     """
     t = Tables(spark, root)
     if folder is None:
@@ -333,7 +339,7 @@ def harvest_run(spark, root, folder=None, store=None) -> DataFrame:
     harvest.require_any_passed(upload)
     merged = history.merge_history(upload, t.history, folder)
     store = store or _run_dir(spark, "harvest")
-    harvest.archive_plan(listing, f"{store}/archive", str(latest)).write.parquet(f"{store}/archive_plan")
+    workbooks.archive_copies(listing, f"{store}/archive", str(latest))
     if before is not None:
         harvest.manifest_audit(t.manifest, folder, before).write.parquet(f"{store}/folder_audit")
     merged.write.parquet(f"{store}/history")

@@ -101,14 +101,6 @@ def changed_files(manifest: DataFrame) -> DataFrame:
             .select("path", "file", "folder", "status"))
 
 
-def archive_plan(listing: DataFrame, archive_root: str, run_id: str) -> DataFrame:
-    """Where each selected submission is copied before the workbooks are regenerated."""
-    return listing.select(
-        F.lit(run_id).alias("run_id"), "path", "file", "mtime", "length",
-        F.concat(F.lit(archive_root.rstrip("/") + "/run_id=" + run_id + "/"),
-                 F.date_format("folder", "yyyy-MM-dd"), F.lit("/"), F.col("file")).alias("archive_path"))
-
-
 # ---------------------------------------------------------------- upload
 
 def _valid_id(c):

@@ -10,6 +10,8 @@ over a known list of columns, and joins on the workbook's path.
 
 from __future__ import annotations
 
+import hashlib
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +76,48 @@ def workbook_cells(paths: DataFrame, sheet_pattern: str | None = None, partition
     return spread.mapInPandas(lambda it: _decode(it, sheet_pattern), CELL_SCHEMA)
 
 
+ARCHIVE_SCHEMA = "path string, content binary, sha256 string, bytes long, error string"
+# Files whose bytes travel together in one Arrow batch when archiving.
+ARCHIVE_BATCH_FILES = 16
+
+
+def _copy(batches):
+    cols = ["path", "content", "sha256", "bytes", "error"]
+    for pdf in batches:
+        out = []
+        for path in pdf["path"]:
+            try:
+                data = _open_bytes(path)
+                out.append((path, data, hashlib.sha256(data).hexdigest(), len(data), None))
+            except Exception as exc:  # an unreadable file is recorded, the others are still copied
+                out.append((path, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+            if len(out) >= ARCHIVE_BATCH_FILES:
+                yield pd.DataFrame(out, columns=cols)
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=cols)
+
+
+def archive_copies(listing: DataFrame, archive_table: str, run_id: str, partitions: int | None = None) -> DataFrame:
+    """Copy every listed file's bytes into ``archive_table`` under ``run_id`` and return what was kept.
+
+    Files are spread over tasks by path and read inside them; each row keeps
+    the bytes with their SHA-256 and size, or the reason the file could not
+    be read.  The table is partitioned by ``run_id`` and only this run's
+    partition is replaced, so rerunning a run stamp keeps one copy per file.
+    Returns the run's rows without the bytes.
+    """
+    spark = listing.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    copies = listing.select("path").distinct().repartition(n, "path").mapInPandas(_copy, ARCHIVE_SCHEMA)
+    kept = (listing.select("path", "file").dropDuplicates(["path"]).join(copies, "path")
+            .withColumn("run_id", F.lit(run_id)))
+    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(archive_table))
+    back = spark.read.schema(kept.schema).parquet(archive_table).where(F.col("run_id") == run_id)
+    return back.drop("content")
+
+
 def range_extract(cells: DataFrame, first_row: int, last_row: int, first_col: int, last_col: int,
                   sheet_pattern: str | None = None, id_col: int = 1, header_row: int = 2,
                   header_col: int = 2, header_name: str = "date_meeting") -> DataFrame:

@@ -151,3 +151,21 @@ def test_list_files_reads_no_content(spark, scratch):
     assert set(got) == {"05 - North.xlsx", "07 - South.xlsx", "broken.xlsx", "~$05 - North.xlsx"}
     assert got["broken.xlsx"] == os.path.getsize(bad)
     assert "content" not in listing._jdf.queryExecution().executedPlan().toString().split("ReadSchema:")[1][:200]
+
+
+def test_archive_copies_bytes_per_run(spark, scratch):
+    import hashlib
+    a, b, bad, missing = _folder(scratch)
+    listing = spark.createDataFrame([(p, os.path.basename(p)) for p in (a, b, bad, missing)],
+                                    "path string, file string")
+    table = os.path.join(scratch, "archive")
+    kept = {r.path: r for r in workbooks.archive_copies(listing, table, "run1").collect()}
+    with open(a, "rb") as f:
+        assert kept[a].sha256 == hashlib.sha256(f.read()).hexdigest() and kept[a].bytes == os.path.getsize(a)
+    assert kept[bad].error is None and kept[missing].error.startswith("FileNotFoundError")
+    workbooks.archive_copies(listing, table, "run1")
+    workbooks.archive_copies(listing.where(F.col("path") == a), table, "run2")
+    stored = spark.read.parquet(table)
+    assert stored.where("run_id = 'run1'").count() == 4 and stored.where("run_id = 'run2'").count() == 1
+    with open(a, "rb") as f:
+        assert stored.where(F.col("path") == a).where("run_id = 'run2'").first().content == f.read()
