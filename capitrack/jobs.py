@@ -469,12 +469,13 @@ def violation_report(spark, root) -> DataFrame:
 
 
 def qa_review_run(spark, root, out_dir=None) -> DataFrame:
-    """Violations of the current report, written as one flat report and per-analyst lists."""
+    """Violations of the current report, written below ``out_dir`` (default a fresh folder in the
+    shared folder) as one flat report and per-analyst lists."""
     t = Tables(spark, root)
     lines = quality.violation_report(t.period_report, t.boards)
-    if out_dir:
-        reports.write_report(lines, f"{out_dir}/violations")
-        lines.write.mode("overwrite").partitionBy("analyst").parquet(f"{out_dir}/by_analyst")
+    out_dir = out_dir or _run_dir(spark, "qa-review")
+    reports.write_report(lines, f"{out_dir}/violations")
+    lines.write.mode("overwrite").partitionBy("analyst").parquet(f"{out_dir}/by_analyst")
     return lines
 
 
@@ -517,19 +518,25 @@ def history_report(spark, root) -> DataFrame:
 def reporting_run(spark, root, as_of=AS_OF, out_dir=None) -> DataFrame:
     """Archived reporting run: snapshot rebuilt from stored harvests (first harvest wins), then recency.
 
-    With ``out_dir`` the side reports are written too: manager matrix,
-    critical changes, the full history report and the notices.
+    Also writes below ``out_dir`` (default a fresh folder in the shared
+    folder): the rebuilt history and snapshot as stored tables, the manager
+    matrix per manager, critical changes, the full history report and the
+    analyst and manager notices.
     """
     t = Tables(spark, root)
     rebuilt = history.rebuild_history(t.history)
-    rec = reports.meeting_recency(history.current_snapshot(rebuilt), t.boards, as_of)
-    if out_dir:
-        reports.manager_matrix(rec, t.boards, t.contacts).write.mode("overwrite").parquet(f"{out_dir}/manager_matrix")
-        history.critical_changes(t.history).write.mode("overwrite").parquet(f"{out_dir}/critical_changes")
-        residual = tracker.funding_residual(t.projects, t.boards)
-        reports.write_report(reports.history_report(t.history, residual), f"{out_dir}/history_report")
-        reports.notification_outbox(rec, t.boards, t.contacts, t.history, out_dir).write.mode(
-            "overwrite").parquet(f"{out_dir}/outbox")
+    snap = history.current_snapshot(rebuilt)
+    rec = reports.meeting_recency(snap, t.boards, as_of)
+    out_dir = out_dir or _run_dir(spark, "reporting")
+    write_version(rebuilt, f"{out_dir}/history", ["project_id", "date_meeting"])
+    write_version(snap, f"{out_dir}/snapshot", ["project_id"])
+    reports.manager_matrix(rec, t.boards, t.contacts).write.mode("overwrite").partitionBy("manager").parquet(
+        f"{out_dir}/manager_matrix")
+    history.critical_changes(t.history).write.mode("overwrite").parquet(f"{out_dir}/critical_changes")
+    residual = tracker.funding_residual(t.projects, t.boards)
+    reports.write_report(reports.history_report(t.history, residual), f"{out_dir}/history_report")
+    reports.notification_outbox(rec, t.boards, t.contacts, t.history, out_dir).write.mode(
+        "overwrite").parquet(f"{out_dir}/outbox")
     return rec
 
 
@@ -578,15 +585,15 @@ def funding_summary(spark, root) -> DataFrame:
 
 
 def interim_funding_report(spark, root, out_dir=None) -> DataFrame:
-    """The interim funding analysis over all boards; with ``out_dir`` also per-board summaries
-    and the follow-up lists."""
+    """The interim funding analysis over all boards; per-board summaries and the follow-up lists
+    are written below ``out_dir`` (default a fresh folder in the shared folder)."""
     t = Tables(spark, root)
     summary = funding.funding_summary(t.period_report)
-    if out_dir:
-        funding.apply_per_group(t.period_report, "board_number").write.mode("overwrite").partitionBy(
-            "board_number").parquet(f"{out_dir}/by_board")
-        quality.reconcile_lists(t.period_report, t.projects, t.boards).write.mode("overwrite").parquet(
-            f"{out_dir}/follow_up")
+    out_dir = out_dir or _run_dir(spark, "interim")
+    funding.apply_per_group(t.period_report, "board_number").write.mode("overwrite").partitionBy(
+        "board_number").parquet(f"{out_dir}/by_board")
+    quality.reconcile_lists(t.period_report, t.projects, t.boards).write.mode("overwrite").parquet(
+        f"{out_dir}/follow_up")
     return summary
 
 
