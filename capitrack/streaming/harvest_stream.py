@@ -3,7 +3,9 @@
 The snapshot is a stateful streaming aggregation: Spark's state store keeps
 each project's best row, and every micro-batch merges the changed projects
 into a new snapshot version.  The incremental harvest stages the monthly
-form rows as they arrive and folds them into history folder by folder.
+form rows as they arrive and, after every micro-batch, folds everything
+staged so far into history folder by folder, writing history and snapshot
+versions.
 Both checkpoint their progress in the shared folder, so a restart resumes
 without loss or double counting, and both name their outputs by batch id,
 so replaying a batch rewrites the same version with the same rows.
@@ -96,19 +98,40 @@ def snapshot_stream(spark: SparkSession, root: str, store: str, files_per_batch:
 
 # ---------------------------------------------------------------- incremental harvest
 
-def stage_form_rows(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """Stream the monthly form rows into a staging table, one folder per batch id.
+def harvest_from_stream(rows: DataFrame, headers: DataFrame, basic: DataFrame, history: DataFrame,
+                        store: str, checkpoint: str) -> None:
+    """Fold streamed monthly form rows into history after every micro-batch.
 
-    Replaying a batch overwrites its own folder, so nothing is counted twice.
+    Each batch is staged under its batch id; then all rows staged so far are
+    folded folder by folder into the stored ``history`` and written as
+    history and snapshot versions named by the batch id.  A folder whose rows
+    are split over several batches is folded again when the rest arrives, so
+    the versions after the last batch do not depend on the split, and a
+    replayed batch rewrites its own staging and versions with the same rows.
     """
-    def stage(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/staged/batch={batch_id}")
+    spark = rows.sparkSession
+    schema = rows.schema
 
-    query = (_stream_table(spark, root, "form_rows").writeStream.foreachBatch(stage)
-             .option("checkpointLocation", f"{store}/checkpoints/form_rows").trigger(availableNow=True).start())
+    def stage_and_fold(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{store}/staged/batch={batch_id}")
+        staged = spark.read.schema(schema).parquet(f"{store}/staged")
+        uploads = _dated_uploads(staged, headers, basic, history)
+        fold_by_folder(uploads, history).write.mode("overwrite").parquet(f"{store}/history/v={batch_id}")
+        stored = spark.read.parquet(f"{store}/history/v={batch_id}")
+        current_snapshot(stored.drop("event_id")).write.mode("overwrite").parquet(f"{store}/snapshot/v={batch_id}")
+        spark.createDataFrame([(batch_id,)], "version long").write.mode("overwrite").parquet(f"{store}/latest")
+
+    query = (rows.writeStream.foreachBatch(stage_and_fold).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    staged = _read_if_present(spark, f"{store}/staged", schema_of("form_rows"))
-    return staged if staged is not None else spark.createDataFrame([], schema_of("form_rows"))
+
+
+def latest_history(spark: SparkSession, store: str) -> DataFrame | None:
+    """The newest history version written by :func:`harvest_from_stream`, or None before any batch."""
+    latest = _read_if_present(spark, f"{store}/latest", "version long")
+    if latest is None:
+        return None
+    return spark.read.parquet(f"{store}/history/v={latest.first()[0]}")
 
 
 def _dated_uploads(rows: DataFrame, headers: DataFrame, basic: DataFrame, history: DataFrame) -> DataFrame:
@@ -189,23 +212,22 @@ def fold_by_folder(uploads: DataFrame, history: DataFrame) -> DataFrame:
     return out.select("event_id", *cols)
 
 
-def incremental_harvest(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """Fold submissions into history folder by folder as they arrive.
+def incremental_harvest(spark: SparkSession, root: str, store: str, files_per_batch: int | None = None) -> DataFrame:
+    """Fold submissions into history folder by folder as they arrive; returns the newest history version.
 
-    Monthly form rows are read as a stream and staged per batch; headers and
-    basic tables are static.  The staged rows of all folders are then folded
-    into stored history in ascending folder order and written as a new
-    history version with its snapshot.  Late rows are never dropped: a row
-    for an old meeting replaces the stored one when harvested later.
+    Monthly form rows are read as a stream; headers, basic tables and stored
+    history are static.  Late rows are never dropped: a row for an old
+    meeting replaces the stored one when harvested later.
     """
     t = Tables(spark, root)
-    staged = stage_form_rows(spark, root, store)
-    uploads = _dated_uploads(staged, t.form_headers, t.form_basic, t.history)
-    merged = fold_by_folder(uploads, t.history)
-    merged.write.mode("overwrite").parquet(f"{store}/history")
-    stored = spark.read.parquet(f"{store}/history")
-    current_snapshot(stored.drop("event_id")).write.mode("overwrite").parquet(f"{store}/snapshot")
-    return stored
+    rows = _stream_table(spark, root, "form_rows", files_per_batch)
+    harvest_from_stream(rows, t.form_headers, t.form_basic, t.history, store, f"{store}/checkpoints/form_rows")
+    out = latest_history(spark, store)
+    if out is None:
+        nothing = _dated_uploads(spark.createDataFrame([], schema_of("form_rows")), t.form_headers, t.form_basic,
+                                 t.history)
+        out = fold_by_folder(nothing, t.history)
+    return out
 
 
 def fold_folder_by_folder(rows: DataFrame, headers: DataFrame, basic: DataFrame, history: DataFrame,

@@ -155,3 +155,31 @@ def test_stream_snapshot_over_batches_with_late_rows_and_restart(spark, scratch)
     stream = spark.readStream.schema(h.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
     harvest_stream.maintain_snapshot(stream, store, ckpt)
     assert same_rows(harvest_stream.latest_snapshot(spark, store, h.schema), first)
+
+
+def test_incremental_harvest_over_split_batches_and_restart(spark, scratch):
+    t = Tables(spark, root())
+    rows = t.form_rows
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    # Rows of the same folder land in different files, so one folder spans several micro-batches.
+    parts = [rows.where(F.col("seq") % 3 == k) for k in range(3)]
+    for i, df in enumerate(parts):
+        stage = os.path.join(scratch, f"stage{i}")
+        df.coalesce(1).write.parquet(stage)
+        (part,) = [f for f in os.listdir(stage) if f.endswith(".parquet")]
+        target = os.path.join(inbox, f"form_rows-{i}.parquet")
+        os.rename(os.path.join(stage, part), target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    harvest_stream.harvest_from_stream(stream, t.form_headers, t.form_basic, t.history, store, ckpt)
+    got = harvest_stream.latest_history(spark, store)
+    slow = harvest_stream.fold_folder_by_folder(rows, t.form_headers, t.form_basic, t.history,
+                                                os.path.join(scratch, "slow"))
+    assert same_rows(got.select(*slow.columns), slow)
+    assert len([d for d in os.listdir(os.path.join(store, "history")) if d.startswith("v=")]) == 3
+    assert len([d for d in os.listdir(os.path.join(store, "snapshot")) if d.startswith("v=")]) == 3
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    harvest_stream.harvest_from_stream(stream, t.form_headers, t.form_basic, t.history, store, ckpt)
+    assert same_rows(harvest_stream.latest_history(spark, store), got)
