@@ -163,7 +163,7 @@ def evolve_schema(spark, root, new_columns=NEW_COLUMNS, store=None) -> DataFrame
     if store:
         catalog = spark.createDataFrame([(n, str(t)) for n, t in new_columns], "column_name string, data_type string")
         upsert_version(catalog, f"{store}/catalog", ["column_name"])
-        write_version(out, f"{store}/history", ["project_id", "date_meeting"])
+        write_version(out, f"{store}/history")
         write_version(history.current_snapshot(out), f"{store}/snapshot", ["project_id"])
     return out.select("seq", "project_id", "date_meeting", *[n for n, _ in new_columns])
 
@@ -433,11 +433,16 @@ def board_bundle(spark, root, as_of=AS_OF) -> DataFrame:
     return tracker.board_bundle(t.boards, _bundle_parts(t, as_of))
 
 
-def partitioned_export(spark, root, boards=None, out_dir=None) -> DataFrame:
-    """Write the tracker rows one folder per board, replacing only the chosen boards."""
+def partitioned_export(spark, root, boards=None, out_dir=None, by="board_number") -> DataFrame:
+    """Write the tracker rows one folder per board (or per ``analyst`` or ``manager`` of the board),
+    replacing only the chosen values' folders; returns the rows written per chosen value."""
     t = Tables(spark, root)
     out_dir = out_dir or f"{_run_dir(spark, 'export')}/tracker"
-    return tracker.export_partitions(_tracker_rows(t), out_dir, "board_number", boards)
+    rows = _tracker_rows(t)
+    if by != "board_number":
+        owners = tracker.owner_lookup(t.boards, t.contacts).select("board_number", by)
+        rows = rows.join(owners, "board_number", "left")
+    return tracker.export_partitions(rows, out_dir, by, boards)
 
 
 def cell_placement(spark, root) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from capitrack import jobs
-from capitrack.plans import harvest
+from capitrack.plans import harvest, history
 from capitrack.sources import store
 from capitrack.sources.tables import Tables
 from tests.conftest import data_root
@@ -91,3 +91,22 @@ def test_gate_stops_when_nothing_passes(spark):
     gated = harvest.gate_upload(assembled, none_saved, t.history)
     with pytest.raises(Exception):
         harvest.require_any_passed(gated)
+
+
+def test_export_per_analyst(spark, scratch):
+    out = jobs.partitioned_export(spark, root(), out_dir=f"{scratch}/by_analyst", by="analyst")
+    rows = jobs.tracker_rows(spark, root())
+    assert out.agg(F.sum("rows")).first()[0] == rows.count()
+    assert "analyst=" in " ".join(os.listdir(f"{scratch}/by_analyst"))
+
+
+def test_schema_evolution_and_sync_store(spark, scratch):
+    jobs.evolve_schema(spark, root(), store=scratch)
+    catalog = {r.column_name: r.data_type for r in store.read_latest(spark, f"{scratch}/catalog").collect()}
+    assert catalog == {"risk_rating": "string", "cost_fte": "decimal(18,2)"}
+    stored = store.read_latest(spark, f"{scratch}/history")
+    assert {"risk_rating", "cost_fte"} <= set(stored.columns)
+    assert stored.where(F.col("risk_rating").isNotNull()).count() == 0
+    jobs.snapshot_sync(spark, root(), store=scratch)
+    snap = store.read_latest(spark, f"{scratch}/snapshot")
+    assert same_rows(snap, history.current_snapshot(Tables(spark, root()).history))
