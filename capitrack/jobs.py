@@ -40,6 +40,7 @@ def _run_dir(spark: SparkSession, job: str) -> str:
 # ---------------------------------------------------------------- statuses
 
 def active_projects(spark, root, policy="in_progress", as_of=AS_OF) -> DataFrame:
+    """Projects the next tracker carries (primary capital projects under way), with their board."""
     t = Tables(spark, root)
     return status.active_projects(t.projects, t.project_status, policy, as_of)
 
@@ -54,6 +55,7 @@ def approval_status(spark, root, as_of=AS_OF) -> DataFrame:
 
 
 def tender_status_legacy(spark, root, as_of=AS_OF, cutoff=LEGACY_CUTOFF) -> DataFrame:
+    """The earlier three-tier tender status, with grandfathering of projects that began construction early."""
     t = Tables(spark, root)
     active = status.active_projects(t.projects, t.project_status)
     snap = history.snapshot_columns(t.history, status.MILESTONES)
@@ -61,22 +63,26 @@ def tender_status_legacy(spark, root, as_of=AS_OF, cutoff=LEGACY_CUTOFF) -> Data
 
 
 def milestone_status(spark, root) -> DataFrame:
+    """Construction status of every history row from its milestone dates against its meeting date."""
     h = Tables(spark, root).history
     return h.select("seq", "project_id", "date_meeting", history.milestone_status(h).alias("construction_status"))
 
 
 def refresh_status(spark, root, as_of=AS_OF) -> DataFrame:
+    """Each project's construction status as of a day, cancellations kept, gaps filled from the status table."""
     t = Tables(spark, root)
     return status.refresh_status(history.snapshot_columns(t.history, REFRESH_COLUMNS), t.project_status, as_of)
 
 
 def baseline_extract(spark, root, as_of=AS_OF) -> DataFrame:
+    """Refreshed current dates and scope beside each project's first committed dates, with a child-care flag."""
     t = Tables(spark, root)
     refreshed = status.refresh_status(history.snapshot_columns(t.history, REFRESH_COLUMNS), t.project_status, as_of)
     return status.baseline_extract(refreshed, t.projects, t.commitments)
 
 
 def commitment_date_fallback(spark, root) -> DataFrame:
+    """Each project's current milestone dates with gaps filled from its latest committed dates."""
     t = Tables(spark, root)
     snap = history.snapshot_columns(t.history, status.MILESTONES).select("project_id", *status.MILESTONES)
     return status.commitment_date_fallback(snap, t.commitments).select("project_id", *status.MILESTONES)
@@ -96,10 +102,12 @@ def current_snapshot(spark, root, store=None) -> DataFrame:
 
 
 def recode_cost_basis(spark, root) -> DataFrame:
+    """Known spellings of the cost basis mapped onto standard labels; other values pass through."""
     return history.recode_cost_basis(Tables(spark, root).history).select("seq", "project_id", "cost_basis")
 
 
 def rebuild_history(spark, root) -> DataFrame:
+    """History rebuilt by the older policy: the first harvest of each project and meeting is kept."""
     out = history.rebuild_history(Tables(spark, root).history)
     return out.select("project_id", "date_meeting", "date_harvest", "seq", "record_status",
                       "meeting_minutes", "cost_total")
@@ -139,16 +147,19 @@ def snapshot_sync(spark, root, cutoff=SYNC_CUTOFF, store=None) -> DataFrame:
 
 
 def row_versions(spark, root) -> DataFrame:
+    """Superseded and current versions of each project's snapshot row, with validity periods by harvest."""
     return history.row_versions(Tables(spark, root).history)
 
 
 def critical_changes(spark, root) -> DataFrame:
+    """Both of a project's two latest rows when they differ in cost, status, area or milestone dates."""
     out = history.critical_changes(Tables(spark, root).history)
     return out.select("project_id", F.col("rank").cast("int").alias("rank"), "seq", "date_harvest",
                       "date_meeting", "cost_total", "construction_status")
 
 
 def merge_comments(spark, root) -> DataFrame:
+    """A history row's design, site, cost and general comments joined into one labelled text."""
     h = Tables(spark, root).history
     return h.select("seq", "project_id", history.merged_comments(h).alias("merged_comments"))
 
@@ -178,11 +189,13 @@ def table_key_check(spark, root, store=None) -> DataFrame:
 
 
 def null_profile(spark, root) -> DataFrame:
+    """Missing values per history column."""
     return cols.null_profile(Tables(spark, root).history).select(
         F.col("position").cast("int").alias("position"), "column_name", "nulls", "rows")
 
 
 def infer_types(spark, root) -> DataFrame:
+    """The narrowest type (int, bigint, double, date or string) that fits every value of each form text column."""
     return cols.infer_types(Tables(spark, root).form_rows)
 
 
@@ -208,6 +221,7 @@ def range_extract(spark, root, block=OLD_REPORT_BLOCK, sheet_pattern=None) -> Da
 # ---------------------------------------------------------------- harvest
 
 def submission_listing(spark, root, folder=None) -> DataFrame:
+    """The workbooks a harvest reads from one folder (default the latest): no lock files or combined report."""
     t = Tables(spark, root)
     if folder is None:
         folder = harvest.latest_folder(t.manifest)[0]
@@ -228,10 +242,12 @@ def manifest_audit(spark, root, folder=None, previous=None, store=None) -> DataF
 
 
 def latest_submission(spark, root) -> DataFrame:
+    """Each board's most recently modified workbook in every harvest folder, ties included."""
     return harvest.latest_submission(Tables(spark, root).manifest)
 
 
 def changed_files(spark, root) -> DataFrame:
+    """Files new or modified since the latest earlier listing of the same file name."""
     return harvest.changed_files(Tables(spark, root).manifest)
 
 
@@ -252,6 +268,8 @@ def archive_files(spark, root, folder=None, store=None, run_id=None) -> DataFram
 
 
 def assemble_upload(spark, root) -> DataFrame:
+    """Each workbook's monthly rows joined with its basic-information rows and stamped with file, board
+    and dates."""
     t = Tables(spark, root)
     out = harvest.assemble_upload(t.form_headers, t.form_rows, t.form_basic)
     return out.select("path", "file", "project_id", "row_seq", "board_number", "date_meeting", "date_harvest",
@@ -271,6 +289,7 @@ def gate_upload(spark, root, stop_when_empty=False) -> DataFrame:
 
 
 def clean_values(spark, root) -> DataFrame:
+    """The forms' free-text dates, areas and costs as typed values, with construction status recomputed."""
     t = Tables(spark, root)
     out = harvest.clean_values(t.form_rows, t.form_headers)
     return out.select("seq", "path", "date_construction", "date_opening", "date_completion",
@@ -299,6 +318,7 @@ def status_transitions(spark, root, as_of=AS_OF, store=None) -> DataFrame:
 
 
 def attribute_changes(spark, root) -> DataFrame:
+    """Update events for projects whose submitted official name or location differs from the stored one."""
     t = Tables(spark, root)
     return harvest.attribute_changes(t.form_basic, t.projects)
 
@@ -360,29 +380,35 @@ def harvest_run(spark, root, folder=None, store=None) -> DataFrame:
 # ---------------------------------------------------------------- tracker
 
 def funding_by_type(spark, root) -> DataFrame:
+    """Project funding summed into construction, demolition, site and other buckets per parent and board."""
     return tracker.funding_by_type(Tables(spark, root).projects)
 
 
 def funding_residual(spark, root) -> DataFrame:
+    """Funding the named programs do not explain (total less six program amounts), with the board's name."""
     t = Tables(spark, root)
     return tracker.funding_residual(t.projects, t.boards)
 
 
 def meeting_slots(spark, root) -> DataFrame:
+    """Each board's 24 most recent meeting dates, newest first, as tracker column headings."""
     return tracker.meeting_slots(Tables(spark, root).history)
 
 
 def minutes_wide(spark, root) -> DataFrame:
+    """Each project's meeting minutes lined up on its board's meeting slots, gaps where it missed a meeting."""
     h = Tables(spark, root).history
     return tracker.minutes_wide(h, tracker.meeting_slots(h))
 
 
 def general_minutes_wide(spark, root) -> DataFrame:
+    """Board-level minutes lined up on the board's meeting slots."""
     t = Tables(spark, root)
     return tracker.general_minutes_wide(tracker.meeting_slots(t.history), harvest.general_minutes(t.form_headers))
 
 
 def carry_forward_info(spark, root) -> DataFrame:
+    """What only the forms carry (sign installed, opening ceremony date) for every active project."""
     t = Tables(spark, root)
     return tracker.carry_forward_info(t.form_basic, status.active_projects(t.projects, t.project_status))
 
@@ -410,6 +436,7 @@ def tracker_regeneration(spark, root, as_of=AS_OF, store=None, boards=None) -> D
 
 
 def owner_lookup(spark, root) -> DataFrame:
+    """Each board's analyst and the analyst's manager, with cleaned addresses."""
     t = Tables(spark, root)
     return tracker.owner_lookup(t.boards, t.contacts)
 
@@ -429,6 +456,8 @@ def _bundle_parts(t: Tables, as_of=AS_OF) -> dict[str, DataFrame]:
 
 
 def board_bundle(spark, root, as_of=AS_OF) -> DataFrame:
+    """One nested export record per board, part and bounded chunk: tracker rows, commitments, headings,
+    contacts."""
     t = Tables(spark, root)
     return tracker.board_bundle(t.boards, _bundle_parts(t, as_of))
 
@@ -460,15 +489,18 @@ def cell_placement(spark, root) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 def qa_checks(spark, root) -> DataFrame:
+    """Fourteen pass flags for every project row of the current funding report."""
     return quality.qa_checks(Tables(spark, root).period_report)
 
 
 def overdrawn_buckets(spark, root) -> DataFrame:
+    """Funding buckets whose remaining amount exceeds the funding by at least a rounded dollar."""
     return quality.overdrawn_buckets(Tables(spark, root).period_report).select(
         "project_id", "bucket", "funding", "remaining")
 
 
 def violation_report(spark, root) -> DataFrame:
+    """One worded line per failed check, with its owner, for follow-up."""
     t = Tables(spark, root)
     return quality.violation_report(t.period_report, t.boards)
 
@@ -485,15 +517,18 @@ def qa_review_run(spark, root, out_dir=None) -> DataFrame:
 
 
 def qa_rules(spark, root, rules=quality.DEFAULT_RULES) -> DataFrame:
+    """Violations of validation rules held as data (column comparisons included); bad rules are rejected."""
     return quality.qa_rules(Tables(spark, root).period_report, rules)
 
 
 def cell_annotations(spark, root) -> DataFrame:
+    """Review comments joined per project, sheet, column and author, each placed at its workbook cell."""
     t = Tables(spark, root)
     return quality.cell_annotations(t.period_report, t.boards)
 
 
 def reconcile_lists(spark, root) -> DataFrame:
+    """Follow-up lists: zero-cost report rows by owner, and funded projects that did not report."""
     t = Tables(spark, root)
     return quality.reconcile_lists(t.period_report, t.projects, t.boards)
 
@@ -501,6 +536,7 @@ def reconcile_lists(spark, root) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def meeting_recency(spark, root, as_of=AS_OF) -> DataFrame:
+    """Days since each board's last reported meeting, whether it is recent, and counts per analyst."""
     t = Tables(spark, root)
     snap = history.current_snapshot(t.history.select("project_id", "board_number", "date_meeting",
                                                      "date_harvest", "seq"))
@@ -508,12 +544,14 @@ def meeting_recency(spark, root, as_of=AS_OF) -> DataFrame:
 
 
 def manager_matrix(spark, root, as_of=AS_OF) -> DataFrame:
+    """Per manager, two lines per analyst with boards and days since their last meeting, across board columns."""
     t = Tables(spark, root)
     rec = meeting_recency(spark, root, as_of)
     return reports.manager_matrix(rec, t.boards, t.contacts)
 
 
 def history_report(spark, root) -> DataFrame:
+    """All history with each project's unexplained funding and a flag on its most recent meeting."""
     t = Tables(spark, root)
     out = reports.history_report(t.history, tracker.funding_residual(t.projects, t.boards))
     return out.select("seq", "project_id", "date_meeting", "date_harvest", "board_name", "funding_other",
@@ -546,10 +584,13 @@ def reporting_run(spark, root, as_of=AS_OF, out_dir=None) -> DataFrame:
 
 
 def recipient_lists(spark, root) -> DataFrame:
+    """Mailing lists by role: data staff who are not financial, and managers or directors, with first names."""
     return reports.recipient_lists(Tables(spark, root).contacts)
 
 
 def notification_outbox(spark, root, as_of=AS_OF) -> DataFrame:
+    """Outgoing notices (analyst, manager, critical changes) as rows with recipients, subject, body,
+    attachments."""
     t = Tables(spark, root)
     rec = meeting_recency(spark, root, as_of)
     return reports.notification_outbox(rec, t.boards, t.contacts, t.history, "reports")
@@ -570,22 +611,27 @@ def _report(spark, root) -> DataFrame:
 
 
 def allocate_cost(spark, root) -> DataFrame:
+    """Each current report row's funding and projected cost split into child-care, school and total parts."""
     return funding.allocate_cost(quality.period_rows(_report(spark, root)))
 
 
 def timing_bucket(spark, root) -> DataFrame:
+    """Each reported project's approval-timing bucket, from the fiscal year of its anticipated approval."""
     return funding.timing_bucket(_report(spark, root))
 
 
 def residual_estimates(spark, root) -> DataFrame:
+    """Prior-period estimates carried for projects that did not report this period."""
     return funding.residual_estimates(_report(spark, root))
 
 
 def escalate_costs(spark, root) -> DataFrame:
+    """Projected funding needs: current funding escalated by the reported or prior cost ratio."""
     return funding.escalate_costs(_report(spark, root)).select("project_id", "source", "ratio", "projected_funding")
 
 
 def funding_summary(spark, root) -> DataFrame:
+    """Count, current and projected funding and their difference per timing bucket and source, with totals."""
     return funding.funding_summary(_report(spark, root))
 
 
@@ -603,53 +649,66 @@ def interim_funding_report(spark, root, out_dir=None) -> DataFrame:
 
 
 def apply_per_group(spark, root) -> DataFrame:
+    """The funding summary computed separately for every board and stacked, one plan for all boards."""
     return funding.apply_per_group(_report(spark, root), "board_number")
 
 
 def approval_uplift(spark, root) -> DataFrame:
+    """How much approvals raised funding: count and mean of each approval's amount over the funding before it."""
     return funding.approval_uplift(Tables(spark, root).project_events)
 
 
 def weighted_overrun(spark, root) -> DataFrame:
+    """Cost overrun of over-budget projects, weighted by funding."""
     return funding.weighted_overrun(_report(spark, root))
 
 
 def program_summary(spark, root) -> DataFrame:
+    """Child-care program totals per board for projects flagged for review, the newer report first."""
     return funding.program_summary(_report(spark, root))
 
 
 def funding_growth(spark, root) -> DataFrame:
+    """Growth of child-care funding from a project's first event to its total, for approved multi-event
+    projects."""
     return funding.funding_growth(Tables(spark, root).project_events)
 
 
 def funding_exposure(spark, root) -> DataFrame:
+    """Exposure if child-care costs grow to the cap: capped growth over the original amount, floored at zero."""
     t = Tables(spark, root)
     return funding.funding_exposure(t.project_events, t.projects)
 
 
 def funding_total_row(spark, root) -> DataFrame:
+    """Funding totals per board with a grand-total row."""
     return funding.funding_total_row(Tables(spark, root).projects)
 
 
 def event_funding_ratio(spark, root) -> DataFrame:
+    """On every event: the project's summed event funding over its first event's amount."""
     return funding.event_funding_ratio(Tables(spark, root).project_events)
 
 
 def board_label_blanking(spark, root) -> DataFrame:
+    """Projects per board and project type, the board's label shown only on its first row, for reading."""
     return funding.board_label_blanking(_report(spark, root))
 
 
 def upload_priority_union(spark, root) -> DataFrame:
+    """The current and previous report combined, each project taken from the first report that has it."""
     return funding.upload_priority_union(_report(spark, root)).select(
         "project_id", "source_period", "total_funding", "construction_status")
 
 
 def catalog_map(spark, root, catalog=funding.DEFAULT_CATALOG) -> DataFrame:
+    """The older report under storage names and types, using a catalog of renames and casts."""
     out = cols.map_catalog(_report(spark, root), catalog)
     return out.select("project_id", "period", "project_category", "ori_school_year", "funding_total")
 
 
 def roll_forward_report(spark, root, cutoff=ROLL_CUTOFF, keep_ids=()) -> DataFrame:
+    """A new period of the wide funding report: uncancelled projects opening after a cutoff, inputs blank."""
     t = Tables(spark, root)
     out = funding.roll_forward_report(t.period_report, t.projects, cutoff, keep_ids)
     return out.select("project_id", "board_number", "opening_date", "total_funding", "other_funding",
