@@ -346,12 +346,9 @@ def harvest_run(spark, root, folder=None, store=None) -> DataFrame:
     before writing anything when no workbook passes the gate.
     """
     t = Tables(spark, root)
-    if folder is None:
-        folder = harvest.latest_folder(t.manifest)[0]
-    latest, before = folder, None
     folders = harvest.latest_folder(t.manifest)
-    if folders[0] == folder:
-        before = folders[1]
+    folder = folder or folders[0]
+    latest, before = folder, folders[1] if folders[0] == folder else None
     listing = harvest.submission_listing(t.manifest, folder)
     picked = listing.select("path")
     h, r, b = (df.join(picked, "path", "left_semi") for df in (t.form_headers, t.form_rows, t.form_basic))

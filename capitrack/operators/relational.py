@@ -40,11 +40,15 @@ def key_violations(df: DataFrame, keys) -> DataFrame:
 
 def require_unique(df: DataFrame, keys) -> None:
     """Raise when ``keys`` repeat or hold NULL in ``df`` (checked before a table is stored)."""
-    bad = key_violations(df, keys).limit(5).collect()
-    if bad:
+    keys = list(keys)
+    null_part = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    # One pass: the largest group and whether any key holds NULL (partial aggregation per task).
+    facts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.max("_n").alias("most"), F.max(F.when(null_part, 1)).alias("nulls")).first()
+    if facts.most is not None and facts.most > 1:
+        bad = key_violations(df, keys).limit(5).collect()
         raise ValueError(f"key {tuple(keys)} repeats: {[tuple(r) for r in bad]}")
-    nulls = df.where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])).limit(1).count()
-    if nulls:
+    if facts.nulls:
         raise ValueError(f"key {tuple(keys)} holds NULL")
 
 
