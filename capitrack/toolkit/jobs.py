@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capitrack.functions import dates, numbers, text
@@ -253,7 +253,7 @@ def total_row(spark, root) -> DataFrame:
                                                       "funding_cc": F.sum("funding_cc")}, "projects")
 
 
-def _approval_stage() -> F.Column:
+def _approval_stage() -> Column:
     t = F.col("event_type")
     return (F.when(t == "ATP", "atp")
             .when(text.matches_ci(t, "pre-tender"), "pretender")
@@ -619,7 +619,7 @@ def recode_values(spark, root, id_corrections=ID_CORRECTIONS) -> DataFrame:
 
 # ---------------------------------------------------------------- table functions
 
-def _yes_no(c) -> F.Column:
+def _yes_no(c) -> Column:
     """``yes``/``no`` in any case as ``Yes``/``No``; other answers unchanged."""
     return F.when(F.lower(c) == "yes", "Yes").when(F.lower(c) == "no", "No").otherwise(c)
 
