@@ -108,9 +108,10 @@ def recode_cost_basis(spark, root) -> DataFrame:
 
 def rebuild_history(spark, root) -> DataFrame:
     """History rebuilt by the older policy: the first harvest of each project and meeting is kept."""
-    out = history.rebuild_history(Tables(spark, root).history)
-    return out.select("project_id", "date_meeting", "date_harvest", "seq", "record_status",
-                      "meeting_minutes", "cost_total")
+    h = Tables(spark, root).history.select(*history.SNAPSHOT_ORDER_COLUMNS, "record_status", "meeting_minutes",
+                                           "cost_total")
+    return history.rebuild_history(h).select("project_id", "date_meeting", "date_harvest", "seq", "record_status",
+                                             "meeting_minutes", "cost_total")
 
 
 def _upload(t: Tables, folder=None) -> DataFrame:
@@ -148,12 +149,14 @@ def snapshot_sync(spark, root, cutoff=SYNC_CUTOFF, store=None) -> DataFrame:
 
 def row_versions(spark, root) -> DataFrame:
     """Superseded and current versions of each project's snapshot row, with validity periods by harvest."""
-    return history.row_versions(Tables(spark, root).history)
+    h = Tables(spark, root).history
+    return history.row_versions(h.select(*history.SNAPSHOT_ORDER_COLUMNS))
 
 
 def critical_changes(spark, root) -> DataFrame:
     """Both of a project's two latest rows when they differ in cost, status, area or milestone dates."""
-    out = history.critical_changes(Tables(spark, root).history)
+    h = Tables(spark, root).history
+    out = history.critical_changes(h.select(*history.SNAPSHOT_ORDER_COLUMNS, *history.CRITICAL_COLUMNS))
     return out.select("project_id", F.col("rank").cast("int").alias("rank"), "seq", "date_harvest",
                       "date_meeting", "cost_total", "construction_status")
 
@@ -394,7 +397,8 @@ def meeting_slots(spark, root) -> DataFrame:
 
 def minutes_wide(spark, root) -> DataFrame:
     """Each project's meeting minutes lined up on its board's meeting slots, gaps where it missed a meeting."""
-    h = Tables(spark, root).history
+    h = Tables(spark, root).history.select("project_id", "board_number", "date_meeting", "date_harvest", "seq",
+                                           "meeting_minutes")
     return tracker.minutes_wide(h, tracker.meeting_slots(h))
 
 

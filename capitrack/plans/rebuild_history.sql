@@ -1,5 +1,5 @@
 -- First harvest (NULL last), then smallest seq, per project and meeting.
 SELECT project_id, date_meeting, date_harvest, seq, record_status, meeting_minutes, cost_total
-FROM (SELECT *, md5(concat_ws(chr(1), project_id, seq::VARCHAR, board_number::VARCHAR, date_meeting::VARCHAR, date_harvest::VARCHAR, file, path, project_name, record_status, construction_status, site_status, design_status, meeting_minutes, cost_basis, pretender_package_type, posttender_package_type, pre_tender_complete, post_tender_complete, pre_tender_documents_reviewed, post_tender_documents_reviewed, date_site_purchase::VARCHAR, date_construction::VARCHAR, date_substantial_completion::VARCHAR, date_opening::VARCHAR, date_completion::VARCHAR, cost_total::VARCHAR, square_footage_new::DECIMAL(38,6)::VARCHAR, square_footage_reno::DECIMAL(38,6)::VARCHAR, comments)) AS _d FROM history) h
+FROM (SELECT *, md5(concat_ws(chr(1), project_id, date_harvest::VARCHAR, date_meeting::VARCHAR, seq::VARCHAR, record_status, meeting_minutes, cost_total::VARCHAR)) AS _d FROM history) h
 QUALIFY row_number() OVER (PARTITION BY project_id, date_meeting
         ORDER BY date_harvest ASC NULLS LAST, seq ASC, _d ASC) = 1

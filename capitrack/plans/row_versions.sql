@@ -1,6 +1,6 @@
 -- Versions of each project's snapshot row with validity by harvest date.
 WITH hd AS (SELECT DISTINCT date_harvest AS h FROM history WHERE date_harvest IS NOT NULL),
-h AS (SELECT *, md5(concat_ws(chr(1), project_id, seq::VARCHAR, board_number::VARCHAR, date_meeting::VARCHAR, date_harvest::VARCHAR, file, path, project_name, record_status, construction_status, site_status, design_status, meeting_minutes, cost_basis, pretender_package_type, posttender_package_type, pre_tender_complete, post_tender_complete, pre_tender_documents_reviewed, post_tender_documents_reviewed, date_site_purchase::VARCHAR, date_construction::VARCHAR, date_substantial_completion::VARCHAR, date_opening::VARCHAR, date_completion::VARCHAR, cost_total::VARCHAR, square_footage_new::DECIMAL(38,6)::VARCHAR, square_footage_reno::DECIMAL(38,6)::VARCHAR, comments)) AS _d FROM history),
+h AS (SELECT *, md5(concat_ws(chr(1), project_id, date_harvest::VARCHAR, date_meeting::VARCHAR, seq::VARCHAR)) AS _d FROM history),
 snap_at AS (
   SELECT p.project_id, hd.h,
     (SELECT seq FROM h x WHERE x.project_id = p.project_id AND (x.date_harvest <= hd.h OR x.date_harvest IS NULL)

@@ -340,7 +340,7 @@ def _history_order():
 
 def sequence_ids(spark, root) -> DataFrame:
     """Number each project's history rows from 1 by meeting and harvest, and key them ``<project>|<n>``."""
-    h = history.with_digest(Tables(spark, root).history)
+    h = history.with_digest(Tables(spark, root).history.select(*history.SNAPSHOT_ORDER_COLUMNS))
     out = windows.number_rows(h, ["project_id"], _history_order(), "event_number")
     return out.select("seq", "project_id", "date_meeting", "event_number",
                       F.concat("project_id", F.lit("|"), F.col("event_number").cast("string")).alias("event_id"))
@@ -351,7 +351,7 @@ FILLED = ["record_status", "pretender_package_type", "pre_tender_complete", "pos
 
 def forward_fill(spark, root) -> DataFrame:
     """History with status and tender fields carried down from each project's earlier rows."""
-    h = history.with_digest(Tables(spark, root).history)
+    h = history.with_digest(Tables(spark, root).history.select(*history.SNAPSHOT_ORDER_COLUMNS, *FILLED))
     out = windows.forward_fill(h, ["project_id"], _history_order(), FILLED)
     return out.select("seq", "project_id", "date_meeting", "date_harvest", *FILLED)
 
@@ -409,7 +409,7 @@ def sort_rows(spark, root) -> DataFrame:
 
 def first_last_per_group(spark, root) -> DataFrame:
     """Each project's first and last history row by meeting, then harvest (NULL last), then seq."""
-    h = history.with_digest(Tables(spark, root).history)
+    h = history.with_digest(Tables(spark, root).history.select(*history.SNAPSHOT_ORDER_COLUMNS))
     order = F.struct(F.col("date_meeting"), F.col("date_harvest").isNull(), F.col("date_harvest"), F.col("seq"),
                      F.col(history.DIGEST))
     return h.groupBy("project_id").agg(
@@ -428,7 +428,7 @@ def top_with_ties(spark, root) -> DataFrame:
 
 def top_k_per_group(spark, root, k: int = 3) -> DataFrame:
     """Each project's ``k`` most recent history rows, numbered from the newest."""
-    h = history.with_digest(Tables(spark, root).history)
+    h = history.with_digest(Tables(spark, root).history.select(*history.SNAPSHOT_ORDER_COLUMNS))
     order = [F.col("date_meeting").desc_nulls_last(), F.col("date_harvest").desc_nulls_last(),
              F.col("seq").desc_nulls_last(), F.col(history.DIGEST).desc()]
     return windows.top_k_per_key(h, ["project_id"], order, k).select("project_id", "rank", "seq", "date_meeting")
