@@ -594,7 +594,9 @@ def notification_outbox(spark, root, as_of=AS_OF) -> DataFrame:
     attachments."""
     t = Tables(spark, root)
     rec = meeting_recency(spark, root, as_of)
-    return reports.notification_outbox(rec, t.boards, t.contacts, t.history, "reports")
+    # The notices use history only to find critical changes: read just those columns and the board.
+    changes_input = t.history.select(*history.SNAPSHOT_ORDER_COLUMNS, *history.CRITICAL_COLUMNS, "board_number")
+    return reports.notification_outbox(rec, t.boards, t.contacts, changes_input, "reports")
 
 
 def report_export(spark, root, header=True, out_dir=None) -> DataFrame:
