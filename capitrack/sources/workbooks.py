@@ -47,6 +47,14 @@ def _open_bytes(path: str) -> bytes:
         return f.read()
 
 
+def _spread_paths(paths: DataFrame, partitions: int | None) -> DataFrame:
+    """Distinct paths hashed over at most one task per file, and at most ``partitions`` (default the
+    cluster's parallelism) tasks, so a small folder does not start thousands of empty tasks."""
+    distinct = paths.select("path").distinct()
+    limit = partitions or paths.sparkSession.sparkContext.defaultParallelism
+    return distinct.repartition(max(1, min(limit, distinct.count())), "path")
+
+
 def _decode(batches, sheet_pattern):
     cols = ["path", "sheet", "row", "col", "value", "kind", "error"]
     for pdf in batches:
@@ -67,13 +75,12 @@ def _decode(batches, sheet_pattern):
 def workbook_cells(paths: DataFrame, sheet_pattern: str | None = None, partitions: int | None = None) -> DataFrame:
     """One row per non-empty cell of every workbook in ``paths`` (a DataFrame with a ``path`` column).
 
-    Files are hashed by path over ``partitions`` tasks (default the
-    cluster's parallelism) so that large folders are decoded in parallel.
+    Files are hashed by path over up to ``partitions`` tasks (default the
+    cluster's parallelism, never more than the files) so that large folders
+    are decoded in parallel.
     Unreadable files give one row with ``error`` set and the cell columns NULL.
     """
-    n = partitions or paths.sparkSession.sparkContext.defaultParallelism
-    spread = paths.select("path").distinct().repartition(n, "path")
-    return spread.mapInPandas(lambda it: _decode(it, sheet_pattern), CELL_SCHEMA)
+    return _spread_paths(paths, partitions).mapInPandas(lambda it: _decode(it, sheet_pattern), CELL_SCHEMA)
 
 
 ARCHIVE_SCHEMA = "path string, content binary, sha256 string, bytes long, error string"
@@ -108,8 +115,7 @@ def archive_copies(listing: DataFrame, archive_table: str, run_id: str, partitio
     Returns the run's rows without the bytes.
     """
     spark = listing.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
-    copies = listing.select("path").distinct().repartition(n, "path").mapInPandas(_copy, ARCHIVE_SCHEMA)
+    copies = _spread_paths(listing, partitions).mapInPandas(_copy, ARCHIVE_SCHEMA)
     kept = (listing.select("path", "file").dropDuplicates(["path"]).join(copies, "path")
             .withColumn("run_id", F.lit(run_id)))
     (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
