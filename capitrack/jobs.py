@@ -312,8 +312,13 @@ def status_transitions(spark, root, as_of=AS_OF, store=None) -> DataFrame:
     """Projects newly marked for removal by the harvest; with ``store`` one removal notice per row,
     addressed to the board's analyst, is written to ``<store>/removal_notices``."""
     t = Tables(spark, root)
-    merged = history.merge_history(_upload(t), t.history, as_of).drop("event_id")
-    out = harvest.status_transitions(history.current_snapshot(t.history), history.current_snapshot(merged),
+    # Only the statuses decide a transition: merge just the keys, the order columns and the fields the
+    # merge carries forward, never the long text columns.
+    keep = set(history.SNAPSHOT_ORDER_COLUMNS) | set(history.CARRIED_FIELDS) | {"board_number", "cost_basis"}
+    h = t.history.select(*[c for c in t.history.columns if c in keep])
+    upload = harvest.prepare_upload(t.form_headers, t.form_rows, t.form_basic, h)
+    merged = history.merge_history(upload, h, as_of).drop("event_id")
+    out = harvest.status_transitions(history.current_snapshot(h), history.current_snapshot(merged),
                                      t.projects, t.boards)
     if store:
         reports.removal_notices(out, t.contacts).write.mode("overwrite").parquet(f"{store}/removal_notices")
