@@ -21,10 +21,11 @@ from capitrack.functions.nulls import strict_sum
 from capitrack.operators import aggregates, columns, reshape, rows, windows
 from capitrack.operators.relational import coalesce_join as fill_from
 from capitrack.operators.relational import priority_union as take_first_source
-from capitrack.operators.relational import require_unique, sync_actions
+from capitrack.operators.relational import sync_actions
 from capitrack.operators.relational import upsert as upsert_rows
 from capitrack.plans import harvest, history, status
 from capitrack.session import shared_dir
+from capitrack.sources.store import write_version
 from capitrack.sources.tables import Tables, read_table
 
 MILESTONES = status.MILESTONES
@@ -52,12 +53,13 @@ def file_manifest(spark, root) -> DataFrame:
 def table_create(spark, root, store: str | None = None) -> DataFrame:
     """Store the current snapshot as a typed table keyed by ``project_id`` and read it back.
 
-    The key is checked (no repeats, no NULL) before anything is written.
+    The key is checked (no repeats, no NULL) before anything is written; the
+    table is a new version below ``store`` (default a fresh folder in the
+    shared folder).
     """
     snap = history.current_snapshot(Tables(spark, root).history)
-    require_unique(snap, ["project_id"])
-    path = store or f"{shared_dir(spark)}/capitrack/tables/snapshot-{uuid.uuid4().hex[:12]}"
-    snap.write.mode("errorifexists").parquet(path)
+    table = store or f"{shared_dir(spark)}/capitrack/tables/snapshot-{uuid.uuid4().hex[:12]}"
+    path = write_version(snap, table, ["project_id"])
     return spark.read.schema(snap.schema).parquet(path)
 
 
