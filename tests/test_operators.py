@@ -226,3 +226,46 @@ def test_spread_numbering_equals_row_number(spark):
     got = {(r.k, r.i): r.n for r in windows.number_rows_spread(df, ["k"], order, "n").collect()}
     want = {(r.k, r.i): r.n for r in windows.number_rows(df, ["k"], order, "n").collect()}
     assert got == want and len(got) == 3000
+
+
+def test_catalog_round_trip_and_inferred_casts(spark):
+    df = spark.createDataFrame([("p", "12", " 2024-01-05 ", "x")], "id string, n string, d string, s string")
+    catalog = [("n", "amount", "int")]
+    stored = columns.map_catalog(df, catalog)
+    assert stored.columns == ["id", "amount", "d", "s"] and stored.first().amount == 12
+    back = columns.map_catalog(stored, columns.invert_catalog(catalog, df.schema))
+    assert back.columns == df.columns and back.first().n == "12"
+    inferred = {r.column_name: r.inferred_type for r in columns.infer_types(df).collect()}
+    assert inferred == {"id": "string", "n": "int", "d": "date", "s": "string"}
+    typed = columns.apply_inferred(df, inferred).first()
+    assert typed.n == 12 and typed.d == dt.date(2024, 1, 5)
+
+
+def test_keep_nulls_and_union_all(spark):
+    from capitrack.operators.relational import union_all
+    df = spark.createDataFrame([(1, None, None), (2, 5, None), (3, 5, 6)], "i int, a int, b int")
+    assert sorted(r.i for r in rows.keep_nulls(df, ["a", "b"], how="any").collect()) == [1, 2]
+    assert sorted(r.i for r in rows.keep_nulls(df, ["a", "b"], how="all").collect()) == [1]
+    stacked = union_all([df.select("i", "a"), df.select("i", "b"), df.select("i")])
+    assert stacked.columns == ["i", "a", "b"] and stacked.count() == 9
+
+
+def test_user_function_per_group(spark):
+    from capitrack.plans.funding import apply_pandas_per_group
+    # A made-up per-board function: each board's rows ranked by amount, computed in pandas.
+    df = spark.createDataFrame([(1.0, "a", 5.0), (1.0, "b", 7.0), (2.0, "c", 1.0)], "board double, id string, x double")
+
+    def rank_in_board(pdf):
+        pdf = pdf.sort_values("x", ascending=False)
+        pdf["rank"] = range(1, len(pdf) + 1)
+        return pdf
+
+    out = apply_pandas_per_group(df, "board", rank_in_board, "board double, id string, x double, rank long")
+    assert sorted((r.id, r["rank"]) for r in out.collect()) == [("a", 2), ("b", 1), ("c", 1)]
+
+
+def test_to_wide_keeps_all_slots(spark):
+    from capitrack.plans.tracker import to_wide
+    long = spark.createDataFrame([("p", 1, "m1"), ("p", 3, "m3")], "id string, slot int, v string")
+    wide = to_wide(long, ["id"], "v", "minutes_", n=4).first()
+    assert (wide.minutes_1, wide.minutes_2, wide.minutes_3, wide.minutes_4) == ("m1", None, "m3", None)
