@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from capitrack.llm.decontaminate import benchmark_overlap
+from capitrack.llm.mixing import copy_counts, word_count
 from capitrack.llm.near_dedup import near_duplicates
+from capitrack.llm.secret_scan import find_secrets, spans_text
+from capitrack.llm.sharding import shard_layout
+
+SHARDS = 40
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -15,3 +22,37 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 85 % alike."""
     found = near_duplicates(_table(spark, root, "documents"), shingle_words=3, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix with weighted sources takes."""
+    docs = _table(spark, root, "documents")
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    mixed = copy_counts(rows, ["doc_id", "source", "size"])
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and slot of every document, and where it would go with one more shard."""
+    return shard_layout(_table(spark, root, "documents"), SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that repeat ten-word passages of the benchmark, and the items concerned."""
+    found = benchmark_overlap(_table(spark, root, "documents"), _table(spark, root, "benchmark"), window=10)
+    return found.select("doc_id", "overlap.*").select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: counts by form, a digest of the basic forms, and all positions."""
+    docs = _table(spark, root, "documents").select("doc_id", find_secrets(F.col("text")).alias("found"))
+
+    def count(kind: str):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    basic = F.filter("found", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return docs.select("doc_id", count("assign"), count("access"), count("hex"),
+                       F.sha2(spans_text(basic), 256).alias("base_sha256"), spans_text(F.col("found")).alias("spans"))
