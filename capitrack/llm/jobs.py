@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capitrack.llm.decontaminate import benchmark_overlap
+from capitrack.llm.examples import held_out
+from capitrack.llm.language import identify_language
+from capitrack.llm.line_dedup import drop_repeated_lines
 from capitrack.llm.mixing import copy_counts, word_count
 from capitrack.llm.near_dedup import near_duplicates
+from capitrack.llm.quality import score_quality
 from capitrack.llm.secret_scan import find_secrets, spans_text
 from capitrack.llm.sharding import shard_layout
+from capitrack.llm.toxicity import score_toxicity
+from capitrack.llm.winnowing import digest, fingerprint, hashes, likeness, with_next_row
 
 SHARDS = 40
+ACCEPT = 0.7  # least score that counts as label 1
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,3 +63,49 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     basic = F.filter("found", lambda s: s["kind"].isin("assign", "access", "hex"))
     return docs.select("doc_id", count("assign"), count("access"), count("hex"),
                        F.sha2(spans_text(basic), 256).alias("base_sha256"), spans_text(F.col("found")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside the held-out third."""
+    docs, held = _table(spark, root, "documents"), held_out(F.col("doc_id"), 3, 1)
+    scored = score_toxicity(docs.select("doc_id", "text"), _table(spark, root, "labels").where(~held))
+    return scored.select("doc_id", held.alias("held_out"), "toxicity.score",
+                         (F.col("toxicity.score") >= ACCEPT).cast("int").alias("predicted"),
+                         F.col("toxicity.evidence").alias("evidence"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones outside the held-out quarter."""
+    docs, held = _table(spark, root, "documents"), held_out(F.col("doc_id"), 4, 2)
+    scored = score_quality(docs.select("doc_id", "text"), _table(spark, root, "labels").where(~held))
+    return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from those outside the held-out fifth."""
+    docs, held = _table(spark, root, "documents"), held_out(F.col("doc_id"), 5, 0)
+    learned = docs.where(F.col("doc_id").isNotNull() & ~held)
+    found = identify_language(docs.select("doc_id", "text"), learned)
+    return found.select("doc_id", held.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and how like it is to its edited text and to the next document.
+
+    The edited text has its second half replaced by the beginning of the next document.
+    """
+    rows = with_next_row(_table(spark, root, "documents")).withColumn("n_chars", F.char_length("text").cast("long"))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
+    both = (rows.select("doc_id", "n_chars", "prints", "next_prints", edited.alias("edited"))
+            .withColumn("edited_prints", fingerprint(F.col("edited"))))
+    own = hashes(F.col("prints"))
+    return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                       digest(F.col("prints")).alias("fingerprint"), digest(F.col("edited_prints")).alias("edited_fingerprint"),
+                       likeness(own, hashes(F.col("edited_prints"))).alias("near_edited"),
+                       likeness(own, hashes(F.col("next_prints"))).alias("near_next"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of lines that an earlier one already has."""
+    return drop_repeated_lines(_table(spark, root, "documents"))
