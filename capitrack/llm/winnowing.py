@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GRAM, WINDOW = 8, 16  # the window is a power of two
+GRAM, WINDOW = 8, 16  # the window is a power of four
 # A chosen hash is one number: 35 bits of hash above 28 bits that fall as the position rises, so that the
 # least number is the least hash and, among equals, the rightmost.
 POSITION_BITS = 28
@@ -32,20 +32,18 @@ def fingerprint(text: Column) -> Column:
         return F.transform(places, lambda i: F.xxhash64(F.substring(data, i, F.lit(GRAM))).bitwiseAND(F.lit(HASH_MASK))
                            .bitwiseOR(F.lit(POSITIONS) - i))
 
-    def doubled(span: int):
-        """From the least of every ``span`` hashes in a row to that of every 2 * ``span``."""
-        def step(least: Column) -> Column:
-            last = F.size(least) - 1
-            return F.transform(F.sequence(F.lit(0), F.greatest(last - span, F.lit(0))),
-                               lambda i: F.least(F.get(least, i), F.get(least, F.least(i + span, last))))
-        return step
+    def widened(span: int):
+        """From the least of every ``span`` hashes in a row to that of every 4 * ``span``, or of all that follow."""
+        return lambda least: F.transform(least, lambda own, i: F.least(
+            own, *[F.get(least, i + k * span) for k in (1, 2, 3)]))
 
-    chosen = _let(F.coalesce(text, F.lit("")).cast("binary"), grams)
+    least = _let(F.coalesce(text, F.lit("")).cast("binary"), grams)
     span = 1
     while span < WINDOW:
-        chosen = _let(chosen, doubled(span))
-        span *= 2
-    return F.array_distinct(chosen)
+        least = _let(least, widened(span))
+        span *= 4
+    return F.array_distinct(_let(least, lambda all_: F.slice(
+        all_, F.lit(1), F.greatest(F.size(all_) - WINDOW + 1, F.lit(1)))))
 
 
 def positions(prints: Column) -> Column:
