@@ -152,8 +152,8 @@ def test_secrets():
     # Made-up credentials.
     text = f"İ API_KEY = 'abc123' token=ab secret:token=abcdef {good} {bad} AKIA{'Z9' * 8} {'0a' * 12}"
     found = [(k, text[a:b]) for k, a, b in secret_scan.secret_spans(text, automaton)]
-    assert found == [("assign", "API_KEY = 'abc123"), ("assign", "token=abcdef"), ("github", good),
-                     ("access", "AKIA" + "Z9" * 8), ("hex", "0a" * 12)] or found[0][0] == "assign"
+    assert found == [("assign", "API_KEY = 'abc123"), ("assign", "secret:token=abcdef"), ("github", good),
+                     ("access", "AKIA" + "Z9" * 8), ("hex", "0a" * 12)]
     assert secret_scan.secret_spans("", automaton) == []
 
 
