@@ -236,7 +236,7 @@ def manifest_audit(spark, root, folder=None, previous=None, store=None) -> DataF
     (added and removed lists) is written to ``<store>/folder_alert``."""
     t = Tables(spark, root)
     if folder is None or previous is None:
-        latest, before = harvest.latest_folder(t.manifest)
+        latest, before = harvest.latest_folder(t.manifest, folder)
         folder, previous = folder or latest, previous or before
     audit = harvest.manifest_audit(t.manifest, folder, previous)
     if store:
@@ -354,9 +354,9 @@ def harvest_run(spark, root, folder=None, store=None) -> DataFrame:
     before writing anything when no workbook passes the gate.
     """
     t = Tables(spark, root)
-    folders = harvest.latest_folder(t.manifest)
+    folders = harvest.latest_folder(t.manifest, folder)
     folder = folder or folders[0]
-    latest, before = folder, folders[1] if folders[0] == folder else None
+    latest, before = folder, folders[1]
     listing = harvest.submission_listing(t.manifest, folder)
     picked = listing.select("path")
     h, r, b = (df.join(picked, "path", "left_semi") for df in (t.form_headers, t.form_rows, t.form_basic))

@@ -46,9 +46,11 @@ def submission_listing(manifest: DataFrame, folder=None) -> DataFrame:
     return out.withColumn("board_number", board_from_file(f))
 
 
-def latest_folder(manifest: DataFrame):
-    """The latest harvest folder date and the one before it (collected scalars)."""
-    rows = (manifest.select(folder_date("path").alias("d")).where(F.col("d").isNotNull())
+def latest_folder(manifest: DataFrame, until=None):
+    """The latest harvest folder date, ``until`` at most if given, and the one before it (collected scalars)."""
+    day = F.col("d")
+    wanted = day.isNotNull() if until is None else day <= F.lit(until).cast("date")
+    rows = (manifest.select(folder_date("path").alias("d")).where(wanted)
             .distinct().orderBy(F.col("d").desc()).limit(2).collect())
     dates = [r.d for r in rows]
     return (dates + [None, None])[:2]

@@ -146,13 +146,20 @@ def removal_notices(transitions: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 # CSV options under which text, NULLs and empty strings read back exactly: NULL is written as
-# the marker \N, an empty string as "", and quotes inside text are doubled.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\\N", "multiLine": "true", "encoding": "UTF-8"}
+# the marker \N, an empty string as "", quotes inside text are doubled and outer spaces stay.  Text that
+# begins with a backslash gets a second one, so that it never reads as the marker.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\\N", "multiLine": "true", "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _each_text(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({f.name: change(F.col(f"`{f.name}`")) for f in df.schema if f.dataType.typeName() == "string"})
 
 
 def write_report(df: DataFrame, path: str, header: bool = True) -> None:
     """Write one flat report (a folder of CSV parts written in parallel)."""
-    w = df.write.mode("overwrite").option("header", str(header).lower())
+    marked = _each_text(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    w = marked.write.mode("overwrite").option("header", str(header).lower())
     for k, v in CSV_OPTIONS.items():
         if k != "multiLine":
             w = w.option(k, v)
@@ -164,4 +171,4 @@ def read_report(spark, path: str, schema, header: bool = True) -> DataFrame:
     r = spark.read.schema(schema).option("header", str(header).lower())
     for k, v in CSV_OPTIONS.items():
         r = r.option(k, v)
-    return r.csv(path)
+    return _each_text(r.csv(path), lambda c: F.when(c.startswith("\\\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c))

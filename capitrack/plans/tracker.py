@@ -186,20 +186,17 @@ def board_bundle(boards: DataFrame, parts: dict[str, DataFrame], chunk_rows: int
     return out
 
 
-def export_partitions(rows: DataFrame, out_path: str, key: str = "board_number", chosen=None,
-                      writers_per_key: int = 8) -> DataFrame:
+def export_partitions(rows: DataFrame, out_path: str, key: str = "board_number", chosen=None) -> DataFrame:
     """Write one folder per key value, replacing only the chosen partitions.
 
     Partitions of keys not chosen keep their earlier content.  Each key's
-    rows are spread over up to ``writers_per_key`` tasks by a hash of the
-    whole row, so a key holding a large share of the rows is written in
-    parallel as several files.  Returns the row count written per chosen
+    rows are gathered for writing, and a key too large for one task is split
+    by size into several files.  Returns the row count written per chosen
     key, read back from the written folders with the key's own type.
     """
     spark = rows.sparkSession
     data = rows if chosen is None else rows.where(F.col(key).isin(*chosen))
-    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in data.columns]), F.lit(writers_per_key))
-    (data.repartition(key, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (data.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(key).parquet(out_path))
     back = spark.read.schema(data.schema).parquet(out_path)
     if chosen is not None:

@@ -27,7 +27,9 @@ def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | Non
     """The newest version of ``table``, or None when the table has none yet."""
     try:
         name = spark.read.parquet(f"{table.rstrip('/')}/latest").first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # an unreadable table is no missing table
+            raise
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{table.rstrip('/')}/{name}")

@@ -67,7 +67,7 @@ def _decode(batches, sheet_pattern):
                         yield pd.DataFrame(out, columns=cols)
                         out = []
             except Exception as exc:  # any unreadable file is reported, not fatal
-                out.append((path, None, None, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+                out.append((path, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
         if out:
             yield pd.DataFrame(out, columns=cols)
 
@@ -97,7 +97,7 @@ def _copy(batches):
                 data = _open_bytes(path)
                 out.append((path, data, hashlib.sha256(data).hexdigest(), len(data), None))
             except Exception as exc:  # an unreadable file is recorded, the others are still copied
-                out.append((path, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+                out.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
             if len(out) >= ARCHIVE_BATCH_FILES:
                 yield pd.DataFrame(out, columns=cols)
                 out = []
@@ -168,7 +168,7 @@ def _placed(cells: DataFrame, versions: DataFrame, layout: DataFrame, part: str)
         lay = F.broadcast(lay)
     c = cells.where(F.col("error").isNull()).join(versions, "path")
     cond = ((c["form_version"] == lay["form_version"]) & (c["sheet"] == lay["_sheet"]) & (c["col"] == lay["_col"])
-            & c["row"].between(lay["row_from"], lay["row_to"]))
+            & (c["row"] >= lay["row_from"]) & (lay["row_to"].isNull() | (c["row"] <= lay["row_to"])))
     return c.join(lay, cond).select("path", c["form_version"], "name", "row", "value")
 
 

@@ -28,15 +28,22 @@ from capitrack.sources.tables import Tables, schema_of
 def _read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def _stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}.parquet")
+    """The files of one stored table as a stream, whether it is a single file or a folder of part files."""
+    reader = spark.readStream.schema(schema_of(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(table).isDirectory():
+        return reader.parquet(f"{root}/{name}.parquet")
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 # ---------------------------------------------------------------- snapshot

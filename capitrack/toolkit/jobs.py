@@ -534,8 +534,9 @@ def case_trim(spark, root) -> DataFrame:
 def split_column(spark, root) -> DataFrame:
     """Workbook headers' ``<label> - <name>`` split into the board label and name."""
     h = Tables(spark, root).form_headers
-    label, name = text.separate(F.col("board_number_name"), r"\s*-\s*", 2)
-    return h.select("path", "board_number_name", label.alias("board_label"), name.alias("board_name"))
+    parts = F.split("board_number_name", r"\s*-\s*", 2)  # the name itself may hold hyphens
+    return h.select("path", "board_number_name", F.get(parts, F.lit(0)).alias("board_label"),
+                    F.get(parts, F.lit(1)).alias("board_name"))
 
 
 def parse_keys(spark, root) -> DataFrame:
