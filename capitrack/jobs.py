@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from capitrack.functions.dates import folder_date
 from capitrack.operators import columns as cols
-from capitrack.operators.relational import key_violations, require_unique
+from capitrack.operators.relational import key_violations
 from capitrack.plans import funding, harvest, history, quality, reports, status, tracker
 from capitrack.session import shared_dir
 from capitrack.streaming import harvest_stream
 from capitrack.sources import workbooks
-from capitrack.sources.store import upsert_version, write_version
+from capitrack.sources.store import read_latest, upsert_version, write_version
 from capitrack.sources.tables import Tables
 
 AS_OF = "2026-04-01"
@@ -91,10 +91,10 @@ def commitment_date_fallback(spark, root) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 def current_snapshot(spark, root, store=None) -> DataFrame:
-    """The current row of each project.  With ``store``, the full snapshot replaces the stored
-    snapshot table (a new version holding exactly the current projects)."""
-    if store:
-        write_version(history.current_snapshot(Tables(spark, root).history), f"{store}/snapshot", ["project_id"])
+    """The current row of each project.  The full snapshot also replaces the snapshot table below
+    ``store`` (default a fresh folder): a new version holding exactly the current projects."""
+    store = store or _run_dir(spark, "snapshot")
+    write_version(history.current_snapshot(Tables(spark, root).history), f"{store}/snapshot", ["project_id"])
     snap = history.snapshot_columns(Tables(spark, root).history, ["record_status", "construction_status",
                                                                   "date_construction", "date_opening", "cost_total"])
     return snap.select("project_id", "date_meeting", "date_harvest", "seq", "record_status",
@@ -125,25 +125,23 @@ def _upload(t: Tables, folder=None) -> DataFrame:
 def merge_history(spark, root, as_of=AS_OF, store=None) -> DataFrame:
     """Fold every submitted workbook's gated rows into stored history.
 
-    With ``store`` the merged history is stored as a new version of
-    ``<store>/history`` after its key (project_id, date_meeting) is checked.
+    The merged history is stored as a new version of ``<store>/history`` (default a fresh folder)
+    after its key (project_id, date_meeting) is checked, and returned from there.
     """
     t = Tables(spark, root)
     merged = history.merge_history(_upload(t), t.history, as_of)
-    if store:
-        written = write_version(merged, f"{store}/history", ["project_id", "date_meeting"])
-        merged = spark.read.schema(merged.schema).parquet(written)
+    written = write_version(merged, f"{store or _run_dir(spark, 'merge')}/history", ["project_id", "date_meeting"])
+    merged = spark.read.schema(merged.schema).parquet(written)
     return merged.select("event_id", "project_id", "date_meeting", "date_harvest", "seq", "record_status",
                          "construction_status", "meeting_minutes", "cost_basis", "pretender_package_type",
                          "pre_tender_complete", "post_tender_complete", "date_construction")
 
 
 def snapshot_sync(spark, root, cutoff=SYNC_CUTOFF, store=None) -> DataFrame:
-    """Actions of a sync with deletion between the snapshot as of ``cutoff`` and now.  With ``store``
-    the stored snapshot table is rewritten to equal the current snapshot."""
+    """Actions of a sync with deletion between the snapshot as of ``cutoff`` and now.  The snapshot
+    table below ``store`` (default a fresh folder) is rewritten to equal the current snapshot."""
     h = Tables(spark, root).history
-    if store:
-        write_version(history.current_snapshot(h), f"{store}/snapshot", ["project_id"])
+    write_version(history.current_snapshot(h), f"{store or _run_dir(spark, 'sync')}/snapshot", ["project_id"])
     return history.snapshot_sync(h, cutoff)
 
 
@@ -170,15 +168,15 @@ def merge_comments(spark, root) -> DataFrame:
 def evolve_schema(spark, root, new_columns=NEW_COLUMNS, store=None) -> DataFrame:
     """History with new typed columns (NULL until harvests fill them).
 
-    With ``store``: the column catalog gains the new columns, and history
+    Below ``store`` (default a fresh folder) the column catalog gains the new columns, and history
     and its snapshot are stored with them.
     """
     out = cols.add_columns(Tables(spark, root).history, new_columns)
-    if store:
-        catalog = spark.createDataFrame([(n, str(t)) for n, t in new_columns], "column_name string, data_type string")
-        upsert_version(catalog, f"{store}/catalog", ["column_name"])
-        write_version(out, f"{store}/history")
-        write_version(history.current_snapshot(out), f"{store}/snapshot", ["project_id"])
+    store = store or _run_dir(spark, "schema")
+    catalog = spark.createDataFrame([(n, str(t)) for n, t in new_columns], "column_name string, data_type string")
+    upsert_version(catalog, f"{store}/catalog", ["column_name"])
+    write_version(out, f"{store}/history")
+    write_version(history.current_snapshot(out), f"{store}/snapshot", ["project_id"])
     return out.select("seq", "project_id", "date_meeting", *[n for n, _ in new_columns])
 
 
@@ -232,15 +230,14 @@ def submission_listing(spark, root, folder=None) -> DataFrame:
 
 
 def manifest_audit(spark, root, folder=None, previous=None, store=None) -> DataFrame:
-    """Files added or removed between two harvest folders; with ``store`` the alert notice text
-    (added and removed lists) is written to ``<store>/folder_alert``."""
+    """Files added or removed between two harvest folders; the alert notice text (added and removed
+    lists) is written to ``<store>/folder_alert`` (default a fresh folder)."""
     t = Tables(spark, root)
     if folder is None or previous is None:
         latest, before = harvest.latest_folder(t.manifest, folder)
         folder, previous = folder or latest, previous or before
     audit = harvest.manifest_audit(t.manifest, folder, previous)
-    if store:
-        harvest.audit_summary(audit).write.mode("overwrite").parquet(f"{store}/folder_alert")
+    write_version(harvest.audit_summary(audit), f"{store or _run_dir(spark, 'audit')}/folder_alert")
     return audit
 
 
@@ -280,14 +277,12 @@ def assemble_upload(spark, root) -> DataFrame:
                       "date_construction", "location_city", "location_postal_code")
 
 
-def gate_upload(spark, root, stop_when_empty=False) -> DataFrame:
-    """Upload rows of opened and saved workbooks, dated; with ``stop_when_empty`` a run with no
-    passing workbook stops with an error."""
+def gate_upload(spark, root) -> DataFrame:
+    """Upload rows of opened and saved workbooks, dated; a run with no passing workbook stops with an error."""
     t = Tables(spark, root)
     assembled = harvest.assemble_upload(t.form_headers, t.form_rows, t.form_basic)
     out = harvest.gate_upload(assembled, t.form_headers, t.history)
-    if stop_when_empty:
-        harvest.require_any_passed(out)
+    harvest.require_any_passed(out)
     return out.select("path", "project_id", "row_seq", "board_number", "date_meeting", "date_harvest", "dated_by")
 
 
@@ -299,18 +294,23 @@ def clean_values(spark, root) -> DataFrame:
                       "square_footage_new", "cost_total", "construction_status")
 
 
+def _store_minutes(minutes: DataFrame, store: str) -> None:
+    """Upsert board minutes by key; those whose board label is no number have none and are kept apart."""
+    upsert_version(minutes.where("key is not null"), f"{store}/board_minutes", ["key"])
+    write_version(minutes.where("key is null"), f"{store}/minutes_without_board")
+
+
 def general_minutes(spark, root, store=None) -> DataFrame:
-    """Board-level minutes per board and meeting; with ``store`` they are upserted into
-    ``<store>/board_minutes`` by key."""
+    """Board-level minutes per board and meeting, also upserted by key into ``<store>/board_minutes``
+    (default a fresh folder)."""
     out = harvest.general_minutes(Tables(spark, root).form_headers)
-    if store:
-        upsert_version(out, f"{store}/board_minutes", ["key"])
+    _store_minutes(out, store or _run_dir(spark, "minutes"))
     return out
 
 
 def status_transitions(spark, root, as_of=AS_OF, store=None) -> DataFrame:
-    """Projects newly marked for removal by the harvest; with ``store`` one removal notice per row,
-    addressed to the board's analyst, is written to ``<store>/removal_notices``."""
+    """Projects newly marked for removal by the harvest; one removal notice per row, addressed to the
+    board's analyst, is written to ``<store>/removal_notices`` (default a fresh folder)."""
     t = Tables(spark, root)
     # Only the statuses decide a transition: merge just the keys, the order columns and the fields the
     # merge carries forward, never the long text columns.
@@ -320,8 +320,7 @@ def status_transitions(spark, root, as_of=AS_OF, store=None) -> DataFrame:
     merged = history.merge_history(upload, h, as_of).drop("event_id")
     out = harvest.status_transitions(history.current_snapshot(h), history.current_snapshot(merged),
                                      t.projects, t.boards)
-    if store:
-        reports.removal_notices(out, t.contacts).write.mode("overwrite").parquet(f"{store}/removal_notices")
+    write_version(reports.removal_notices(out, t.contacts), f"{store or _run_dir(spark, 'transitions')}/removal_notices")
     return out
 
 
@@ -341,15 +340,16 @@ def append_events(spark, root, as_of=AS_OF) -> DataFrame:
 def seed_projects(spark, root, as_of=AS_OF) -> DataFrame:
     """Snapshot after adding approved projects that have no history yet, as Planning."""
     t = Tables(spark, root)
-    seeded = harvest.seed_projects(t.projects, t.history, as_of)
-    return history.current_snapshot(history.rebuild_history(seeded))
+    return history.current_snapshot(harvest.seed_projects(t.projects, t.history, as_of))
 
 
 def harvest_run(spark, root, folder=None, store=None) -> DataFrame:
     """One harvest of a submission folder (default the latest), stored as a new history version.
 
-    Writes below ``store`` (default a fresh folder in the shared folder):
-    archived copies of the folder's workbooks, the folder audit, history,
+    Merges into the newest history below ``store``, or into the ``history``
+    table if none is stored there yet.  Writes new versions below ``store``
+    (default a fresh folder in the shared folder): archived copies of the
+    folder's workbooks, the audit against the folder just before, history,
     snapshot, board minutes, removal notices and location events.  Stops
     before writing anything when no workbook passes the gate.
     """
@@ -360,23 +360,23 @@ def harvest_run(spark, root, folder=None, store=None) -> DataFrame:
     listing = harvest.submission_listing(t.manifest, folder)
     picked = listing.select("path")
     h, r, b = (df.join(picked, "path", "left_semi") for df in (t.form_headers, t.form_rows, t.form_basic))
-    upload = harvest.prepare_upload(h, r, b, t.history)
-    harvest.require_any_passed(upload)
-    merged = history.merge_history(upload, t.history, folder)
     store = store or _run_dir(spark, "harvest")
+    known = read_latest(spark, f"{store}/history")
+    known = t.history if known is None else known.drop("event_id")
+    upload = harvest.prepare_upload(h, r, b, known)
+    harvest.require_any_passed(upload)
+    merged = history.merge_history(upload, known, folder)
     workbooks.archive_copies(listing, f"{store}/archive", str(latest))
     if before is not None:
-        harvest.manifest_audit(t.manifest, folder, before).write.parquet(f"{store}/folder_audit")
-    merged.write.parquet(f"{store}/history")
-    stored = spark.read.parquet(f"{store}/history")
-    require_unique(stored, ["project_id", "date_meeting"])
-    history.current_snapshot(stored.drop("event_id")).write.parquet(f"{store}/snapshot")
-    harvest.general_minutes(h).write.parquet(f"{store}/general_minutes")
-    transitions = harvest.status_transitions(history.current_snapshot(t.history),
+        write_version(harvest.manifest_audit(t.manifest, folder, before), f"{store}/folder_audit")
+    stored = spark.read.parquet(write_version(merged, f"{store}/history", ["project_id", "date_meeting"]))
+    write_version(history.current_snapshot(stored.drop("event_id")), f"{store}/snapshot", ["project_id"])
+    _store_minutes(harvest.general_minutes(h), store)
+    transitions = harvest.status_transitions(history.current_snapshot(known),
                                              history.current_snapshot(stored.drop("event_id")),
                                              t.projects, t.boards)
-    reports.removal_notices(transitions, t.contacts).write.parquet(f"{store}/removal_notices")
-    harvest.attribute_changes(b, t.projects).write.parquet(f"{store}/location_events")
+    write_version(reports.removal_notices(transitions, t.contacts), f"{store}/removal_notices")
+    write_version(harvest.attribute_changes(b, t.projects), f"{store}/location_events")
     return stored.select("event_id", "project_id", "date_meeting", "date_harvest", "board_number", "path",
                          "record_status", "construction_status", "meeting_minutes", "cost_basis",
                          "pre_tender_complete", "post_tender_complete", "date_construction", "date_opening")
@@ -427,14 +427,13 @@ def _tracker_rows(t: Tables, as_of=AS_OF) -> DataFrame:
 
 
 def tracker_regeneration(spark, root, as_of=AS_OF, store=None, boards=None) -> DataFrame:
-    """Next cycle's tracker rows.  With ``store`` each chosen board's dataset (tracker rows, meeting
-    slots, wide minutes, board minutes, commitments, basic information and contacts, as bundle
-    records) is written to ``<store>/tracker/board_number=<board>``, replacing only those boards."""
+    """Next cycle's tracker rows.  Each chosen board's dataset (tracker rows with past minutes, meeting
+    slots, board minutes, commitments, basic information and contacts, as bundle records) is written
+    to ``<store>/tracker/board_number=<board>`` (default a fresh folder), replacing only those boards."""
     t = Tables(spark, root)
     out = _tracker_rows(t, as_of)
-    if store:
-        bundle = tracker.board_bundle(t.boards, _bundle_parts(t, as_of))
-        tracker.export_partitions(bundle, f"{store}/tracker", "board_number", boards)
+    bundle = tracker.board_bundle(t.boards, _bundle_parts(t, as_of))
+    tracker.export_partitions(bundle, f"{store or _run_dir(spark, 'tracker')}/tracker", "board_number", boards)
     return out.select("project_id", "board_number", "project_name", "project_type", "date_meeting",
                       "date_construction", "date_opening", "construction_status", "meeting_minutes",
                       "funding_construction", "funding_other_projects", "pre_tender_complete",
@@ -452,7 +451,7 @@ def _bundle_parts(t: Tables, as_of=AS_OF) -> dict[str, DataFrame]:
     projects = t.projects.select("project_id", "board_number")
     slots = tracker.meeting_slots(t.history)
     return {
-        "tracker_rows": rows,
+        "tracker_rows": tracker.with_past_minutes(rows, t.history),
         "commitments": status.latest_commitment(t.commitments).join(projects, "project_id"),
         "basic_info": tracker.carry_forward_info(t.form_basic, rows.select("project_id")).join(projects, "project_id"),
         "headings": slots.select("board_number", "slot", "heading"),
@@ -570,7 +569,7 @@ def reporting_run(spark, root, as_of=AS_OF, out_dir=None) -> DataFrame:
     Also writes below ``out_dir`` (default a fresh folder in the shared
     folder): the rebuilt history and snapshot as stored tables, the manager
     matrix per manager, critical changes, the full history report and the
-    analyst and manager notices.
+    notices.
     """
     t = Tables(spark, root)
     rebuilt = history.rebuild_history(t.history)
@@ -584,8 +583,7 @@ def reporting_run(spark, root, as_of=AS_OF, out_dir=None) -> DataFrame:
     history.critical_changes(t.history).write.mode("overwrite").parquet(f"{out_dir}/critical_changes")
     residual = tracker.funding_residual(t.projects, t.boards)
     reports.write_report(reports.history_report(t.history, residual), f"{out_dir}/history_report")
-    reports.notification_outbox(rec, t.boards, t.contacts, t.history, out_dir).write.mode(
-        "overwrite").parquet(f"{out_dir}/outbox")
+    _outbox(t, rec, out_dir).write.mode("overwrite").parquet(f"{out_dir}/outbox")
     return rec
 
 
@@ -594,14 +592,23 @@ def recipient_lists(spark, root) -> DataFrame:
     return reports.recipient_lists(Tables(spark, root).contacts)
 
 
-def notification_outbox(spark, root, as_of=AS_OF) -> DataFrame:
-    """Outgoing notices (analyst, manager, critical changes) as rows with recipients, subject, body,
-    attachments."""
-    t = Tables(spark, root)
-    rec = meeting_recency(spark, root, as_of)
-    # The notices use history only to find critical changes: read just those columns and the board.
+def _outbox(t: Tables, recency: DataFrame, report_dir: str) -> DataFrame:
+    """All notices, with the removals of the last harvest and the audit of the latest folder."""
+    # The notices use history only to find changes: read just those columns and the board.
     changes_input = t.history.select(*history.SNAPSHOT_ORDER_COLUMNS, *history.CRITICAL_COLUMNS, "board_number")
-    return reports.notification_outbox(rec, t.boards, t.contacts, changes_input, "reports")
+    h = t.history.select(*history.SNAPSHOT_ORDER_COLUMNS, "record_status")
+    last = h.agg(F.max("date_harvest")).first()[0]
+    earlier = h.where(F.coalesce(F.col("date_harvest") < F.lit(last), F.lit(True)))
+    removals = harvest.status_transitions(history.current_snapshot(earlier), history.current_snapshot(h),
+                                          t.projects, t.boards)
+    audit = harvest.audit_summary(harvest.manifest_audit(t.manifest, *harvest.latest_folder(t.manifest)))
+    return reports.notification_outbox(recency, t.boards, t.contacts, changes_input, removals, audit, report_dir)
+
+
+def notification_outbox(spark, root, as_of=AS_OF) -> DataFrame:
+    """Outgoing notices (folder alert, removal, analyst, manager, critical changes) as rows with
+    recipients, subject, body, attachments."""
+    return _outbox(Tables(spark, root), meeting_recency(spark, root, as_of), "reports")
 
 
 def report_export(spark, root, header=True, out_dir=None) -> DataFrame:
@@ -644,11 +651,12 @@ def funding_summary(spark, root) -> DataFrame:
 
 
 def interim_funding_report(spark, root, out_dir=None) -> DataFrame:
-    """The interim funding analysis over all boards; per-board summaries and the follow-up lists
-    are written below ``out_dir`` (default a fresh folder in the shared folder)."""
+    """The interim funding analysis over all boards; prior-period estimates, per-board summaries and the
+    follow-up lists are written below ``out_dir`` (default a fresh folder in the shared folder)."""
     t = Tables(spark, root)
     summary = funding.funding_summary(t.period_report)
     out_dir = out_dir or _run_dir(spark, "interim")
+    funding.residual_estimates(t.period_report).write.mode("overwrite").parquet(f"{out_dir}/residual_estimates")
     funding.apply_per_group(t.period_report, "board_number").write.mode("overwrite").partitionBy(
         "board_number").parquet(f"{out_dir}/by_board")
     quality.reconcile_lists(t.period_report, t.projects, t.boards).write.mode("overwrite").parquet(
@@ -743,4 +751,5 @@ def snapshot_stream(spark, root, store=None) -> DataFrame:
 
 def tracker_rows(spark, root, as_of=AS_OF) -> DataFrame:
     """Next cycle's tracker rows with every column the board workbooks carry."""
-    return _tracker_rows(Tables(spark, root), as_of)
+    t = Tables(spark, root)
+    return tracker.with_past_minutes(_tracker_rows(t, as_of), t.history)

@@ -257,6 +257,7 @@ def status_transitions(previous_snapshot: DataFrame, new_snapshot: DataFrame,
 ATTRIBUTE_COLUMNS = ["project_name_official", "location_address", "location_city",
                      "location_postal_code", "location_latitude", "location_longitude"]
 LOCATION_EVENT = "Location or Official Name Update"
+CARRIED_ATTRIBUTES = ["result", "project_description", "cumulative_funding"]
 
 
 def attribute_changes(basic: DataFrame, projects: DataFrame) -> DataFrame:
@@ -286,15 +287,18 @@ def attribute_changes(basic: DataFrame, projects: DataFrame) -> DataFrame:
 def append_events(events: DataFrame, new_events: DataFrame, projects: DataFrame, event_date) -> DataFrame:
     """Append new events after each project's existing ones.
 
-    New events are numbered after the project's highest number, dated
-    ``event_date``, their missing funding and scope deltas are zero, and the
-    running ``cumulative_funding`` carries forward from the project's last
-    event.  Existing events are unchanged.
+    New events are numbered after the project's highest number and dated
+    ``event_date``, and their missing funding and scope deltas are zero.
+    What describes the project (CARRIED_ATTRIBUTES) carries forward: each
+    column's last known value, events without a number counting as the
+    latest.  Existing events are unchanged.
     """
     day = F.lit(event_date).cast("date")
+    place = F.struct(F.col("event_number").isNull(), "event_number", "event_date", "event_id")
     last = events.groupBy("project_id").agg(
         F.max("event_number").alias("_last_n"),
-        F.max_by("cumulative_funding", F.struct(F.col("event_date"), F.col("event_number"))).alias("_cum"))
+        # max_by skips rows without a place, and so those without a value.
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(place, c))).alias(f"_last_{c}") for c in CARRIED_ATTRIBUTES])
     new = (new_events.join(projects.select("project_id"), "project_id", "left_semi")
            .join(last, "project_id", "left"))
     w = Window.partitionBy("project_id").orderBy("event_type")
@@ -306,7 +310,8 @@ def append_events(events: DataFrame, new_events: DataFrame, projects: DataFrame,
         "funding_cc": F.coalesce(F.col("funding_cc"), zero) if "funding_cc" in new.columns else zero,
         "scope_otg_added": F.lit(0),
         "scope_cc_spaces_added": F.lit(0),
-        "cumulative_funding": F.coalesce(F.col("_cum"), zero),
+        **{c: F.col(f"_last_{c}") for c in CARRIED_ATTRIBUTES},
+        "cumulative_funding": F.coalesce(F.col("_last_cumulative_funding"), zero),
     })
     new = new.withColumn("event_id", F.concat(F.col("project_id"), F.lit("|"),
                                               F.col("event_number").cast("string")))

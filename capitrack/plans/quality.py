@@ -176,23 +176,21 @@ FLAG_CELLS = {
     "savings_within_remaining": ("Funding", "project_savings"),
     "atp_in_future": ("Report", "atp_anticipated_date"),
     "savings_tab_correct": ("Funding", "total_savings"),
+    **{f"overdrawn_{b}": ("Funding", f"{b}_remaining") for b in CHECKED_BUCKETS},
 }
-REPORT_COLUMN_ORDER = ["project_id", "ori_date", "construction_status", "atp_anticipated_date", "atp_date",
-                       "construction_date", "completion_date", "total_cost", "fdk_remaining",
-                       "other_remaining", "project_savings", "spending_total_perc", "total_savings"]
 
 
 def cell_annotations(report: DataFrame, boards: DataFrame, first_data_row: int = 8,
                      author: str = "qa") -> DataFrame:
-    """Comment text and cell position for each project, sheet and column with failed checks.
+    """Comment text and cell position for each project, sheet and column with failed checks or overdrawn funding.
 
     Messages of one cell are joined with ``; `` in flag order.  The row is
     the project's position within its board (by project_id) plus
     ``first_data_row`` less 1; the column is the annotated column's place in
-    the report layout.
+    ``report``, from 1.
     """
-    violations = violation_report(report, boards).where(~F.col("flag").startswith("overdrawn_"))
-    order = {k: i for i, k in enumerate(FLAG_MESSAGES)}
+    violations = violation_report(report, boards)
+    order = {k: i for i, k in enumerate(FLAG_CELLS)}
     place = F.create_map(*[F.lit(x) for k, (s, col) in FLAG_CELLS.items() for x in (k, f"{s}|{col}")])
     rank = F.create_map(*[F.lit(x) for k, i in order.items() for x in (k, i)])
     tagged = violations.select(
@@ -206,9 +204,10 @@ def cell_annotations(report: DataFrame, boards: DataFrame, first_data_row: int =
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_rank", "message"))),
                                            lambda x: x["message"]), "; ").alias("comment")))
     positions = number_rows_spread(period_rows(report).select("board_number", "project_id").distinct(),
-                                   ["board_number"], [F.col("project_id")], "_idx")
-    col_pos = F.create_map(*[F.lit(x) for i, c in enumerate(REPORT_COLUMN_ORDER) for x in (c, i + 1)])
-    return (notes.join(positions, ["board_number", "project_id"], "left")
+                                   ["board_number"], [F.col("project_id")], "_idx").withColumnsRenamed({"board_number": "_board", "project_id": "_project"})
+    col_pos = F.create_map(*[F.lit(x) for i, c in enumerate(report.columns) for x in (c, i + 1)])
+    same = F.col("board_number").eqNullSafe(F.col("_board")) & F.col("project_id").eqNullSafe(F.col("_project"))
+    return (notes.join(positions, same, "left")
             .select("board_number", "project_id", "sheet", "column_name", "author", "comment",
                     (F.col("_idx") + first_data_row - 1).alias("row"),
                     F.try_element_at(col_pos, F.col("column_name")).alias("col")))

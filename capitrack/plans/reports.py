@@ -77,9 +77,11 @@ def recipient_lists(contacts: DataFrame) -> DataFrame:
 
 
 def notification_outbox(recency: DataFrame, boards: DataFrame, contacts: DataFrame, history: DataFrame,
-                        report_dir: str, test_recipient: str | None = None) -> DataFrame:
-    """Outgoing notices as rows: one per analyst, one per manager and one critical-changes notice
-    per analyst with changed projects.
+                        removals: DataFrame, audit: DataFrame, report_dir: str,
+                        test_recipient: str | None = None) -> DataFrame:
+    """Outgoing notices as rows: one per analyst, one per manager, one critical-changes notice per
+    analyst with changed projects, one per project newly marked for removal (``removals``) and one
+    folder alert if the one-row ``audit`` of the submission folder found changes.
 
     Bodies list an analyst's boards (bounded by the boards they look after);
     changed projects are counted in the body and listed in the attached
@@ -127,12 +129,24 @@ def notification_outbox(recency: DataFrame, boards: DataFrame, contacts: DataFra
         F.format_string("%d projects changed cost, status, area or milestone dates", F.col("_n")).alias("subject"),
         F.lit("The attached report lists each changed project with its two latest rows.").alias("body"),
         F.array(F.lit(report_dir.rstrip("/") + "/critical_changes")).alias("attachments"))
-    out = analyst_notes.unionByName(manager_notes).unionByName(change_notes)
+    out = (analyst_notes.unionByName(manager_notes).unionByName(change_notes)
+           .unionByName(removal_notices(removals, contacts)).unionByName(folder_alert(audit, contacts)))
     if test_recipient:
         out = out.withColumn("to", F.lit(test_recipient)).withColumn("cc", F.lit(None).cast("string"))
     return out.withColumn("message_id", F.sha2(F.concat_ws("\u0001", "kind", "to", "subject", "body"), 256))
 
 
+def folder_alert(audit: DataFrame, contacts: DataFrame) -> DataFrame:
+    """One notice to all data staff with the files added and removed; none if there are no changes."""
+    data_staff = recipient_lists(contacts).where(F.col("list") == "data").agg(
+        F.array_join(F.array_sort(F.collect_set("email")), "; ")).scalar()
+    return audit.where("alert").select(
+        F.lit("folder_alert").alias("kind"), data_staff.alias("to"), F.lit(None).cast("string").alias("cc"),
+        F.lit("The files of the submission folder changed").alias("subject"),
+        html_entities(F.format_string("Added: %s\nRemoved: %s", "added", "removed")).alias("body"),
+        F.array().cast("array<string>").alias("attachments"))
+
+
 def removal_notices(transitions: DataFrame, contacts: DataFrame) -> DataFrame:
     """One removal notice per project newly marked for removal, to the board's analyst."""
     emails = contacts.select(F.col("name").alias("analyst"), clean_email("email").alias("to"))

@@ -104,12 +104,12 @@ def carry_forward_info(basic: DataFrame, included: DataFrame) -> DataFrame:
                         parse_form_date("date_opening_ceremony").alias("date_opening_ceremony"))
 
 
-def latest_form_value(form_rows: DataFrame, column: str) -> DataFrame:
-    """A column of each project's row in its latest-harvested workbook (greatest seq), ungated."""
-    rows = form_rows.select("project_id", "path", "seq", column).withColumn("_folder", folder_date("path"))
+def latest_form_values(form_rows: DataFrame, *columns: str) -> DataFrame:
+    """Columns of each project's row in its latest-harvested workbook (greatest seq), ungated."""
+    rows = form_rows.select("project_id", "path", "seq", *columns).withColumn("_folder", folder_date("path"))
     first = first_per_key(rows.where(F.col("project_id").isNotNull()), ["project_id"],
                           [F.col("_folder").desc_nulls_last(), F.col("seq").desc_nulls_last()])
-    return first.select("project_id", column)
+    return first.select("project_id", *columns)
 
 
 TRACKER_COLUMNS = (
@@ -118,7 +118,8 @@ TRACKER_COLUMNS = (
     "date_substantial_completion date, date_opening date, date_completion date, "
     "construction_status string, meeting_minutes string, funding_construction decimal(18,2), "
     "funding_demo decimal(18,2), funding_site decimal(18,2), funding_other_projects decimal(18,2), "
-    "pre_tender_complete string, post_tender_complete string, error_explained_23 string"
+    "pre_tender_complete string, post_tender_complete string, error_explained_23 string, "
+    "error_explained_30 string"
 )
 
 
@@ -129,7 +130,7 @@ def tracker_rows(included: DataFrame, snapshot: DataFrame, projects: DataFrame,
     Snapshot dates with NULLs filled from the latest commitment; name, board
     and type from projects; the four funding buckets of the project's
     (parent, board); both tender statuses; status reset to ``In Progress``
-    and minutes cleared; the latest submitted ``error_explained_23``.
+    and minutes cleared; the explanations of the latest submitted form.
     """
     snap = coalesce_join(snapshot.select("project_id", "date_meeting", *MILESTONES),
                          latest_commitment(commitments).select("project_id", *MILESTONES),
@@ -141,7 +142,7 @@ def tracker_rows(included: DataFrame, snapshot: DataFrame, projects: DataFrame,
     with_buckets = base.join(
         buckets, F.col("parent_id").eqNullSafe(F.col("_parent")) & (F.col("board_number") == F.col("_board")),
         "left").drop("_parent", "_board", "parent_id")
-    err = latest_form_value(form_rows, "error_explained_23")
+    err = latest_form_values(form_rows, "error_explained_23", "error_explained_30")
     out = (with_buckets.join(snap, "project_id", "left")
            .join(approvals.select("project_id", "pre_tender_complete", "post_tender_complete"), "project_id", "left")
            .join(err, "project_id", "left")
@@ -150,6 +151,16 @@ def tracker_rows(included: DataFrame, snapshot: DataFrame, projects: DataFrame,
     return conform(out, TRACKER_COLUMNS)
 
 
+def with_past_minutes(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``meeting_minutes_minus_1`` to ``_24``: minutes of the board's latest meetings, newest first.
+
+    A meeting that the project missed leaves its column NULL.
+    """
+    h = history.select("project_id", "board_number", "date_meeting", "date_harvest", "seq", "meeting_minutes")
+    own = minutes_wide(h.join(rows.select("project_id"), "project_id", "left_semi"), meeting_slots(h))
+    return rows.join(to_wide(own, ["project_id"], "meeting_minutes", "meeting_minutes_minus_"), "project_id", "left")
+
+
 def owner_lookup(boards: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each board's analyst and the analyst's manager, with cleaned addresses."""
     a = contacts.select(F.col("name").alias("analyst"), clean_email("email").alias("analyst_email"),

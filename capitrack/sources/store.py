@@ -3,8 +3,9 @@
 A table is a folder; every write adds a version ``v=<stamp>-<id>`` and never
 changes an older one, so a reader holding a version keeps a consistent view
 and a failed write leaves only an unused folder.  A small ``latest`` table
-names the current version and moves only after a version is complete.  Keys
-are checked before anything is written.
+lists the complete versions and only grows, so a run lost while adding to it
+leaves the newest complete version in force.  Keys are checked before anything
+is written.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from capitrack.operators.relational import require_unique, upsert
@@ -26,11 +28,14 @@ def _version_name() -> str:
 def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
     """The newest version of ``table``, or None when the table has none yet."""
     try:
-        name = spark.read.parquet(f"{table.rstrip('/')}/latest").first()[0]
+        versions = spark.read.schema("version string").parquet(f"{table.rstrip('/')}/latest")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":  # an unreadable table is no missing table
             raise
         return None
+    name = versions.agg(F.max("version")).first()[0]  # names begin with the time of writing
+    if name is None:
+        return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{table.rstrip('/')}/{name}")
 
@@ -46,8 +51,8 @@ def write_version(df: DataFrame, table: str, key=None) -> str:
     name = _version_name()
     path = f"{table.rstrip('/')}/{name}"
     df.write.parquet(path)
-    # The pointer moves only after the version is complete.
-    df.sparkSession.createDataFrame([(name,)], "version string").write.mode("overwrite").parquet(
+    # Listed only once it is complete.
+    df.sparkSession.createDataFrame([(name,)], "version string").write.mode("append").parquet(
         f"{table.rstrip('/')}/latest")
     return path
 
