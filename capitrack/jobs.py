@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from capitrack.functions.dates import folder_date
 from capitrack.operators import columns as cols
 from capitrack.operators.relational import key_violations
-from capitrack.plans import funding, harvest, history, quality, reports, status, tracker
-from capitrack.session import shared_dir
+from capitrack.plans import funding, harvest, history, quality, reports, status, tracker, workbook_rows
+from capitrack.session import cut_lineage, shared_dir
 from capitrack.streaming import harvest_stream
 from capitrack.sources import workbooks
 from capitrack.sources.store import read_latest, upsert_version, write_version
@@ -81,6 +81,11 @@ def baseline_extract(spark, root, as_of=AS_OF) -> DataFrame:
     return status.baseline_extract(refreshed, t.projects, t.commitments)
 
 
+def schedule_slippage(spark, root, as_of=AS_OF) -> DataFrame:
+    """Per board, days by which construction and opening slipped from the first committed dates."""
+    return status.schedule_slippage(baseline_extract(spark, root, as_of), Tables(spark, root).projects)
+
+
 def commitment_date_fallback(spark, root) -> DataFrame:
     """Each project's current milestone dates with gaps filled from its latest committed dates."""
     t = Tables(spark, root)
@@ -145,6 +150,11 @@ def snapshot_sync(spark, root, cutoff=SYNC_CUTOFF, store=None) -> DataFrame:
     return history.snapshot_sync(h, cutoff)
 
 
+def portfolio_trend(spark, root) -> DataFrame:
+    """Per month end, board and construction status: how many projects there were, and their cost."""
+    return history.portfolio_trend(Tables(spark, root).history)
+
+
 def row_versions(spark, root) -> DataFrame:
     """Superseded and current versions of each project's snapshot row, with validity periods by harvest."""
     h = Tables(spark, root).history
@@ -202,21 +212,31 @@ def infer_types(spark, root) -> DataFrame:
 
 # ---------------------------------------------------------------- workbooks
 
-# The older report's block: columns A to AN, rows 8 to 80 (below seven header rows).
-OLD_REPORT_BLOCK = (8, 80, 1, 40)
-
-
 def workbook_cells(spark, root, sheet_pattern=None) -> DataFrame:
     """Cells of every submitted workbook the manifest lists; unreadable files as error rows."""
-    listing = harvest.submission_listing(Tables(spark, root).manifest)
-    return workbooks.workbook_cells(listing, sheet_pattern)
+    t = Tables(spark, root)
+    files = workbooks.with_content(harvest.submission_listing(t.manifest), t.workbook_files)
+    return workbooks.workbook_cells(files, sheet_pattern)
+
+
+def range_extract(spark, root, block=workbook_rows.OLDER_BLOCK, sheet_pattern=workbook_rows.OLDER_SHEET) -> DataFrame:
+    """The older form's fixed block from every workbook, rows without an ID dropped, meeting date on each row."""
+    return workbooks.range_extract(cut_lineage(workbook_cells(spark, root, sheet_pattern)), *block)
 
 
-def range_extract(spark, root, block=OLD_REPORT_BLOCK, sheet_pattern=None) -> DataFrame:
-    """The older report's fixed block from every workbook, rows without an ID dropped, meeting date on each row."""
-    first_row, last_row, first_col, last_col = block
-    return workbooks.range_extract(workbook_cells(spark, root, sheet_pattern), first_row, last_row,
-                                   first_col, last_col)
+def workbook_harvest(spark, root, store=None) -> DataFrame:
+    """Typed monthly project rows of all submitted workbooks, current and older forms alike.
+
+    Below ``store`` (default a fresh folder) the decoded cells are kept, so that each file is decoded
+    once, and ``unread_files`` lists unreadable workbooks and unknown forms with the reason.
+    """
+    t = Tables(spark, root)
+    store = store or _run_dir(spark, "workbooks")
+    listing = harvest.submission_listing(t.manifest)
+    decoded = workbooks.workbook_cells(workbooks.with_content(listing, t.workbook_files))
+    cells = spark.read.schema(decoded.schema).parquet(write_version(decoded, f"{store}/cells"))
+    write_version(workbook_rows.unread_files(cells, t.form_layouts, listing), f"{store}/unread_files")
+    return workbook_rows.monthly_rows(cells, t.form_layouts, listing)
 
 
 # ---------------------------------------------------------------- harvest
@@ -264,7 +284,7 @@ def archive_files(spark, root, folder=None, store=None, run_id=None) -> DataFram
     listing = harvest.submission_listing(t.manifest, folder)
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     store = store or _run_dir(spark, "archive")
-    return workbooks.archive_copies(listing, f"{store}/archive", run_id)
+    return workbooks.archive_copies(workbooks.with_content(listing, t.workbook_files), f"{store}/archive", run_id)
 
 
 def assemble_upload(spark, root) -> DataFrame:
@@ -338,9 +358,10 @@ def append_events(spark, root, as_of=AS_OF) -> DataFrame:
 
 
 def seed_projects(spark, root, as_of=AS_OF) -> DataFrame:
-    """Snapshot after adding approved projects that have no history yet, as Planning."""
+    """Snapshot after adding approved projects that have no history yet, as Planning with their planned dates."""
     t = Tables(spark, root)
-    return history.current_snapshot(harvest.seed_projects(t.projects, t.history, as_of))
+    approved = harvest.approved_list(t.approved_projects, t.projects)
+    return history.current_snapshot(harvest.seed_projects(approved, t.history, as_of))
 
 
 def harvest_run(spark, root, folder=None, store=None) -> DataFrame:
@@ -366,7 +387,7 @@ def harvest_run(spark, root, folder=None, store=None) -> DataFrame:
     upload = harvest.prepare_upload(h, r, b, known)
     harvest.require_any_passed(upload)
     merged = history.merge_history(upload, known, folder)
-    workbooks.archive_copies(listing, f"{store}/archive", str(latest))
+    workbooks.archive_copies(workbooks.with_content(listing, t.workbook_files), f"{store}/archive", str(latest))
     if before is not None:
         write_version(harvest.manifest_audit(t.manifest, folder, before), f"{store}/folder_audit")
     stored = spark.read.parquet(write_version(merged, f"{store}/history", ["project_id", "date_meeting"]))
@@ -430,16 +451,38 @@ def tracker_regeneration(spark, root, as_of=AS_OF, store=None, boards=None) -> D
     """Next cycle's tracker rows.  Each chosen board's dataset (tracker rows with past minutes, meeting
     slots, board minutes, commitments, basic information and contacts, as bundle records) is written
     to ``<store>/tracker/board_number=<board>`` (default a fresh folder), replacing only those boards."""
-    t = Tables(spark, root)
+    return _regenerate(Tables(spark, root), as_of, store or _run_dir(spark, "tracker"), boards)
+
+
+def _regenerate(t: Tables, as_of, store: str, boards=None) -> DataFrame:
     out = _tracker_rows(t, as_of)
     bundle = tracker.board_bundle(t.boards, _bundle_parts(t, as_of))
-    tracker.export_partitions(bundle, f"{store or _run_dir(spark, 'tracker')}/tracker", "board_number", boards)
+    tracker.export_partitions(bundle, f"{store}/tracker", "board_number", boards)
     return out.select("project_id", "board_number", "project_name", "project_type", "date_meeting",
                       "date_construction", "date_opening", "construction_status", "meeting_minutes",
                       "funding_construction", "funding_other_projects", "pre_tender_complete",
                       "post_tender_complete", "error_explained_23")
 
 
+def tracker_cycle(spark, root, folder=None, as_of=AS_OF, store=None) -> DataFrame:
+    """One monthly cycle: harvest a submission folder, then rebuild the tracker from the merged history.
+
+    ``folder`` defaults to the latest one with a workbook that passes the gate.  Everything is stored
+    below ``store`` (default a fresh folder), as ``harvest_run`` and ``tracker_regeneration`` do.  When no
+    workbook passes, the harvest stops with an error and no tracker dataset is written.
+    """
+    t = Tables(spark, root)
+    if folder is None:
+        picked = harvest.submission_listing(t.manifest).select("path")
+        h, r, b = (df.join(picked, "path", "left_semi") for df in (t.form_headers, t.form_rows, t.form_basic))
+        passed = harvest.gate_upload(harvest.assemble_upload(h, r, b), h, t.history)
+        folder = passed.agg(F.max("date_harvest")).first()[0]
+    store = store or _run_dir(spark, "cycle")
+    harvest_run(spark, root, folder, store)
+    merged = read_latest(spark, f"{store}/history").drop("event_id")
+    return _regenerate(t.replaced("history", merged), as_of, store)
+
+
 def owner_lookup(spark, root) -> DataFrame:
     """Each board's analyst and the analyst's manager, with cleaned addresses."""
     t = Tables(spark, root)

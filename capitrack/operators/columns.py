@@ -200,17 +200,12 @@ def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.withColumns({c: F.col(f"`{c}`").try_cast(t) for c, t in types.items()})
 
 
-# Largest mapping table joined by broadcast; a longer one is joined with a shuffle.
-MAX_BROADCAST_MAPPING_ROWS = 100_000
-
-
 def recode_values(df: DataFrame, column: str, mapping) -> DataFrame:
     """Replace exact matches of ``column`` by their new value; other values, NULL included, pass through.
 
     ``mapping`` is a dict (compiled into the plan as a literal map) or a
     DataFrame of ``(from_value, to_value)`` with one row per ``from_value``.
-    A mapping table is broadcast only after its row count is checked against
-    ``MAX_BROADCAST_MAPPING_ROWS``; a longer one is joined with a shuffle.
+    Spark joins a mapping table by broadcast or shuffle, by its measured size.
     """
     c = F.col(f"`{column}`")
     if isinstance(mapping, dict):
@@ -219,7 +214,5 @@ def recode_values(df: DataFrame, column: str, mapping) -> DataFrame:
         lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
         return df.withColumn(column, F.coalesce(F.try_element_at(lookup, c), c))
     table = mapping.select(F.col("from_value").alias("_from"), F.col("to_value").alias("_to"))
-    if table.count() <= MAX_BROADCAST_MAPPING_ROWS:
-        table = F.broadcast(table)
     out = df.join(table, c == F.col("_from"), "left")
     return out.withColumn(column, F.coalesce(F.col("_to"), c)).drop("_from", "_to")

@@ -12,7 +12,7 @@ WITH alloc AS (
 ), summed AS (
   SELECT period, project_id, source, sum(cf) AS cf, sum(pc) AS pc FROM parts GROUP BY period, project_id, source
 ), ratios AS (
-  SELECT *, CASE WHEN pc IS NULL OR cf IS NULL THEN NULL WHEN cf = 0 THEN 1.0 ELSE pc / cf END AS r FROM summed
+  SELECT *, CASE WHEN cf = 0 THEN 1.0 ELSE pc / cf END AS r FROM summed
 ), esc AS (
   SELECT c.project_id, c.source, c.cf AS current_funding,
     CASE WHEN c.r IS NULL AND p.r IS NULL THEN 1.0 WHEN p.r IS NULL THEN c.r

@@ -87,8 +87,8 @@ def residual_estimates(report: DataFrame, by=()) -> DataFrame:
 
 
 def _ratio(projected, current):
-    return F.when(projected.isNull() | current.isNull(), F.lit(None)).when(current == 0, F.lit(1.0)).otherwise(
-        projected / current)
+    """Projected cost over current funding: 1 without funding, even if no cost is known; else NULL without either."""
+    return F.when(current == 0, F.lit(1.0)).otherwise(projected / current)
 
 
 def escalate_costs(report: DataFrame, by=()) -> DataFrame:

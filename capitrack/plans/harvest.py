@@ -319,17 +319,26 @@ def append_events(events: DataFrame, new_events: DataFrame, projects: DataFrame,
                               allowMissingColumns=True)
 
 
-def seed_projects(projects: DataFrame, history: DataFrame, as_of) -> DataFrame:
-    """History rows for approved projects that have none yet: status Planning, dated ``as_of``."""
+def approved_list(approved: DataFrame, projects: DataFrame) -> DataFrame:
+    """Approved projects: those of the latest round's list with its planned dates, and all with an ATP.
+
+    The board of a listed project is the number its ID begins with.
+    """
+    dates = {"date_site_purchase": "site_purchase_date", "date_construction": "construction_date",
+             "date_opening": "opening_date", "date_completion": "completion_date"}
+    listed = approved.where("project_id is not null").dropDuplicates(["project_id"]).select(
+        "project_id", F.substring_index("project_id", "-", 1).try_cast("decimal(6,1)").alias("board_number"), "project_name",
+        *[parse_form_date(raw).alias(name) for name, raw in dates.items()])
+    known = projects.where("date_atp is not null").select("project_id", "board_number", "project_name")
+    return listed.unionByName(known.join(listed, "project_id", "left_anti"), allowMissingColumns=True)
+
+
+def seed_projects(approved: DataFrame, history: DataFrame, as_of) -> DataFrame:
+    """History with a row for every approved project that has none yet: status Planning, dated ``as_of``."""
     day = F.lit(as_of).cast("date")
-    approved = projects.where(F.col("date_atp").isNotNull()).join(
-        history.select("project_id"), "project_id", "left_anti")
     base_seq = history.agg(F.max("seq")).first()[0] or 0
-    seeded = approved.select(
-        "project_id", "board_number", "project_name",
-        F.lit("Planning").alias("construction_status"),
-        day.alias("date_meeting"), day.alias("date_harvest"),
-    )
+    seeded = approved.join(history.select("project_id"), "project_id", "left_anti").withColumns({
+        "construction_status": F.lit("Planning"), "date_meeting": day, "date_harvest": day})
     # Each seeded project gets a single row, so one sequence number after the store's suffices.
     seeded = seeded.withColumn("seq", F.lit(base_seq + 1).cast("bigint"))
     return history.unionByName(seeded, allowMissingColumns=True)

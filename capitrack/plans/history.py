@@ -36,6 +36,7 @@ COST_BASIS_LABELS = {
     "Class D": "Based on Class C or lower Cost Report",
     "Class D Estimate": "Based on Class C or lower Cost Report",
     "Par analogie aux coûts actuels des projets similaires": "Based on repeat design",
+    "Par analogie avec les projets Kanata Sud et Barrhaven Sud": "Based on repeat design",
     "Based on Tender results": "Based on Tender Results",
     "Tender Results": "Based on Tender Results",
 }
@@ -171,6 +172,36 @@ def row_versions(history: DataFrame) -> DataFrame:
         "project_id", "valid_from", "valid_to", "seq", "date_meeting")
 
 
+def portfolio_trend(history: DataFrame) -> DataFrame:
+    """Per month end, board and construction status: ``projects`` in that state and their ``cost_total``.
+
+    A project's state at a month's end is its current row among those harvested by then, and lasts
+    until a later month's harvest.  Each state counts into its group when it begins and out when it
+    ends, so only changes are grouped and summed up, never every project in every month.
+    """
+    month = F.year("date_harvest") * 12 + F.month("date_harvest") - 1
+    dated = history.where("date_harvest is not null")
+    # Structs compare field by field with NULL lowest: the snapshot order, then the values themselves.
+    states = dated.groupBy("project_id", month.alias("month")).agg(F.max(F.struct(
+        "date_harvest", "date_meeting", "seq", "board_number", "construction_status", "cost_total")).alias("s"))
+    until = F.lead("month").over(Window.partitionBy("project_id").orderBy("month"))
+    steps = states.withColumn("until", until).select(
+        "s.board_number", "s.construction_status", "s.cost_total",
+        F.inline(F.array(F.struct("month", F.lit(1).alias("n")), F.struct(F.col("until").alias("month"), F.lit(-1).alias("n")))))
+    group = ["board_number", "construction_status"]
+    changes = steps.where("month is not null").groupBy(*group, "month").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("cost_total").isNotNull(), F.col("n"))).alias("known"),
+        F.sum(F.col("cost_total") * F.col("n")).alias("cost"))
+    in_order = Window.partitionBy(*group).orderBy("month")
+    last = dated.agg(F.max(month)).first()[0]
+    totals = changes.select(
+        *group, "month", (F.coalesce(F.lead("month").over(in_order), F.lit(last) + 1) - 1).alias("to"),
+        *[F.sum(c).over(in_order).alias(c) for c in ("n", "known", "cost")])
+    return totals.where("n > 0").withColumn("m", F.explode(F.sequence("month", "to"))).select(
+        F.last_day(F.make_date(F.floor(F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1))).alias("month_end"),
+        *group, F.col("n").alias("projects"), F.when(F.col("known") > 0, F.col("cost")).cast("decimal(28,2)").alias("cost_total"))
+
+
 def critical_changes(history: DataFrame) -> DataFrame:
     """Both of a project's two latest rows (by harvest, meeting, seq) when they differ in a critical column."""
     top2 = top_k_per_key(with_digest(history), ["project_id"], snapshot_order(), 2, "rank").drop(DIGEST)

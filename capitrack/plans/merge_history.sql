@@ -43,7 +43,8 @@ merged AS (
   SELECT project_id || '|' || CAST(n AS VARCHAR) AS event_id, project_id, seq, board_number, date_meeting, date_harvest, file, path, project_name, last_value(record_status IGNORE NULLS) OVER w AS record_status, construction_status, site_status, design_status, meeting_minutes, CASE WHEN cost_basis IN ('Class A', 'Class A Estimate', 'Class B', 'Class B Estimate')
          THEN 'Based on Class A or B Cost Report'
        WHEN cost_basis IN ('Class D', 'Class D Estimate') THEN 'Based on Class C or lower Cost Report'
-       WHEN cost_basis = 'Par analogie aux coûts actuels des projets similaires' THEN 'Based on repeat design'
+       WHEN cost_basis IN ('Par analogie aux coûts actuels des projets similaires',
+                          'Par analogie avec les projets Kanata Sud et Barrhaven Sud') THEN 'Based on repeat design'
        WHEN cost_basis IN ('Based on Tender results', 'Tender Results') THEN 'Based on Tender Results'
        ELSE cost_basis END AS cost_basis, last_value(pretender_package_type IGNORE NULLS) OVER w AS pretender_package_type, last_value(posttender_package_type IGNORE NULLS) OVER w AS posttender_package_type, last_value(pre_tender_complete IGNORE NULLS) OVER w AS pre_tender_complete, last_value(post_tender_complete IGNORE NULLS) OVER w AS post_tender_complete, last_value(pre_tender_documents_reviewed IGNORE NULLS) OVER w AS pre_tender_documents_reviewed, last_value(post_tender_documents_reviewed IGNORE NULLS) OVER w AS post_tender_documents_reviewed, date_site_purchase, date_construction, date_substantial_completion, date_opening, date_completion, cost_total, square_footage_new, square_footage_reno, comments
   FROM numbered WINDOW w AS (PARTITION BY project_id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)

@@ -216,18 +216,17 @@ def cell_annotations(report: DataFrame, boards: DataFrame, first_data_row: int =
 def reconcile_lists(report: DataFrame, projects: DataFrame, boards: DataFrame) -> DataFrame:
     """Follow-up lists: zero-cost report rows, and funded projects that did not report.
 
-    ``not_reported`` leaves out projects whose previous-period status
-    mentions ``With`` (with the ministry).
+    Zero-cost rows belong to the board of the report row (the smallest, if a
+    project's rows differ), the others to the project's.  ``not_reported``
+    leaves out projects whose previous-period status mentions ``With`` (with
+    the ministry).
     """
     cur = period_rows(report)
     prev = period_rows(report, PREVIOUS)
     owners = boards.select("board_number", "analyst")
-    proj_board = projects.select("project_id", F.col("board_number").alias("_pboard"))
     zero = (cur.where(F.col("total_cost") == 0).groupBy("project_id")
-            .agg(F.min("board_number").alias("_rboard"))
-            .join(proj_board, "project_id", "left")
-            .select(F.lit("zero_cost").alias("kind"), "project_id",
-                    F.coalesce("_pboard", "_rboard").alias("board_number")))
+            .agg(F.min("board_number").alias("board_number"))
+            .select(F.lit("zero_cost").alias("kind"), "project_id", "board_number"))
     with_ministry = prev.where(F.col("construction_status").contains("With")).select("project_id")
     missing = (projects.where(F.col("funding_total") > 0)
                .join(cur.select("project_id"), "project_id", "left_anti")

@@ -1,9 +1,8 @@
 -- Zero-cost report rows and funded projects that did not report (and are not with the ministry).
 WITH cur AS (SELECT * FROM period_report WHERE period = '2023-24'),
 zero AS (
-  SELECT 'zero_cost' AS kind, z.project_id, coalesce(p.board_number, z.rb) AS board_number
-  FROM (SELECT project_id, min(board_number) AS rb FROM cur WHERE total_cost = 0 GROUP BY project_id) z
-  LEFT JOIN projects p ON p.project_id = z.project_id
+  SELECT 'zero_cost' AS kind, project_id, min(board_number) AS board_number
+  FROM cur WHERE total_cost = 0 GROUP BY project_id
 ), missing AS (
   SELECT 'not_reported' AS kind, p.project_id, p.board_number FROM projects p
   WHERE p.funding_total > 0

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from capitrack.functions.text import matches_ci, numeric_suffix
 from capitrack.operators.relational import coalesce_join
 from capitrack.operators.windows import first_per_key
-from capitrack.plans.history import current_snapshot
 
 ATP = "ATP"
 PRE = "Pre-Tender Budget"
@@ -147,7 +146,8 @@ def tender_status_legacy(events: DataFrame, snapshot: DataFrame, commitments: Da
     submitted, package types not yet known.
     """
     summary = stage_summary(events)
-    dated = commitment_date_fallback(snapshot.select("project_id", *MILESTONES), commitments)
+    known = included.select("project_id").join(snapshot.select("project_id", *MILESTONES), "project_id", "left")
+    dated = commitment_date_fallback(known, commitments)
     built = dated.select("project_id", "date_construction")
     j = (included.select("project_id").join(summary, "project_id", "left")
          .join(built, "project_id", "left"))
@@ -213,6 +213,15 @@ def baseline_extract(refreshed: DataFrame, projects: DataFrame, commitments: Dat
                     "baseline_date_opening", "cc_standalone"))
 
 
-def snapshot_of(history: DataFrame) -> DataFrame:
-    """Shorthand for the current snapshot used by the status jobs."""
-    return current_snapshot(history)
+def schedule_slippage(baselines: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per board and milestone: days from the first committed date to the current one, where both are known.
+
+    ``late`` counts the projects behind their commitment; early ones have negative days.
+    """
+    slips = F.array(*[F.struct(F.lit(name).alias("milestone"),
+                               F.datediff(f"date_{name}", f"baseline_date_{name}").alias("days"))
+                      for name in ("construction", "opening")])
+    rows = baselines.join(projects.select("project_id", "board_number"), "project_id").select("board_number", F.inline(slips))
+    return rows.where("days is not null").groupBy("board_number", "milestone").agg(
+        F.count(F.lit(1)).alias("projects"), F.count_if(F.col("days") > 0).alias("late"), F.avg("days").alias("mean_days"),
+        F.median("days").alias("median_days"), F.max("days").alias("max_days"))

@@ -11,8 +11,8 @@ WITH active AS (
   QUALIFY row_number() OVER (PARTITION BY project_id
           ORDER BY TRY_CAST(split_part(event_id, '|', -1) AS BIGINT) DESC NULLS LAST, event_id DESC) = 1
 ), built AS (
-  SELECT s.project_id, coalesce(s.date_construction, c.date_construction) AS date_construction
-  FROM snap s LEFT JOIN lc c ON c.project_id = s.project_id
+  SELECT a.project_id, coalesce(s.date_construction, c.date_construction) AS date_construction
+  FROM active a LEFT JOIN snap s ON s.project_id = a.project_id LEFT JOIN lc c ON c.project_id = a.project_id
 ), ev AS (
   SELECT project_id, event_number, event_date, contains(event_type, 'Within') AS within_budget,
          replace(event_type, ' (Within)', '') AS stage

@@ -132,7 +132,9 @@ def tracker_rows(included: DataFrame, snapshot: DataFrame, projects: DataFrame,
     (parent, board); both tender statuses; status reset to ``In Progress``
     and minutes cleared; the explanations of the latest submitted form.
     """
-    snap = coalesce_join(snapshot.select("project_id", "date_meeting", *MILESTONES),
+    known = included.select("project_id").join(snapshot.select("project_id", "date_meeting", *MILESTONES),
+                                               "project_id", "left")
+    snap = coalesce_join(known,
                          latest_commitment(commitments).select("project_id", *MILESTONES),
                          ["project_id"], MILESTONES)
     attrs = projects.select("project_id", "parent_id", "board_number", "project_name", "project_type")

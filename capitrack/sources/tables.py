@@ -75,6 +75,14 @@ SCHEMAS: dict[str, str] = {
         "location_latitude double, location_longitude double, sign_installed string, "
         "date_opening_ceremony string, basic_project_info_comments string"
     ),
+    "workbook_files": "path string, content binary",
+    "form_layouts": (
+        "field_id string, form string, part string, name string, sheet string, col int, row_from int, row_to int"
+    ),
+    "approved_projects": (
+        "project_id string, project_name string, site_purchase_date string, construction_date string, "
+        "opening_date string, completion_date string"
+    ),
     "period_report": (
         f"project_id string, period string, project_name_long string, board_number {BOARD}, "
         "board_name string, project_type string, project_catigory string, ori_sy string, "
@@ -120,6 +128,12 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    def replaced(self, name: str, table: DataFrame) -> Tables:
+        """The same tables, but ``table`` in the place of one of them."""
+        other = Tables(self.spark, self.root)
+        other._cache = {**self._cache, name: table}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -1,9 +1,10 @@
 """Workbooks as tables: decode a folder of submissions into cells, then cut rectangles or forms out of them.
 
-``workbook_cells`` spreads the files over tasks and decodes each one inside
-its task (Arrow batches through ``mapInPandas``), so a folder of any size
-is read in parallel and no file passes through the driver.  A file that
-cannot be read becomes one error row instead of failing the job.  The
+Files come as rows with their bytes (``with_content`` takes these from a table
+of stored files) or as paths that each task reads itself.  ``workbook_cells``
+decodes every file inside a task (Arrow batches through ``mapInPandas``), so a
+folder of any size is read in parallel and no file passes through the driver.
+A file that cannot be read becomes one error row instead of failing the job.  The
 extractions are plain DataFrame work on the cell table: filters, a pivot
 over a known list of columns, and joins on the workbook's path.
 """
@@ -47,21 +48,47 @@ def _open_bytes(path: str) -> bytes:
         return f.read()
 
 
-def _spread_paths(paths: DataFrame, partitions: int | None) -> DataFrame:
-    """Distinct paths hashed over at most one task per file, and at most ``partitions`` (default the
-    cluster's parallelism) tasks, so a small folder does not start thousands of empty tasks."""
-    distinct = paths.select("path").distinct()
-    limit = partitions or paths.sparkSession.sparkContext.defaultParallelism
+def with_content(listing: DataFrame, files: DataFrame) -> DataFrame:
+    """``path``, ``file`` and ``content`` of every listed file, the bytes taken from ``files`` by path.
+
+    The listing is the side that travels, never the bytes, while it is small.
+    A file without stored bytes keeps a NULL ``content``.
+    """
+    wanted = listing.select("path", "file").dropDuplicates(["path"])
+    absent = wanted.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(None).cast("binary"))
+    return files.select("path", "content").join(wanted, "path").select("path", "file", "content").unionByName(absent)
+
+
+def _readable(files: DataFrame, columns: list[str], partitions: int | None) -> DataFrame:
+    """Files as tasks read them: with their bytes where they lie, or distinct paths spread over tasks.
+
+    Paths use at most one task per file, and at most ``partitions`` (default
+    the cluster's parallelism), so a small folder does not start thousands of empty tasks.
+    """
+    if "content" in files.columns:
+        return files.select(*columns, "content")
+    distinct = files.select(*columns).dropDuplicates(["path"])
+    limit = partitions or files.sparkSession.sparkContext.defaultParallelism
     return distinct.repartition(max(1, min(limit, distinct.count())), "path")
 
 
+def _read(files: pd.DataFrame, i: int) -> bytes:
+    """Bytes of the ``i``-th file of a batch."""
+    if "content" not in files:
+        return _open_bytes(files["path"].iat[i])
+    content = files["content"].iat[i]
+    if content is None:
+        raise ValueError("no content is stored for this file")
+    return bytes(content)
+
+
 def _decode(batches, sheet_pattern):
     cols = ["path", "sheet", "row", "col", "value", "kind", "error"]
     for pdf in batches:
         out = []
-        for path in pdf["path"]:
+        for i, path in enumerate(pdf["path"]):
             try:
-                for cell in xlsx.read_cells(_open_bytes(path), sheet_pattern):
+                for cell in xlsx.read_cells(_read(pdf, i), sheet_pattern):
                     out.append((path, *cell, None))
                     if len(out) >= BATCH_CELLS:
                         yield pd.DataFrame(out, columns=cols)
@@ -72,32 +99,33 @@ def _decode(batches, sheet_pattern):
             yield pd.DataFrame(out, columns=cols)
 
 
-def workbook_cells(paths: DataFrame, sheet_pattern: str | None = None, partitions: int | None = None) -> DataFrame:
-    """One row per non-empty cell of every workbook in ``paths`` (a DataFrame with a ``path`` column).
+def workbook_cells(files: DataFrame, sheet_pattern: str | None = None, partitions: int | None = None) -> DataFrame:
+    """One row per non-empty cell of every workbook in ``files`` (``path``, and ``content`` if at hand).
 
-    Files are hashed by path over up to ``partitions`` tasks (default the
-    cluster's parallelism, never more than the files) so that large folders
-    are decoded in parallel.
-    Unreadable files give one row with ``error`` set and the cell columns NULL.
+    Without ``content``, paths are hashed over up to ``partitions`` tasks
+    (default the cluster's parallelism, never more than the files), which read
+    the files themselves.
+    Unreadable files give one row with ``error`` set and the cell columns NULL,
+    after the cells read before the fault.
     """
-    return _spread_paths(paths, partitions).mapInPandas(lambda it: _decode(it, sheet_pattern), CELL_SCHEMA)
+    return _readable(files, ["path"], partitions).mapInPandas(lambda it: _decode(it, sheet_pattern), CELL_SCHEMA)
 
 
-ARCHIVE_SCHEMA = "path string, content binary, sha256 string, bytes long, error string"
+ARCHIVE_SCHEMA = "path string, file string, content binary, sha256 string, bytes long, error string"
 # Files whose bytes travel together in one Arrow batch when archiving.
 ARCHIVE_BATCH_FILES = 16
 
 
 def _copy(batches):
-    cols = ["path", "content", "sha256", "bytes", "error"]
+    cols = ["path", "file", "content", "sha256", "bytes", "error"]
     for pdf in batches:
         out = []
-        for path in pdf["path"]:
+        for i, (path, file) in enumerate(zip(pdf["path"], pdf["file"], strict=True)):
             try:
-                data = _open_bytes(path)
-                out.append((path, data, hashlib.sha256(data).hexdigest(), len(data), None))
+                data = _read(pdf, i)
+                out.append((path, file, data, hashlib.sha256(data).hexdigest(), len(data), None))
             except Exception as exc:  # an unreadable file is recorded, the others are still copied
-                out.append((path, None, None, None, f"{type(exc).__name__}: {exc}"))
+                out.append((path, file, None, None, None, f"{type(exc).__name__}: {exc}"))
             if len(out) >= ARCHIVE_BATCH_FILES:
                 yield pd.DataFrame(out, columns=cols)
                 out = []
@@ -105,18 +133,18 @@ def _copy(batches):
             yield pd.DataFrame(out, columns=cols)
 
 
-def archive_copies(listing: DataFrame, archive_table: str, run_id: str, partitions: int | None = None) -> DataFrame:
-    """Copy every listed file's bytes into ``archive_table`` under ``run_id`` and return what was kept.
+def archive_copies(files: DataFrame, archive_table: str, run_id: str, partitions: int | None = None) -> DataFrame:
+    """Copy every file's bytes into ``archive_table`` under ``run_id`` and return what was kept.
 
-    Files are spread over tasks by path and read inside them; each row keeps
+    ``files`` has ``path`` and ``file``, and ``content`` if at hand; else tasks
+    read the files by path.  Each row keeps
     the bytes with their SHA-256 and size, or the reason the file could not
     be read.  The table is partitioned by ``run_id`` and only this run's
     partition is replaced, so rerunning a run stamp keeps one copy per file.
     Returns the run's rows without the bytes.
     """
-    spark = listing.sparkSession
-    copies = _spread_paths(listing, partitions).mapInPandas(_copy, ARCHIVE_SCHEMA)
-    kept = (listing.select("path", "file").dropDuplicates(["path"]).join(copies, "path")
+    spark = files.sparkSession
+    kept = (_readable(files, ["path", "file"], partitions).mapInPandas(_copy, ARCHIVE_SCHEMA)
             .withColumn("run_id", F.lit(run_id)))
     (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(archive_table))
@@ -149,37 +177,37 @@ def range_extract(cells: DataFrame, first_row: int, last_row: int, first_col: in
         "path", "sheet", "row", header_name, *[f"x{p}" for p in positions])
 
 
-# Largest layout joined by broadcast; a bigger one is joined with a shuffle.
-MAX_BROADCAST_LAYOUT_ROWS = 100_000
-LAYOUT_SCHEMA = ("form_version string, part string, name string, sheet string, row_from int, row_to int, "
-                 "col int")
+# Where each version of a form (``form``) keeps its fields; ``row_to`` is NULL for a table without an end.
+LAYOUT_SCHEMA = ("field_id string, form string, part string, name string, sheet string, col int, row_from int, "
+                 "row_to int")
+HEADER = "header"  # the part that holds single fields instead of a table
 
 
 def form_versions(cells: DataFrame, sheet: str, row: int, col: int) -> DataFrame:
     """Each workbook's form version: the text of the cell where the form records it."""
     return (cells.where((F.col("sheet") == sheet) & (F.col("row") == row) & (F.col("col") == col))
-            .groupBy("path").agg(F.first("value").alias("form_version")))
+            .groupBy("path").agg(F.min("value").alias("form_version")))
 
 
 def _placed(cells: DataFrame, versions: DataFrame, layout: DataFrame, part: str) -> DataFrame:
-    lay = layout.where(F.col("part") == part).select("form_version", "name", F.col("sheet").alias("_sheet"),
+    """Cells at the places of ``part``, with ``place`` to choose by where a field has several values."""
+    lay = layout.where(F.col("part") == part).select("field_id", "form", "name", F.col("sheet").alias("_sheet"),
                                                       "row_from", "row_to", F.col("col").alias("_col"))
-    if lay.count() <= MAX_BROADCAST_LAYOUT_ROWS:
-        lay = F.broadcast(lay)
     c = cells.where(F.col("error").isNull()).join(versions, "path")
-    cond = ((c["form_version"] == lay["form_version"]) & (c["sheet"] == lay["_sheet"]) & (c["col"] == lay["_col"])
+    cond = ((c["form_version"] == lay["form"]) & (c["sheet"] == lay["_sheet"]) & (c["col"] == lay["_col"])
             & (c["row"] >= lay["row_from"]) & (lay["row_to"].isNull() | (c["row"] <= lay["row_to"])))
-    return c.join(lay, cond).select("path", c["form_version"], "name", "row", "value")
+    return c.join(lay, cond).select("path", "form_version", "name", "row", "value",
+                                    F.struct("field_id", "row").alias("place"))
 
 
 def form_fields(cells: DataFrame, versions: DataFrame, layout: DataFrame, names) -> DataFrame:
     """Header fields of each workbook: one row per path, one column per field name in ``names``.
 
-    ``layout`` rows with ``part = 'field'`` place each field at one cell of a
-    form version.  A workbook whose version the layout lacks gets NULLs.
+    ``layout`` rows of the part HEADER place each field in a form version.  A
+    workbook whose version the layout lacks gets NULLs.
     """
-    placed = _placed(cells, versions, layout, "field")
-    wide = placed.groupBy("path").pivot("name", list(names)).agg(F.first("value"))
+    placed = _placed(cells, versions, layout, HEADER)
+    wide = placed.groupBy("path").pivot("name", list(names)).agg(F.min_by("value", "place"))
     return versions.join(wide, "path", "left").select("path", "form_version", *names)
 
 
@@ -191,7 +219,7 @@ def form_table(cells: DataFrame, versions: DataFrame, layout: DataFrame, table:
     not table rows.
     """
     placed = _placed(cells, versions, layout, table)
-    return placed.groupBy("path", "form_version", "row").pivot("name", list(names)).agg(F.first("value"))
+    return placed.groupBy("path", "form_version", "row").pivot("name", list(names)).agg(F.min_by("value", "place"))
 
 
 def form_extract(cells: DataFrame, layout: DataFrame, version_cell: tuple[str, int, int], table: str,

@@ -31,8 +31,9 @@ def column_number(letters: str) -> int:
 
 
 def _text(node) -> str:
-    """All text runs under a string node, joined (rich text keeps only its characters)."""
-    return "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+    """All text runs under a string node, joined (rich text keeps only its characters, no phonetic hints)."""
+    runs = [node, *node.findall(f"{MAIN}r")]
+    return "".join(t.text or "" for run in runs for t in run.findall(f"{MAIN}t"))
 
 
 def _sheet_parts(z: zipfile.ZipFile) -> list[tuple[str, str]]:

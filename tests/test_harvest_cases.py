@@ -51,9 +51,11 @@ def test_seeding_leaves_known_projects_as_they_are(spark):
     after = jobs.seed_projects(spark, root())
     assert before.exceptAll(after.select(before.columns)).count() == 0
     added = after.join(before, "project_id", "left_anti")
-    expected = t.projects.where("date_atp is not null").join(before, "project_id", "left_anti")
+    expected = (t.projects.where("date_atp is not null").select("project_id")
+                .union(t.approved_projects.select("project_id")).distinct().join(before, "project_id", "left_anti"))
     assert added.count() == expected.count()
     assert added.where("construction_status != 'Planning' or date_meeting is null").count() == 0
+    assert added.where("date_construction is not null and board_number is not null").count() > 0
 
 
 def test_comments_cover_overdrawn_funding_and_missing_boards(spark):

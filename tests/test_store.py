@@ -110,3 +110,15 @@ def test_schema_evolution_and_sync_store(spark, scratch):
     jobs.snapshot_sync(spark, root(), store=scratch)
     snap = store.read_latest(spark, f"{scratch}/snapshot")
     assert same_rows(snap, history.current_snapshot(Tables(spark, root()).history))
+
+
+def test_cycle_rebuilds_the_tracker_from_the_merged_history(spark, scratch):
+    rows = jobs.tracker_cycle(spark, root(), store=scratch)
+    merged = store.read_latest(spark, f"{scratch}/history")
+    snap = history.current_snapshot(merged.drop("event_id")).select("project_id", F.col("date_meeting").alias("latest"))
+    assert rows.count() == jobs.active_projects(spark, root()).count()
+    assert rows.join(snap, "project_id").where("not date_meeting <=> latest").count() == 0
+    assert spark.read.parquet(f"{scratch}/tracker").count() > 0
+    with pytest.raises(RuntimeError):
+        jobs.tracker_cycle(spark, root(), folder="1999-01-01", store=f"{scratch}/none")
+    assert not os.path.exists(f"{scratch}/none")

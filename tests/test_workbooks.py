@@ -7,6 +7,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from capitrack.plans import workbook_rows
 from capitrack.sources import workbooks, xlsx
 
 CT = ('<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
@@ -126,18 +127,58 @@ def test_form_extract_by_version(spark):
     ], "path string, sheet string, row int, col int, value string").withColumns(
         {"kind": F.lit("s"), "error": F.lit(None).cast("string")})
     layout = spark.createDataFrame([
-        ("v1", "field", "board", "S", 1, 1, 1), ("v1", "t", "id", "S", 5, 100, 1), ("v1", "t", "note", "S", 5, 100, 2),
-        ("v2", "field", "board", "S", 2, 2, 3), ("v2", "t", "id", "S", 9, 100, 2), ("v2", "t", "note", "S", 9, 100, 1),
+        ("a", "v1", "header", "board", "S", 1, 1, 1), ("b", "v1", "t", "id", "S", 1, 5, 100),
+        ("c", "v1", "t", "note", "S", 2, 5, None), ("d", "v2", "header", "board", "S", 3, 2, 2),
+        ("e", "v2", "t", "id", "S", 2, 9, 100), ("f", "v2", "t", "note", "S", 1, 9, 100),
+        ("g", "v1", "t", "note", "S", 1, 5, 100),  # a second place for the note, read only where the first is empty
     ], workbooks.LAYOUT_SCHEMA)
     out = workbooks.form_extract(cells, layout, ("meta", 1, 1), "t", ["board"], ["id", "note"])
     got = sorted(tuple(r) for r in out.collect())
-    assert got == [("p1", "v1", "Board One", 5, "A-1", "x"), ("p1", "v1", "Board One", 6, "A-2", None),
+    assert got == [("p1", "v1", "Board One", 5, "A-1", "x"), ("p1", "v1", "Board One", 6, "A-2", "A-2"),
                    ("p2", "v2", "Board Two", 9, "B-1", "y")]
     fields = workbooks.form_fields(cells, workbooks.form_versions(cells, "meta", 1, 1), layout, ["board"])
     assert sorted(tuple(r) for r in fields.collect()) == [("p1", "v1", "Board One"), ("p2", "v2", "Board Two"),
                                                           ("p3", "v9", None)]
 
 
+def test_monthly_rows_of_all_forms(spark, scratch):
+    # Made-up workbooks: a current form, one never saved, one of an unknown form, and an older one.
+    def form(version, errors, **table):
+        info = {(1, 2): version, (4, 2): 45000} | ({(5, 2): errors} if errors is not None else {})
+        return {"Info": info, "Monthly": {(6 + i, c): v for i, row in enumerate(table["rows"]) for c, v in row.items()}}
+
+    books = {
+        "05.1 - North.xlsx": form("f1", 0, rows=[{1: " 05-1 ", 2: "Open", 3: 1.5e6}, {1: "0"}, {2: "no id"}, {1: "05-1", 3: "1,000"}]),
+        "06 - Unsaved.xlsx": form("f1", None, rows=[{1: "06-1"}]),
+        "07 - New.xlsx": form("f9", 0, rows=[{1: "07-1"}]),
+        "South.xlsx": {"Monthly Project Updates": {(2, 2): "Jan. 12 2025", (8, 1): "08-1", (8, 21): 45000.5, (8, 37): 7,
+                                                   (82, 1): "Notes"}}}
+    for name, sheets in books.items():
+        write_xlsx(os.path.join(scratch, name), sheets)
+    files = []
+    for name in books:
+        with open(os.path.join(scratch, name), "rb") as f:
+            files.append((name, f.read()))
+    files += [("cut.xlsx", files[0][1][:300]), ("empty.xlsx", None)]
+    listing = spark.createDataFrame([(p, p) for p in [*dict(files), "lost.xlsx"]], "path string, file string")
+    stored = spark.createDataFrame(files, "path string, content binary")
+    places = [("header", "date_meeting", "Info", 2, 4, 4), ("header", "error_count", "Info", 2, 5, 5),
+              ("monthly", "project_id", "Monthly", 1, 6, None), ("monthly", "construction_status", "Monthly", 2, 6, None),
+              ("monthly", "cost_total", "Monthly", 3, 6, None)]
+    layout = spark.createDataFrame([(p[1], "f1", *p) for p in places], workbooks.LAYOUT_SCHEMA)
+    cells = workbooks.workbook_cells(workbooks.with_content(listing, stored))
+    got = {(r.path, r.row): r for r in workbook_rows.monthly_rows(cells, layout, listing).collect()}
+    assert set(got) == {("05.1 - North.xlsx", 6), ("05.1 - North.xlsx", 9), ("South.xlsx", 8)}
+    first, older = got["05.1 - North.xlsx", 6], got["South.xlsx", 8]
+    assert (first.form, str(first.board_number), first.error_count, first.project_id) == ("f1", "5.1", 0, " 05-1 ")
+    assert first.cost_total == 1.5e6 and got["05.1 - North.xlsx", 9].cost_total is None
+    assert str(first.date_meeting) == str(older.date_construction) == "2023-03-15" and str(older.date_meeting) == "2025-01-12"
+    assert (older.form, older.board_number, older.error_count, older.cost_total) == ("older", None, None, 7)
+    unread = {r.path: r.reason for r in workbook_rows.unread_files(cells, layout, listing).collect()}
+    assert set(unread) == {"07 - New.xlsx", "cut.xlsx", "empty.xlsx", "lost.xlsx"}
+    assert unread["07 - New.xlsx"] == "unknown form: f9"
+
+
 def test_list_files_reads_no_content(spark, scratch):
     a, b, bad, _ = _folder(scratch)
     sub = os.path.join(scratch, "2024-01-05")
