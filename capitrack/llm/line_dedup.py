@@ -1,9 +1,9 @@
 """Repeated passages of lines, cut at boundaries that the content sets, with DataFrame functions only.
 
-A rolling hash over each two lines in a row decides whether a chunk ends there, so a passage is cut alike
-wherever it stands and whatever precedes it.  A line of PASSAGE_WORDS or more is a chunk of its own.  Chunks
-of several lines or of that many words that occur again anywhere are removed but for their first
-occurrence, after their bytes were compared.
+A chunk ends where the rolling hash over a line and the one before is less than its neighbours', so a passage
+is cut alike wherever it stands and whatever precedes it, into chunks of two lines or more, three on average.
+A line of PASSAGE_WORDS or more is a chunk of its own.  Chunks of several lines or of that many words that
+occur again anywhere are removed but for their first occurrence, after their bytes were compared.
 """
 
 from __future__ import annotations
@@ -13,27 +13,33 @@ from pyspark.sql import functions as F
 
 from capitrack.session import cut_lineage
 
-MEAN_LINES = 3
 PASSAGE_WORDS = 50
 
 
 def line_chunks(text: Column) -> Column:
     """The chunks of a text in order, as an array of (lines, n_lines, hash, long); they join to the text by newlines."""
-    def cut(lines: Column) -> Column:
-        def is_long(i):
-            return F.size(F.split(F.trim(lines[i]), " +")) >= PASSAGE_WORDS
+    def marked(lines: Column) -> Column:
+        """Each line's rolling hash over it and the line before, and whether it is long."""
+        return F.transform(lines, lambda line, i: F.struct(
+            F.xxhash64(line, F.get(lines, i - 1)).alias("rolling"),
+            (F.size(F.split(F.trim(line), " +")) >= PASSAGE_WORDS).alias("long")))
+
+    def cut(both: Column) -> Column:
+        lines, marks = both["lines"], both["marks"]
 
         def ends(i):
-            rolling = F.xxhash64(lines[i], F.when(i > 0, lines[F.greatest(i - 1, F.lit(0))]))
-            return ((i == F.size(lines) - 1) | (F.pmod(rolling, F.lit(MEAN_LINES)) == 0) | is_long(i)
-                    | F.coalesce(is_long(F.least(i + 1, F.size(lines) - 1)), F.lit(False)))
+            own, before, after = marks[i], F.get(marks, i - 1), F.get(marks, i + 1)
+            least = (own["rolling"] < before["rolling"]) & (own["rolling"] < after["rolling"])
+            return F.coalesce(after.isNull() | own["long"] | after["long"] | least, F.lit(False))
 
         last = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), ends)
         return F.transform(F.array(last), lambda at: F.transform(at, lambda end, n: F.slice(
             lines, F.when(n > 0, at[F.greatest(n - 1, F.lit(0))] + 2).otherwise(1),
             end - F.when(n > 0, at[F.greatest(n - 1, F.lit(0))]).otherwise(-1))))[0]
 
-    pieces = F.transform(F.array(F.split(F.coalesce(text, F.lit("")), "\n")), cut)[0]
+    split = F.transform(F.array(F.split(F.coalesce(text, F.lit("")), "\n")), lambda lines: F.struct(
+        lines.alias("lines"), marked(lines).alias("marks")))
+    pieces = F.transform(split, cut)[0]
     return F.transform(pieces, lambda lines: F.struct(
         F.array_join(lines, "\n").alias("lines"), F.size(lines).alias("n_lines"), F.xxhash64(lines).alias("hash"),
         (F.size(F.split(F.trim(lines[0]), " +")) >= PASSAGE_WORDS).alias("long")))

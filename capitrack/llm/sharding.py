@@ -1,10 +1,10 @@
 """Shards chosen by a hierarchical weighted hash tree of regions, racks and shards.
 
-A key draws an exponential number for every shard, at a rate equal to the shard's weight.  A rack's
-draw is the least of its shards', a region's the least of its racks', so each draws at the rate of the
-weight below it, and the key descends from the region with the least draw to the rack and the shard.
-A draw depends on nothing but the key and the shard: when a weight rises or a shard is added, rows
-move only into that shard, and when one falls, only out of it; every other subtree keeps its rows.
+At every level a key draws an exponential number for each branch, at a rate equal to the weight below it,
+and descends into the branch with the least draw: first a region, then a rack in it, then a shard.  A draw
+depends on nothing but the key and the branch.  When a weight changes, rows move only into or out of the
+region concerned and within it; all other regions, and racks whose weights stay, keep their order.
+A tree grows by a region, so a new shard takes rows only into itself.
 
 Only DataFrame functions are used.
 """
@@ -26,20 +26,43 @@ def shard_tree(shards: int) -> list[list[list[tuple[int, float]]]]:
     return [racks[i:i + RACKS_PER_REGION] for i in range(0, len(racks), RACKS_PER_REGION)]
 
 
+def grown(tree: list[list[list[tuple[int, float]]]], weight: float = 1.0) -> list[list[list[tuple[int, float]]]]:
+    """``tree`` with one more shard, numbered after the others, in a region of its own."""
+    return [*tree, [[(1 + max((i for racks in tree for rack in racks for i, _ in rack), default=-1), weight)]]]
+
+
 def place(key: Column, tree: list[list[list[tuple[int, float]]]]) -> Column:
-    """The struct (draw, region, rack, shard) at which ``key`` ends in ``tree``; racks count within a region."""
-    shards = [F.struct(F.lit(region).alias("region"), F.lit(rack).alias("rack"), F.lit(shard).alias("shard"),
-                       F.lit(float(weight)).alias("weight"))
-              for region, racks in enumerate(tree) for rack, members in enumerate(racks) for shard, weight in members
-              if weight > 0]
+    """The struct (region, rack, shard) at which ``key`` ends in ``tree``; racks count within a region.
+
+    A shard of weight 0 gets no rows.
+    """
+    def branch(number: int, weight: float, *below: Column) -> Column:
+        return F.struct(F.lit(number).alias("number"), F.lit(float(weight)).alias("weight"),
+                        *[b.alias("below") for b in below])
+
+    def total(rack) -> float:
+        return sum(weight for _, weight in rack)
+
+    regions = F.array(*[
+        branch(r, sum(map(total, racks)), F.array(*[
+            branch(k, total(rack), F.array(*[branch(shard, weight) for shard, weight in rack]))
+            for k, rack in enumerate(racks)]))
+        for r, racks in enumerate(tree)])
+
+    def drawn(branches: Column, *path: Column) -> Column:
+        """The branch with the least draw, as an array of one, so that it is computed once."""
+        def draw(b: Column) -> Column:
+            uniform = (F.pmod(F.xxhash64(key, *path, b["number"]), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
+            return F.struct((-F.log(uniform) / b["weight"]).alias("draw"), b.alias("branch"))
+
+        return F.array(F.array_min(F.transform(F.filter(branches, lambda b: b["weight"] > 0), draw))["branch"])
 
-    def draw(s: Column) -> Column:
-        uniform = (F.pmod(F.xxhash64(key, s["shard"]), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-        return F.struct((-F.log(uniform) / s["weight"]).alias("draw"), s["region"].alias("region"),
-                        s["rack"].alias("rack"), s["shard"].alias("shard"))
+    def into_rack(region: Column, rack: Column) -> Column:
+        return F.transform(drawn(rack["below"], region["number"], rack["number"]), lambda shard: F.struct(
+            region["number"].alias("region"), rack["number"].alias("rack"), shard["number"].alias("shard")))[0]
 
-    # The least draw of all shards is also the least of its rack and of its region.
-    return F.array_min(F.transform(F.array(*shards), draw))
+    return F.transform(drawn(regions), lambda region: F.transform(
+        drawn(region["below"], region["number"]), lambda rack: into_rack(region, rack))[0])[0]
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -64,6 +87,6 @@ def shard_layout(docs: DataFrame, shards: int) -> DataFrame:
         F.col("doc_id"), (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("text_crc32"),
         place(key, shard_tree(shards))["shard"].alias("shard"),
-        place(key, shard_tree(shards + 1))["shard"].alias("grown_shard"))
+        place(key, grown(shard_tree(shards)))["shard"].alias("grown_shard"))
     order = [F.col("doc_id").asc_nulls_last(), F.col("text_crc32"), F.col("size")]
     return number_rows_spread(rows, ["shard"], order, "_n").withColumn("slot", F.col("_n") - 1).drop("_n")

@@ -137,6 +137,16 @@ def test_shards_grow_by_moves_into_the_new_one(odd, empty, spark):
     assert sharding.shard_layout(odd, 3).count() == odd.count() and sharding.shard_layout(empty, 3).count() == 0
 
 
+def test_a_changed_weight_moves_rows_of_its_region_only(spark):
+    tree = sharding.shard_tree(40)
+    heavier = [[[(i, 3.0 if i == 7 else w) for i, w in rack] for rack in racks] for racks in tree]
+    moved = (spark.range(20_000).select(sharding.place(F.col("id"), tree).alias("a"), sharding.place(F.col("id"), heavier).alias("b"))
+             .where("a != b").toPandas())
+    assert len(moved) > 500 and all(b["region"] == 0 for b in moved["b"])
+    share = spark.range(20_000).where(sharding.place(F.col("id"), heavier)["shard"] == 7).count() / 20_000
+    assert abs(share - 3 / 42) < 0.01
+
+
 def test_benchmark_words(odd, empty, benchmark):
     found = [(r.doc_id, r.overlap.n_words, r.overlap.n_hit, r.overlap["items"], [tuple(s) for s in r.overlap.spans])
              for r in benchmark_overlap(odd, benchmark).collect()]
@@ -219,6 +229,15 @@ def test_fingerprints_choose_rightmost_least(spark, odd, empty):
     assert linked.count() == odd.count() and winnowing.with_next_row(empty).count() == 0
 
 
+def test_passages_of_short_lines_go(spark):
+    passage = [" ".join(words(i, 9)) for i in range(20)]
+    docs = spark.createDataFrame(rows({i: "\n".join([*words(50 + i, 3), *passage, *words(90 + i, 3)]) for i in range(6)}), SCHEMA)
+    got = {r.doc_id: r.text.split("\n") for r in drop_repeated_lines(docs).collect()}
+    assert len(got[0]) == 26
+    for i in range(1, 6):  # but for lines at its ends, whose chunks reach into the text around
+        assert len(set(passage) & set(got[i])) <= 8 and set(words(50 + i, 2)) <= set(got[i])
+
+
 def test_repeated_lines_go(spark, odd, empty):
     passage = " ".join(words(3, 60))
     docs = spark.createDataFrame(rows({i: f"start {i}\n{passage}\nend {i}" for i in range(5)}), SCHEMA)
