@@ -16,13 +16,18 @@ from capitrack.session import cut_lineage
 PASSAGE_WORDS = 50
 
 
+def _is_long(line: Column) -> Column:
+    """Whether a line has PASSAGE_WORDS words; one with fewer bytes than these need is not split."""
+    return (F.octet_length(line) >= 2 * PASSAGE_WORDS - 1) & (F.size(F.split(F.trim(line), " +")) >= PASSAGE_WORDS)
+
+
 def line_chunks(text: Column) -> Column:
     """The chunks of a text in order, as an array of (lines, n_lines, hash, long); they join to the text by newlines."""
     def marked(lines: Column) -> Column:
         """Each line's rolling hash over it and the line before, and whether it is long."""
         return F.transform(lines, lambda line, i: F.struct(
             F.xxhash64(line, F.get(lines, i - 1)).alias("rolling"),
-            (F.size(F.split(F.trim(line), " +")) >= PASSAGE_WORDS).alias("long")))
+            _is_long(line).alias("long")))
 
     def cut(both: Column) -> Column:
         lines, marks = both["lines"], both["marks"]
@@ -42,7 +47,7 @@ def line_chunks(text: Column) -> Column:
     pieces = F.transform(split, cut)[0]
     return F.transform(pieces, lambda lines: F.struct(
         F.array_join(lines, "\n").alias("lines"), F.size(lines).alias("n_lines"), F.xxhash64(lines).alias("hash"),
-        (F.size(F.split(F.trim(lines[0]), " +")) >= PASSAGE_WORDS).alias("long")))
+        ((F.size(lines) == 1) & _is_long(lines[0])).alias("long")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
