@@ -169,7 +169,7 @@ def approval_uplift(events: DataFrame, from_year: int = 2020) -> DataFrame:
     amt = F.col("funding_total").cast("double")
     prior = (F.col("cumulative_funding") - F.col("funding_total")).cast("double")
     uplift = F.when(prior != 0, amt / prior)
-    ev = (events.where((F.col("event_type") == "ATP") & (F.year("event_date") >= from_year))
+    ev = (events.where((F.col("event_type") == "ATP") & (F.col("event_date") >= F.lit(f"{from_year}-01-01").cast("date")))
           .select(uplift.alias("u")).where(F.col("u").isNotNull() & ~F.isnan("u")))
     return ev.agg(F.count(F.lit(1)).alias("events"), F.avg("u").alias("mean_uplift"))
 

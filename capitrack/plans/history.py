@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capitrack.functions.nulls import any_differs
 from capitrack.operators.relational import sync_actions
 from capitrack.operators.windows import first_per_key, forward_fill, number_rows, row_digest, top_k_per_key
 
@@ -205,12 +204,11 @@ def portfolio_trend(history: DataFrame) -> DataFrame:
 def critical_changes(history: DataFrame) -> DataFrame:
     """Both of a project's two latest rows (by harvest, meeting, seq) when they differ in a critical column."""
     top2 = top_k_per_key(with_digest(history), ["project_id"], snapshot_order(), 2, "rank").drop(DIGEST)
-    r1 = top2.where(F.col("rank") == 1).alias("a")
-    r2 = top2.where(F.col("rank") == 2).alias("b")
-    differ = any_differs([(F.col(f"a.{c}"), F.col(f"b.{c}")) for c in CRITICAL_COLUMNS])
-    changed = r1.join(r2, F.col("a.project_id") == F.col("b.project_id")).where(differ).select(
-        F.col("a.project_id").alias("project_id"))
-    return top2.join(changed, "project_id", "left_semi")
+    # The two rows already lie together; they differ if the least and the greatest do.
+    both = Window.partitionBy("project_id")
+    values = F.struct(*CRITICAL_COLUMNS)
+    spread = top2.withColumns({"_least": F.min(values).over(both), "_greatest": F.max(values).over(both)})
+    return spread.where(~F.col("_least").eqNullSafe(F.col("_greatest"))).drop("_least", "_greatest")
 
 
 def milestone_status(df: DataFrame, when_col: str = "date_meeting") -> Column:
