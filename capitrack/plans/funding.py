@@ -149,10 +149,12 @@ def apply_per_group(report: DataFrame, key: str, job=funding_summary) -> DataFra
     plan with ``key`` added to every grouping and join: the result equals
     running the job on each group's rows alone, whatever the partitioning,
     and no group is gathered into a single task.  Groups with no
-    current-period rows give no rows.
+    current-period rows give no rows; rows without a ``key`` are a group too.
     """
-    out = job(report.where(F.col(key).isNotNull()), by=[key])
-    return out.join(period_rows(report).select(key).distinct(), key, "left_semi")
+    # Inside a struct a missing key equals itself, so joins keep its rows.
+    keyed = report.withColumn(key, F.struct(key))
+    out = job(keyed, by=[key]).join(period_rows(keyed).select(key).distinct(), key, "left_semi")
+    return out.withColumn(key, F.col(f"{key}.{key}"))
 
 
 def apply_pandas_per_group(df: DataFrame, key: str, fn, schema: str) -> DataFrame:

@@ -183,3 +183,13 @@ def test_incremental_harvest_over_split_batches_and_restart(spark, scratch):
     stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
     harvest_stream.harvest_from_stream(stream, t.form_headers, t.form_basic, t.history, store, ckpt)
     assert same_rows(harvest_stream.latest_history(spark, store), got)
+
+
+def test_rows_without_a_board_are_a_group(spark):
+    report = Tables(spark, root("odd")).period_report
+    got = funding.apply_per_group(report, "board_number").where("board_number is null").drop("board_number")
+    want = funding.funding_summary(report.where("board_number is null"))
+    assert want.count() > 0
+    key = lambda r: (r.timing, r.source)
+    for a, b in zip(sorted(got.collect(), key=key), sorted(want.collect(), key=key), strict=True):
+        assert a[:3] == b[:3] and a[3:] == pytest.approx(b[3:])
