@@ -238,6 +238,29 @@ def test_passages_of_short_lines_go(spark):
         assert len(set(passage) & set(got[i])) <= 8 and set(words(50 + i, 2)) <= set(got[i])
 
 
+def test_short_passages_go_whole(spark):
+    """Passages of two to five lines in otherwise different texts, also across blank lines."""
+    data, passages = {}, {}
+    for n in range(40):
+        passage = [" ".join(words(1_000 * n + i, 49 if n % 4 == 0 else 26)) for i in range(2 + n % 4)]
+        for copy in range(2):
+            own = [" ".join(words(50_000 + 100 * n + 10 * copy + i, 12)) for i in range(6)]
+            passages[2 * n + copy] = own
+            data[2 * n + copy] = "\n".join([*own[:3], ("\n\n" if n % 3 == 0 else "\n").join(passage), *own[3:]])
+    got = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(rows(data), SCHEMA)).collect()}
+    assert all(got[i].text == data[i] for i in data if i % 2 == 0)
+    assert all(got[i].text.split("\n") == passages[i] for i in data if i % 2)
+    assert all(r.n_lines - r.n_removed == len(r.text.split("\n")) for r in got.values())
+
+
+def test_lines_repeated_in_different_places_are_no_passage(spark):
+    a, b, c, d = (" ".join(words(70 + i, 20)) for i in range(4))
+    data = {1: f"{a}\nx\n{b}", 2: f"{c}\ny\n{d}", 3: f"{a}\n{b}\n{c}\n{d}", 4: "\n".join(["one two"] * 60)}
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows(data), SCHEMA)).collect()}
+    assert {i: got[i] for i in (1, 2, 3)} == {i: data[i] for i in (1, 2, 3)}
+    assert got[4] == "\n".join(["one two"] * 25)  # the first occurrence of fifty words
+
+
 def test_repeated_lines_go(spark, odd, empty):
     passage = " ".join(words(3, 60))
     docs = spark.createDataFrame(rows({i: f"start {i}\n{passage}\nend {i}" for i in range(5)}), SCHEMA)
