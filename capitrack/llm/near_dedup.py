@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capitrack.llm.components import connected_components
@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """Group the documents whose shingle sets are linked at ``percent`` similarity or more.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns one row per row of
-    ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` (least ``doc_id`` of the
+    ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``, ``component`` (key of the group, also where ids
+    are missing or shared; NULL without shingles), ``component_id`` (least ``doc_id`` of the
     group, its own for a document without links) and ``kept`` (its ``doc_id`` is that one).
     Rows without ``doc_id`` count as documents, but never name a group that has another.
     Repeated rows share one answer.
@@ -170,7 +171,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     names = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (rows.join(names, "component", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "text_hash", "n_shingles", "component_id",
+            .select("doc_id", "text_hash", "n_shingles", "component", "component_id",
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
@@ -181,9 +182,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Documents without words are in no group and all stay.
     """
     marks = near_duplicates(docs, shingle_words, percent).where("n_shingles > 0")
-    first = Window.partitionBy("component_id").orderBy(F.col("doc_id").asc_nulls_last(), "text_hash", "n_shingles")
-    ranked = marks.where("kept").withColumn("_n", F.row_number().over(first))
-    stay = ranked.where("_n = 1").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    stay = (marks.where("kept").groupBy("component").agg(first)
+            .select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")))
     hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
     worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))

@@ -100,6 +100,14 @@ def test_near_duplicates_on_odd_rows(odd, empty):
     assert drop_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_with_missing_or_shared_ids(spark):
+    texts = [" ".join(words(200 + i, 40)) for i in range(4)]
+    data = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[3]), (4, texts[3])]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(docs).collect()]
+    assert len(kept) == 4 and set(kept) == {(None, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[3])}
+
+
 def test_mix_meets_targets(spark):
     rand = random.Random(5)
     data = [(i, f"s{i % 3}", rand.randint(1, 40)) for i in range(900)] + [(1_000, None, 30), (1_001, "z", 0)]
