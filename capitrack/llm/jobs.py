@@ -9,6 +9,7 @@ from capitrack.llm.decontaminate import benchmark_overlap
 from capitrack.llm.examples import held_out
 from capitrack.llm.language import identify_language
 from capitrack.llm.line_dedup import drop_repeated_lines
+from capitrack.llm.merkle import folded, merkle_trees, proof_digest, prove, record_digest
 from capitrack.llm.mixing import copy_counts, word_count
 from capitrack.llm.near_dedup import near_duplicates
 from capitrack.llm.quality import score_quality
@@ -109,3 +110,20 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages of lines that an earlier one already has."""
     return drop_repeated_lines(_table(spark, root, "documents"))
+
+
+def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against copies that lost their line breaks.
+
+    Half of the documents (by a checksum of the id) are altered, so that a check of every proof shows
+    whether changes are found and untouched rows accepted.
+    """
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0,
+                     F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    head = ["doc_id", "source", "lang", "n_chars"]
+    rows = _table(spark, root, "documents").select("doc_id", "source", record_digest(*head, "text").alias("leaf"),
+                                                   record_digest(*head, altered).alias("held"))
+    proved = prove(*merkle_trees(rows, "leaf", "source", ["doc_id"]))
+    again = folded(F.col("row.held"), F.col("proof"))
+    return proved.select("row.doc_id", "row.leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                         again.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))

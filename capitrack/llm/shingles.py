@@ -28,10 +28,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache
-def _byte_codes(separators: tuple[int, ...]) -> np.ndarray:
-    """A random odd code per byte, 0 for separators; A-Z share the codes of a-z."""
+def _byte_codes(separators: tuple[int, ...], fold_case: bool) -> np.ndarray:
+    """A random odd code per byte, 0 for separators; with ``fold_case`` A-Z share the codes of a-z."""
     codes = mix(np.arange(1, 257, dtype=U64) * U64(_ODD)) | U64(1)
-    codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
+    if fold_case:
+        codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
     codes[list(separators)] = 0
     return codes
 
@@ -65,13 +66,13 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                separators: tuple[int, ...] = SPACE_BYTES) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: tuple[int, ...] = SPACE_BYTES,
+                fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the slice in order, and each document's bounds in them.
 
-    A word is a longest run of bytes that are no separators, with A-Z read as a-z.
+    A word is a longest run of bytes that are no separators, with A-Z read as a-z unless ``fold_case`` is off.
     """
-    codes = _byte_codes(separators)[data]
+    codes = _byte_codes(separators, fold_case)[data]
     inside = codes != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
