@@ -13,6 +13,7 @@ from capitrack.llm.merkle import folded, merkle_trees, proof_digest, prove, reco
 from capitrack.llm.mixing import copy_counts, word_count
 from capitrack.llm.near_dedup import near_duplicates
 from capitrack.llm.quality import score_quality
+from capitrack.llm.repeated_passages import drop_repeated_passages
 from capitrack.llm.secret_scan import find_secrets, spans_text
 from capitrack.llm.sharding import shard_layout
 from capitrack.llm.toxicity import score_toxicity
@@ -127,3 +128,9 @@ def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
     again = folded(F.col("row.held"), F.col("proof"))
     return proved.select("row.doc_id", "row.leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
                          again.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_without_copied_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat 13-word passages of earlier ones, and a digest of the rest."""
+    found = drop_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
