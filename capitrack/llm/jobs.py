@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from capitrack.llm.collocations import collocations
 from capitrack.llm.decontaminate import benchmark_overlap
 from capitrack.llm.examples import held_out
 from capitrack.llm.language import identify_language
@@ -20,6 +21,7 @@ from capitrack.llm.toxicity import score_toxicity
 from capitrack.llm.winnowing import digest, fingerprint, hashes, likeness, with_next_row
 
 SHARDS = 40
+PHRASES = 2000  # listed per language
 ACCEPT = 0.7  # least score that counts as label 1
 
 
@@ -134,3 +136,11 @@ def documents_without_copied_passages(spark: SparkSession, root: str) -> DataFra
     """How many words of every document repeat 13-word passages of earlier ones, and a digest of the rest."""
     found = drop_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def top_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    found = collocations(_table(spark, root, "documents"))
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= PHRASES).select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
