@@ -26,7 +26,8 @@ from capitrack.session import cut_lineage
 BREAKS = tuple(b".,;:!?\n\v\f\r")  # no phrase goes beyond these
 SEPARATORS = (*BREAKS, *b" \t")
 RANGE_BYTES = 24 << 20  # text whose phrases one range holds: about 4 million words
-SHARD_WORDS = 2_000_000  # of one automaton; fewer than 2**21, so that three word numbers fit one sort key
+SHARD_WORDS = 1_000_000  # of one automaton; fewer than 2**21, so that three word numbers fit one sort key
+PART_PAIRS = 500_000  # united at a time
 NO_LANGUAGE = "und"
 ARCS = {"first": U64, "seconds": np.uint32, "second": U64, "state": np.uint32, "thirds": np.uint32, "third": U64, "weight": np.uint32}
 WORDS = {"label": U64, "uses": np.uint32}
@@ -196,7 +197,7 @@ def _count(buckets: int):
             for first, data, offsets in text_slices(texts):
                 last = first + len(offsets) - 1
                 shard.add(data, offsets, codes[first:last], langs.slice(first, last - first))
-                if shard.size >= SHARD_WORDS - (1 << 19):
+                if shard.size >= SHARD_WORDS * 3 // 4:
                     yield from _write(shard, buckets)
                     shard = Shard()
         if shard.size:
@@ -242,15 +243,20 @@ def _unite(least: int):
         state = col["state"] + np.repeat(before, [len(s) // 8 for s in packed["second"]])
         if len(b):
             starts = np.cumsum(lengths) - lengths
-            weight = np.add.reduceat(col["weight"].astype(np.int64), starts)[state]
-            at, n, member = _frequent(mix(a) + b, weight, least)
-            found(2, [a[at], b[at]], n)
-            a, b, state = a[member], b[member], state[member]
-            arcs, pair = _spread(starts[state], lengths[state]), np.repeat(np.arange(len(a)), lengths[state])
-            third, weight = col["third"][arcs], col["weight"][arcs]
-            pair, third, weight = (c[third != 0] for c in (pair, third, weight))
-            at, n, _ = _frequent(mix(mix(a) + b)[pair] + third, weight, least)
-            found(3, [a[pair[at]], b[pair[at]], third[at]], n)
+            uses = np.add.reduceat(col["weight"].astype(np.int64), starts)
+            prefix = mix(a) + b
+            parts = 1 + len(b) // PART_PAIRS
+            part = mix(prefix) % U64(parts)
+            for p in range(parts):
+                own = np.flatnonzero(part == U64(p))
+                at, n, member = _frequent(prefix[own], uses[state[own]], least)
+                found(2, [a[own[at]], b[own[at]]], n)
+                own = own[member]
+                arcs, pair = _spread(starts[state[own]], lengths[state[own]]), np.repeat(own, lengths[state[own]])
+                pair, arcs = (c[col["third"][arcs] != 0] for c in (pair, arcs))
+                third = col["third"][arcs]
+                at, n, _ = _frequent(mix(prefix[pair]) + third, col["weight"][arcs], least)
+                found(3, [a[pair[at]], b[pair[at]], third[at]], n)
         return pa.concat_tables(out)
     return unite
 

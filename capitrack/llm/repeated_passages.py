@@ -30,6 +30,7 @@ from capitrack.session import cut_lineage
 WINDOW = 13
 GRAM = 5
 BUCKET_BYTES = 24 << 20  # text whose windows meet in one bucket: about 4 million
+PART_WINDOWS = 1_000_000  # unpacked at a time: about 100 MB
 DEALT = {"doc": np.int64, "at": np.uint32, "windows": np.uint32, "gram": U64, "edges": np.uint32}
 STRETCH = {"later": np.int64, "later_at": np.uint32, "length": np.uint32, "source": np.int64, "source_at": np.uint32}
 
@@ -53,9 +54,9 @@ def _least_of(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _windows(ids: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Document, position, hash and least gram of all windows."""
-    parts = []
+def _windows(ids: np.ndarray, texts: pa.Array):
+    """Yield document, position, hash and least gram of windows, about PART_WINDOWS at a time."""
+    parts, size = [], 0
     for first, data, offsets in text_slices(texts):
         hashes, bounds = word_hashes(data, offsets, fold_case=False)
         if len(hashes) < WINDOW:
@@ -65,9 +66,12 @@ def _windows(ids: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, ...]:
         whole = np.flatnonzero(owner[:len(edges)] == owner[WINDOW - 1:])
         owner = owner[whole]
         parts.append((ids[first + owner], (whole - bounds[owner]).astype(np.uint32), edges[whole], grams[whole]))
-    if not parts:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, U64), np.zeros(0, U64)
-    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+        size += len(whole)
+        if size >= PART_WINDOWS:
+            yield tuple(map(np.concatenate, zip(*parts, strict=True)))
+            parts, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
 def _earliest(doc: np.ndarray, at: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +93,12 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says, one after another."""
+    ends = np.cumsum(lengths, dtype=np.int64)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def _stretches(doc: np.ndarray, at: np.ndarray, source: np.ndarray, source_at: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of windows that follow the same source step by step; columns of STRETCH."""
     if not len(doc):
@@ -104,35 +114,35 @@ def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
         None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def _packed(doc: np.ndarray, at: np.ndarray, edges: np.ndarray, grams: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket with its share of the windows, and the stretches that these documents settle themselves."""
+    source, source_at = _earliest(doc, at, edges)
+    later = source < doc
+    settled = _stretches(*(c[later] for c in (doc, at, source, source_at)))
+    doc, at, edges, grams = (c[~later] for c in (doc, at, edges, grams))
+    starts = _starts(doc, grams, at - np.arange(len(at)))
+    windows = np.diff(np.append(starts, len(doc)))
+    bucket = ((mix(grams[starts]) >> U64(32)) * U64(buckets) >> U64(32)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    held, firsts = np.unique(bucket[order], return_index=True)
+    runs = np.append(firsts, len(order))
+    picked, lengths = starts[order], windows[order]
+    places = _spread(picked, lengths)
+    columns = [pa.array(held)]
+    for name, values in zip(DEALT, (doc[picked], at[picked], lengths, grams[picked], edges[places]), strict=True):
+        bounds = np.concatenate(([0], np.cumsum(lengths)))[runs] if name == "edges" else runs
+        columns.append(_binary(values.astype(DEALT[name]), bounds))
+    first_only = np.where(np.arange(len(held) + 1) > 0, len(settled[0]), 0)
+    columns += [_binary(v.astype(t), first_only) for v, t in zip(settled, STRETCH.values(), strict=True)]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", *DEALT, *STRETCH])
+
+
 def _deal(buckets: int):
-    """Arrow function from (id, text) batches to one row per bucket, with packed windows and settled stretches."""
+    """Arrow function from (id, text) batches to packed windows by bucket."""
     def deal(batches):
         for batch in batches:
-            doc, at, edges, grams = _windows(batch.column(0).to_numpy(), batch.column(1))
-            if not len(doc):
-                continue
-            source, source_at = _earliest(doc, at, edges)
-            later = source < doc
-            settled = _stretches(*(c[later] for c in (doc, at, source, source_at)))
-            doc, at, edges, grams = (c[~later] for c in (doc, at, edges, grams))
-            starts = _starts(doc, grams, at - np.arange(len(at)))
-            windows = np.diff(np.append(starts, len(doc)))
-            bucket = ((mix(grams[starts]) >> U64(32)) * U64(buckets) >> U64(32)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            # Places of all windows, run by run in the new order.
-            lengths = windows[order]
-            ends = np.cumsum(lengths)
-            places = np.repeat(starts[order] - (ends - lengths), lengths) + np.arange(len(doc))
-            held, firsts = np.unique(bucket[order], return_index=True)
-            runs = np.append(firsts, len(order))
-            runs_at = np.concatenate(([0], ends))[runs]
-            picked = starts[order]
-            columns = [pa.array(held)]
-            for name, values in zip(DEALT, (doc[picked], at[picked], lengths, grams[picked], edges[places]), strict=True):
-                columns.append(_binary(values.astype(DEALT[name]), runs_at if name == "edges" else runs))
-            none = np.where(np.arange(len(held) + 1) > 0, len(settled[0]), 0)  # all travel with the first bucket
-            columns += [_binary(v.astype(t), none) for v, t in zip(settled, STRETCH.values(), strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", *DEALT, *STRETCH])
+            for windows in _windows(batch.column(0).to_numpy(), batch.column(1)):
+                yield _packed(*windows, buckets)
     return deal
 
 
@@ -142,13 +152,22 @@ def _meet(rows: pa.Table) -> pa.Table:
         return [np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in types.items()]
 
     doc, at, windows, gram, edges = unpacked(DEALT)
-    doc, gram = np.repeat(doc, windows), np.repeat(gram, windows)
-    at = np.repeat(at - (np.cumsum(windows) - windows).astype(np.uint32), windows) + np.arange(len(doc), dtype=np.uint32)
-    source, source_at = _earliest(doc, at, mix(gram + edges)) if len(doc) else (doc, at)
-    later = source < doc
-    found = _stretches(*(c[later] for c in (doc, at, source, source_at)))
-    return pa.table([np.concatenate(pair).astype(np.int64) for pair in zip(unpacked(STRETCH), found, strict=True)],
-                    list(STRETCH))
+    found = [unpacked(STRETCH)]
+    begins = np.cumsum(windows, dtype=np.int64) - windows
+    # Equal windows have equal grams, so a bucket can be unpacked one part of its grams after another.
+    parts = 1 + len(edges) // PART_WINDOWS
+    part = mix(gram) % U64(parts)
+    for p in range(parts):
+        runs = np.flatnonzero(part == U64(p))
+        if not len(runs):
+            continue
+        lengths = windows[runs]
+        own_doc, own_at = np.repeat(doc[runs], lengths), _spread(at[runs], lengths).astype(np.uint32)
+        own_edges = mix(np.repeat(gram[runs], lengths) + edges[_spread(begins[runs], lengths)])
+        source, source_at = _earliest(own_doc, own_at, own_edges)
+        later = source < own_doc
+        found.append(_stretches(*(c[later] for c in (own_doc, own_at, source, source_at))))
+    return pa.table([np.concatenate(column).astype(np.int64) for column in zip(*found, strict=True)], list(STRETCH))
 
 
 def _paths(stretches: DataFrame) -> DataFrame:
