@@ -20,8 +20,9 @@ from capitrack.plans import funding, harvest, history, quality, reports, status,
 from capitrack.session import cut_lineage, shared_dir
 from capitrack.streaming import harvest_stream
 from capitrack.sources import workbooks
-from capitrack.sources.store import read_latest, upsert_version, write_version
-from capitrack.sources.tables import Tables
+from capitrack.sources.store import (link_version, parts_of, project_part, read_latest, stored_parts, upsert_version, widen,
+                                     write_parts, write_version)
+from capitrack.sources.tables import Tables, schema_of, table_path
 
 AS_OF = "2026-04-01"
 LEGACY_CUTOFF = "2025-07-01"
@@ -29,6 +30,7 @@ SYNC_CUTOFF = "2025-01-01"
 ROLL_CUTOFF = "2022-09-01"
 # Snapshot columns the status refresh reads.
 REFRESH_COLUMNS = ["construction_status", "date_construction", "date_opening"]
+FORM = "monthly 2.1"  # of new workbooks
 NEW_COLUMNS = [("risk_rating", "string"), ("cost_fte", "decimal(18,2)")]
 
 
@@ -96,14 +98,13 @@ def commitment_date_fallback(spark, root) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 def current_snapshot(spark, root, store=None) -> DataFrame:
-    """The current row of each project.  The full snapshot also replaces the snapshot table below
-    ``store`` (default a fresh folder): a new version holding exactly the current projects."""
-    store = store or _run_dir(spark, "snapshot")
-    write_version(history.current_snapshot(Tables(spark, root).history), f"{store}/snapshot", ["project_id"])
-    snap = history.snapshot_columns(Tables(spark, root).history, ["record_status", "construction_status",
-                                                                  "date_construction", "date_opening", "cost_total"])
-    return snap.select("project_id", "date_meeting", "date_harvest", "seq", "record_status",
-                       "construction_status", "date_construction", "date_opening", "cost_total")
+    """The current row of each project, as stored: the snapshot table below ``store`` (default a fresh
+    folder) gets a new version holding exactly the current projects."""
+    snap = history.current_snapshot(Tables(spark, root).history)
+    written = write_version(snap, f"{store or _run_dir(spark, 'snapshot')}/snapshot", ["project_id"])
+    return spark.read.schema(snap.schema).parquet(written).select(
+        "project_id", "date_meeting", "date_harvest", "seq", "record_status", "construction_status",
+        "date_construction", "date_opening", "cost_total")
 
 
 def recode_cost_basis(spark, root) -> DataFrame:
@@ -127,19 +128,36 @@ def _upload(t: Tables, folder=None) -> DataFrame:
     return harvest.prepare_upload(h, r, b, t.history)
 
 
+def _merge_stored(spark, upload: DataFrame, first_history: DataFrame, as_of, store: str):
+    """Fold ``upload`` into ``<store>/history``; returns the rows before and after, and the parts they lie in.
+
+    History is kept in parts by project.  Only those with projects of the upload are read, merged and written; the
+    first merge starts from ``first_history`` and writes all (parts None).
+    """
+    table = f"{store}/history"
+    touched = None
+    if stored_parts(spark, table) is not None:
+        upload = cut_lineage(upload)  # read to find its parts, and again to merge
+        touched = parts_of(upload)
+    before = first_history if touched is None else read_latest(spark, table, parts=touched).drop("event_id")
+    merged = history.merge_history(upload, before, as_of)
+    return before, write_parts(merged, table, project_part(), ["project_id", "date_meeting"], touched), touched
+
+
 def merge_history(spark, root, as_of=AS_OF, store=None) -> DataFrame:
     """Fold every submitted workbook's gated rows into stored history.
 
-    The merged history is stored as a new version of ``<store>/history`` (default a fresh folder)
-    after its key (project_id, date_meeting) is checked, and returned from there.
+    The merged history becomes a new version of ``<store>/history`` (default a fresh folder) once its key
+    (project_id, date_meeting) is checked, and is returned from there.  Where ``store`` holds history
+    already, the upload is merged into that, and only the parts of its projects are rewritten.
     """
     t = Tables(spark, root)
-    merged = history.merge_history(_upload(t), t.history, as_of)
-    written = write_version(merged, f"{store or _run_dir(spark, 'merge')}/history", ["project_id", "date_meeting"])
-    merged = spark.read.schema(merged.schema).parquet(written)
-    return merged.select("event_id", "project_id", "date_meeting", "date_harvest", "seq", "record_status",
-                         "construction_status", "meeting_minutes", "cost_basis", "pretender_package_type",
-                         "pre_tender_complete", "post_tender_complete", "date_construction")
+    store = store or _run_dir(spark, "merge")
+    _merge_stored(spark, _upload(t), t.history, as_of, store)
+    return read_latest(spark, f"{store}/history").select(
+        "event_id", "project_id", "date_meeting", "date_harvest", "seq", "record_status", "construction_status",
+        "meeting_minutes", "cost_basis", "pretender_package_type", "pre_tender_complete", "post_tender_complete",
+        "date_construction")
 
 
 def snapshot_sync(spark, root, cutoff=SYNC_CUTOFF, store=None) -> DataFrame:
@@ -155,10 +173,26 @@ def portfolio_trend(spark, root) -> DataFrame:
     return history.portfolio_trend(Tables(spark, root).history)
 
 
-def row_versions(spark, root) -> DataFrame:
-    """Superseded and current versions of each project's snapshot row, with validity periods by harvest."""
-    h = Tables(spark, root).history
-    return history.row_versions(h.select(*history.SNAPSHOT_ORDER_COLUMNS))
+def row_versions(spark, root, store=None, since=None) -> DataFrame:
+    """Superseded and current versions of each project's snapshot row, with validity periods by harvest.
+
+    They are stored as ``<store>/row_versions`` (default a fresh folder).  With ``since`` only projects harvested
+    on or after that day, or without a harvest date, are worked out anew: their open periods close and new ones
+    begin, and all other projects' versions stay as stored.
+    """
+    h = Tables(spark, root).history.select(*history.SNAPSHOT_ORDER_COLUMNS)
+    first = h.agg(F.min("date_harvest")).first()[0]
+    table = f"{store or _run_dir(spark, 'versions')}/row_versions"
+    if since is None or stored_parts(spark, table) is None:
+        write_parts(history.row_versions(h, first), table, project_part(), ["project_id", "valid_from"])
+    else:
+        changed = cut_lineage(h.where((F.col("date_harvest") >= F.lit(since).cast("date")) | F.col("date_harvest").isNull())
+                              .select("project_id").distinct())
+        touched = parts_of(changed)
+        kept = read_latest(spark, table, parts=touched).join(changed, "project_id", "left_anti")
+        anew = history.row_versions(h.join(changed, "project_id", "left_semi"), first)
+        write_parts(kept.unionByName(anew), table, project_part(), ["project_id", "valid_from"], touched)
+    return read_latest(spark, table)
 
 
 def critical_changes(spark, root) -> DataFrame:
@@ -179,14 +213,17 @@ def evolve_schema(spark, root, new_columns=NEW_COLUMNS, store=None) -> DataFrame
     """History with new typed columns (NULL until harvests fill them).
 
     Below ``store`` (default a fresh folder) the column catalog gains the new columns, and history
-    and its snapshot are stored with them.
+    and its snapshot show them.  Stored rows are not rewritten: only the tables' indexes change.
     """
-    out = cols.add_columns(Tables(spark, root).history, new_columns)
     store = store or _run_dir(spark, "schema")
+    if read_latest(spark, f"{store}/history") is None:
+        link_version(spark, f"{store}/history", table_path(root, "history"), schema_of("history"))
+    out = widen(spark, f"{store}/history", new_columns)
+    if read_latest(spark, f"{store}/snapshot") is None:
+        write_version(history.current_snapshot(out), f"{store}/snapshot", ["project_id"])
+    widen(spark, f"{store}/snapshot", new_columns)
     catalog = spark.createDataFrame([(n, str(t)) for n, t in new_columns], "column_name string, data_type string")
     upsert_version(catalog, f"{store}/catalog", ["column_name"])
-    write_version(out, f"{store}/history")
-    write_version(history.current_snapshot(out), f"{store}/snapshot", ["project_id"])
     return out.select("seq", "project_id", "date_meeting", *[n for n, _ in new_columns])
 
 
@@ -224,6 +261,19 @@ def range_extract(spark, root, block=workbook_rows.OLDER_BLOCK, sheet_pattern=wo
     return workbooks.range_extract(cut_lineage(workbook_cells(spark, root, sheet_pattern)), *block)
 
 
+def form_extract(spark, root, part="monthly") -> DataFrame:
+    """A table of all submitted workbooks of the current forms, as text, with each workbook's header fields.
+
+    ``part`` names the table in the layouts; columns that a form lacks are NULL.
+    """
+    t = Tables(spark, root)
+    names = t.form_layouts.groupBy("part").agg(F.array_sort(F.collect_set("name")).alias("names"))
+    fields = dict(names.where(F.col("part").isin(part, workbooks.HEADER)).collect())
+    header = [f for f in fields[workbooks.HEADER] if f not in fields[part]]
+    return workbooks.form_extract(cut_lineage(workbook_cells(spark, root)), t.form_layouts, workbook_rows.VERSION_CELL,
+                                  part, header, fields[part])
+
+
 def workbook_harvest(spark, root, store=None) -> DataFrame:
     """Typed monthly project rows of all submitted workbooks, current and older forms alike.
 
@@ -367,7 +417,8 @@ def seed_projects(spark, root, as_of=AS_OF) -> DataFrame:
 def harvest_run(spark, root, folder=None, store=None) -> DataFrame:
     """One harvest of a submission folder (default the latest), stored as a new history version.
 
-    Merges into the newest history below ``store``, or into the ``history``
+    Merges into the newest history below ``store``, of which only the parts
+    with submitted projects are rewritten, or into the ``history``
     table if none is stored there yet.  Writes new versions below ``store``
     (default a fresh folder in the shared folder): archived copies of the
     folder's workbooks, the audit against the folder just before, history,
@@ -383,24 +434,24 @@ def harvest_run(spark, root, folder=None, store=None) -> DataFrame:
     h, r, b = (df.join(picked, "path", "left_semi") for df in (t.form_headers, t.form_rows, t.form_basic))
     store = store or _run_dir(spark, "harvest")
     known = read_latest(spark, f"{store}/history")
-    known = t.history if known is None else known.drop("event_id")
-    upload = harvest.prepare_upload(h, r, b, known)
+    upload = harvest.prepare_upload(h, r, b, t.history if known is None else known.drop("event_id"))
     harvest.require_any_passed(upload)
-    merged = history.merge_history(upload, known, folder)
     workbooks.archive_copies(workbooks.with_content(listing, t.workbook_files), f"{store}/archive", str(latest))
     if before is not None:
         write_version(harvest.manifest_audit(t.manifest, folder, before), f"{store}/folder_audit")
-    stored = spark.read.parquet(write_version(merged, f"{store}/history", ["project_id", "date_meeting"]))
-    write_version(history.current_snapshot(stored.drop("event_id")), f"{store}/snapshot", ["project_id"])
+    old, new, touched = _merge_stored(spark, upload, t.history, folder, store)
+    snapshot = write_parts(history.current_snapshot(new.drop("event_id")), f"{store}/snapshot", project_part(),
+                           ["project_id"], touched)
     _store_minutes(harvest.general_minutes(h), store)
-    transitions = harvest.status_transitions(history.current_snapshot(known),
-                                             history.current_snapshot(stored.drop("event_id")),
-                                             t.projects, t.boards)
-    write_version(reports.removal_notices(transitions, t.contacts), f"{store}/removal_notices")
+    # Projects outside the rewritten parts have the statuses they had.
+    previous = history.snapshot_columns(old, ["record_status"])
+    write_version(reports.removal_notices(harvest.status_transitions(previous, snapshot, t.projects, t.boards), t.contacts),
+                  f"{store}/removal_notices")
     write_version(harvest.attribute_changes(b, t.projects), f"{store}/location_events")
-    return stored.select("event_id", "project_id", "date_meeting", "date_harvest", "board_number", "path",
-                         "record_status", "construction_status", "meeting_minutes", "cost_basis",
-                         "pre_tender_complete", "post_tender_complete", "date_construction", "date_opening")
+    return read_latest(spark, f"{store}/history").select(
+        "event_id", "project_id", "date_meeting", "date_harvest", "board_number", "path", "record_status",
+        "construction_status", "meeting_minutes", "cost_basis", "pre_tender_complete", "post_tender_complete",
+        "date_construction", "date_opening")
 
 
 # ---------------------------------------------------------------- tracker
@@ -450,13 +501,13 @@ def _tracker_rows(t: Tables, as_of=AS_OF) -> DataFrame:
 def tracker_regeneration(spark, root, as_of=AS_OF, store=None, boards=None) -> DataFrame:
     """Next cycle's tracker rows.  Each chosen board's dataset (tracker rows with past minutes, meeting
     slots, board minutes, commitments, basic information and contacts, as bundle records) is written
-    to ``<store>/tracker/board_number=<board>`` (default a fresh folder), replacing only those boards."""
+    to the table ``<store>/tracker`` (default a fresh folder), a folder per board, replacing only those boards."""
     return _regenerate(Tables(spark, root), as_of, store or _run_dir(spark, "tracker"), boards)
 
 
 def _regenerate(t: Tables, as_of, store: str, boards=None) -> DataFrame:
-    out = _tracker_rows(t, as_of)
-    bundle = tracker.board_bundle(t.boards, _bundle_parts(t, as_of))
+    out = cut_lineage(_tracker_rows(t, as_of))  # the result and the bundle use them
+    bundle = tracker.board_bundle(t.boards, _bundle_parts(t, out))
     tracker.export_partitions(bundle, f"{store}/tracker", "board_number", boards)
     return out.select("project_id", "board_number", "project_name", "project_type", "date_meeting",
                       "date_construction", "date_opening", "construction_status", "meeting_minutes",
@@ -489,11 +540,11 @@ def owner_lookup(spark, root) -> DataFrame:
     return tracker.owner_lookup(t.boards, t.contacts)
 
 
-def _bundle_parts(t: Tables, as_of=AS_OF) -> dict[str, DataFrame]:
-    rows = _tracker_rows(t, as_of)
+def _bundle_parts(t: Tables, rows: DataFrame) -> dict[str, DataFrame]:
     projects = t.projects.select("project_id", "board_number")
     slots = tracker.meeting_slots(t.history)
     return {
+        "header": tracker.workbook_headers(t.boards, t.boards).select("board_number", "header.*"),
         "tracker_rows": tracker.with_past_minutes(rows, t.history),
         "commitments": status.latest_commitment(t.commitments).join(projects, "project_id"),
         "basic_info": tracker.carry_forward_info(t.form_basic, rows.select("project_id")).join(projects, "project_id"),
@@ -504,10 +555,10 @@ def _bundle_parts(t: Tables, as_of=AS_OF) -> dict[str, DataFrame]:
 
 
 def board_bundle(spark, root, as_of=AS_OF) -> DataFrame:
-    """One nested export record per board, part and bounded chunk: tracker rows, commitments, headings,
-    contacts."""
+    """One nested export record per board, part and bounded chunk: header, tracker rows, commitments,
+    headings, contacts.  The header asks for this month's minutes and has no meeting date yet."""
     t = Tables(spark, root)
-    return tracker.board_bundle(t.boards, _bundle_parts(t, as_of))
+    return tracker.board_bundle(t.boards, _bundle_parts(t, cut_lineage(_tracker_rows(t, as_of))))
 
 
 def partitioned_export(spark, root, boards=None, out_dir=None, by="board_number") -> DataFrame:
@@ -522,16 +573,30 @@ def partitioned_export(spark, root, boards=None, out_dir=None, by="board_number"
     return tracker.export_partitions(rows, out_dir, by, boards)
 
 
-def cell_placement(spark, root) -> DataFrame:
-    """Tracker values of each board's projects placed in the workbook layout."""
+def cell_placement(spark, root, form=FORM) -> DataFrame:
+    """The current values of all projects placed in their board's monthly table, by the form's own layout.
+
+    What one workbook has no room for stands in the next one.
+    """
+    t = Tables(spark, root)
+    snap = history.current_snapshot(t.history).drop("board_number", "project_name")
+    rows = t.projects.select("project_id", "board_number", "project_name", "project_type").join(snap, "project_id", "left")
+    records = rows.select("board_number", "project_id", F.struct(*rows.columns).alias("monthly"))
+    return workbooks.form_cells(records, tracker.workbook_headers(t.boards, rows), t.form_layouts.where("part in ('monthly', 'header')"), form)
+
+
+def tracker_workbooks(spark, root, form=FORM, as_of=AS_OF, store=None) -> DataFrame:
+    """Every cell of the boards' next monthly workbooks, which are written below ``<store>/workbooks``.
+
+    Values stand where the form's layout has them, so that a harvest reads the same values back.
+    """
     t = Tables(spark, root)
-    snap = history.snapshot_columns(t.history, ["date_construction", "date_opening", "construction_status",
-                                                "pre_tender_complete", "post_tender_complete"]).select(
-        "project_id", "date_meeting", "date_construction", "date_opening", "construction_status",
-        "pre_tender_complete", "post_tender_complete")
-    rows = t.projects.select("project_id", "board_number", "project_name", "project_type").join(
-        snap, "project_id", "left")
-    return tracker.cell_placement(rows)
+    rows = cut_lineage(_tracker_rows(t, as_of))
+    records = tracker.workbook_records(rows, history.current_snapshot(t.history), t.projects, tracker.carry_forward_info(t.form_basic, rows))
+    cells = cut_lineage(workbooks.form_cells(records, tracker.workbook_headers(t.boards, rows), t.form_layouts, form))
+    store = store or _run_dir(spark, "forms")
+    write_version(workbooks.write_workbooks(cells, f"{store}/workbooks", workbook_rows.VERSION_CELL, form), f"{store}/written")
+    return cells
 
 
 # ---------------------------------------------------------------- quality

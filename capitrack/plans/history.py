@@ -138,7 +138,7 @@ def snapshot_sync(history: DataFrame, cutoff) -> DataFrame:
     return sync_actions(target, source, ["project_id"], [c for c in history.columns if c != "project_id"])
 
 
-def row_versions(history: DataFrame) -> DataFrame:
+def row_versions(history: DataFrame, first_harvest=None) -> DataFrame:
     """Superseded and current versions of each project's snapshot row, by harvest date.
 
     The snapshot at harvest date h is built from rows harvested on or before
@@ -147,10 +147,11 @@ def row_versions(history: DataFrame) -> DataFrame:
     exactly on h when the project has one, and otherwise the row chosen
     before; rows with a NULL harvest are chosen until the first dated one.
     So versions come from one pass per (project, harvest) instead of a
-    snapshot per harvest date.
+    snapshot per harvest date.  ``first_harvest`` is the first day of the
+    whole history, where ``history`` holds only some projects.
     """
     spark = history.sparkSession
-    first_h = history.agg(F.min("date_harvest")).first()[0]
+    first_h = first_harvest or history.agg(F.min("date_harvest")).first()[0]
     history = with_digest(history)
     inner = [F.col("date_meeting").desc_nulls_last(), F.col("seq").desc_nulls_last(), F.col(DIGEST).desc()]
     dated = first_per_key(history.where(F.col("date_harvest").isNotNull()),

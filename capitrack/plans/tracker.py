@@ -11,9 +11,11 @@ from capitrack.functions.text import board_text, clean_email
 from capitrack.operators.columns import conform
 from capitrack.operators.relational import coalesce_join
 from capitrack.operators.reshape import nest_in_chunks, null_row_if_empty
-from capitrack.operators.windows import first_per_key, number_rows_spread
+from capitrack.operators.windows import first_per_key
+from capitrack.plans.harvest import MINUTES_PLACEHOLDER
 from capitrack.plans.history import DIGEST, with_digest
 from capitrack.plans.status import MILESTONES, latest_commitment
+from capitrack.sources.store import value_part, write_parts
 
 # Project types summed into each funding bucket; every other type, NULL included, is "other".
 CONSTRUCTION_TYPES = ["Addition", "New Construction", "Purchase", "Retrofit"]
@@ -22,6 +24,7 @@ SITE_TYPES = ["Land Acquisition"]
 # Program amounts subtracted from a project's total to leave its unexplained funding.
 PROGRAM_COLUMNS = ["funding_lp", "funding_cp", "funding_fdk", "funding_cc", "funding_eo", "funding_chr"]
 SLOTS = 24
+STARTING_STATUS = "In Progress"
 
 
 def funding_by_type(projects: DataFrame) -> DataFrame:
@@ -148,7 +151,7 @@ def tracker_rows(included: DataFrame, snapshot: DataFrame, projects: DataFrame,
     out = (with_buckets.join(snap, "project_id", "left")
            .join(approvals.select("project_id", "pre_tender_complete", "post_tender_complete"), "project_id", "left")
            .join(err, "project_id", "left")
-           .withColumn("construction_status", F.lit("In Progress"))
+           .withColumn("construction_status", F.lit(STARTING_STATUS))
            .withColumn("meeting_minutes", F.lit(None).cast("string")))
     return conform(out, TRACKER_COLUMNS)
 
@@ -173,12 +176,13 @@ def owner_lookup(boards: DataFrame, contacts: DataFrame) -> DataFrame:
             .select("board_number", "board_name", "analyst", "analyst_email", "manager", "manager_email"))
 
 
-def board_bundle(boards: DataFrame, parts: dict[str, DataFrame], chunk_rows: int = 1000) -> DataFrame:
+def board_bundle(boards: DataFrame, parts: dict[str, DataFrame], chunk_rows: int = 1000,
+                 short=("header", "headings", "general_minutes", "contacts")) -> DataFrame:
     """Nested export records per board: one record per (board, part, chunk) of at most ``chunk_rows`` rows.
 
     Each part is a table with ``board_number``; a board with no rows in a
     part gets one all-NULL row so every record has the same shape.  The board
-    label is ``<number> - <name>``.
+    label is ``<number> - <name>``.  Parts named in ``short`` have few rows per board; the others' rows are numbered by many tasks.
     """
     label = boards.select("board_number", F.concat(board_text("board_number"), F.lit(" - "),
                                                     F.col("board_name")).alias("label"))
@@ -190,7 +194,7 @@ def board_bundle(boards: DataFrame, parts: dict[str, DataFrame], chunk_rows: int
         # A total order over the row's columns keeps chunk membership the same on every run.
         order = [F.col(f"`{f.name}`").asc_nulls_last() for f in df.schema.fields
                  if f.name in cols and f.dataType.typeName() != "map"]
-        nested = nest_in_chunks(df, ["board_number"], order, "rows", chunk_rows, spread=True)
+        nested = nest_in_chunks(df, ["board_number"], order, "rows", chunk_rows, spread=name not in short)
         full = (label.join(nested, "board_number", "left")
                 .select("board_number", "label", F.lit(name).alias("part"),
                         F.coalesce("chunk", F.lit(0)).alias("chunk"),
@@ -199,50 +203,38 @@ def board_bundle(boards: DataFrame, parts: dict[str, DataFrame], chunk_rows: int
     return out
 
 
-def export_partitions(rows: DataFrame, out_path: str, key: str = "board_number", chosen=None) -> DataFrame:
-    """Write one folder per key value, replacing only the chosen partitions.
+def export_partitions(rows: DataFrame, table: str, key: str = "board_number", chosen=None) -> DataFrame:
+    """Store ``rows`` as a table with one folder per value of ``key``, replacing only the ``chosen`` values' parts.
 
-    Partitions of keys not chosen keep their earlier content.  Each key's
-    rows are gathered for writing, and a key too large for one task is split
-    by size into several files.  Returns the row count written per chosen
-    key, read back from the written folders with the key's own type.
+    Other values keep their earlier rows, and a chosen value without rows has none afterwards.  Without ``chosen``
+    the whole table is replaced.  Returns the row count written per value; the table reads back with ``read_latest``.
     """
-    spark = rows.sparkSession
-    data = rows if chosen is None else rows.where(F.col(key).isin(*chosen))
-    (data.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(key).parquet(out_path))
-    back = spark.read.schema(data.schema).parquet(out_path)
+    replaced = None
     if chosen is not None:
-        back = back.where(F.col(key).isin(*chosen))
-    else:
-        back = back.join(data.select(key).distinct(), key, "left_semi")
-    return back.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+        values = rows.sparkSession.createDataFrame([(str(c),) for c in chosen], "value string").select(
+            F.col("value").cast(rows.schema[key].dataType).alias(key))
+        replaced = {r[0] for r in values.select(value_part(key)).collect()}
+        rows = rows.where(F.col(key).isin(*chosen))
+    return write_parts(rows, table, value_part(key), replaced=replaced).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Where tracker values go in a board's workbook: sheet, first data row, row capacity, and
-# the column order of the monthly table.
-TRACKER_LAYOUT = {
-    "sheet": "Monthly",
-    "first_row": 8,
-    "capacity": 200,
-    "columns": ["project_id", "project_name", "project_type", "date_meeting", "date_construction",
-                "date_opening", "construction_status", "pre_tender_complete", "post_tender_complete"],
-}
+def workbook_records(rows: DataFrame, snapshot: DataFrame, projects: DataFrame, info: DataFrame) -> DataFrame:
+    """Tracker rows as the board workbooks hold them: ``monthly`` and ``basic_project_info`` fields per project.
 
-
-def cell_placement(rows: DataFrame, layout: dict = TRACKER_LAYOUT) -> DataFrame:
-    """Each tracker value's sheet, row and column in its board's workbook.
-
-    Rows are placed in project order from ``first_row``; a board's rows past
-    the layout's capacity are kept with ``placed`` FALSE and no row number,
-    so nothing is silently lost.
+    Monthly fields that the tracker rows lack come from the current snapshot, and every project starts as in progress.
     """
-    idx = number_rows_spread(rows, ["board_number"], [F.col("project_id")], "_i")
-    fits = F.col("_i") <= layout["capacity"]
-    entries = [F.struct(F.lit(i + 1).alias("col"), F.lit(c).alias("column_name"),
-                        F.col(c).cast("string").alias("value"))
-               for i, c in enumerate(layout["columns"])]
-    return idx.select(
-        "board_number", "project_id", F.lit(layout["sheet"]).alias("sheet"),
-        F.when(fits, F.col("_i") + layout["first_row"] - 1).alias("row"),
-        fits.alias("placed"), F.inline(F.array(*entries)))
+    lacking = [c for c in snapshot.columns if c not in rows.columns and c != "record_status"]
+    latest = snapshot.select(F.col("project_id").alias("known"), F.struct(F.lit(STARTING_STATUS).alias("record_status"), *lacking).alias("latest"))
+    monthly = F.struct(*rows.columns, F.lit(STARTING_STATUS).alias("record_status"), *[F.col(f"latest.{c}") for c in lacking])
+    basic = projects.join(info.select("project_id", "sign_installed"), "project_id", "left").select(
+        F.col("project_id").alias("project"), F.struct(*projects.columns, "sign_installed").alias("basic_project_info"))
+    return (rows.join(latest, F.col("project_id") == F.col("known"), "left").select("board_number", "project_id", monthly.alias("monthly"))
+            .join(basic, F.col("project_id") == F.col("project"), "left").drop("project"))
+
+
+def workbook_headers(boards: DataFrame, included: DataFrame) -> DataFrame:
+    """``header`` fields of every board in ``included``: its label, and minutes still to be written; the rest is empty."""
+    label = F.when(F.col("board_name").isNotNull(), F.concat(board_text("board_number"), F.lit(" - "), F.col("board_name")))
+    return included.select("board_number").distinct().join(boards, "board_number", "left").select("board_number", F.struct(
+        label.alias("board_number_name"), F.lit(None).cast("date").alias("date_meeting"),
+        F.lit(MINUTES_PLACEHOLDER).alias("meeting_minutes_general_current")).alias("header"))

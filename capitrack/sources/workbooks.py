@@ -12,11 +12,13 @@ over a known list of columns, and joins on the workbook's path.
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capitrack.operators.windows import number_rows_spread
 from capitrack.sources import xlsx
 
 CELL_SCHEMA = "path string, sheet string, row int, col int, value string, kind string, error string"
@@ -37,11 +39,18 @@ def list_files(spark, folder: str, glob: str = "*.xlsx") -> DataFrame:
                         F.col("modificationTime").alias("mtime"), "length")
 
 
+def _located(path: str):
+    """The file system and inner path of a URI that pyarrow knows (``hdfs://``, ``s3://``, ``file:``) or of a mounted path."""
+    from pyarrow import fs
+    if "://" not in path:  # Spark lists local files as file:/...
+        path = "file://" + (path.removeprefix("file:") if path.startswith("file:") else quote(path))
+    return fs.FileSystem.from_uri(path)
+
+
 def _open_bytes(path: str) -> bytes:
-    """Read a file from a URI that pyarrow knows (``hdfs://``, ``s3://``, ``file://``) or a mounted path."""
-    if "://" in path:
-        from pyarrow import fs
-        filesystem, inner = fs.FileSystem.from_uri(path)
+    """Read a file from a URI or a mounted path."""
+    if ":/" in path:
+        filesystem, inner = _located(path)
         with filesystem.open_input_stream(inner) as f:
             return f.read()
     with open(path, "rb") as f:
@@ -236,3 +245,72 @@ def form_extract(cells: DataFrame, layout: DataFrame, version_cell: tuple[str, i
     body = form_table(cells, versions, layout, table, columns)
     return body.join(head.drop("form_version"), "path", "left").select(
         "path", "form_version", *fields, "row", *columns)
+
+
+# ---------------------------------------------------------------- new workbooks
+
+def _value_in_form(place, row: Column, value: Column, kind: str) -> Column:
+    """One cell: where it stands, and its value in the column of its type."""
+    number = kind not in ("string", "date")
+    typed = {"value_text": ("string", kind == "string"), "value_number": ("double", number), "value_date": ("date", kind == "date")}
+    return F.struct(F.lit(place.sheet).alias("sheet"), row.cast("int").alias("row"), F.lit(place.col).alias("col"), F.lit(place.name).alias("name"),
+                    *[(value if own else F.lit(None)).cast(t).alias(name) for name, (t, own) in typed.items()])
+
+
+def _cells_of(rows: DataFrame, places, row_of, *keys: str) -> DataFrame:
+    """Filled cells of all ``places`` whose field ``rows`` has, in a struct column named like the place's part."""
+    cells = []
+    for p in places:
+        fields = {f.name: f.dataType.typeName() for f in rows.schema[p.part].dataType.fields}
+        if p.name in fields:
+            cells.append(_value_in_form(p, row_of(p), F.col(f"{p.part}.`{p.name}`"), fields[p.name]))
+    return rows.select(*keys, F.inline(F.array(*cells))).where("value_text != '' or value_number is not null or value_date is not null")
+
+
+def form_cells(rows: DataFrame, headers: DataFrame, layout: DataFrame, form: str, main: str = "monthly") -> DataFrame:
+    """Place records in new workbooks of a ``form``: the inverse of :func:`form_extract`.
+
+    ``rows`` has ``board_number``, ``project_id`` and a struct per table of the form, named like the ``part`` in
+    ``layout``, with its fields; ``headers`` has ``board_number`` and a struct ``header``.  A board's records stand in order of
+    ``project_id``, one per row.  What the table ``main`` has no room for goes on in workbook 2, 3
+    and so on, each with its own header.  Fields that the form or the records lack stay empty.
+    """
+    places = layout.where(F.col("form") == form).collect()  # as many as the form has fields
+    if not places:
+        raise ValueError(f"the layout has no form {form!r}")
+    room = min([p.row_to - p.row_from + 1 for p in places if p.part == main and p.row_to is not None], default=1 << 30)
+    numbered = number_rows_spread(rows, ["board_number"], [F.col("project_id")], "n")
+    placed = numbered.withColumns({"workbook": (F.floor((F.col("n") - 1) / room) + 1).cast("int"), "at": (F.col("n") - 1) % room})
+    body = _cells_of(placed, [p for p in places if p.part != HEADER], lambda p: F.col("at") + p.row_from,
+                     "board_number", "workbook", "project_id")
+    books = placed.select("board_number", "workbook").distinct().join(headers, "board_number").withColumn("project_id", F.lit(None).cast("string"))
+    head = _cells_of(books, [p for p in places if p.part == HEADER], lambda p: F.lit(p.row_from), "board_number", "workbook", "project_id")
+    return head.union(body).select("board_number", "workbook", "sheet", "row", "col", "project_id", "name", "value_text",
+                                   "value_number", "value_date")
+
+
+def _save_bytes(path: str, data: bytes) -> None:
+    """Write a file to a URI or a mounted path; a repeated task writes the same file again."""
+    filesystem, inner = _located(path)
+    filesystem.create_dir(inner.rpartition("/")[0], recursive=True)
+    with filesystem.open_output_stream(inner) as f:
+        f.write(data)
+
+
+def write_workbooks(cells: DataFrame, folder: str, version_cell: tuple[str, int, int], form: str) -> DataFrame:
+    """Write the cells of :func:`form_cells` as ``<folder>/<board>-<workbook>.xlsx``; returns each file's path and size.
+
+    Each task writes its own workbooks, whose size the form bounds.  The form's name goes into ``version_cell``.
+    """
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        values = [(*version_cell, form)]
+        for r in pdf.itertuples():
+            number = None if pd.isna(r.value_number) else int(r.value_number) if r.value_number.is_integer() else r.value_number
+            values.append((r.sheet, r.row, r.col, r.value_text if r.value_text is not None else number if number is not None else r.value_date))
+        board, workbook = pdf["board_number"].iat[0], int(pdf["workbook"].iat[0])
+        path, data = f"{folder}/{board}-{workbook}.xlsx", xlsx.write_cells(values)
+        _save_bytes(path, data)
+        return pd.DataFrame({"board_number": [board], "workbook": [workbook], "path": [path], "bytes": [len(data)]})
+
+    board = cells.schema["board_number"].dataType.simpleString()
+    return cells.groupBy("board_number", "workbook").applyInPandas(write, f"board_number {board}, workbook int, path string, bytes long")

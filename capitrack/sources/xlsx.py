@@ -1,4 +1,4 @@
-"""Decode the cells of one ``.xlsx`` workbook: the per-file step of reading a folder of workbooks.
+"""Read and write the cells of one ``.xlsx`` workbook: the per-file step of a folder of workbooks.
 
 An ``.xlsx`` file is a zip of XML parts: ``xl/workbook.xml`` names the
 sheets, ``xl/_rels/workbook.xml.rels`` says which part holds each sheet,
@@ -10,11 +10,13 @@ are numbers, spreadsheet serials), ``b`` boolean, ``e`` error.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
 import zipfile
 from xml.etree import ElementTree as ET
+from xml.sax.saxutils import escape, quoteattr
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -83,3 +85,55 @@ def read_cells(data: bytes, sheet_pattern: str | None = None):
                 if m is None or value is None:
                     continue
                 yield sheet, int(m.group(2)), column_number(m.group(1)), value, kind
+
+
+def column_letters(n: int) -> str:
+    """1 -> ``A``, 27 -> ``AA``."""
+    letters = ""
+    while n:
+        n, last = divmod(n - 1, 26)
+        letters = chr(65 + last) + letters
+    return letters
+
+
+def _cell(row: int, col: int, value) -> str:
+    ref = f"{column_letters(col)}{row}"
+    if isinstance(value, str):
+        return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(value, {chr(13): "&#13;"})}</t></is></c>'
+    if isinstance(value, dt.date):  # a serial number, shown by style 1 as a date
+        return f'<c r="{ref}" s="1"><v>{(value - dt.date(1899, 12, 30)).days}</v></c>'
+    return f'<c r="{ref}"><v>{value!r}</v></c>'
+
+
+def write_cells(cells) -> bytes:
+    """A workbook with the ``(sheet, row, col, value)`` cells; values are text, numbers or dates."""
+    sheets: dict[str, dict[int, list]] = {}
+    for sheet, row, col, value in sorted(cells, key=lambda c: c[:3]):
+        sheets.setdefault(sheet, {}).setdefault(row, []).append(_cell(row, col, value))
+    main, rel, pkg = (f'xmlns="{ns.strip("{}")}"' for ns in (MAIN, REL, PKG_REL))
+    kind = REL.strip("{}")
+    office = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+    parts = {f"xl/worksheets/sheet{i}.xml": f"<worksheet {main}><sheetData>" + "".join(
+        f'<row r="{r}">{"".join(cs)}</row>' for r, cs in rows.items()) + "</sheetData></worksheet>"
+        for i, rows in enumerate(sheets.values(), 1)}
+    types = "".join(f'<Override PartName="/{part}" ContentType="{office}.worksheet+xml"/>' for part in parts)
+    links = "".join(f'<Relationship Id="rId{i}" Type="{kind}/worksheet" Target="worksheets/sheet{i}.xml"/>'
+                    for i in range(1, len(sheets) + 1))
+    named = "".join(f'<sheet name={quoteattr(name)} sheetId="{i}" r:id="rId{i}"/>' for i, name in enumerate(sheets, 1))
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("[Content_Types].xml", '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+                   '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+                   f'<Override PartName="/xl/workbook.xml" ContentType="{office}.sheet.main+xml"/>'
+                   f'<Override PartName="/xl/styles.xml" ContentType="{office}.styles+xml"/>{types}</Types>')
+        z.writestr("_rels/.rels", f'<Relationships {pkg}><Relationship Id="rId1" Type="{kind}/officeDocument" '
+                                  'Target="xl/workbook.xml"/></Relationships>')
+        z.writestr("xl/workbook.xml", f'<workbook {main} {rel.replace("xmlns", "xmlns:r")}><sheets>{named}</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships {pkg}>{links}<Relationship Id="rIdS" Type="{kind}/styles" '
+                                                 'Target="styles.xml"/></Relationships>')
+        z.writestr("xl/styles.xml", f'<styleSheet {main}><fonts count="1"><font/></fonts><fills count="1"><fill/></fills>'
+                   '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs><cellXfs count="2"><xf/>'
+                   '<xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>')
+        for part, xml in parts.items():
+            z.writestr(part, xml)
+    return out.getvalue()

@@ -3,37 +3,31 @@
 The snapshot is a stateful streaming aggregation: Spark's state store keeps
 each project's best row, and every micro-batch merges the changed projects
 into a new snapshot version.  The incremental harvest stages the monthly
-form rows as they arrive and, after every micro-batch, folds everything
-staged so far into history folder by folder, writing history and snapshot
-versions.
-Both checkpoint their progress in the shared folder, so a restart resumes
-without loss or double counting, and both name their outputs by batch id,
-so replaying a batch rewrites the same version with the same rows.
+form rows as they arrive and, after every micro-batch, folds the projects
+that these rows concern, folder by folder, into history and snapshot.
+Tables are kept in parts by project, and a batch rewrites only the parts it
+touches.  Both checkpoint their progress in the shared folder, so a restart
+resumes without loss or double counting, and a replayed batch gives a
+version with the same rows.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from capitrack.functions.dates import epoch_day, folder_date, parse_form_date
+from capitrack.functions.text import board_from_file, file_name
 from capitrack.operators.windows import row_digest
-from capitrack.plans.harvest import assemble_upload, gate_upload, prepare_upload, upload_for_history
+from capitrack.plans.harvest import assemble_upload, prepare_upload, upload_for_history
 from capitrack.plans.history import CARRIED_FIELDS, current_snapshot, merge_history, recode_cost_basis
+from capitrack.session import cut_lineage
+from capitrack.sources.store import parts_of, project_part, read_latest, stored_parts, write_parts, write_version
 from capitrack.sources.tables import Tables, schema_of
 
 
-def _read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def _stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of one stored table as a stream, whether it is a single file or a folder of part files."""
     reader = spark.readStream.schema(schema_of(name))
@@ -59,29 +53,28 @@ def snapshot_order_key(df: DataFrame) -> Column:
 
 
 def maintain_snapshot(rows: DataFrame, store: str, checkpoint: str) -> None:
-    """Keep ``{store}/snapshot/v=<batch>`` current while history rows arrive on the stream ``rows``.
+    """Keep the table ``{store}/snapshot`` current while history rows arrive on the stream ``rows``.
 
     A streaming aggregation keeps each project's best row in Spark's state
     store (``max_by`` under the snapshot order), so a batch costs its own
     rows plus the projects it touches, and a late correction replaces the
     current row whenever it ranks higher.  No watermark is set: no row is
     ever too late, and the state holds one row per project.  In update mode
-    each batch emits only the changed projects; they replace their rows of
-    the previous version in a new version named by the batch id, so a
-    replayed batch rewrites the same version with the same rows.
+    each batch emits only the changed projects; they replace their rows in
+    a new version that takes over all parts without a changed project.
     """
     cols = rows.columns
     best = rows.groupBy("project_id").agg(
         F.max_by(F.struct(*[c for c in cols if c != "project_id"]), snapshot_order_key(rows)).alias("_row"))
-    schema = rows.schema
-    spark = rows.sparkSession
+    table, spark = f"{store}/snapshot", rows.sparkSession
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        prev = _read_if_present(spark, f"{store}/snapshot/v={batch_id - 1}", schema)
-        fresh = changed.select("project_id", "_row.*").select(*cols)
-        out = fresh if prev is None else prev.join(fresh.select("project_id"), "project_id", "left_anti").unionByName(fresh)
-        out.write.mode("overwrite").parquet(f"{store}/snapshot/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("overwrite").parquet(f"{store}/snapshot_latest")
+        fresh = cut_lineage(changed.select("project_id", "_row.*").select(*cols))
+        touched = None
+        if stored_parts(spark, table) is not None:
+            touched = parts_of(fresh)
+            fresh = read_latest(spark, table, parts=touched).join(fresh.select("project_id"), "project_id", "left_anti").unionByName(fresh)
+        write_parts(fresh, table, project_part(), replaced=touched)
 
     query = (best.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -90,10 +83,8 @@ def maintain_snapshot(rows: DataFrame, store: str, checkpoint: str) -> None:
 
 def latest_snapshot(spark: SparkSession, store: str, schema) -> DataFrame:
     """The newest snapshot version written by :func:`maintain_snapshot` (empty before the first batch)."""
-    latest = _read_if_present(spark, f"{store}/snapshot_latest", "version long")
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{store}/snapshot/v={latest.first()[0]}")
+    latest = read_latest(spark, f"{store}/snapshot")
+    return spark.createDataFrame([], schema) if latest is None else latest
 
 
 def snapshot_stream(spark: SparkSession, root: str, store: str, files_per_batch: int | None = None) -> DataFrame:
@@ -109,24 +100,46 @@ def harvest_from_stream(rows: DataFrame, headers: DataFrame, basic: DataFrame, h
                         store: str, checkpoint: str) -> None:
     """Fold streamed monthly form rows into history after every micro-batch.
 
-    Each batch is staged under its batch id; then all rows staged so far are
-    folded folder by folder into the stored ``history`` and written as
-    history and snapshot versions named by the batch id.  A folder whose rows
-    are split over several batches is folded again when the rest arrives, so
-    the versions after the last batch do not depend on the split, and a
-    replayed batch rewrites its own staging and versions with the same rows.
+    Each batch is staged under its batch id.  Then the projects it concerns are folded again, folder by
+    folder, from their stored ``history`` and all their staged rows; other projects stay as they are.  A batch
+    concerns the projects of its rows and those of workbooks whose meeting date it changes (undated ones,
+    dated by their board's other workbooks).  The first batch, and one that brings an earlier first folder, folds all.  So the
+    versions after the last batch do not depend on how rows were split, and a replayed batch changes nothing.
     """
     spark = rows.sparkSession
-    schema = rows.schema
+    staging, base, table = f"{store}/staged", f"{store}/stored_history", f"{store}/history"
+    staged_schema = StructType([*rows.schema.fields]).add("batch", "long").add("part", "string")
 
     def stage_and_fold(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/staged/batch={batch_id}")
-        staged = spark.read.schema(schema).parquet(f"{store}/staged")
-        uploads = _dated_uploads(staged, headers, basic, history)
-        fold_by_folder(uploads, history).write.mode("overwrite").parquet(f"{store}/history/v={batch_id}")
-        stored = spark.read.parquet(f"{store}/history/v={batch_id}")
-        current_snapshot(stored.drop("event_id")).write.mode("overwrite").parquet(f"{store}/snapshot/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("overwrite").parquet(f"{store}/latest")
+        batch.withColumn("part", project_part()).write.mode("overwrite").partitionBy("part").parquet(f"{staging}/batch={batch_id}")
+        if stored_parts(spark, base) is None:
+            write_parts(history, base, project_part())
+            write_version(history.groupBy("board_number").agg(F.max("date_meeting").alias("latest")), f"{store}/board_latest")
+        staged = spark.read.schema(staged_schema).parquet(staging)
+        dates = cut_lineage(_workbook_dates(staged, headers, basic, read_latest(spark, f"{store}/board_latest")))
+        first = dates.agg(F.min("folder")).first()[0]
+        known = read_latest(spark, f"{store}/workbook_dates", dates.schema)
+        own, own_basic, touched, kept, kept_snapshot = staged, basic, None, None, None
+        if known is not None and known.agg(F.min("folder")).first()[0] == first:
+            changed = dates.join(known, ["path", "date_meeting"], "left_anti").select("path")
+            concerned = cut_lineage(staged.where(F.col("batch") == batch_id).select("project_id")
+                                    .union(staged.join(changed, "path", "left_semi").select("project_id"))
+                                    .union(basic.join(changed, "path", "left_semi").select("project_id")).distinct())
+            touched = parts_of(concerned)
+            own, own_basic = (df.join(concerned, "project_id", "left_semi") for df in (staged.where(F.col("part").isin(*touched)), basic))
+            kept, kept_snapshot = (read_latest(spark, t, parts=touched).join(concerned, "project_id", "left_anti")
+                                   for t in (table, f"{store}/snapshot"))
+        before = read_latest(spark, base, parts=touched)
+        if kept is not None:
+            before = before.join(concerned, "project_id", "left_semi")
+        uploads = _dated_uploads(own.drop("batch", "part"), headers, own_basic, dates, history.schema)
+        folded = cut_lineage(fold_by_folder(uploads, before, first))
+        current = current_snapshot(folded.drop("event_id"))
+        write_parts(folded if kept is None else kept.unionByName(folded), table, project_part(), replaced=touched)
+        write_parts(current if kept is None else kept_snapshot.unionByName(current), f"{store}/snapshot", project_part(),
+                    replaced=touched)
+        # Last, so that a batch cut short before finds the same changes again.
+        write_version(dates, f"{store}/workbook_dates")
 
     query = (rows.writeStream.foreachBatch(stage_and_fold).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -135,36 +148,33 @@ def harvest_from_stream(rows: DataFrame, headers: DataFrame, basic: DataFrame, h
 
 def latest_history(spark: SparkSession, store: str) -> DataFrame | None:
     """The newest history version written by :func:`harvest_from_stream`, or None before any batch."""
-    latest = _read_if_present(spark, f"{store}/latest", "version long")
-    if latest is None:
-        return None
-    return spark.read.parquet(f"{store}/history/v={latest.first()[0]}")
+    return read_latest(spark, f"{store}/history")
 
 
-def _dated_uploads(rows: DataFrame, headers: DataFrame, basic: DataFrame, history: DataFrame) -> DataFrame:
-    """Upload rows of every folder, dated as that folder's harvest would date them.
+def _workbook_dates(rows: DataFrame, headers: DataFrame, basic: DataFrame, board_latest: DataFrame) -> DataFrame:
+    """``path``, ``folder`` and ``date_meeting`` of every workbook with rows, as its folder's harvest would date it.
 
     An undated workbook takes its board's latest meeting in history as it
     stands before the folder is merged: the stored history's latest meeting
     or any form-dated meeting of an earlier folder, whichever is later
     (fallback dates never exceed that maximum, so they cannot raise it).
     """
-    assembled = assemble_upload(headers, rows, basic)
-    gated_form = gate_upload(assembled, headers, history.limit(0))
-    folder_max = (gated_form.groupBy("board_number", "date_harvest").agg(F.max("date_meeting").alias("_m"))
-                  .withColumn("_day", epoch_day("date_harvest")))
-    w = Window.partitionBy("board_number").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
-    earlier = folder_max.withColumn("_earlier", F.max("_m").over(w)).select("board_number", "date_harvest", "_earlier")
-    stored = history.groupBy("board_number").agg(F.max("date_meeting").alias("_stored"))
-    saved = headers.where(F.col("error_count").isNotNull()).select("path")
-    up = (assembled.join(saved, "path", "left_semi")
-          .withColumn("_form", parse_form_date("date_meeting"))
-          .join(earlier, ["board_number", "date_harvest"], "left")
-          .join(stored, "board_number", "left")
-          .withColumn("date_meeting", F.coalesce("_form", F.greatest("_earlier", "_stored")))
-          .where(F.col("date_meeting").isNotNull())
-          .drop("_form", "_earlier", "_stored"))
-    return upload_for_history(up, history.schema)
+    filled = rows.select("path", "project_id").union(basic.select("path", "project_id")).where("length(project_id) != 1").select("path")
+    saved = headers.where("error_count is not null").join(filled, "path", "left_semi").select(
+        "path", board_from_file(file_name("path")).alias("board_number"), folder_date("path").alias("folder"),
+        parse_form_date("date_meeting").alias("form"))
+    w = Window.partitionBy("board_number").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    folders = saved.groupBy("board_number", "folder").agg(F.max("form").alias("m")).withColumn("day", epoch_day("folder"))
+    earlier = folders.select("board_number", "folder", F.max("m").over(w).alias("earlier"))
+    return (saved.join(earlier, ["board_number", "folder"], "left").join(board_latest, "board_number", "left")
+            .select("path", "folder", F.coalesce("form", F.greatest("earlier", "latest")).alias("date_meeting"))
+            .where("date_meeting is not null"))
+
+
+def _dated_uploads(rows: DataFrame, headers: DataFrame, basic: DataFrame, dates: DataFrame, schema) -> DataFrame:
+    """Upload rows of all workbooks in ``dates``, with these dates."""
+    assembled = assemble_upload(headers, rows, basic).drop("date_meeting")
+    return upload_for_history(assembled.join(dates.select("path", "date_meeting"), "path"), schema)
 
 
 def _fold_project(columns, first_folder):
@@ -195,7 +205,7 @@ def _fold_project(columns, first_folder):
     return fold
 
 
-def fold_by_folder(uploads: DataFrame, history: DataFrame) -> DataFrame:
+def fold_by_folder(uploads: DataFrame, history: DataFrame, first) -> DataFrame:
     """History after merging each harvest folder's uploads in ascending folder order.
 
     Equals running :func:`merge_history` once per folder with ``as_of`` the
@@ -203,6 +213,7 @@ def fold_by_folder(uploads: DataFrame, history: DataFrame) -> DataFrame:
     fold runs as one grouped pass: each project's stored rows and uploads
     are folded in one task (a project's timeline is bounded by its meetings
     and harvests), instead of rewriting all of history once per folder.
+    ``first`` is the first folder of all projects' uploads.
     """
     cols = history.columns
     stored = history.select(*cols).withColumn("_digest", row_digest(history.select(*cols)))
@@ -210,7 +221,6 @@ def fold_by_folder(uploads: DataFrame, history: DataFrame) -> DataFrame:
     up = uploads.select(*cols)
     up = (up.withColumn("_digest", row_digest(up)).withColumn("_kind", F.lit(1))
           .withColumn("_folder", F.col("date_harvest")))
-    first = uploads.agg(F.min("date_harvest")).first()[0]
     both = stored.unionByName(up)
     schema = history.select(*cols).withColumn("_n", F.lit(0).cast("long")).schema
     folded = both.groupBy("project_id").applyInPandas(_fold_project(cols, first), schema)
@@ -230,10 +240,12 @@ def incremental_harvest(spark: SparkSession, root: str, store: str, files_per_ba
     rows = _stream_table(spark, root, "form_rows", files_per_batch)
     harvest_from_stream(rows, t.form_headers, t.form_basic, t.history, store, f"{store}/checkpoints/form_rows")
     out = latest_history(spark, store)
-    if out is None:
-        nothing = _dated_uploads(spark.createDataFrame([], schema_of("form_rows")), t.form_headers, t.form_basic,
-                                 t.history)
-        out = fold_by_folder(nothing, t.history)
+    if out is None:  # no row has arrived yet; basic information alone counts too
+        nothing = spark.createDataFrame([], schema_of("form_rows"))
+        latest = t.history.groupBy("board_number").agg(F.max("date_meeting").alias("latest"))
+        dates = _workbook_dates(nothing, t.form_headers, t.form_basic, latest)
+        uploads = _dated_uploads(nothing, t.form_headers, t.form_basic, dates, t.history.schema)
+        out = fold_by_folder(uploads, t.history, dates.agg(F.min("folder")).first()[0])
     return out
 
 

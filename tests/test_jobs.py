@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from capitrack import jobs
 from capitrack.plans import funding, harvest, history, quality, reports, tracker
+from capitrack.sources.store import read_latest
 from capitrack.sources.tables import Tables
 from capitrack.streaming import harvest_stream
 from tests.conftest import data_root
@@ -76,7 +77,7 @@ def test_export_replaces_only_chosen_boards(spark, scratch):
     chosen = boards[:2]
     changed = rows.where(F.col("board_number").isin(*chosen)).withColumn("meeting_minutes", F.lit("new"))
     tracker.export_partitions(changed, out, chosen=chosen)
-    back = spark.read.parquet(out)
+    back = read_latest(spark, out)
     assert back.where(F.col("board_number").isin(*chosen) & (F.col("meeting_minutes") != "new")).count() == 0
     assert back.where(~F.col("board_number").isin(*chosen)).count() == rows.where(
         ~F.col("board_number").isin(*chosen)).count()
@@ -111,7 +112,7 @@ def test_harvest_run_is_repeatable(spark, scratch):
 
 def test_bundles_are_bounded_and_complete(spark):
     t = Tables(spark, root("sf0.01"))
-    parts = jobs._bundle_parts(t)
+    parts = jobs._bundle_parts(t, jobs._tracker_rows(t))
     bundle = tracker.board_bundle(t.boards, parts, chunk_rows=5)
     sizes = bundle.select(F.size(F.from_json("rows_json", "array<string>")).alias("n"))
     assert sizes.agg(F.max("n")).first()[0] <= 5

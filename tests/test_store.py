@@ -1,4 +1,4 @@
-"""Stored tables: versions, key checks before writing, upserts, and the jobs' storing steps."""
+"""Stored tables: versions, parts, key checks, upserts, and the jobs' storing steps."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from capitrack import jobs
-from capitrack.plans import harvest, history
+from capitrack.plans import harvest, history, tracker
 from capitrack.sources import store
 from capitrack.sources.tables import Tables
 from tests.conftest import data_root
@@ -35,7 +35,60 @@ def test_versions_and_key_refusal(spark, scratch):
     with pytest.raises(ValueError):
         store.write_version(null_key, table, ["k"])
     assert same_rows(store.read_latest(spark, table, one.schema), one)
-    assert len([d for d in os.listdir(table) if d.startswith("v=")]) == 1
+    assert spark.read.parquet(f"{table}/latest").count() == 1
+
+
+def test_parts_are_replaced_one_by_one(spark, scratch):
+    """Only chosen parts change, one without rows becomes empty, and old versions stay readable."""
+    table = f"{scratch}/t"
+    first = spark.createDataFrame([("a", 1), ("b", 2), ("c d", 3), (None, 4), ("x/y=z", 5)], "k string, v int")
+    store.write_parts(first, table, store.value_part("k"))
+    assert same_rows(store.read_latest(spark, table), first) and {"a", "b", "c d"} < store.stored_parts(spark, table)
+    folders = set(os.listdir(table))
+    new = spark.createDataFrame([("a", 10)], "k string, v int")
+    store.write_parts(new, table, store.value_part("k"), ["k"], replaced={"a", "b"})
+    (added,) = [f for f in set(os.listdir(table)) - folders if f.startswith("v=")]
+    assert [f for f in os.listdir(f"{table}/{added}") if "=" in f] == ["stored_part=a"]
+    assert same_rows(store.read_latest(spark, table), first.where("v > 2").union(new))
+    assert store.read_latest(spark, table, parts={"b"}).count() == 0
+    with pytest.raises(ValueError):
+        store.write_parts(new.union(new), table, store.value_part("k"), ["k"], replaced={"a"})
+    assert store.read_latest(spark, table, parts={"a"}).collect() == new.collect()
+
+
+def test_new_columns_change_no_stored_row(spark, scratch):
+    store.write_parts(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), scratch, store.value_part("k"))
+    files = {f for _, _, names in os.walk(scratch) for f in names if f.startswith("part-")}
+    wide = store.widen(spark, scratch, [("w", "decimal(5,1)"), ("v", "int")])
+    assert sorted(map(tuple, wide.collect())) == [("a", 1, None), ("b", 2, None)]
+    assert wide.schema["w"].dataType.simpleString() == "decimal(5,1)"
+    added = {f for d, _, names in os.walk(scratch) for f in names if f.startswith("part-") and "/v=" in d and "/index/" not in d}
+    assert added <= files
+    with pytest.raises(ValueError):
+        store.widen(spark, scratch, [("v", "string")])
+
+
+def test_a_small_upload_rewrites_only_its_projects_parts(spark, scratch):
+    """The second merge of one project's row touches one part, and equals a merge into all of history."""
+    t = Tables(spark, root())
+    upload = harvest.prepare_upload(t.form_headers, t.form_rows, t.form_basic, t.history)
+    _, merged, _ = jobs._merge_stored(spark, upload.limit(0), t.history, "2026-04-01", scratch)
+    one = upload.where(F.col("project_id") == upload.agg(F.min("project_id")).first()[0])
+    before = merged.drop("event_id")
+    want = history.merge_history(one, before, "2026-04-01")
+    _, written, touched = jobs._merge_stored(spark, one, t.history, "2026-04-01", scratch)
+    assert len(touched) == 1 and written.count() < want.count()
+    assert same_rows(store.read_latest(spark, f"{scratch}/history"), want)
+
+
+def test_versions_of_newly_harvested_projects_equal_a_full_rebuild(spark, scratch):
+    h = Tables(spark, root()).history
+    days = sorted(r[0] for r in h.select("date_harvest").distinct().collect() if r[0])
+    os.makedirs(f"{scratch}/earlier")
+    h.where((F.col("date_harvest") < F.lit(days[-3])) | F.col("date_harvest").isNull()).write.parquet(f"{scratch}/earlier/history.parquet")
+    jobs.row_versions(spark, f"{scratch}/earlier", store=scratch)
+    again = jobs.row_versions(spark, root(), store=scratch, since=days[-3])
+    assert same_rows(again, jobs.row_versions(spark, root()))
 
 
 def test_upsert_inserts_and_replaces(spark, scratch):
@@ -78,8 +131,8 @@ def test_tracker_datasets_written_per_chosen_board(spark, scratch):
     rows = jobs.tracker_regeneration(spark, root())
     boards = [r.board_number for r in rows.select("board_number").distinct().limit(2).collect()]
     jobs.tracker_regeneration(spark, root(), store=scratch, boards=boards)
-    written = spark.read.parquet(f"{scratch}/tracker")
-    assert {r.board_number for r in written.select("board_number").distinct().collect()} == {float(b) for b in boards}
+    written = store.read_latest(spark, f"{scratch}/tracker")
+    assert {r.board_number for r in written.select("board_number").distinct().collect()} == set(boards)
     parts = {r.part for r in written.select("part").distinct().collect()}
     assert {"tracker_rows", "headings", "general_minutes"} <= parts
 
@@ -97,7 +150,18 @@ def test_export_per_analyst(spark, scratch):
     out = jobs.partitioned_export(spark, root(), out_dir=f"{scratch}/by_analyst", by="analyst")
     rows = jobs.tracker_rows(spark, root())
     assert out.agg(F.sum("rows")).first()[0] == rows.count()
-    assert "analyst=" in " ".join(os.listdir(f"{scratch}/by_analyst"))
+    analysts = {r.analyst or "~none" for r in out.collect()}
+    assert len(analysts) > 2 and store.stored_parts(spark, f"{scratch}/by_analyst") == analysts
+
+
+def test_a_chosen_board_without_rows_reads_back_empty(spark, scratch):
+    rows = jobs.tracker_rows(spark, root()).select("project_id", "board_number")
+    board, other = [r[0] for r in rows.select("board_number").distinct().limit(2).collect()]
+    tracker.export_partitions(rows, scratch)
+    left = rows.where(F.col("board_number") != board)
+    written = tracker.export_partitions(left, scratch, chosen=[board, other])
+    assert [r.board_number for r in written.collect()] == [other]
+    assert same_rows(store.read_latest(spark, scratch), left)
 
 
 def test_schema_evolution_and_sync_store(spark, scratch):
@@ -118,7 +182,7 @@ def test_cycle_rebuilds_the_tracker_from_the_merged_history(spark, scratch):
     snap = history.current_snapshot(merged.drop("event_id")).select("project_id", F.col("date_meeting").alias("latest"))
     assert rows.count() == jobs.active_projects(spark, root()).count()
     assert rows.join(snap, "project_id").where("not date_meeting <=> latest").count() == 0
-    assert spark.read.parquet(f"{scratch}/tracker").count() > 0
+    assert store.read_latest(spark, f"{scratch}/tracker").count() > 0
     with pytest.raises(RuntimeError):
         jobs.tracker_cycle(spark, root(), folder="1999-01-01", store=f"{scratch}/none")
     assert not os.path.exists(f"{scratch}/none")

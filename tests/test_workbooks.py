@@ -7,8 +7,12 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from capitrack.plans import workbook_rows
+from capitrack import jobs
+from capitrack.functions.dates import parse_form_date
+from capitrack.plans import history, tracker, workbook_rows
 from capitrack.sources import workbooks, xlsx
+from capitrack.sources.tables import Tables
+from tests.conftest import data_root
 
 CT = ('<?xml version="1.0" encoding="UTF-8"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
       '<Default Extension="xml" ContentType="application/xml"/></Types>')
@@ -210,3 +214,37 @@ def test_archive_copies_bytes_per_run(spark, scratch):
     assert stored.where("run_id = 'run1'").count() == 4 and stored.where("run_id = 'run2'").count() == 1
     with open(a, "rb") as f:
         assert stored.where(F.col("path") == a).where("run_id = 'run2'").first().content == f.read()
+
+
+def test_new_workbooks_read_back_the_same_values(spark, scratch):
+    """Every placed cell comes back from the written files; boards with many projects fill several workbooks."""
+    root = os.path.join(data_root(), "sf0.001")
+    layout = Tables(spark, root).form_layouts
+    small = layout.withColumn("row_to", F.when(F.col("part") == "monthly", F.col("row_from") + 2).otherwise(F.col("row_to")))
+    t = Tables(spark, root)
+    rows = jobs.tracker_rows(spark, root)
+    for form in ("monthly 2.0", "monthly 2.1"):
+        folder = f"{scratch}/{form[-3:]}"
+        records = tracker.workbook_records(rows, history.current_snapshot(t.history), t.projects, tracker.carry_forward_info(t.form_basic, rows))
+        placed = workbooks.form_cells(records, tracker.workbook_headers(t.boards, rows), small, form)
+        files = workbooks.write_workbooks(placed, folder, workbook_rows.VERSION_CELL, form)
+        assert files.agg(F.max("workbook")).first()[0] > 1
+        cells = workbooks.workbook_cells(workbooks.list_files(spark, folder))
+        back = workbooks.form_extract(cells, small, workbook_rows.VERSION_CELL, "monthly", ["board_number_name"],
+                                      ["project_id", "project_name", "record_status", "date_opening", "cost_total"])
+        got = {r.project_id: (r.project_name, r.record_status, r.date_opening, r.cost_total and float(r.cost_total), r.board_number_name)
+               for r in back.withColumn("date_opening", parse_form_date("date_opening")).collect()}
+        cost = dict(history.current_snapshot(t.history).select("project_id", "cost_total").collect())
+        names = dict(t.boards.select("board_number", "board_name").collect())
+        want = {r.project_id: (r.project_name or None, "In Progress", r.date_opening, cost.get(r.project_id) and float(cost[r.project_id]),
+                               f"{r.board_number.normalize():f} - {names[r.board_number]}") for r in rows.collect()}
+        assert len(want) > 10 and got == want
+
+
+def test_form_extract_agrees_with_the_monthly_rows(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    got = jobs.form_extract(spark, root)
+    assert {"path", "form_version", "row", "date_meeting", "error_count", "project_id", "cost_total"} <= set(got.columns)
+    typed = jobs.workbook_harvest(spark, root).where("form != 'older'").select("path", "row", "project_id", "construction_status")
+    saved = got.where("length(project_id) != 1").select(typed.columns)
+    assert typed.count() > 0 and typed.exceptAll(saved).count() == 0
