@@ -24,7 +24,7 @@ MONTHS = {
 
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-MONTH_DAY_YEAR = r"^([A-Za-z]+)\.?\s+(\d{1,2}),?\s+(\d{4})$"
+MONTH_DAY_YEAR = r"^([A-Za-z]+)\.?\s+(\d{1,2})\s+(\d{4})$"
 
 
 def _as_col(c) -> Column:

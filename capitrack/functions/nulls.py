@@ -23,15 +23,6 @@ def strict_sum(c, where: Column | None = None) -> Column:
     return F.when(F.count(F.when(where & x.isNull(), 1)) == 0, F.sum(F.when(where, x)))
 
 
-def zero_sum(c) -> Column:
-    """Sum with NULL read as 0; 0 over no rows."""
-    return F.coalesce(F.sum(F.coalesce(_as_col(c), F.lit(0))), F.lit(0))
-
-
-def all_equal_null_safe(left: str, right: str, columns) -> Column:
-    """TRUE when every column of aliased frames ``left`` and ``right`` matches, NULL equal to NULL."""
-    terms = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns]
-    return reduce(lambda a, b: a & b, terms, F.lit(True))
 
 
 def any_differs(pairs) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from capitrack.functions.dates import folder_date
 from capitrack.operators import columns as cols
 from capitrack.operators.relational import key_violations
-from capitrack.plans import funding, harvest, history, quality, reports, status, tracker, workbook_rows
+from capitrack.plans import funding, harvest, history, places, quality, reports, status, tracker, workbook_rows
 from capitrack.session import cut_lineage, shared_dir
 from capitrack.streaming import harvest_stream
 from capitrack.sources import workbooks
@@ -173,6 +173,30 @@ def portfolio_trend(spark, root) -> DataFrame:
     return history.portfolio_trend(Tables(spark, root).history)
 
 
+def minutes_recovery(spark, root, store=None) -> DataFrame:
+    """Minutes of every project's meetings, brought back where a later submission left them blank.
+
+    ``<store>/history`` (default a fresh folder) gets one row per project and meeting with these minutes.
+    """
+    h = Tables(spark, root).history
+    found = cut_lineage(history.recovered_minutes(h))
+    fixed = F.col("row").withField("meeting_minutes", F.coalesce("minutes.meeting_minutes", "row.meeting_minutes"))
+    write_parts(found.select(fixed.alias("row")).select("row.*"), f"{store or _run_dir(spark, 'minutes')}/history", project_part(),
+                ["project_id", "date_meeting"])
+    return found.select("project_id", "date_meeting", F.col("row.seq").alias("kept_seq"), F.col("minutes.seq").alias("source_seq"),
+                        "minutes.meeting_minutes", "restored")
+
+
+def opening_outlook(spark, root) -> DataFrame:
+    """When schools still to open will likely open, judged by past forecasts with the same lead time."""
+    return history.opening_outlook(Tables(spark, root).history)
+
+
+def nearby_projects(spark, root, radius_km=5) -> DataFrame:
+    """Projects of different boards that lie close together and have no parent in common: candidates for a shared site."""
+    return places.nearby_projects(Tables(spark, root).projects, radius_km)
+
+
 def row_versions(spark, root, store=None, since=None) -> DataFrame:
     """Superseded and current versions of each project's snapshot row, with validity periods by harvest.
 
@@ -280,13 +304,32 @@ def workbook_harvest(spark, root, store=None) -> DataFrame:
     Below ``store`` (default a fresh folder) the decoded cells are kept, so that each file is decoded
     once, and ``unread_files`` lists unreadable workbooks and unknown forms with the reason.
     """
-    t = Tables(spark, root)
-    store = store or _run_dir(spark, "workbooks")
+    cells, layouts, listing = _stored_cells(Tables(spark, root), store or _run_dir(spark, "workbooks"))
+    return workbook_rows.monthly_rows(cells, layouts, listing)
+
+
+def _stored_cells(t: Tables, store: str):
+    """Cells of all submitted workbooks, kept below ``store`` with a list of unread files; layouts and listing."""
     listing = harvest.submission_listing(t.manifest)
     decoded = workbooks.workbook_cells(workbooks.with_content(listing, t.workbook_files))
-    cells = spark.read.schema(decoded.schema).parquet(write_version(decoded, f"{store}/cells"))
+    cells = t.spark.read.schema(decoded.schema).parquet(write_version(decoded, f"{store}/cells"))
     write_version(workbook_rows.unread_files(cells, t.form_layouts, listing), f"{store}/unread_files")
-    return workbook_rows.monthly_rows(cells, t.form_layouts, listing)
+    return cells, t.form_layouts, listing
+
+
+def project_info_harvest(spark, root, store=None) -> DataFrame:
+    """Each project's latest official name, location and sign status, from the bytes of all submitted workbooks.
+
+    Cells and unread files are kept below ``store`` as by :func:`workbook_harvest`.
+    """
+    cells, layouts, _ = _stored_cells(Tables(spark, root), store or _run_dir(spark, "workbooks"))
+    return workbook_rows.project_info(cells, layouts)
+
+
+def submission_register(spark, root) -> DataFrame:
+    """Month by month, which boards sent a usable workbook, how many projects it covered and how long each has been silent."""
+    t = Tables(spark, root)
+    return harvest.submission_register(harvest.submission_listing(t.manifest), t.form_headers, t.form_rows, t.projects, t.boards)
 
 
 # ---------------------------------------------------------------- harvest
@@ -782,6 +825,12 @@ def approval_uplift(spark, root) -> DataFrame:
     return funding.approval_uplift(Tables(spark, root).project_events)
 
 
+def approvals_by_year(spark, root) -> DataFrame:
+    """Funding and child-care spaces approved per board and fiscal year, with the board's funding to date."""
+    t = Tables(spark, root)
+    return funding.approvals_by_year(t.project_events, t.projects)
+
+
 def weighted_overrun(spark, root) -> DataFrame:
     """Cost overrun of over-budget projects, weighted by funding."""
     return funding.weighted_overrun(_report(spark, root))

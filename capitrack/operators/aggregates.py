@@ -6,10 +6,13 @@ key is reduced in every map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+SPLITS = 200  # split points of one counting pass
+
+
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -36,45 +39,46 @@ def strict_string_agg(value, order, sep: str = ", ") -> Column:
     return F.when(F.count(F.when(v.isNull(), 1)) == 0, joined)
 
 
-def exact_median_value(df: DataFrame, column: str, accuracy: int = 100_000) -> float | None:
+def _counted_at(values: DataFrame, rank: int, accuracy: int) -> tuple[float, int]:
+    """The value ``x`` at ``rank`` (from 0) and how many values are not above it, by counting around split points.
+
+    A turn takes about SPLITS values that divide the remaining range evenly, counts what lies between them and
+    goes on where the rank falls, until it falls on a split point.  Each turn leaves about a SPLITS-th of the rows.
+    """
+    low, high, below = float("-inf"), float("inf"), 0
+    while True:
+        inside = values if (low, high) == (float("-inf"), float("inf")) else values.where((F.col("x") > low) & (F.col("x") < high))
+        splits = sorted(set(inside.agg(F.percentile_approx("x", [i / SPLITS for i in range(SPLITS + 1)], accuracy)).first()[0]))
+        points = F.array(*map(F.lit, splits))
+        counts = {tuple(r)[:2]: r["count"] for r in inside.groupBy(
+            F.size(F.filter(points, lambda p: p < F.col("x"))).alias("above"), F.array_contains(points, F.col("x")).alias("on")).count().collect()}
+        for i in range(len(splits) + 1):  # between the points before and at i, then on point i
+            between, on = counts.get((i, False), 0), counts.get((i, True), 0)
+            if rank < below + between:
+                low, high = splits[i - 1] if i else low, splits[i] if i < len(splits) else high
+                break
+            below += between + on
+            if rank < below:
+                return splits[i], below
+
+
+def exact_median_value(df: DataFrame, column: str, accuracy: int = 10_000) -> float | None:
     """The exact median of ``column`` (mean of the two middle values when the count is even), or None.
 
-    Computing a median directly needs every value in one place.  Here an
-    approximate percentile (rank error at most n/``accuracy``) brackets the
-    two middle ranks; only the values inside the bracket, collapsed to
-    distinct values with counts, are ranked exactly.  The bracket holds about
-    4n/``accuracy`` rows whatever the table size, so no task ever holds the
-    whole column.  Three small jobs return scalars to the driver: the count,
-    the bracket and the answer.
+    Values are never brought together or sorted: the middle ranks are found by repeated counting, a few
+    passes whatever the table's size.
     """
     x = F.col(column).cast("double")
-    vals = df.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    n = vals.count()
+    values = df.select((x + 0.0).alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
+    n = values.count()
     if n == 0:
         return None
-    k1, k2 = (n - 1) // 2, n // 2
-    margin = 2.0 * n / accuracy + 1
-    p_lo = max(0.0, (k1 - margin) / n)
-    p_hi = min(1.0, (k2 + margin) / n)
-    lo, hi = vals.agg(F.percentile_approx("x", F.array(F.lit(p_lo), F.lit(p_hi)), accuracy).alias("b")).first().b
-    if p_lo == 0.0:
-        lo = float("-inf")
-    if p_hi == 1.0:
-        hi = float("inf")
-    below = vals.where(F.col("x") < lo).count()
-    # Distinct values inside the bracket with their counts: bounded by the bracket's size.
-    window = (vals.where((F.col("x") >= lo) & (F.col("x") <= hi))
-              .groupBy("x").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = window.withColumn("_to", F.sum("c").over(w) + F.lit(below)).withColumn("_from", F.col("_to") - F.col("c"))
-
-    def at(k):
-        return F.max(F.when((F.col("_from") <= k) & (F.col("_to") > k), F.col("x")))
-
-    return ranked.agg(((at(k1) + at(k2)) / 2).alias("median")).first().median
-
-
-def exact_median(df: DataFrame, column: str, accuracy: int = 100_000) -> DataFrame:
+    lower, upto = _counted_at(values, (n - 1) // 2, accuracy)
+    upper = lower if n // 2 < upto else values.where(F.col("x") > lower).agg(F.min("x")).first()[0]
+    return (lower + upper) / 2
+
+
+def exact_median(df: DataFrame, column: str, accuracy: int = 10_000) -> DataFrame:
     """One row: ``n`` (non-NULL values) and the exact ``median`` of ``column`` (see ``exact_median_value``)."""
     med = exact_median_value(df, column, accuracy)
     x = F.col(column).cast("double")

@@ -72,10 +72,6 @@ def sync_actions(target: DataFrame, source: DataFrame, keys, columns, seq: str =
                     F.col("_sseq").alias(f"source_{seq}"))
 
 
-def apply_sync(target: DataFrame, source: DataFrame, keys) -> DataFrame:
-    """The target after a sync with deletion: exactly the source's rows."""
-    return source.select(*target.columns) if set(target.columns) <= set(source.columns) else source
-
 
 def upsert(target: DataFrame, source: DataFrame, keys) -> DataFrame:
     """Insert new keys, replace matched rows and keep the rest of ``target``."""

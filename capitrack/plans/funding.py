@@ -24,8 +24,7 @@ from capitrack.plans.tracker import PROGRAM_COLUMNS
 CYCLE_START_YEAR = 2023
 # Ratios this close to 1 count as "no change" (the tolerance of a floating-point equality test).
 NEAR_ONE = 1.5e-8
-# Timings listed first in the summary's display order.
-LEADING_TIMINGS = ["Check", "Under Construction", "With Ministry"]
+MINISTRY = "With Ministry"  # a previous construction status, and the timing that follows from it
 # Growth cap of child-care costs used for exposure.
 EXPOSURE_CAP = 1.25
 SOURCES = [("cc", "share"), ("school", "1 - share"), ("total", "1")]
@@ -49,6 +48,14 @@ def allocate_cost(rows: DataFrame, by=()) -> DataFrame:
                     (F.col("_tc") * F.col("factor")).alias("projected_cost")))
 
 
+def _dated_timing():
+    """Timing of a row that was not with the ministry."""
+    fy = F.greatest(fiscal_year("atp_anticipated_date"), F.lit(CYCLE_START_YEAR))
+    return (F.when(F.col("atp_anticipated_date").isNotNull(), F.concat(F.lit("ATP "), fiscal_label(fy), F.lit(" FY")))
+            .when(F.col("atp_date").isNotNull(), "Under Construction")
+            .otherwise("Error"))
+
+
 def timing_bucket(report: DataFrame, by=()) -> DataFrame:
     """Approval-timing bucket of each current-period row.
 
@@ -58,21 +65,10 @@ def timing_bucket(report: DataFrame, by=()) -> DataFrame:
     approved; else ``Error``.
     """
     keys = ["project_id", *by]
-    ministry = (period_rows(report, PREVIOUS).where(F.col("construction_status") == "With Ministry")
+    ministry = (period_rows(report, PREVIOUS).where(F.col("construction_status") == MINISTRY)
                 .select(*keys).distinct().withColumn("_ministry", F.lit(True)))
     cur = period_rows(report).join(ministry, keys, "left")
-    fy = F.greatest(fiscal_year("atp_anticipated_date"), F.lit(CYCLE_START_YEAR))
-    timing = (F.when(F.col("_ministry"), "With Ministry")
-              .when(F.col("atp_anticipated_date").isNotNull(), F.concat(F.lit("ATP "), fiscal_label(fy), F.lit(" FY")))
-              .when(F.col("atp_date").isNotNull(), "Under Construction")
-              .otherwise("Error"))
-    return cur.select(*keys, timing.alias("timing"))
-
-
-def _summed_allocation(rows: DataFrame, by=()) -> DataFrame:
-    return (allocate_cost(rows, by).groupBy("project_id", *by, "source")
-            .agg(F.sum("current_funding").alias("current_funding"),
-                 F.sum("projected_cost").alias("projected_cost")))
+    return cur.select(*keys, F.when(F.col("_ministry"), MINISTRY).otherwise(_dated_timing()).alias("timing"))
 
 
 def residual_estimates(report: DataFrame, by=()) -> DataFrame:
@@ -95,51 +91,42 @@ def escalate_costs(report: DataFrame, by=()) -> DataFrame:
     """Projected funding per (project, source): current funding times the reported or prior cost ratio.
 
     First match: both ratios NULL gives 1; no prior gives the reported one;
-    a reported ratio of 1 gives the prior; else the reported one.
+    a reported ratio of 1 gives the prior; else the reported one.  ``timing``
+    is the project's first approval timing by name.  One pass over the report
+    sums both periods side by side.
     """
-    keys = ["project_id", *by, "source"]
-    cur = _summed_allocation(period_rows(report), by)
-    prior = _summed_allocation(period_rows(report, PREVIOUS), by).select(
-        *keys, _ratio(F.col("projected_cost"), F.col("current_funding")).alias("prior"))
-    j = cur.withColumn("reported", _ratio(F.col("projected_cost"), F.col("current_funding"))).join(
-        prior, keys, "left")
+    now, before = (F.col("period") == p for p in (CURRENT, PREVIOUS))
+    marked = report.where(now | before).withColumns({
+        "_now": now, "_dated": F.when(now, _dated_timing()), "_ministry": before & (F.col("construction_status") == MINISTRY)})
+
+    def total(column: str, current: bool):
+        return F.sum(F.when(F.col("_now") == current, F.col(column)))
+
+    sums = allocate_cost(marked, [*by, "_now", "_dated", "_ministry"]).groupBy("project_id", *by, "source").agg(
+        total("current_funding", True).alias("current_funding"),
+        _ratio(total("projected_cost", True), total("current_funding", True)).alias("reported"),
+        _ratio(total("projected_cost", False), total("current_funding", False)).alias("prior"),
+        F.when(F.max("_ministry"), MINISTRY).otherwise(F.min("_dated")).alias("timing"), F.max("_now").alias("_reports"))
     rep, pri = F.col("reported"), F.col("prior")
     ratio = (F.when(rep.isNull() & pri.isNull(), F.lit(1.0))
              .when(pri.isNull(), rep)
              .when(F.abs(rep - 1) < NEAR_ONE, pri)
              .otherwise(rep))
-    return j.select(*keys, ratio.alias("ratio"), "current_funding",
-                    (ratio * F.col("current_funding")).alias("projected_funding"))
+    return sums.where("_reports").select("project_id", *by, "source", ratio.alias("ratio"), "current_funding",
+                                         (ratio * F.col("current_funding")).alias("projected_funding"), "timing")
 
 
 def funding_summary(report: DataFrame, by=()) -> DataFrame:
     """Count, current and projected funding and their difference by timing and source, plus ``Total``.
 
-    ``projects`` counts the distinct projects of the timing (from its
-    ``total`` rows); sums read NULL as 0.
+    Sums read NULL as 0.  The totals are a second grouping set over the same rows.
     """
-    by = list(by)
-    timing = timing_bucket(report, by).groupBy("project_id", *by).agg(F.min("timing").alias("timing"))
-    rows = escalate_costs(report, by).join(timing, ["project_id", *by])
-    sums = [F.sum(F.coalesce("current_funding", F.lit(0.0))).alias("current_funding"),
-            F.sum(F.coalesce("projected_funding", F.lit(0.0))).alias("projected_funding")]
-    per = rows.groupBy(*by, "timing", "source").agg(*sums)
-    total = rows.groupBy(*by, "source").agg(*sums).withColumn("timing", F.lit("Total"))
-    totals_rows = rows.where(F.col("source") == "total")
-    counts = (totals_rows.groupBy(*by, "timing").agg(F.countDistinct("project_id").alias("projects"))
-              .unionByName(totals_rows.groupBy(*by).agg(F.countDistinct("project_id").alias("projects"))
-                           .withColumn("timing", F.lit("Total"))))
-    out = per.unionByName(total).join(counts, [*by, "timing"], "left")
-    return out.select(*by, "timing", "source", F.coalesce("projects", F.lit(0)).cast("bigint").alias("projects"),
-                      "current_funding", "projected_funding",
-                      (F.col("projected_funding") - F.col("current_funding")).alias("difference"))
-
-
-def summary_display_order(summary: DataFrame) -> DataFrame:
-    """Sort the summary for display: Check, Under Construction and With Ministry first, Total last."""
-    lead = F.array_position(F.array(*[F.lit(t) for t in LEADING_TIMINGS]), F.col("timing"))
-    return summary.orderBy(F.when(F.col("timing") == "Total", 3).when(lead > 0, 0).otherwise(1),
-                           lead, "timing", "source")
+    rows = escalate_costs(report, by).withColumnRenamed("timing", "_timing")
+    sets = rows.groupingSets([[*by, "_timing", "source"], [*by, "source"]], *by, "_timing", "source").agg(
+        F.coalesce("_timing", F.lit("Total")).alias("timing"), F.count("project_id").alias("projects"),
+        *[F.sum(F.coalesce(c, F.lit(0.0))).alias(c) for c in ("current_funding", "projected_funding")])
+    return sets.select(*by, "timing", "source", "projects", "current_funding", "projected_funding",
+                       (F.col("projected_funding") - F.col("current_funding")).alias("difference"))
 
 
 def apply_per_group(report: DataFrame, key: str, job=funding_summary) -> DataFrame:
@@ -148,13 +135,11 @@ def apply_per_group(report: DataFrame, key: str, job=funding_summary) -> DataFra
     Jobs here take ``by`` grouping columns, so the per-group runs become one
     plan with ``key`` added to every grouping and join: the result equals
     running the job on each group's rows alone, whatever the partitioning,
-    and no group is gathered into a single task.  Groups with no
-    current-period rows give no rows; rows without a ``key`` are a group too.
+    and no group is gathered into a single task.  A group for which the job
+    gives no rows has none; rows without a ``key`` are a group too.
     """
     # Inside a struct a missing key equals itself, so joins keep its rows.
-    keyed = report.withColumn(key, F.struct(key))
-    out = job(keyed, by=[key]).join(period_rows(keyed).select(key).distinct(), key, "left_semi")
-    return out.withColumn(key, F.col(f"{key}.{key}"))
+    return job(report.withColumn(key, F.struct(key)), by=[key]).withColumn(key, F.col(f"{key}.{key}"))
 
 
 def apply_pandas_per_group(df: DataFrame, key: str, fn, schema: str) -> DataFrame:
@@ -176,6 +161,23 @@ def approval_uplift(events: DataFrame, from_year: int = 2020) -> DataFrame:
     return ev.agg(F.count(F.lit(1)).alias("events"), F.avg("u").alias("mean_uplift"))
 
 
+def approvals_by_year(events: DataFrame, projects: DataFrame) -> DataFrame:
+    """Events, funding and child-care spaces approved per board and fiscal year, and the board's funding to date.
+
+    Amounts are changes, so they add up; rows equal in every column are one event.  Undated events
+    have a row of their own without a running total.
+    """
+    boards = projects.select("project_id", "board_number")
+    per = (events.distinct().join(boards, "project_id", "left")
+           .groupBy("board_number", fiscal_year("event_date").alias("year"))
+           .agg(F.count(F.lit(1)).alias("events"), *[F.sum(F.coalesce(c, F.lit(0))).alias(name) for name, c in (
+               ("funding", "funding_total"), ("funding_cc", "funding_cc"), ("cc_spaces", "scope_cc_spaces_added"))]))
+    to_date = Window.partitionBy("board_number", F.col("year").isNull()).orderBy("year")
+    return per.select("board_number", F.when(F.col("year").isNotNull(), fiscal_label(F.col("year"))).alias("fiscal_year"), "events",
+                      F.col("funding").cast("decimal(28,2)"), F.col("funding_cc").cast("decimal(28,2)"), F.col("cc_spaces").cast("long"),
+                      F.when(F.col("year").isNotNull(), F.sum("funding").over(to_date)).cast("decimal(28,2)").alias("funding_to_date"))
+
+
 def weighted_overrun(report: DataFrame) -> DataFrame:
     """Over-budget current rows (NULL as 0): their count and total cost over total funding."""
     cost = F.coalesce(F.col("total_cost"), F.lit(0)).cast("double")

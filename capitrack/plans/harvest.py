@@ -103,6 +103,28 @@ def changed_files(manifest: DataFrame) -> DataFrame:
             .select("path", "file", "folder", "status"))
 
 
+def submission_register(listing: DataFrame, headers: DataFrame, rows: DataFrame, projects: DataFrame, boards: DataFrame) -> DataFrame:
+    """Per board and month: whether a usable workbook came, its files and known projects, and how long it has been silent.
+
+    A workbook is usable once it was opened and saved.  Months run from the first folder's to the last one's;
+    ``months_silent`` is NULL until a board's first usable workbook.
+    """
+    month = F.trunc("folder", "month").alias("month")
+    saved = headers.select("path", F.col("error_count").isNotNull().alias("saved"))
+    files = listing.select("path", "board_number", month).join(saved, "path", "left")
+    first, last = files.agg(F.min("month"), F.max("month")).first()
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month"))
+    sent = files.groupBy("board_number", "month").agg(F.count(F.lit(1)).alias("files"), F.max(F.coalesce("saved", F.lit(False))).alias("usable"))
+    covered = (rows.select("path", "project_id").join(files.where("saved"), "path").join(projects.select("project_id"), "project_id", "left_semi")
+               .groupBy("board_number", "month").agg(F.countDistinct("project_id").alias("projects")))
+    grid = boards.select("board_number", F.explode(months).alias("month"))
+    number = F.year("month") * 12 + F.month("month")
+    heard = F.max(F.when(F.col("usable"), number)).over(Window.partitionBy("board_number").orderBy("month"))
+    return (grid.join(sent, ["board_number", "month"], "left").join(covered, ["board_number", "month"], "left")
+            .select("board_number", "month", F.when(F.col("usable"), "submitted").when(F.col("files") > 0, "unsaved").otherwise("missing").alias("outcome"),
+                    F.coalesce("files", F.lit(0)).alias("files"), F.coalesce("projects", F.lit(0)).alias("projects"), (number - heard).alias("months_silent")))
+
+
 # ---------------------------------------------------------------- upload
 
 def _valid_id(c):
@@ -343,17 +365,3 @@ def seed_projects(approved: DataFrame, history: DataFrame, as_of) -> DataFrame:
     seeded = seeded.withColumn("seq", F.lit(base_seq + 1).cast("bigint"))
     return history.unionByName(seeded, allowMissingColumns=True)
 
-
-def harvest_upload_rows(headers, rows, basic, history, folder) -> DataFrame:
-    """One folder's upload rows ready for :func:`merge_history`."""
-    day = F.lit(folder).cast("date")
-    h, r, b = (df.where(folder_date("path") == day) for df in (headers, rows, basic))
-    return prepare_upload(h, r, b, history)
-
-
-def harvest(headers, rows, basic, history, folder):
-    """Merge one folder's submissions; returns (new history, previous snapshot, new snapshot)."""
-    upload = harvest_upload_rows(headers, rows, basic, history, folder)
-    require_any_passed(upload)
-    merged = merge_history(upload, history, folder)
-    return merged, current_snapshot(history), current_snapshot(merged.drop("event_id"))

@@ -232,3 +232,43 @@ def merged_comments(df: DataFrame) -> Column:
     none = reduce(lambda a, b: a & b, [p.isNull() for p in parts])
     return F.when(~none, text)
 
+
+def recovered_minutes(history: DataFrame) -> DataFrame:
+    """Per project and meeting: its last harvested row, and the last minutes that are more than white space.
+
+    Output: the keys, ``row`` (a struct of the last row), ``minutes`` (``date_harvest``, ``seq`` and ``meeting_minutes`` of the
+    row they come from) and ``restored``: whether the last row itself had none.
+    """
+    text = F.struct("date_harvest", "seq", "meeting_minutes")  # NULL is least
+    written = F.col("meeting_minutes").rlike(r"(?U)\S")  # no-break spaces count as white space
+    last = F.max_by(F.struct(*history.columns), F.struct("date_harvest", "seq", "meeting_minutes", DIGEST))
+    found = with_digest(history).groupBy("project_id", "date_meeting").agg(last.alias("row"), F.max(F.when(written, text)).alias("minutes"))
+    blank = ~F.coalesce(F.col("row.meeting_minutes").rlike(r"(?U)\S"), F.lit(False))
+    return found.withColumn("restored", F.col("minutes").isNotNull() & blank)
+
+
+def opening_outlook(history: DataFrame) -> DataFrame:
+    """When projects still to open will likely open, from the errors of past forecasts with the same lead.
+
+    A lead is the number of calendar months from the meeting to the forecast opening.  ``likely_opening`` and
+    ``late_opening`` add the error that half and nine tenths of such forecasts did not exceed.  Errors are counted
+    by their length in days, so a lead with very many forecasts is never sorted as a whole.
+    """
+    h = history.select("project_id", "date_harvest", "date_meeting", "seq", "date_opening")
+    state = h.groupBy("project_id").agg(F.max(F.struct("date_harvest", "date_meeting", "seq", "date_opening")).alias("s")).select(
+        "project_id", "s.date_meeting", "s.date_opening")
+    lead = ((F.year("date_opening") - F.year("date_meeting")) * 12 + F.month("date_opening") - F.month("date_meeting")).alias("lead_months")
+    opened = state.where("date_opening <= date_meeting").select("project_id", F.col("date_opening").alias("actual"))
+    forecasts = (h.join(opened, "project_id").groupBy("project_id", "date_meeting", "actual")
+                 .agg(F.max(F.struct("date_harvest", "seq", "date_opening")).alias("f"))
+                 .select("date_meeting", "actual", "f.date_opening").where("date_opening > date_meeting"))
+    errors = forecasts.groupBy(lead, F.datediff("actual", "date_opening").alias("days")).count()
+    of_lead = Window.partitionBy("lead_months")
+    upto = F.sum("count").over(of_lead.orderBy("days"))
+    shares = errors.withColumns({"upto": upto, "all": F.sum("count").over(of_lead)}).groupBy("lead_months").agg(
+        F.max("all").alias("forecasts"), F.min(F.when(F.col("upto") * 10 >= F.col("all") * 5, F.col("days"))).alias("likely"),
+        F.min(F.when(F.col("upto") * 10 >= F.col("all") * 9, F.col("days"))).alias("late"))
+    ahead = state.where("date_opening > date_meeting").select("*", lead)
+    return ahead.join(shares, "lead_months", "left").select(
+        "project_id", "date_meeting", "date_opening", "lead_months", F.coalesce("forecasts", F.lit(0)).alias("forecasts"),
+        F.date_add("date_opening", F.col("likely")).alias("likely_opening"), F.date_add("date_opening", F.col("late")).alias("late_opening"))

@@ -49,13 +49,6 @@ def manager_matrix(recency: DataFrame, boards: DataFrame, contacts: DataFrame) -
         "manager", "analyst", "line", "position", "value")
 
 
-def matrix_wide(matrix: DataFrame, max_boards: int) -> DataFrame:
-    """The matrix with positions as columns ``board_1..board_n``; ``n`` is the largest analyst load."""
-    return (matrix.groupBy("manager", "analyst", "line")
-            .pivot("position", list(range(1, max_boards + 1))).agg(F.first("value"))
-            .select("manager", "analyst", "line",
-                    *[F.col(str(i)).alias(f"board_{i}") for i in range(1, max_boards + 1)]))
-
 
 def history_report(history: DataFrame, residual: DataFrame) -> DataFrame:
     """All history rows with residual funding, board name and a most-recent-meeting flag (ties included)."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capitrack.functions.dates import parse_form_date
+from capitrack.functions.dates import folder_date, parse_form_date
 from capitrack.functions.text import board_from_file
 from capitrack.sources import workbooks
 
@@ -51,6 +51,25 @@ def monthly_rows(cells: DataFrame, layout: DataFrame, listing: DataFrame) -> Dat
         parse_form_date("date_opening").alias("date_opening"), _number("cost_total", NUMBER).alias("cost_total"))
 
 
+INFO_FIELDS = ["project_name_official", "location_address", "location_city", "location_postal_code", "sign_installed"]
+
+
+def project_info(cells: DataFrame, layout: DataFrame) -> DataFrame:
+    """Each project's basic information as its board entered it last, with the ``path`` and ``row`` it stands in.
+
+    The latest folder counts, then the greatest path and the first row; earlier records never fill gaps.
+    Addresses are upper-cased and postal codes lose their spaces.
+    """
+    broken = cells.where("error is not null").select("path")
+    versions = workbooks.form_versions(cells, *VERSION_CELL)
+    rows = workbooks.form_table(cells.join(broken, "path", "left_anti"), versions, layout, "basic_project_info", ["project_id", *INFO_FIELDS])
+    newest = F.struct(folder_date("path"), F.col("path"), -F.col("row"))
+    last = rows.where("length(project_id) != 1").groupBy("project_id").agg(F.max_by(F.struct("path", "row", *INFO_FIELDS), newest).alias("r"))
+    return last.select("project_id", "r.*").withColumns({
+        "location_address": F.upper("location_address"), "location_city": F.upper("location_city"),
+        "location_postal_code": F.replace(F.upper("location_postal_code"), F.lit(" "), F.lit(""))})
+
+
 def unread_files(cells: DataFrame, layout: DataFrame, listing: DataFrame) -> DataFrame:
     """Listed files that give no rows because they are unreadable or of an unknown form: ``path`` and ``reason``."""
     sheet, row, col = VERSION_CELL
