@@ -52,11 +52,15 @@ def _counts_by_language(batches):
 
 
 def language_profiles(texts: DataFrame) -> dict[str, np.ndarray]:
-    """Profiles learned from ``text`` and ``lang``; rows without either are left out."""
-    known = texts.where("text is not null and lang is not null").select("lang", "text")
+    """Profiles learned from ``text`` and ``lang``; rows without either are left out.
+
+    Of a language with more than MOST_TEXTS rows, about so many are chosen by text and ``doc_id``, so that one that
+    mostly repeats a text is not lost.
+    """
+    known = texts.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text", "doc_id").alias("draw"))
     totals = known.groupBy("lang").agg(F.count(F.lit(1)).alias("total")).withColumnRenamed("lang", "_lang")
     scale = 1 << 30
-    chosen = F.pmod(F.xxhash64("text"), F.lit(scale)) < F.lit(scale * MOST_TEXTS) / F.col("total")
+    chosen = F.pmod("draw", F.lit(scale)) < F.lit(scale * MOST_TEXTS) / F.col("total")
     # One row per language: small enough for every task.
     sample = known.join(F.broadcast(totals), (F.col("lang") == F.col("_lang")) & chosen).select("lang", "text")
     ranked = (sample.mapInPandas(_counts_by_language, "lang string, gram long, n long")

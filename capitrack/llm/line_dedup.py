@@ -84,11 +84,16 @@ def _runs(lines: Column) -> Column:
         first = F.greatest(i - PASSAGE_WORDS + 1, F.lit(0))
         before = F.reverse(F.slice(lines, first + 1, i - first + 1))
         whole = (line["chunk"] > 1) & (F.get(lines, i + line["chunk"] - 1)["at"] == line["at"] + line["chunk"] - 1)
-        forward = F.transform(F.array(reach(after, 1)), lambda n: F.when(n.isNotNull(), run(i, n)))
-        backward = F.transform(F.array(reach(before, -1)), lambda n: F.when(n.isNotNull(), run(i - n + 1, n)))
-        return F.concat(forward, backward, F.array(F.when(whole, run(i, line["chunk"]))))
+        forward = F.transform(F.array(reach(after, 1)), lambda n: coded(i, n))
+        backward = F.transform(F.array(reach(before, -1)), lambda n: coded(i - n + 1, n))
+        return F.concat(forward, backward, F.array(F.when(whole, coded(i, line["chunk"]))))
 
-    return F.array_distinct(F.array_compact(F.flatten(F.transform(lines, of))))
+    def coded(i, n):
+        """A run as one number: repeats of numbers are found by hashing, those of structs by comparing each with each."""
+        return F.shiftleft(i.cast("long"), 31) + n
+
+    runs = F.array_distinct(F.array_compact(F.flatten(F.transform(lines, of))))
+    return F.transform(runs, lambda c: run(F.shiftright(c, 31).cast("int"), c.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -141,14 +141,17 @@ def copy_counts(rows: DataFrame, identity: list[str]) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as it is taken, with its columns unchanged."""
-    keys = ["doc_id", "_hash"]
-    order = Window.partitionBy(*keys).orderBy("source")
-    keyed = docs.withColumn("_hash", F.xxhash64("text")).withColumn("_nth", F.row_number().over(order))
-    rows = (docs.select("doc_id", F.xxhash64("text").alias("_hash"), "source", word_count(F.col("text")).alias("size"))
-            .withColumn("_nth", F.row_number().over(order)))
-    counts = copy_counts(rows, [*keys, "_nth"]).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("_hash").alias("_h"), F.col("_nth").alias("_n"), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_h")) & (F.col("_nth") == F.col("_n"))
-    return (keyed.join(counts, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    """The mix itself: every row of ``docs`` as often as it is taken, with its columns unchanged.
+
+    Missing and empty texts have no words; they are taken as often as their source's documents on average.
+    """
+    order = Window.partitionBy("doc_id", "hash").orderBy("source")
+    narrow = docs.select("doc_id", F.xxhash64("text").alias("hash"), "source", word_count(F.col("text")).alias("size"))
+    counts = copy_counts(narrow.withColumn("nth", F.row_number().over(order)), ["doc_id", "hash", "nth"]).where("copies > 0").select(
+        F.col("doc_id").alias("id"), F.col("hash").alias("own_hash"), F.col("nth").alias("own_nth"), "copies")
+    # All columns travel in one struct, whatever their names.
+    rows = (docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("hash"), "source")
+            .withColumn("nth", F.row_number().over(order)))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("own_hash")) & (F.col("nth") == F.col("own_nth"))
+    return (rows.join(counts, same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+            .select("row.*"))

@@ -184,10 +184,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     marks = near_duplicates(docs, shingle_words, percent).where("n_shingles > 0")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
     stay = (marks.where("kept").groupBy("component").agg(first)
-            .select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")))
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
-    one = (hashed.where(worded).join(stay, same, "left_semi")
-           .dropDuplicates(["doc_id", "_text_hash"]))
-    return one.unionByName(hashed.where(~worded)).select(docs.columns)
+            .select(F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash")))
+    # All columns travel in one struct, whatever their names.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"),
+                       F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("worded"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    one = rows.where("worded").join(stay, same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return one.unionByName(rows.where("not worded")).select("row.*")

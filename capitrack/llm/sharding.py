@@ -71,9 +71,13 @@ def document_key(docs: DataFrame) -> Column:
 
 
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
-    """Add ``region``, ``rack`` and ``shard`` to every row; columns of these names are replaced."""
-    placed = docs.withColumn("_at", place(document_key(docs), shard_tree(shards)))
-    return placed.withColumns({c: F.col(f"_at.{c}") for c in ("region", "rack", "shard")}).drop("_at")
+    """Add ``region``, ``rack`` and ``shard`` to every row; columns of these names are replaced.
+
+    Missing texts are placed like any other; rows without ``doc_id`` go by their text.
+    """
+    added = ("region", "rack", "shard")
+    placed = docs.select(F.struct("*").alias("row"), place(document_key(docs), shard_tree(shards)).alias("at"))
+    return placed.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in added], *[f"at.{c}" for c in added])
 
 
 def shard_layout(docs: DataFrame, shards: int) -> DataFrame:

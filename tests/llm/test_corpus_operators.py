@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from capitrack.llm import mixing, secret_scan, sharding, winnowing
+from capitrack.llm.mixing import mix_documents
+from capitrack.llm.sharding import assign_shards
 from capitrack.llm.components import connected_components
 from capitrack.llm.decontaminate import benchmark_overlap
-from capitrack.llm.language import identify_language
+from capitrack.llm.language import identify_language, language_profiles
 from capitrack.llm.line_dedup import drop_repeated_lines
 from capitrack.llm.near_dedup import drop_near_duplicates, near_duplicates
 from capitrack.llm.quality import isotonic, score_quality
@@ -178,17 +180,33 @@ def test_secrets():
 def test_index_finds_the_nearest_of_all():
     draw = np.random.default_rng(3)
     examples = []
-    for i in range(300):
+    for i in range(900):
         columns = np.sort(draw.choice(40, 5, replace=False))
         weights = draw.random(5)
         examples.append((i, i % 2, columns.tolist(), (weights / np.linalg.norm(weights)).tolist()))
     index = BlockMaxIndex(examples, 40)
-    dense = np.zeros((300, 40))
+    dense = np.zeros((900, 40))
     for row, own in enumerate(index.ids):
-        dense[row, examples[own][2]] = examples[own][3]
-    for _, _, columns, weights in examples[:50]:
-        _, cosines = index.nearest(np.array(columns), np.array(weights), 7)
-        assert np.allclose(cosines, np.sort(dense[:, columns] @ np.array(weights))[::-1][:7])
+        dense[row, examples[int(own)][2]] = examples[int(own)][3]
+    texts = [(np.array(c), np.array(w)) for _, _, c, w in examples[:300]] + [(np.zeros(0, int), np.zeros(0))]
+    rows, cosines = index.nearest(texts, 7)
+    for (columns, weights), near, at in zip(texts, cosines, rows, strict=True):
+        all_ = dense[:, columns] @ weights
+        assert np.allclose(near, np.sort(all_)[::-1][:7], atol=2e-6)
+        assert np.allclose(all_[at[near > 0]], near[near > 0], atol=2e-6)
+    _, others = index.nearest(texts[:300], 7, np.arange(300))
+    assert (cosines[:300, 0] > 0.999).all() and (others[:, 0] < cosines[:300, 0]).any()
+
+
+def test_a_copy_of_a_toxic_text_is_toxic_however_rare_its_wording(spark):
+    """Half of the toxic examples share a word, the others have nothing in common."""
+    texts = {i: " ".join([f"w{i}x{'abcdefghij'[j]}" for j in range(9)] + words(i, 30) + ["grolk"] * (i % 8 == 0)) for i in range(400)}
+    rare = {1000 + i: texts[i] for i in range(4, 400, 8)}
+    clean = {2000 + i: texts[i] for i in range(1, 400, 8)}
+    docs = spark.createDataFrame(rows(texts | rare | clean), SCHEMA)
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["toxicity"]["score"] for r in score_toxicity(docs, known).collect()}
+    assert min(got[i] for i in rare) >= 0.7 and max(got[i] for i in clean) < 0.3
 
 
 def test_toxicity_learns_a_word(spark, odd, empty, labels):
@@ -276,3 +294,28 @@ def test_repeated_lines_go(spark, odd, empty):
     assert got[0].text.count(passage) == 1 and all(passage not in got[i].text for i in range(1, 5))
     assert all(got[i].text == f"start {i}\nend {i}" and got[i].n_removed == 1 for i in range(1, 5))
     assert drop_repeated_lines(odd).count() == odd.count() and drop_repeated_lines(empty).count() == 0
+
+
+def test_columns_of_any_name_survive(spark):
+    """Names that the operators might use themselves, with a value per row."""
+    names = ["_hash", "_id", "_text_hash", "hash", "id", "row", "nth", "copy", "at", "worded", "toxicity", "overlap", "_at", "text_hash", "component"]
+    texts = {i: " ".join(words(i // 2, 40)) for i in range(20)}
+    base = spark.createDataFrame(rows(texts), SCHEMA)
+    docs = base.withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for changed in (drop_near_duplicates(docs), mix_documents(docs), assign_shards(docs, 5)):
+        assert set(docs.columns) <= set(changed.columns) and changed.count() > 0
+        assert changed.where(" or ".join(f"`{n}` != concat('{n}', doc_id)" for n in names)).count() == 0
+
+
+def test_a_language_that_repeats_one_text_is_learned(spark):
+    texts = [(i, "der hund und die katze" if i % 2 else "the dog and the cat " + " ".join(words(i, 9)), "de" if i % 2 else "en")
+             for i in range(12_000)]
+    known = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert set(language_profiles(known)) == {"de", "en"}
+
+
+def test_repeated_lines_of_very_long_texts(spark):
+    long = "\n".join(f"line {i} of a long text" for i in range(30_000))
+    docs = spark.createDataFrame([(1, long), (2, "before\n" + long)], "doc_id long, text string")
+    kept = {r["doc_id"]: (r["n_lines"], r["n_removed"]) for r in drop_repeated_lines(docs).collect()}
+    assert kept == {1: (30_000, 0), 2: (30_001, 30_000)}
