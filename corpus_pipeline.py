@@ -19,10 +19,18 @@ from capitrack.llm.toxicity import score_toxicity
 from capitrack.session import shared_dir
 
 
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``docs`` has such a column."""
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose toxicity, learned from the labels under ``root``, stays below the threshold."""
-    scored = score_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet"), name="_toxicity")
-    return scored.where(scored["_toxicity.score"] < ACCEPT).select(docs.columns)
+    name = _free(docs, "toxicity")
+    scored = score_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet"), name)
+    return scored.where(scored[name]["score"] < ACCEPT).drop(name)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,8 +40,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that repeat no ten-word passage of the benchmark under ``root``."""
-    found = benchmark_overlap(docs, spark.read.parquet(f"{root}/benchmark.parquet"), name="_overlap")
-    return found.where(found["_overlap.n_hit"] == 0).select(docs.columns)
+    name = _free(docs, "overlap")
+    found = benchmark_overlap(docs, spark.read.parquet(f"{root}/benchmark.parquet"), name=name)
+    return found.where(found[name]["n_hit"] == 0).drop(name)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
