@@ -7,17 +7,21 @@ therefore share a hash, wherever the passage stands.  A shorter text is one run
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAM, WINDOW = 8, 16  # the window is a power of four
 # A chosen hash is one number: 35 bits of hash above 28 bits that fall as the position rises, so that the
-# least number is the least hash and, among equals, the rightmost.
+# least number is the least hash and, among equals, the rightmost.  An array of more numbers than these
+# positions would not fit into a row of Spark, so they suffice for every text that can be fingerprinted.
 POSITION_BITS = 28
 POSITIONS = (1 << POSITION_BITS) - 1
 HASH_MASK = (1 << 63) - 1 - POSITIONS
-RANGE_BYTES = 32 << 20
-MOST_RANGES = 10_000
+RANGE_BYTES = 16 << 20  # of text in one task
+MOST_RANGES = 100_000  # beyond 1.6 TB ranges grow instead, to 1 GB at 100 TB; a range may spill to disk
+RANGE_SAMPLE = 10  # ids looked at for each range
 
 
 def _let(value: Column, body) -> Column:
@@ -67,32 +71,47 @@ def digest(prints: Column) -> Column:
     return F.lower(F.lpad(F.hex(F.xxhash64(prints)), 16, "0"))
 
 
+def _edges_below(value: Column, edges: list) -> Column:
+    """How many of the sorted ``edges`` are less than ``value``, from two short searches instead of one through all."""
+    if not edges:
+        return F.lit(0)
+    width = isqrt(len(edges)) + 1
+
+    def below(some: Column) -> Column:
+        return F.size(F.filter(some, lambda edge: edge < value))
+
+    blocks = below(F.lit(edges[::width]))
+    rest = below(F.slice(F.lit(edges), (blocks - 1) * width + 1, F.lit(width)))
+    return F.when(blocks > 0, (blocks - 1) * width + rest).otherwise(0)
+
+
 def with_next_row(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text``, its fingerprint ``prints``, and ``next_text`` and ``next_prints`` of the next id.
 
     The last row is followed by the first.  Rows without id come first, and rows of one id are
-    ordered by a hash of their text.  Rows are dealt by ranges of ids, so texts are shuffled once;
-    each range also gets a copy of the row that follows it.
+    ordered by a hash of their text.  Ids may be numbers or text; missing texts count as empty.  Rows are
+    dealt by ranges of ids, a task for each, so texts are shuffled once; each range also gets a copy of
+    the row that follows it.
     """
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = min(MOST_RANGES, 1 + size // RANGE_BYTES)
-    bounds = texts.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 100_000)).first()[0]
-    edges = F.array(*map(F.lit, sorted(set(bounds or [])))).cast("array<long>")
-    ranged = texts.withColumns({"range": F.size(F.filter(edges, lambda e: e < F.col("doc_id"))),
+    rows, size = texts.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    ranges = min(MOST_RANGES, 1 + (size or 0) // RANGE_BYTES)
+    one_in = max(1, rows // (RANGE_SAMPLE * ranges))
+    sample = sorted(r[0] for r in texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+                    .where("doc_id is not null").select("doc_id").distinct().collect()) if ranges > 1 else []
+    edges = [sample[i * len(sample) // ranges] for i in range(1, ranges)] if len(sample) >= ranges else sample
+    ranged = texts.withColumns({"range": _edges_below(F.col("doc_id"), edges),
                                 "order": F.struct("doc_id", F.xxhash64("text").alias("text_hash"))})
     firsts = ranged.groupBy("range").agg(F.min("order").alias("first"))
-    known = sorted((r["range"], tuple(r["first"])) for r in firsts.collect())  # MOST_RANGES rows at most
-    if not known:
-        return ranged.withColumns({"prints": fingerprint(F.col("text")), "next_text": F.col("text"),
-                                   "next_prints": fingerprint(F.col("text"))}).drop("range", "order")
+    known = sorted((r["range"], tuple(r["first"])) for r in firsts.collect())  # a row for each range
     after = docs.sparkSession.createDataFrame(
-        [(known[i - 1][0], *first) for i, (_, first) in enumerate(known)], "before int, id long, hash long")
+        [(known[i - 1][0], *first) for i, (_, first) in enumerate(known)], f"before int, id {id_type}, hash long")
     same = F.col("order.doc_id").eqNullSafe(F.col("id")) & (F.col("order.text_hash") == F.col("hash"))
     copies = (ranged.join(F.broadcast(after), same).dropDuplicates(["before"])
               .select("doc_id", "text", F.col("before").alias("range"), "order", F.lit(True).alias("copy")))
     follow = Window.partitionBy("range").orderBy("copy", "order")
-    return (ranged.withColumn("copy", F.lit(False)).union(copies).repartition("range")
+    return (ranged.withColumn("copy", F.lit(False)).union(copies).repartitionById(ranges, F.col("range"))
             .withColumn("prints", fingerprint(F.col("text")))
             .select("doc_id", "text", "prints", "copy", F.lead("text").over(follow).alias("next_text"),
                     F.lead("prints").over(follow).alias("next_prints"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from capitrack.llm import mixing, secret_scan, sharding, winnowing
+from capitrack.llm import decontaminate, mixing, secret_scan, sharding, winnowing
 from capitrack.llm.mixing import mix_documents
 from capitrack.llm.sharding import assign_shards
 from capitrack.llm.components import connected_components
@@ -165,6 +165,29 @@ def test_benchmark_words(odd, empty, benchmark):
     assert benchmark_overlap(odd, benchmark.limit(0)).where("overlap.n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("window", [1, 4, 7])
+@pytest.mark.parametrize("part_bytes", [60, 10_000])
+def test_benchmark_passages_match_brute_force(spark, monkeypatch, window, part_bytes):
+    monkeypatch.setattr(decontaminate, "PART_BYTES", part_bytes)
+    draw = random.Random(window)
+    texts = {i: " ".join(draw.choices(["a", "b", "c", "Dé"], k=draw.randrange(40))) for i in range(60)}
+    items = {i: " ".join(draw.choices(["A", "b", "c", "dé"], k=draw.randrange(12))) for i in range(12)}
+    expected = {}
+    for i, text in texts.items():
+        own, hit, owners = text.lower().split(), set(), set()
+        for item, passage in items.items():
+            known = passage.lower().split()
+            n = min(window, len(known))
+            for a in range(len(own) - n + 1 if n else 0):
+                if any(own[a:a + n] == known[b:b + n] for b in range(len(known) - n + 1)):
+                    hit.update(range(a, a + n))
+                    owners.add(str(item))
+        expected[i] = len(own), len(hit), sorted(owners)
+    found = benchmark_overlap(spark.createDataFrame(rows(texts), SCHEMA),
+                              spark.createDataFrame(list(items.items()), "item_id long, text string"), window)
+    assert {r.doc_id: (r.overlap.n_words, r.overlap.n_hit, r.overlap["items"]) for r in found.collect()} == expected
+
+
 def test_secrets():
     automaton = secret_scan.keyword_automaton()
     body = "a1B2c3D4e5F6g7H8i9J0k1L2m3N4o5"
@@ -255,6 +278,18 @@ def test_fingerprints_choose_rightmost_least(spark, odd, empty):
     assert linked.count() == odd.count() and winnowing.with_next_row(empty).count() == 0
 
 
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_every_row_meets_the_next(spark, monkeypatch, id_type):
+    monkeypatch.setattr(winnowing, "RANGE_BYTES", 400)
+    texts = {i * i: " ".join(words(i, i % 9)) for i in range(200)}
+    docs = spark.createDataFrame(rows(texts), SCHEMA).withColumn("doc_id", F.col("doc_id").cast(id_type))
+    found = {r.doc_id: r for r in winnowing.with_next_row(docs).collect()}
+    ids = sorted(found)
+    assert len(ids) == 200
+    for own, after in zip(ids, ids[1:] + ids[:1], strict=True):
+        assert found[own].next_text == texts[int(after)] and found[own].next_prints == found[after].prints
+
+
 def test_passages_of_short_lines_go(spark):
     passage = [" ".join(words(i, 9)) for i in range(20)]
     docs = spark.createDataFrame(rows({i: "\n".join([*words(50 + i, 3), *passage, *words(90 + i, 3)]) for i in range(6)}), SCHEMA)
