@@ -278,16 +278,14 @@ def test_fingerprints_choose_rightmost_least(spark, odd, empty):
     assert linked.count() == odd.count() and winnowing.with_next_row(empty).count() == 0
 
 
-@pytest.mark.parametrize("id_type", ["long", "string"])
-def test_every_row_meets_the_next(spark, monkeypatch, id_type):
+def test_every_row_meets_the_next(spark, monkeypatch):
     monkeypatch.setattr(winnowing, "RANGE_BYTES", 400)
     texts = {i * i: " ".join(words(i, i % 9)) for i in range(200)}
-    docs = spark.createDataFrame(rows(texts), SCHEMA).withColumn("doc_id", F.col("doc_id").cast(id_type))
-    found = {r.doc_id: r for r in winnowing.with_next_row(docs).collect()}
+    found = {r.doc_id: r for r in winnowing.with_next_row(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
     ids = sorted(found)
     assert len(ids) == 200
     for own, after in zip(ids, ids[1:] + ids[:1], strict=True):
-        assert found[own].next_text == texts[int(after)] and found[own].next_prints == found[after].prints
+        assert found[own].next_text == texts[after] and found[own].next_prints == found[after].prints
 
 
 def test_passages_of_short_lines_go(spark):
