@@ -288,6 +288,15 @@ def test_every_row_meets_the_next(spark, monkeypatch):
         assert found[own].next_text == texts[after] and found[own].next_prints == found[after].prints
 
 
+def test_text_ids_meet_the_next_in_order(spark, monkeypatch):
+    monkeypatch.setattr(winnowing, "RANGE_BYTES", 100)
+    ids = ["", "B", "a", 'a"b', "a,b", "b\\", "é", "\uffee", "\U0001f600"]  # in order of their bytes
+    docs = spark.createDataFrame([(i, f"text {n} " * 9) for n, i in enumerate(ids)] + [(None, "none")], "doc_id string, text string")
+    found = {r.doc_id: r.next_text for r in winnowing.with_next_row(docs).collect()}
+    texts = [f"text {n} " * 9 for n in range(len(ids))]
+    assert found == dict(zip([None, *ids], [*texts, "none"], strict=True))
+
+
 def test_passages_of_short_lines_go(spark):
     passage = [" ".join(words(i, 9)) for i in range(20)]
     docs = spark.createDataFrame(rows({i: "\n".join([*words(50 + i, 3), *passage, *words(90 + i, 3)]) for i in range(6)}), SCHEMA)
