@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # Day 0 of spreadsheet serial dates: serial 45000 is 2023-03-15.
 SERIAL_EPOCH = "1899-12-30"
-# Largest serial a spreadsheet accepts (9999-12-31); larger numbers are not dates.
-SERIAL_MAX = 2958465
+# Serials of the first and last day a date can hold: 0001-01-01 and 9999-12-31.
+SERIAL_MIN, SERIAL_MAX = -693593, 2958465
 
 # English month names and their three-letter forms, as written in the forms.
 MONTHS = {
@@ -37,10 +37,12 @@ def strip_outer(c) -> Column:
 
 
 def serial_to_date(number) -> Column:
-    """Spreadsheet serial (a double) to a date, flooring fractions; out of range is NULL."""
+    """Spreadsheet serial (a double) to a date, flooring fractions; negative ones count back from day 0.
+
+    What lies outside the years 1 to 9999 is NULL.
+    """
     n = F.floor(_as_col(number))
-    ok = (n >= 0) & (n <= SERIAL_MAX)
-    return F.when(ok, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), n.cast("int")))
+    return F.when(n.between(SERIAL_MIN, SERIAL_MAX), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), n.cast("int")))
 
 
 def parse_form_date(text) -> Column:
@@ -52,7 +54,7 @@ def parse_form_date(text) -> Column:
     is NULL.
     """
     t = strip_outer(text)
-    month_map = F.create_map(*[F.lit(x) for kv in MONTHS.items() for x in kv])
+    month_map = F.expr(f"map({', '.join(f'{name!r}, {number}' for name, number in MONTHS.items())})")
     month = F.try_element_at(month_map, F.lower(F.regexp_extract(t, MONTH_DAY_YEAR, 1)))
     day = F.regexp_extract(t, MONTH_DAY_YEAR, 2)
     year = F.regexp_extract(t, MONTH_DAY_YEAR, 3)

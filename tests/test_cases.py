@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from capitrack.functions.dates import parse_form_date
+from capitrack.functions.dates import parse_form_date, serial_to_date
 from capitrack.functions.text import board_from_file, board_from_label, board_text
 from capitrack.operators.columns import add_columns, infer_types, null_profile
 from capitrack.plans import funding, harvest, history, quality, reports, status, tracker
@@ -42,6 +42,12 @@ def test_form_dates(spark):
                    None, None, None, None]
 
 
+def test_serials_count_from_day_0_either_way(spark):
+    df = spark.createDataFrame([(-1.0,), (-0.5,), (0.0,), (2958465.9,), (2958466.0,), (-693593.0,), (-693594.0,), (None,)], "n double")
+    assert [r[0] for r in df.select(serial_to_date("n")).collect()] == [
+        D(1899, 12, 29), D(1899, 12, 29), D(1899, 12, 30), D(9999, 12, 31), None, D(1, 1, 1), None, None]
+
+
 def test_board_keys(spark):
     df = spark.createDataFrame([("5.1 - North.xlsx", "05.1-001 North")], "f string, l string")
     r = df.select(board_from_file("f"), board_from_label("l"),
