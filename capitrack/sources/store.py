@@ -67,8 +67,13 @@ def _latest_name(spark: SparkSession, table: str) -> str | None:
     return versions.agg(F.max("version")).first()[0]  # names begin with the time of writing
 
 
+def _one_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """A table of one row, made and written by a single task."""
+    return spark.range(1, numPartitions=1).select(*[value.alias(name) for name, value in columns.items()])
+
+
 def _list(spark: SparkSession, table: str, name: str) -> None:
-    spark.createDataFrame([(name,)], "version string").write.mode("append").parquet(f"{table}/latest")
+    _one_row(spark, version=F.lit(name)).write.mode("append").parquet(f"{table}/latest")
 
 
 def _index(spark: SparkSession, table: str) -> tuple[StructType | None, dict[str, str]] | None:
@@ -86,7 +91,8 @@ def _index(spark: SparkSession, table: str) -> tuple[StructType | None, dict[str
 
 
 def _write_index(spark: SparkSession, table: str, name: str, schema: StructType, parts: dict[str, str]) -> None:
-    spark.createDataFrame([(schema.json(), parts)], INDEX_SCHEMA).write.parquet(f"{table}/index/{name}")
+    folders = F.from_json(F.lit(json.dumps(parts)), "map<string,string>")
+    _one_row(spark, columns=F.lit(schema.json()), parts=folders).write.parquet(f"{table}/index/{name}")
     _list(spark, table, name)
 
 
