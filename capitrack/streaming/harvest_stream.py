@@ -13,16 +13,19 @@ version with the same rows.
 
 from __future__ import annotations
 
-import pandas as pd
+from bisect import bisect_left
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capitrack.functions.dates import epoch_day, folder_date, parse_form_date
 from capitrack.functions.text import board_from_file, file_name
-from capitrack.operators.windows import row_digest
+from capitrack.operators.windows import first_per_key, row_digest
 from capitrack.plans.harvest import assemble_upload, prepare_upload, upload_for_history
-from capitrack.plans.history import CARRIED_FIELDS, current_snapshot, merge_history, recode_cost_basis
+from capitrack.plans.history import CARRIED_FIELDS, DIGEST, current_snapshot, merge_history, recode_cost_basis, with_digest
 from capitrack.session import cut_lineage
 from capitrack.sources.store import parts_of, project_part, read_latest, stored_parts, write_parts, write_version
 from capitrack.sources.tables import Tables, schema_of
@@ -177,56 +180,69 @@ def _dated_uploads(rows: DataFrame, headers: DataFrame, basic: DataFrame, dates:
     return upload_for_history(assembled.join(dates.select("path", "date_meeting"), "path"), schema)
 
 
-def _fold_project(columns, first_folder):
-    """Pandas function folding one project's uploads into its stored rows, folder by folder."""
-    order_cols = ["date_harvest", "_kind", "seq", "_digest"]
-
-    def settle(df: pd.DataFrame) -> pd.DataFrame:
-        df = df.sort_values(order_cols, ascending=[False] * 4, na_position="last", kind="mergesort")
-        df = df.drop_duplicates("date_meeting", keep="first").sort_values("date_meeting", kind="mergesort")
-        for c in CARRIED_FIELDS:
-            df[c] = df[c].ffill()
-        return df
+def _carried(names):
+    """Arrow function giving the fields ``names`` of each project's rows after all merges.
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        stored = pdf[pdf["_kind"] == 0]
-        uploads = pdf[pdf["_kind"] == 1]
-        folders = sorted(uploads["_folder"].dropna().unique())
-        state = stored
-        if not folders or folders[0] != first_folder:
-            state = settle(state)
-        for day in folders:
-            state = state[state["date_harvest"].isna() | (state["date_harvest"] != day)].assign(_kind=0)
-            state = settle(pd.concat([state, uploads[uploads["_folder"] == day]], ignore_index=True))
-        state = state.sort_values("date_meeting", kind="mergesort")
-        state["_n"] = range(1, len(state) + 1)
-        return state[columns + ["_n"]]
-
-    return fold
+    A project's rows are sorted by meeting, and each says from which day's merge to which it was in history.  Every
+    merge gives blank fields the value of the meeting before, and a value once given stays with its row.
+    """
+    def carried(rows: pa.Array) -> pa.Array:
+        flat, lengths = rows.flatten(), rows.value_lengths().to_pylist()
+        since, until, *fields = (flat.field(c).to_pylist() for c in ("since", "until", *names))
+        end = 0
+        for n in lengths:
+            own, end = range(end, end + n), end + n
+            days = sorted({since[i] for i in own})
+            spans = [(i, bisect_left(days, since[i]), len(days) if until[i] is None else bisect_left(days, until[i])) for i in own]
+            for values in fields:
+                known = [None] * len(days)  # after each day's merge, as of the meetings so far
+                for i, first, last in spans:
+                    if values[i] is None:
+                        first = next((day for day in range(first, last) if known[day] is not None), last)
+                        values[i] = known[first] if first < last else None
+                    known[first:last] = [values[i]] * (last - first)
+        offsets = pa.array(np.cumsum([0, *lengths]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(v, pa.string()) for v in fields], names))
+
+    return carried
 
 
 def fold_by_folder(uploads: DataFrame, history: DataFrame, first) -> DataFrame:
     """History after merging each harvest folder's uploads in ascending folder order.
 
     Equals running :func:`merge_history` once per folder with ``as_of`` the
-    folder date.  Projects are independent once uploads are dated, so the
-    fold runs as one grouped pass: each project's stored rows and uploads
-    are folded in one task (a project's timeline is bounded by its meetings
-    and harvests), instead of rewriting all of history once per folder.
-    ``first`` is the first folder of all projects' uploads.
+    folder date.  Projects are independent once uploads are dated, and so are
+    a project's meetings but for the carried fields.  So window functions
+    tell for every row which merge brought it into history and which one
+    replaced it, all after one shuffle by project, instead of rewriting
+    history once per folder.  ``first`` is the first folder of all projects' uploads.
     """
     cols = history.columns
-    stored = history.select(*cols).withColumn("_digest", row_digest(history.select(*cols)))
-    stored = stored.withColumn("_kind", F.lit(0)).withColumn("_folder", F.lit(None).cast("date"))
-    up = uploads.select(*cols)
-    up = (up.withColumn("_digest", row_digest(up)).withColumn("_kind", F.lit(1))
-          .withColumn("_folder", F.col("date_harvest")))
-    both = stored.unionByName(up)
-    schema = history.select(*cols).withColumn("_n", F.lit(0).cast("long")).schema
-    folded = both.groupBy("project_id").applyInPandas(_fold_project(cols, first), schema)
-    out = recode_cost_basis(folded).withColumn(
-        "event_id", F.concat(F.col("project_id"), F.lit("|"), F.col("_n").cast("string")))
-    return out.select("event_id", *cols)
+    stored, up = (with_digest(df.select(*cols)).withColumn("_kind", F.lit(kind)) for kind, df in enumerate((history, uploads)))
+    start = F.lit(first).cast("date")
+    harvested = F.col("date_harvest")
+    both = stored.unionByName(up.where(harvested.isNotNull())).repartition("project_id")
+    # A merge first drops what was stored from the same harvest.
+    again = F.max("_kind").over(Window.partitionBy("project_id", "date_harvest")) == 1
+    both = both.withColumn("_again", F.when((F.col("_kind") == 0) & again, harvested)).where(~F.coalesce(F.col("_again") == start, F.lit(False)))
+    both = both.withColumn("_since", F.when(F.col("_kind") == 1, harvested).otherwise(F.coalesce(start, F.lit("1970-01-01").cast("date"))))
+    best = first_per_key(both, ["project_id", "date_meeting", "_kind", F.when(F.col("_kind") == 1, harvested)],
+                         [harvested.desc_nulls_last(), F.col("seq").desc_nulls_last(), F.col(DIGEST).desc()]).drop(DIGEST)
+    meeting = Window.partitionBy("project_id", "date_meeting")
+    best = best.withColumn("_stored", F.max(F.when(F.col("_kind") == 0, harvested)).over(meeting))
+    best = best.where((F.col("_kind") == 0) | F.coalesce(harvested >= F.col("_stored"), F.lit(True)))
+    best = best.withColumn("_until", F.least("_again", F.lead("_since").over(meeting.orderBy("_since", "_kind"))))
+
+    row = F.struct(F.col("date_meeting").isNull().alias("_undated"), F.col("date_meeting").alias("_meeting"), "_since", "_kind", "_until",
+                   F.struct(*cols).alias("row"))
+    projects = best.groupBy("project_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    narrow = F.transform("rows", lambda r: F.struct(r["_since"].alias("since"), r["_until"].alias("until"), *[r["row"][c].alias(c) for c in CARRIED_FIELDS]))
+    carried = F.arrow_udf(_carried(CARRIED_FIELDS), "array<struct<" + ",".join(f"{c}:string" for c in CARRIED_FIELDS) + ">>")
+    left = F.filter(F.arrays_zip("rows", carried(narrow).alias("carried")), lambda r: r["rows"]["_until"].isNull())
+    folded = projects.select(F.posexplode(left).alias("_n", "r")).select(
+        "_n", *[F.col(f"r.carried.{c}" if c in CARRIED_FIELDS else f"r.rows.row.{c}") for c in cols])
+    event = F.concat(F.col("project_id"), F.lit("|"), (F.col("_n") + 1).cast("string"))
+    return recode_cost_basis(folded).select(event.alias("event_id"), *cols)
 
 
 def incremental_harvest(spark: SparkSession, root: str, store: str, files_per_batch: int | None = None) -> DataFrame:

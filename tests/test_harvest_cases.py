@@ -12,6 +12,7 @@ from capitrack import jobs
 from capitrack.plans import harvest, history, quality, tracker
 from capitrack.sources import store
 from capitrack.sources.tables import Tables, schema_of
+from capitrack.streaming import harvest_stream
 from tests.conftest import data_root
 
 
@@ -108,3 +109,24 @@ def test_storing_jobs_run_on_odd_tables(spark, scratch):
     for job in (jobs.current_snapshot, jobs.merge_history, jobs.snapshot_sync, jobs.evolve_schema, jobs.status_transitions,
                 jobs.manifest_audit, jobs.gate_upload, jobs.tracker_regeneration, jobs.tracker_rows, jobs.harvest_run):
         assert job(spark, root("odd")).count() >= 0, job.__name__
+
+
+def test_folding_all_folders_at_once_equals_merging_one_after_another(spark):
+    days = [dt.date(2025, 1, d) for d in range(1, 7)]
+
+    def rows(harvests, step):  # made up so that harvests repeat, replace each other and leave fields blank
+        return rows_of(spark, "history", *[
+            {"project_id": f"1-{p:03}", "seq": i, "date_meeting": days[(i * step + p) % 6], "date_harvest": harvests[(i + p * step) % len(harvests)],
+             "record_status": None if (i + p) % 3 else f"status {p}-{i}-{step}", "pre_tender_complete": None if i % 4 else f"{i}-{step}",
+             "cost_basis": "Class A", "meeting_minutes": f"{p}-{i}-{step}"}
+            for p in range(40) for i in range(p % 9)])
+
+    stored, uploads = rows([*days, None], 5), rows(days[1:5], 1)
+    folded = harvest_stream.fold_by_folder(uploads, stored, days[1])
+    merged = stored
+    for day in days[1:5]:
+        merged = history.merge_history(uploads.where(F.col("date_harvest") == day), merged.select(stored.columns), day)
+    assert merged.count() == folded.count() > 100
+    assert merged.exceptAll(folded).count() == 0
+    # Many projects go to Python together; a call for each project would take most of the time.
+    assert "InPandas" not in folded._jdf.queryExecution().executedPlan().toString()
