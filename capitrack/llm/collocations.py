@@ -214,11 +214,22 @@ def _frequent(keys: np.ndarray, weights: np.ndarray, least: int) -> tuple[np.nda
     return first[enough], sums[enough], enough[inverse]
 
 
+def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
+    """The numbers of all binary values one after another, copied once."""
+    parts = []
+    for chunk in column.chunks:
+        _, offsets, data = chunk.buffers()
+        bounds = np.frombuffer(offsets, np.int32)[chunk.offset:chunk.offset + len(chunk) + 1]
+        if len(bounds) and bounds[-1] > bounds[0]:
+            parts.append(np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]])
+    return np.concatenate(parts or [np.zeros(0, np.uint8)]).view(kind)
+
+
 def _unite(least: int):
     """Arrow function that unites one range's automata and dictionaries; returns what occurs ``least`` times, as COUNTED."""
     def unite(rows: pa.Table) -> pa.Table:
-        packed = {name: rows[name].to_pylist() for name in (*ARCS, *WORDS)}
-        col = {name: np.frombuffer(b"".join(packed[name]), kind) for name, kind in (ARCS | WORDS).items()}
+        # What is as long as the range's phrases fills the memory, so each such array is made once and kept narrow.
+        col = {name: _joined(rows[name], kind) for name, kind in WORDS.items()}
         out = []
 
         def found(length, labels, n, lang=None, word=None):
@@ -236,26 +247,30 @@ def _unite(least: int):
         found(0, [], totals, names.dictionary)
         at, n, _ = _frequent(col["label"], col["uses"], least)
         found(1, [col["label"][at]], n, langs.take(pa.array(at)), words.take(pa.array(at)))
+        del words, langs, names
 
-        a, b, lengths = np.repeat(col["first"], col["seconds"]), col["second"], col["thirds"].astype(np.int64)
+        col = {name: _joined(rows[name], kind) for name, kind in ARCS.items()}
+        a, b, lengths = np.repeat(col["first"], col["seconds"]), col["second"], col["thirds"]
         # States are numbered within each automaton.
-        before = np.cumsum([0] + [len(s) // 4 for s in packed["thirds"]])[:-1]
-        state = col["state"] + np.repeat(before, [len(s) // 8 for s in packed["second"]])
+        sizes, pairs = (pc.binary_length(rows[c]).to_numpy() // np.dtype(ARCS[c]).itemsize for c in ("thirds", "second"))
+        state = np.repeat((np.cumsum(sizes) - sizes).astype(np.uint32), pairs)
+        state += col.pop("state")
         if len(b):
-            starts = np.cumsum(lengths) - lengths
-            uses = np.add.reduceat(col["weight"].astype(np.int64), starts)
-            prefix = mix(a) + b
+            starts = np.cumsum(lengths, dtype=np.int64) - lengths
+            uses = np.add.reduceat(col["weight"], starts, dtype=np.int64)
             parts = 1 + len(b) // PART_PAIRS
-            part = mix(prefix) % U64(parts)
+            part = np.concatenate([(mix(mix(a[i:i + PART_PAIRS]) + b[i:i + PART_PAIRS]) % U64(parts)).astype(np.uint32)
+                                   for i in range(0, len(b), PART_PAIRS)])
             for p in range(parts):
-                own = np.flatnonzero(part == U64(p))
-                at, n, member = _frequent(prefix[own], uses[state[own]], least)
+                own = np.flatnonzero(part == p)
+                at, n, member = _frequent(mix(a[own]) + b[own], uses[state[own]], least)
                 found(2, [a[own[at]], b[own[at]]], n)
                 own = own[member]
-                arcs, pair = _spread(starts[state[own]], lengths[state[own]]), np.repeat(own, lengths[state[own]])
+                own_lengths = lengths[state[own]].astype(np.int64)
+                arcs, pair = _spread(starts[state[own]], own_lengths), np.repeat(own, own_lengths)
                 pair, arcs = (c[col["third"][arcs] != 0] for c in (pair, arcs))
                 third = col["third"][arcs]
-                at, n, _ = _frequent(mix(prefix[pair]) + third, col["weight"][arcs], least)
+                at, n, _ = _frequent(mix(mix(a[pair]) + b[pair]) + third, col["weight"][arcs], least)
                 found(3, [a[pair[at]], b[pair[at]], third[at]], n)
         return pa.concat_tables(out)
     return unite

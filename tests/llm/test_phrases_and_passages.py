@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from capitrack.llm.collocations import collocations
+from capitrack.llm.collocations import _count, _unite, collocations
 from capitrack.llm.repeated_passages import WINDOW, drop_repeated_passages
 
 WORDS = ["alpha", "Beta", "ÉTÉ", "été", "x", "don't", "a-b", " ", "long" * 30]
@@ -107,3 +111,16 @@ def test_passages_of_very_long_texts_and_of_nothing(spark):
     (_, _, none, _), (_, words, gone, kept) = found_passages(spark, [(1, long), (2, f"before {long} after")])
     assert (none, words, gone, kept) == (0, 300_002, 300_000, "before after")
     assert found_passages(spark, []) == [] and found_passages(spark, [(1, None)]) == [(1, 0, 0, "")]
+
+
+def test_uniting_a_range_takes_a_small_multiple_of_its_size():
+    rng = np.random.default_rng(1)
+    long = pa.array([" ".join(f"w{n}" for n in rng.integers(0, 3000, 2000)) for _ in range(300)])
+    batch = pa.record_batch([long, pa.array(["en"] * len(long))], ["text", "lang"])
+    packed = pa.Table.from_batches(list(_count(1)([batch])))
+    tracemalloc.start()
+    found = _unite(10)(packed)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.filter(pc.equal(found["length"], 1)).num_rows == 3000
+    assert peak < 6 * packed.nbytes, peak / packed.nbytes
