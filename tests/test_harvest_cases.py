@@ -130,3 +130,13 @@ def test_folding_all_folders_at_once_equals_merging_one_after_another(spark):
     assert merged.exceptAll(folded).count() == 0
     # Many projects go to Python together; a call for each project would take most of the time.
     assert "InPandas" not in folded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reporting_rebuilds_history_once_and_reads_it_back(spark, scratch):
+    recency = jobs.reporting_run(spark, root(), out_dir=scratch)
+    past = history.rebuild_history(Tables(spark, root()).history)
+    for name, rows in (("history", past), ("snapshot", history.current_snapshot(past))):
+        stored = store.read_latest(spark, f"{scratch}/{name}", rows.schema)
+        assert stored.count() == rows.count() and stored.exceptAll(rows).count() == 0
+    # The returned rows come from the stored snapshot; no row is chosen again.
+    assert "row_number" not in recency._jdf.queryExecution().optimizedPlan().toString()
