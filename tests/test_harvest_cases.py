@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from capitrack import jobs
-from capitrack.plans import harvest, history, quality, tracker
+from capitrack.plans import harvest, history, quality, reports, tracker
 from capitrack.sources import store
 from capitrack.sources.tables import Tables, schema_of
 from capitrack.streaming import harvest_stream
@@ -138,5 +138,13 @@ def test_reporting_rebuilds_history_once_and_reads_it_back(spark, scratch):
     for name, rows in (("history", past), ("snapshot", history.current_snapshot(past))):
         stored = store.read_latest(spark, f"{scratch}/{name}", rows.schema)
         assert stored.count() == rows.count() and stored.exceptAll(rows).count() == 0
+    past = Tables(spark, root()).history
+    changes = history.critical_changes(past)
+    written = spark.read.schema(changes.schema).parquet(f"{scratch}/critical_changes")
+    assert written.count() == changes.count() > 0 and written.exceptAll(changes).count() == 0
+    t = Tables(spark, root())
+    report = reports.history_report(past, tracker.funding_residual(t.projects, t.boards))
+    written = reports.read_report(spark, f"{scratch}/history_report", report.schema)
+    assert written.count() == report.count() and written.exceptAll(report).count() == 0
     # The returned rows come from the stored snapshot; no row is chosen again.
     assert "row_number" not in recency._jdf.queryExecution().optimizedPlan().toString()
