@@ -10,18 +10,20 @@ last ones, so the windows of a text are a path, and text that documents share is
 2. A bucket finds the edges of several documents and the earliest document of each, and returns
    the stretches in which a later document follows an earlier one without a branch.
 3. A join of stretches that begin where another ends gives whole paths across buckets.
-4. Hashes only propose.  The words at a path's source coordinates are fetched and compared with those of the
-   later document, and only equal words are cut.
+4. Hashes only propose.  A digest of the words at a path's source coordinates is fetched and compared with that of
+   the later document's words, and only equal words are cut.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, LongType, StringType, StructType
 
 from capitrack.llm.shingles import U64, mix, text_slices, word_hashes
 from capitrack.operators.windows import number_rows_spread
@@ -172,33 +174,40 @@ def _meet(rows: pa.Table) -> pa.Table:
 
 def _paths(stretches: DataFrame) -> DataFrame:
     """Stretches joined where one begins at the other's end, in the later document and in the source alike."""
-    line = Window.partitionBy("later", "source", F.col("later_at") - F.col("source_at")).orderBy("later_at")
+    # With the distance as a column, the window and the grouping below are dealt out once.
+    lines = stretches.select("later", "source", (F.col("later_at") - F.col("source_at")).alias("ahead"), "later_at", "length")
+    line = Window.partitionBy("later", "source", "ahead").orderBy("later_at")
     ends = F.lag(F.col("later_at") + F.col("length")).over(line)
-    begins = stretches.withColumn("begins", F.coalesce(ends != F.col("later_at"), F.lit(True)).cast("int"))
-    return (begins.withColumn("path", F.sum("begins").over(line)).groupBy("later", "source", F.col("later_at") - F.col("source_at"), "path")
-            .agg(F.min("later_at").alias("later_at"), F.min("source_at").alias("source_at"),
-                 (F.sum("length") + WINDOW - 1).alias("words")).select("later", "later_at", "source", "source_at", "words"))
+    begins = lines.withColumn("begins", F.coalesce(ends != F.col("later_at"), F.lit(True)).cast("int"))
+    return (begins.withColumn("path", F.sum("begins").over(line)).groupBy("later", "source", "ahead", "path")
+            .agg(F.min("later_at").alias("later_at"), (F.sum("length") + WINDOW - 1).alias("words"))
+            .select("later", "later_at", "source", (F.col("later_at") - F.col("ahead")).alias("source_at"), "words"))
+
+
+def _digest(words: list[bytes]) -> bytes:
+    """Tells passages apart: words hold no spaces."""
+    return sha256(b" ".join(words)).digest()
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def _passages(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """The words of every (source_at, words) span of a text, joined by spaces."""
+@F.pandas_udf(ArrayType(BinaryType()))
+def _digests(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """A digest of every (source_at, words) span of a text."""
     def cut(text, wanted):
-        words = text.encode().split()
-        return [b" ".join(words[s["source_at"]:s["source_at"] + s["words"]]).decode() for s in wanted]
+        words = (text or "").encode().split()  # rows may share an id, and only one of them have a text
+        return [_digest(words[s["source_at"]:s["source_at"] + s["words"]]) for s in wanted]
     return pd.Series([cut(t, w) for t, w in zip(texts, spans, strict=True)])
 
 
 @F.pandas_udf(StructType().add("n_words", LongType()).add("n_removed", LongType()).add("kept", StringType()))
 def _without(texts: pd.Series, copies: pd.Series) -> pd.DataFrame:
-    """A text without those passages of ``copies`` (later_at, words, passage) that do stand there."""
+    """A text without those passages of ``copies`` (later_at, words, digest) that do stand there."""
     out = []
     for text, spans in zip(texts, copies, strict=True):
         words = (text or "").encode().split()  # at ASCII white space alone
         total, gone = len(words), np.zeros(len(words), bool)
         for s in spans if spans is not None else ():
             a, b = s["later_at"], s["later_at"] + s["words"]
-            if b" ".join(words[a:b]) == s["passage"].encode():
+            if _digest(words[a:b]) == s["digest"]:
                 gone[a:b] = True
         if gone.any():
             words = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
@@ -206,14 +215,14 @@ def _without(texts: pd.Series, copies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
 
-def _numbers(docs: DataFrame) -> DataFrame:
-    """``row`` (all columns), ``id`` (a whole number in the order of ``doc_id``) and ``text``."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), "text")
+def _numbers(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """``row`` (all columns) and ``text``, and what numbers the rows in the order of ``doc_id``."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
     if isinstance(docs.schema["doc_id"].dataType, IntegralType):
-        return rows.withColumn("id", F.col("id").cast("long"))
-    ids = rows.where("id is not null").select(F.lit(0).alias("all"), F.col("id").alias("known")).distinct()
+        return rows, F.col("row.doc_id").cast("long")
+    ids = docs.where("doc_id is not null").select(F.lit(0).alias("all"), F.col("doc_id").alias("known")).distinct()
     ranked = cut_lineage(number_rows_spread(ids, ["all"], [F.col("known")], "rank"))
-    return rows.join(ranked, F.col("id") == F.col("known"), "left").select("row", F.col("rank").alias("id"), "text")
+    return rows.join(ranked, F.col("row.doc_id") == F.col("known"), "left").select("row", "text", "rank"), F.col("rank")
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -224,19 +233,22 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     of any length are read whole; missing, empty and short ones lose nothing.  Rows without ``doc_id`` lose and
     take nothing, and rows that share an id do not count as earlier than each other.
     """
-    rows = _numbers(docs)
-    texts = rows.where("id is not null and text is not null").select("id", "text")
+    rows, number = _numbers(docs)
+    texts = rows.where(number.isNotNull() & F.col("text").isNotNull()).select(number.alias("id"), "text")
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     dealt = texts.mapInArrow(_deal(buckets), ", ".join(f"{c} {'long' if c == 'bucket' else 'binary'}" for c in ["bucket", *DEALT, *STRETCH]))
     stretches = dealt.groupBy("bucket").applyInArrow(_meet, ", ".join(f"{c} long" for c in STRETCH))
     paths = cut_lineage(_paths(stretches))
-    # A passage that many documents repeat is fetched once.
+    # Sources and later documents are looked up among the same rows by the same number: Spark deals the texts out once for both.
+    known = rows.where(number.isNotNull())
+    # A passage that many documents repeat is digested once.
     spans = paths.select("source", "source_at", "words").distinct().groupBy("source").agg(
         F.collect_list(F.struct("source_at", "words")).alias("spans"))
-    fetched = (texts.join(spans, F.col("id") == F.col("source"))
-               .select("source", F.explode(F.arrays_zip("spans", _passages("text", "spans").alias("passage"))).alias("s"))
-               .select("source", "s.spans.*", "s.passage").distinct())
+    fetched = (known.join(spans, number == F.col("source"))
+               .select("source", F.explode(F.arrays_zip("spans", _digests("text", "spans").alias("digest"))).alias("s"))
+               .select("source", "s.spans.*", "s.digest").distinct())
     copies = (paths.join(fetched, ["source", "source_at", "words"]).groupBy("later")
-              .agg(F.collect_list(F.struct("later_at", "words", "passage")).alias("copies")))
-    return (rows.join(copies, F.col("id") == F.col("later"), "left")
-            .select("row", _without("text", "copies").alias("left")).select("row", "left.*"))
+              .agg(F.collect_list(F.struct("later_at", "words", "digest")).alias("copies")))
+    found = known.join(copies, number == F.col("later"), "left").select("row", "text", "copies")
+    unknown = rows.where(number.isNull()).select("row", "text", F.lit(None).cast(copies.schema["copies"].dataType).alias("copies"))
+    return found.union(unknown).select("row", _without("text", "copies").alias("left")).select("row", "left.*")

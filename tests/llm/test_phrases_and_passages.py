@@ -113,6 +113,29 @@ def test_passages_of_very_long_texts_and_of_nothing(spark):
     assert found_passages(spark, []) == [] and found_passages(spark, [(1, None)]) == [(1, 0, 0, "")]
 
 
+def test_passages_when_rows_of_an_earlier_id_lack_a_text(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    assert found_passages(spark, [(1, None), (1, passage), (2, passage)]) == [(1, 0, 0, ""), (1, 20, 0, passage), (2, 20, 20, "")]
+
+
+def test_texts_are_dealt_out_once_for_sources_and_copies(spark, scratch, capsys):
+    """A second shuffle of all texts would double the disk that the search for copies takes."""
+    spark.createDataFrame(list(enumerate(texts(6, 40))), "doc_id long, text string").write.parquet(f"{scratch}/docs")
+    broadcasts = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name) for name in broadcasts}
+    try:
+        for name in broadcasts:  # as for large tables
+            spark.conf.set(name, "-1")
+        found = drop_repeated_passages(spark.read.parquet(f"{scratch}/docs")).select("row.doc_id", "n_removed")
+        assert sum(r.n_removed for r in found.collect()) > 200
+        found.explain()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(\w*id#", plan)) == 1 and "ReusedExchange" in plan, plan
+
+
 def test_uniting_a_range_takes_a_small_multiple_of_its_size():
     rng = np.random.default_rng(1)
     long = pa.array([" ".join(f"w{n}" for n in rng.integers(0, 3000, 2000)) for _ in range(300)])
