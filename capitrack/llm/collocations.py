@@ -25,8 +25,9 @@ from capitrack.session import cut_lineage
 
 BREAKS = tuple(b".,;:!?\n\v\f\r")  # no phrase goes beyond these
 SEPARATORS = (*BREAKS, *b" \t")
-RANGE_BYTES = 24 << 20  # text whose phrases one range holds: about 4 million words
+RANGE_BYTES = 16 << 20  # text whose phrases one range holds: about 2.5 million words
 SHARD_WORDS = 1_000_000  # of one automaton; fewer than 2**21, so that three word numbers fit one sort key
+LAST = (1 << 21) - 1  # the last word number in a sort key
 PART_PAIRS = 500_000  # united at a time
 NO_LANGUAGE = "und"
 ARCS = {"first": U64, "seconds": np.uint32, "second": U64, "state": np.uint32, "thirds": np.uint32, "third": U64, "weight": np.uint32}
@@ -87,20 +88,31 @@ class Shard:
         pick = pa.array(first)
         return known, uses, pa.concat_arrays(self.words).take(pick), pa.concat_arrays(self.langs).take(pick)
 
-    def sequences(self):
-        """Yield sorted distinct (first, second, third) labels with their counts, for up to SHARD_WORDS words at a time."""
+    def sequences(self, buckets: int):
+        """Yield the _sequences of up to SHARD_WORDS words at a time."""
         labels, joined = np.concatenate(self.labels), np.concatenate(self.joined)
+        self.labels, self.joined = [], []
         for a in range(0, len(labels), SHARD_WORDS):
-            b = min(a + SHARD_WORDS, len(labels))
-            known, number = np.unique(labels[a:b + 2], return_inverse=True)
-            number = np.append(number + 1, [0, 0])
-            pair = joined[a:b]
-            triple = pair & np.append(joined[a + 1:b + 1], False)[:b - a]
-            n = b - a
-            keys = (number[:n] << 42) | np.where(pair, number[1:n + 1] << 21, 0) | np.where(triple, number[2:n + 2], 0)
-            keys, counts = np.unique(keys[pair], return_counts=True)
-            known = np.concatenate((np.zeros(1, U64), known))
-            yield known[keys >> 42], known[keys >> 21 & 0x1FFFFF], known[keys & 0x1FFFFF], counts
+            yield _sequences(labels[a:a + SHARD_WORDS + 2], joined[a:a + SHARD_WORDS + 1], min(SHARD_WORDS, len(labels) - a), buckets)
+
+
+def _sequences(labels: np.ndarray, joined: np.ndarray, n: int, buckets: int) -> tuple[np.ndarray, ...]:
+    """Distinct sequences that begin at the first ``n`` labels, as numbers of words in one key, with counts, known labels and ranges.
+
+    They are sorted by range, then by first, second and third word.
+    """
+    known, number = np.unique(labels, return_inverse=True)
+    known, number = np.concatenate((np.zeros(1, U64), known)), number + 1  # 0 stands for no word
+    at = np.flatnonzero(joined[:n])
+    keys = number[at] << 42 | number[at + 1] << 21
+    longer = np.flatnonzero(np.append(joined, False)[at + 1])
+    keys[longer] |= number[at[longer] + 2]
+    del number, at, longer
+    keys, counts = np.unique(keys, return_counts=True)
+    counts = counts.astype(np.uint32)
+    bucket = _bucket(known[keys >> 42] + mix(known[keys >> 21 & LAST]), buckets).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    return keys[order], counts[order], known, bucket[order]
 
 
 def _bucket(labels: np.ndarray, buckets: int) -> np.ndarray:
@@ -123,8 +135,8 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _merged(bucket: np.ndarray, starts: np.ndarray, lengths: np.ndarray, third: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """For every state the first one of its bucket with the same arcs: states are told apart by a hash, then arc by arc."""
-    arcs = mix(third + mix(weight.astype(U64)))
-    _, first, state = np.unique(np.add.reduceat(arcs, starts) + mix(bucket.astype(U64)), return_index=True, return_inverse=True)
+    hashes = np.add.reduceat(mix(third + mix(weight.astype(U64))), starts) + mix(bucket.astype(U64))
+    _, first, state = np.unique(hashes, return_index=True, return_inverse=True)
     twin = first[state]
     same = (lengths == lengths[twin]).all() and (bucket == bucket[twin]).all()
     if same:
@@ -133,24 +145,23 @@ def _merged(bucket: np.ndarray, starts: np.ndarray, lengths: np.ndarray, third:
     return twin if same else np.arange(len(starts))
 
 
-def _automata(first, second, third, weight, buckets: int) -> tuple[np.ndarray, dict]:
-    """Automata of sorted sequences, one per range: the ranges held, and the ARCS as (values, range of each)."""
-    bucket = _bucket(first + mix(second), buckets)
-    order = np.argsort(bucket, kind="stable")
-    bucket, first, second, third, weight = (c[order] for c in (bucket, first, second, third, weight))
-    pairs = _changes(bucket, first, second)
-    thirds = np.diff(np.append(pairs, len(first)))
-    twin = _merged(bucket[pairs], pairs, thirds, third, weight)
+def _automata(keys, weight, known, bucket) -> tuple[np.ndarray, dict]:
+    """Automata of _sequences, one per range: the ranges held, and the ARCS as (values, range of each)."""
+    pairs = _changes(keys >> 21)
+    thirds = np.diff(np.append(pairs, len(keys)))
+    third, of_pairs = known[keys & LAST], bucket[pairs]
+    first, second = known[keys[pairs] >> 42], known[keys[pairs] >> 21 & LAST]
+    twin = _merged(of_pairs, pairs, thirds, third, weight)
     kept = np.flatnonzero(twin == np.arange(len(twin)))
+    of_kept = of_pairs[kept]
     number = np.searchsorted(kept, twin)
-    of_kept = bucket[pairs][kept]
-    number -= np.searchsorted(of_kept, bucket[pairs])  # states are numbered within their range
+    number -= np.searchsorted(of_kept, of_pairs)  # states are numbered within their range
     arcs = _spread(pairs[kept], thirds[kept])
-    firsts = _changes(bucket[pairs], first[pairs])
+    firsts = _changes(of_pairs, first)
     seconds = np.diff(np.append(firsts, len(pairs)))
-    return np.unique(bucket), {
-        "first": (first[pairs][firsts], bucket[pairs][firsts]), "seconds": (seconds, bucket[pairs][firsts]),
-        "second": (second[pairs], bucket[pairs]), "state": (number, bucket[pairs]), "thirds": (thirds[kept], of_kept),
+    return np.unique(of_pairs).astype(np.int64), {
+        "first": (first[firsts], of_pairs[firsts]), "seconds": (seconds, of_pairs[firsts]),
+        "second": (second, of_pairs), "state": (number, of_pairs), "thirds": (thirds[kept], of_kept),
         "third": (third[arcs], bucket[arcs]), "weight": (weight[arcs], bucket[arcs])}
 
 
@@ -174,9 +185,9 @@ def _row_per_range(held: np.ndarray, columns: dict, words=None, langs=None) -> p
 
 
 def _write(shard: Shard, buckets: int):
-    for sequences in shard.sequences():
+    for sequences in shard.sequences(buckets):
         if len(sequences[0]):
-            yield _row_per_range(*_automata(*sequences, buckets))
+            yield _row_per_range(*_automata(*sequences))
     label, uses, words, langs = shard.dictionary()
     bucket = _bucket(label, buckets)
     order = np.argsort(bucket, kind="stable")

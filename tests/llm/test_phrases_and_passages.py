@@ -147,3 +147,15 @@ def test_uniting_a_range_takes_a_small_multiple_of_its_size():
     tracemalloc.stop()
     assert found.filter(pc.equal(found["length"], 1)).num_rows == 3000
     assert peak < 6 * packed.nbytes, peak / packed.nbytes
+
+
+def test_counting_takes_little_memory_for_every_word():
+    rng = np.random.default_rng(1)
+    long = pa.array([" ".join(f"w{n}" for n in rng.integers(0, 3000, 2000)) for _ in range(370)])
+    batch = pa.record_batch([long, pa.array(["en"] * len(long))], ["text", "lang"])
+    list(_count(20)([batch.slice(0, 1)]))  # tables that are made once
+    tracemalloc.start()
+    packed = sum(rows.num_rows for rows in _count(20)([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert packed >= 20 and peak < 150 * 740_000, peak / 740_000
