@@ -25,7 +25,7 @@ from capitrack.session import cut_lineage
 
 BREAKS = tuple(b".,;:!?\n\v\f\r")  # no phrase goes beyond these
 SEPARATORS = (*BREAKS, *b" \t")
-RANGE_BYTES = 16 << 20  # text whose phrases one range holds: about 2.5 million words
+RANGE_BYTES = 4 << 20  # text whose phrases one range holds: about 600,000 words; Spark and Python each hold a range whole, several times over
 SHARD_WORDS = 1_000_000  # of one automaton; fewer than 2**21, so that three word numbers fit one sort key
 LAST = (1 << 21) - 1  # the last word number in a sort key
 PART_PAIRS = 500_000  # united at a time

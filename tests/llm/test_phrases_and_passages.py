@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
+from capitrack.llm import collocations as phrases
 from capitrack.llm.collocations import _count, _unite, collocations
 from capitrack.llm.repeated_passages import WINDOW, drop_repeated_passages
 
@@ -159,3 +160,19 @@ def test_counting_takes_little_memory_for_every_word():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert packed >= 20 and peak < 150 * 740_000, peak / 740_000
+
+
+def test_no_task_unites_a_large_range(spark, monkeypatch):
+    """A range reaches its task whole, so its size decides how much memory Spark and Python take."""
+    def sized(least):
+        unite = _unite(least)
+
+        def checked(rows):
+            assert rows.nbytes < 32 << 20, rows.nbytes
+            return unite(rows)
+        return checked
+
+    monkeypatch.setattr(phrases, "_unite", sized)
+    rng = np.random.default_rng(1)
+    rows = [(" ".join(f"w{n}" for n in rng.integers(0, 100_000, 100_000)) + ". red house", "en") for _ in range(22)]
+    assert found_phrases(spark, rows)["en", "red house"][0] == 22
