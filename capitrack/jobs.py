merge_history: write merged history as it lies after one shuffle

Symptom: Merging an upload sent all of history over the network twice, once to merge it by project and once more to gather the stored parts.
Evidence: merge_history over 0.09 GB of tables wrote 501 MB of shuffle: 251 MB into the merge, of which row digests do not compress, and 189 MB from the merge into the writing tasks.
Fix: Projects are now dealt out so that each merging task holds a single stored part and writes it directly. Digests are computed after the shuffle, and numbering meetings shares a sort with carrying fields forward.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 753 -> 746 s, shuffle 5.12 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.19 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 638 -> 386 MB; at 6 GB of input CPU 3062 -> 3100 s, shuffle 33.94 -> 20.57 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 6.86 GB, longest task 40 -> 19 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 744 -> 688 s, shuffle 4.82 -> 2.84 GB, spill 0.28 -> 0.57 GB, read 1.08 -> 1.11 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 1546 -> 950 MB.

@@ -141,7 +141,7 @@ def _merge_stored(spark, upload: DataFrame, first_history: DataFrame, as_of, sto
         touched = parts_of(upload)
     before = first_history if touched is None else read_latest(spark, table, parts=touched).drop("event_id")
     merged = history.merge_history(upload, before, as_of)
-    return before, write_parts(merged, table, project_part(), ["project_id", "date_meeting"], touched), touched
+    return before, write_parts(merged, table, project_part(), ["project_id", "date_meeting"], touched, gathered=True), touched
 
 
 def merge_history(spark, root, as_of=AS_OF, store=None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from capitrack.operators.relational import sync_actions
 from capitrack.operators.windows import first_per_key, forward_fill, number_rows, row_digest, top_k_per_key
+from capitrack.sources.store import PROJECT_TASK, gather_projects
 
 # Status fields that keep their last known value when a newer row leaves them blank.
 CARRIED_FIELDS = [
@@ -110,19 +111,23 @@ def merge_history(upload: DataFrame, history: DataFrame, as_of) -> DataFrame:
     """
     as_of = F.lit(as_of).cast("date")
     cols = history.columns
-    up = with_digest(upload.select(*cols)).withColumn("_from_upload", F.lit(1))
-    stored = with_digest(history.select(*cols)).withColumn("_from_upload", F.lit(0))
+    up = upload.select(*cols).withColumn("_from_upload", F.lit(1))
+    stored = history.select(*cols).withColumn("_from_upload", F.lit(0))
     # One shuffle by project serves every step below: the per-project flag,
-    # the per-(project, meeting) choice, the numbering and the fill.
-    both = up.unionByName(stored).repartition("project_id")
-    both = both.withColumn("_in_upload", F.max("_from_upload").over(Window.partitionBy("project_id")) == 1)
+    # the per-(project, meeting) choice, the numbering and the fill, and then
+    # writing the stored parts.  Digests do not compress, so they are made after it.
+    both = gather_projects(up.unionByName(stored))
+    project = [PROJECT_TASK, "project_id"]
+    both = both.withColumn(DIGEST, row_digest(both.select(*cols)))
+    both = both.withColumn("_in_upload", F.max("_from_upload").over(Window.partitionBy(*project)) == 1)
     both = both.where(~(F.col("_in_upload") & (F.col("_from_upload") == 0)
                         & F.coalesce(F.col("date_harvest") == as_of, F.lit(False)))).drop("_in_upload")
     order = [F.col("date_harvest").desc_nulls_last(), F.col("_from_upload").desc(),
              F.col("seq").desc_nulls_last(), F.col(DIGEST).desc()]
-    chosen = first_per_key(both, ["project_id", "date_meeting"], order).drop("_from_upload", DIGEST)
-    numbered = number_rows(chosen, ["project_id"], [F.col("date_meeting").asc_nulls_last()], "_n")
-    filled = forward_fill(numbered, ["project_id"], [F.col("_n")], CARRIED_FIELDS)
+    chosen = first_per_key(both, [*project, "date_meeting"], order).drop("_from_upload", DIGEST)
+    by_meeting = [F.col("date_meeting").asc_nulls_last()]
+    numbered = number_rows(chosen, project, by_meeting, "_n")
+    filled = forward_fill(numbered, project, by_meeting, CARRIED_FIELDS)
     out = recode_cost_basis(filled).withColumn(
         "event_id", F.concat(F.col("project_id"), F.lit("|"), F.col("_n").cast("string"))).drop("_n")
     return out.select("event_id", *cols)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,22 @@ def parts_of(rows: DataFrame) -> set[str]:
     return {r[0] for r in rows.select(project_part()).distinct().collect()}
 
 
+PROJECT_TASK = "_project_task"
+
+
+def gather_projects(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` out so that each task holds whole projects, all of the same part.
+
+    Windows by project need no further shuffle if ``PROJECT_TASK``, the column added here, is the first of their keys,
+    and the parts can be written as the rows then lie.  There is a task for each of the session's shuffle
+    partitions, rounded up to a multiple of ``PROJECT_PARTS``.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = math.ceil(partitions / PROJECT_PARTS) * PROJECT_PARTS
+    task = F.pmod(F.xxhash64("project_id"), F.lit(tasks)).cast("int")
+    return rows.withColumn(PROJECT_TASK, task).repartitionById(tasks, F.col(PROJECT_TASK))
+
+
 def value_part(column: str) -> Column:
     """A part per value of ``column``, named like the value where a folder can be."""
     text = F.col(column).cast("string")
@@ -131,20 +148,22 @@ def write_version(df: DataFrame, table: str, key=None) -> str:
     return f"{table}/{name}"
 
 
-def write_parts(df: DataFrame, table: str, part: Column, key=None, replaced=None) -> DataFrame:
+def write_parts(df: DataFrame, table: str, part: Column, key=None, replaced=None, gathered=False) -> DataFrame:
     """Store ``df`` by ``part`` as a new version and return the rows just written.
 
     ``replaced`` names the parts whose rows ``df`` holds in full; those without rows end up empty and all
     others stay as they are.  By default the whole table is replaced.  ``key`` is checked as in
     :func:`write_version`; equal keys must share a part.  Rows of a part are gathered for
-    writing, and a part too large for one task is split into several files.
+    writing, and a part too large for one task is split into several files; ``gathered`` says that they lie
+    together already, as :func:`gather_projects` deals them out.
     """
     spark, table, name = df.sparkSession, table.rstrip("/"), _version_name(INDEXED)
     before = _index(spark, table) if replaced is not None else None
     kept = {p: folder for p, folder in before[1].items() if p not in set(replaced)} if before else {}
     if WHOLE in kept:
         raise ValueError(f"{table} is not kept in parts; replace it as a whole first")
-    df.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{table}/{name}")
+    rows = df.withColumn(PART, part)
+    (rows if gathered else rows.hint("rebalance", PART)).write.partitionBy(PART).parquet(f"{table}/{name}")
     written = spark.read.schema(StructType([*df.schema.fields]).add(PART, "string")).parquet(f"{table}/{name}")
     # One pass finds the parts with rows and the most rows that share a key.
     null_key = F.max(F.greatest(F.lit(0), *[F.col(k).isNull().cast("int") for k in key or ()], F.lit(0)))

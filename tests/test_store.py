@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from capitrack import jobs
 from capitrack.plans import harvest, history, tracker
 from capitrack.sources import store
-from capitrack.sources.tables import Tables
+from capitrack.sources.tables import Tables, schema_of
 from tests.conftest import data_root
 
 
@@ -81,6 +81,23 @@ def test_a_small_upload_rewrites_only_its_projects_parts(spark, scratch):
     assert same_rows(store.read_latest(spark, f"{scratch}/history"), want)
 
 
+def test_merged_history_lies_by_part_after_one_shuffle(spark):
+    """Merged rows can be written part by part as they lie; repeated rows and a project without id stay what they were."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema_of("history"))
+    empty = spark.createDataFrame([], columns)
+    stored = spark.range(300).select((F.col("id") % 100).cast("string").alias("project_id"), F.col("id").alias("seq"),
+                                     F.date_add(F.lit("2025-01-01"), (F.col("id") / 100).cast("int")).alias("date_meeting"))
+    nameless = stored.where("seq = 7").withColumn("project_id", F.lit(None).cast("string"))
+    stored = empty.unionByName(stored.union(stored).union(nameless), allowMissingColumns=True)
+    merged = history.merge_history(stored.where("project_id = '5'").withColumn("date_harvest", F.lit("2025-03-01").cast("date")), stored, "2025-03-01")
+    parts = merged.groupBy(F.spark_partition_id()).agg(F.countDistinct(store.project_part()).alias("parts"))
+    assert parts.agg(F.max("parts")).first()[0] == 1
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert merged.count() == 301 and merged.where("project_id is null and event_id is null and seq = 7").count() == 1
+    assert [tuple(r) for r in merged.where("project_id = '5'").select("event_id", "seq", F.col("date_harvest").isNotNull()).sort("seq").collect()] == [
+        ("5|1", 5, True), ("5|2", 105, True), ("5|3", 205, True)]
+
+
 def test_versions_of_newly_harvested_projects_equal_a_full_rebuild(spark, scratch):
     h = Tables(spark, root()).history
     days = sorted(r[0] for r in h.select("date_harvest").distinct().collect() if r[0])
