incremental_harvest: shuffle folded history once

Symptom: Folding submissions into history sent far more data over the network than was read, since every row was shuffled by workbook, by project and again by stored part.
Evidence: incremental_harvest over 0.09 GB of tables wrote 744 MB of shuffle: 189 MB only to gather merged rows for writing, 54 MB to join workbook dates whose size Spark did not know, and digests that do not compress in the 241 MB sent into the fold.
Fix: The fold deals projects out so that each task holds a single stored part, which is written as it lies. Digests are computed after the shuffle, and workbook dates are read back from files, so Spark joins them without a shuffle while they are small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1421 -> 1465 s, shuffle 6.98 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.30 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 495 -> 352 MB; at 6 GB of input CPU 5941 -> 6030 s, shuffle 45.40 -> 29.03 GB, spill 0.00 -> 0.00 GB, read 13.34 -> 13.32 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 596 -> 721 MB; with hot keys, at 1 GB of input CPU 1495 -> 1459 s, shuffle 6.71 -> 4.82 GB, spill 0.26 -> 0.26 GB, read 2.20 -> 2.23 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1545 -> 1545 MB.

@@ -25,9 +25,10 @@ from capitrack.functions.dates import epoch_day, folder_date, parse_form_date
 from capitrack.functions.text import board_from_file, file_name
 from capitrack.operators.windows import first_per_key, row_digest
 from capitrack.plans.harvest import assemble_upload, prepare_upload, upload_for_history
-from capitrack.plans.history import CARRIED_FIELDS, DIGEST, current_snapshot, merge_history, recode_cost_basis, with_digest
+from capitrack.plans.history import CARRIED_FIELDS, DIGEST, current_snapshot, merge_history, recode_cost_basis
 from capitrack.session import cut_lineage
-from capitrack.sources.store import parts_of, project_part, read_latest, stored_parts, write_parts, write_version
+from capitrack.sources.store import (PROJECT_TASK, gather_projects, parts_of, project_part, read_latest, stored_parts, write_parts,
+                                     write_version)
 from capitrack.sources.tables import Tables, schema_of
 
 
@@ -119,7 +120,9 @@ def harvest_from_stream(rows: DataFrame, headers: DataFrame, basic: DataFrame, h
             write_parts(history, base, project_part())
             write_version(history.groupBy("board_number").agg(F.max("date_meeting").alias("latest")), f"{store}/board_latest")
         staged = spark.read.schema(staged_schema).parquet(staging)
-        dates = cut_lineage(_workbook_dates(staged, headers, basic, read_latest(spark, f"{store}/board_latest")))
+        dates = _workbook_dates(staged, headers, basic, read_latest(spark, f"{store}/board_latest"))
+        # Read back from files, whose size tells Spark whether rows can be joined to them without a shuffle.
+        dates = spark.read.schema(dates.schema).parquet(write_version(dates, f"{store}/batch_dates"))
         first = dates.agg(F.min("folder")).first()[0]
         known = read_latest(spark, f"{store}/workbook_dates", dates.schema)
         own, own_basic, touched, kept, kept_snapshot = staged, basic, None, None, None
@@ -138,7 +141,8 @@ def harvest_from_stream(rows: DataFrame, headers: DataFrame, basic: DataFrame, h
         uploads = _dated_uploads(own.drop("batch", "part"), headers, own_basic, dates, history.schema)
         folded = cut_lineage(fold_by_folder(uploads, before, first))
         current = current_snapshot(folded.drop("event_id"))
-        write_parts(folded if kept is None else kept.unionByName(folded), table, project_part(), replaced=touched)
+        merged = folded if kept is None else gather_projects(kept).drop(PROJECT_TASK).unionByName(folded)
+        write_parts(merged, table, project_part(), replaced=touched, gathered=True)
         write_parts(current if kept is None else kept_snapshot.unionByName(current), f"{store}/snapshot", project_part(),
                     replaced=touched)
         # Last, so that a batch cut short before finds the same changes again.
@@ -218,24 +222,26 @@ def fold_by_folder(uploads: DataFrame, history: DataFrame, first) -> DataFrame:
     history once per folder.  ``first`` is the first folder of all projects' uploads.
     """
     cols = history.columns
-    stored, up = (with_digest(df.select(*cols)).withColumn("_kind", F.lit(kind)) for kind, df in enumerate((history, uploads)))
+    stored, up = (df.select(*cols).withColumn("_kind", F.lit(kind)) for kind, df in enumerate((history, uploads)))
     start = F.lit(first).cast("date")
     harvested = F.col("date_harvest")
-    both = stored.unionByName(up.where(harvested.isNotNull())).repartition("project_id")
+    both = gather_projects(stored.unionByName(up.where(harvested.isNotNull())))
+    both = both.withColumn(DIGEST, row_digest(both.select(*cols)))  # after the shuffle, since digests do not compress
+    project = [PROJECT_TASK, "project_id"]
     # A merge first drops what was stored from the same harvest.
-    again = F.max("_kind").over(Window.partitionBy("project_id", "date_harvest")) == 1
+    again = F.max("_kind").over(Window.partitionBy(*project, "date_harvest")) == 1
     both = both.withColumn("_again", F.when((F.col("_kind") == 0) & again, harvested)).where(~F.coalesce(F.col("_again") == start, F.lit(False)))
     both = both.withColumn("_since", F.when(F.col("_kind") == 1, harvested).otherwise(F.coalesce(start, F.lit("1970-01-01").cast("date"))))
-    best = first_per_key(both, ["project_id", "date_meeting", "_kind", F.when(F.col("_kind") == 1, harvested)],
+    best = first_per_key(both, [*project, "date_meeting", "_kind", F.when(F.col("_kind") == 1, harvested)],
                          [harvested.desc_nulls_last(), F.col("seq").desc_nulls_last(), F.col(DIGEST).desc()]).drop(DIGEST)
-    meeting = Window.partitionBy("project_id", "date_meeting")
+    meeting = Window.partitionBy(*project, "date_meeting")
     best = best.withColumn("_stored", F.max(F.when(F.col("_kind") == 0, harvested)).over(meeting))
     best = best.where((F.col("_kind") == 0) | F.coalesce(harvested >= F.col("_stored"), F.lit(True)))
     best = best.withColumn("_until", F.least("_again", F.lead("_since").over(meeting.orderBy("_since", "_kind"))))
 
     row = F.struct(F.col("date_meeting").isNull().alias("_undated"), F.col("date_meeting").alias("_meeting"), "_since", "_kind", "_until",
                    F.struct(*cols).alias("row"))
-    projects = best.groupBy("project_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    projects = best.groupBy(*project).agg(F.sort_array(F.collect_list(row)).alias("rows"))
     narrow = F.transform("rows", lambda r: F.struct(r["_since"].alias("since"), r["_until"].alias("until"), *[r["row"][c].alias(c) for c in CARRIED_FIELDS]))
     carried = F.arrow_udf(_carried(CARRIED_FIELDS), "array<struct<" + ",".join(f"{c}:string" for c in CARRIED_FIELDS) + ">>")
     left = F.filter(F.arrays_zip("rows", carried(narrow).alias("carried")), lambda r: r["rows"]["_until"].isNull())

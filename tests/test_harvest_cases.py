@@ -129,7 +129,11 @@ def test_folding_all_folders_at_once_equals_merging_one_after_another(spark):
     assert merged.count() == folded.count() > 100
     assert merged.exceptAll(folded).count() == 0
     # Many projects go to Python together; a call for each project would take most of the time.
-    assert "InPandas" not in folded._jdf.queryExecution().executedPlan().toString()
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert "InPandas" not in plan
+    # After their one shuffle, rows can be written part by part as they lie.
+    parts = folded.groupBy(F.spark_partition_id()).agg(F.countDistinct(store.project_part()).alias("parts"))
+    assert plan.count("Exchange ") == 1 and parts.agg(F.max("parts")).first()[0] == 1
 
 
 def test_reporting_rebuilds_history_once_and_reads_it_back(spark, scratch):
