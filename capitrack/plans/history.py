@@ -72,6 +72,17 @@ def current_snapshot(history: DataFrame) -> DataFrame:
     return first_per_key(with_digest(history), ["project_id"], snapshot_order()).drop(DIGEST)
 
 
+def latest_rows(history: DataFrame, last) -> DataFrame:
+    """Each project's rows that can be current, or the one before, now or ahead of the harvest on ``last``.
+
+    All rows that tie are kept, so snapshots and critical changes of these few rows equal those of all history.
+    """
+    earlier = F.coalesce(F.col("date_harvest") < F.lit(last), F.lit(True))
+    order = snapshot_order()[:-1]  # without the digest, which would be computed for every row
+    place = F.rank().over(Window.partitionBy("project_id", earlier).orderBy(*order))
+    return history.withColumn("_place", place).where("_place <= 2").drop("_place")
+
+
 # The columns that decide which row is current.
 SNAPSHOT_ORDER_COLUMNS = ["project_id", "date_harvest", "date_meeting", "seq"]
 

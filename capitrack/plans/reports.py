@@ -26,12 +26,10 @@ def meeting_recency(snapshot: DataFrame, boards: DataFrame, as_of) -> DataFrame:
     rec = (first.join(boards.select("board_number", "analyst"), "board_number", "left")
            .withColumn("days_since", F.datediff(day, F.col("date_meeting")).cast("int"))
            .withColumn("recent", F.col("days_since") < RECENT_DAYS))
-    per_analyst = rec.groupBy(F.col("analyst").alias("_analyst")).agg(
-        F.count(F.lit(1)).alias("analyst_boards"),
-        F.count(F.when(F.col("recent"), 1)).alias("analyst_recent"))
-    return (rec.join(per_analyst, F.col("analyst").eqNullSafe(F.col("_analyst")), "left")
-            .select("board_number", "analyst", "date_meeting", "days_since", "recent",
-                    "analyst_boards", "analyst_recent"))
+    of_analyst = Window.partitionBy("analyst")  # a row per board by now
+    return rec.select("board_number", "analyst", "date_meeting", "days_since", "recent",
+                      F.count(F.lit(1)).over(of_analyst).alias("analyst_boards"),
+                      F.count(F.when(F.col("recent"), 1)).over(of_analyst).alias("analyst_recent"))
 
 
 def manager_matrix(recency: DataFrame, boards: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -223,6 +223,34 @@ def test_recency_threshold(spark):
     assert got == [(30, True, 2, 1), (31, False, 2, 1)]
 
 
+def test_boards_are_counted_per_analyst_in_one_reading(spark):
+    """Boards without an analyst are counted together, and the snapshot is read once."""
+    days = {1: D(2026, 3, 30), 2: D(2026, 1, 1), 3: D(2026, 3, 31), 4: None}
+    snap = spark.createDataFrame([(f"P{n}", Decimal(n), day) for n, day in days.items()],
+                                 "project_id string, board_number decimal(6,1), date_meeting date")
+    boards = spark.createDataFrame([(Decimal(1), "Ann"), (Decimal(2), None)], "board_number decimal(6,1), analyst string")
+    found = reports.meeting_recency(snap, boards, "2026-04-01")
+    assert sorted(map(tuple, found.select(F.col("board_number").cast("int"), "analyst_boards", "analyst_recent").collect())) == [
+        (1, 1, 1), (2, 3, 1), (3, 3, 1), (4, 3, 1)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
+
+
+def test_latest_rows_give_the_same_snapshots_and_changes(spark):
+    """Also where rows tie, repeat, or have no harvest date or project."""
+    days = [None, *[D(2025, 1, d) for d in range(1, 5)]]
+    h = hist_df(spark, [{"project_id": f"P{p}" if p else None, "seq": i % 3 or None, "date_meeting": days[i * p % 5],
+                         "date_harvest": days[(i + p) * (i % 4) % 5], "cost_total": Decimal(i % 7), "record_status": f"{i}"}
+                        for p in range(12) for i in range(3 * p + 4)])
+    h = h.union(h.where("seq = 1"))
+    last = h.agg(F.max("date_harvest")).first()[0]
+    latest = history.latest_rows(h, last)
+    assert latest.count() < h.count()
+    before = F.coalesce(F.col("date_harvest") < F.lit(last), F.lit(True))
+    for chosen in (history.critical_changes, history.current_snapshot, lambda rows: history.current_snapshot(rows.where(before))):
+        want, got = chosen(h), chosen(latest)
+        assert want.count() == got.count() > 0 and want.exceptAll(got).count() == 0
+
+
 def test_critical_changes_ignore_minutes(spark):
     base = {"board_number": Decimal("1.0"), "date_meeting": D(2025, 1, 1), "cost_total": Decimal("10")}
     h = hist_df(spark, [
